@@ -1,5 +1,10 @@
 """Column expressions. All are built from Spark's own functions, so no row ever leaves the JVM."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions import ColumnOrName
+from tillworks.functions import ColumnOrName, column
 
 
 def or_else(value: ColumnOrName, default: object) -> Column:
@@ -11,9 +11,16 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.ifnull(value, F.lit(default))
 
 
+def null_if(value: ColumnOrName, nothing: object) -> Column:
+    """The value, or null where it equals `nothing`."""
+    # Spark's nullif adds a projection of its own, below which unused fields of nested columns are not pruned.
+    value = column(value)
+    return F.when(value != nothing, value)
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text as written, or null where it is empty."""
-    return F.nullif(text, F.lit(""))
+    return null_if(text, "")
 
 
 def first_non_empty(*texts: ColumnOrName) -> Column:
@@ -23,7 +30,7 @@ def first_non_empty(*texts: ColumnOrName) -> Column:
 
 def non_zero(number: ColumnOrName) -> Column:
     """The number, or null where it is 0."""
-    return F.nullif(number, F.lit(0))
+    return null_if(number, 0)
 
 
 def or_empty(values: ColumnOrName) -> Column:

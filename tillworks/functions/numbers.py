@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName
-from tillworks.functions.nulls import non_empty, non_zero, or_else
+from tillworks.functions.nulls import non_zero, or_else
+from tillworks.functions.text import matches, trim
 
 MONEY = "decimal(18,2)"
 UNIT_PRICE = "decimal(18,6)"
@@ -15,7 +16,7 @@ _WHOLE_DIGITS = 12
 
 
 def _trimmed_match(text: ColumnOrName, pattern: str) -> Column:
-    return non_empty(F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1))
+    return F.when(matches(text, rf"(?U)\s*+{pattern}\s*+"), trim(text))
 
 
 def _decimal(text: ColumnOrName, places: int) -> Column:

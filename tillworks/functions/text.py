@@ -22,7 +22,7 @@ def trim(text: ColumnOrName) -> Column:
 
 def non_blank(text: ColumnOrName) -> Column:
     """The trimmed text, or null where nothing is left."""
-    return non_empty(trim(text))
+    return F.when(F.rlike(text, F.lit(r"(?U)\S")), trim(text))
 
 
 def exported_text(text: ColumnOrName) -> Column:

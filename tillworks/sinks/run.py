@@ -26,6 +26,8 @@ from tillworks.sinks.versions import Version
 
 _WHOLE = "all"
 _REJECTED = "rejected"
+_FEW_TASKS = 64
+_WRITERS_PER_PARTITION = 16
 
 
 def rejects_name(table: Table) -> str:
@@ -36,6 +38,18 @@ def _partition(table: Table) -> Column:
     return F.expr(f"CAST({table.partition_by} AS string)") if table.partition_by else F.lit(_WHOLE)
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Keep a partitioned write from making a file for every task and partition.
+
+    That takes a shuffle, which a session with few tasks can do without. Each partition goes to several
+    writers, and Spark splits the large ones further.
+    """
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _FEW_TASKS:
+        return rows
+    writer = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_WRITERS_PER_PARTITION))
+    return rows.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
+
+
 class Run:
     """The writes of one run. Nobody else sees them until the warehouse commits them together."""
 
@@ -182,8 +196,7 @@ class Run:
             partition = F.when(is_accepted(), partition).otherwise(_REJECTED)
         placed = rows.withColumn("part", partition)
         if table.partition_by:
-            # Without this every task writes a file to every partition. Large partitions are split again.
-            placed = placed.hint("rebalance", "part")
+            placed = _gathered(placed)
         tally = Observation()
         counted = placed.observe(tally, F.count("*").alias("rows"), F.count_if(F.col("part") == _REJECTED).alias("rejects"))
         folder = (self.start.root / table.name).new_folder()

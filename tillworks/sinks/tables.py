@@ -15,12 +15,12 @@ from tillworks.operators.projection import no_rows
 
 
 def id_blocks(column: str) -> str:
-    """Partition by ranges of an id, each 65,536 ids or 1.5% to 3% of the id wide, whichever is more.
+    """Partition by ranges of an id, each a million ids or 1.5% to 3% of the id wide, whichever is more.
 
     Ids rise with time, so recent rows sit in the last few blocks at any size of table. Unlike a date, an id
-    never moves a row to another partition, and there cannot be more than about 1,400 blocks.
+    never moves a row to another partition, and there cannot be more than about 1,300 blocks.
     """
-    low_bits = f"greatest(16, length(bin({column})) - 6)"
+    low_bits = f"greatest(20, length(bin({column})) - 6)"
     return f"shiftleft(shiftright({column}, {low_bits}), {low_bits})"
 
 
