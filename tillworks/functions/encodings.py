@@ -7,15 +7,18 @@ from tillworks.functions import ColumnOrName
 from tillworks.functions.lists import let
 from tillworks.functions.nulls import or_empty
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def _is_whole_json(text: ColumnOrName) -> Column:
+def _enclosed(text: ColumnOrName, schema: str) -> Column:
     # Spark's reader salvages what it can from broken JSON and ignores what follows the first value.
     # It reaches a member placed after the text only if the text is one sound value.
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"whole":true}'))
-    return F.from_json(wrapped, "whole boolean", _STRICT_JSON)["whole"]
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')), schema, _STRICT_JSON)
+
+
+def _is_whole_json(text: ColumnOrName) -> Column:
+    return _enclosed(text, "whole boolean")["whole"]
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -26,9 +29,14 @@ def is_json_object(text: ColumnOrName) -> Column:
 def json_object(text: ColumnOrName, schema: str) -> Column:
     """The members of a JSON object as a struct; null unless the text is one object.
 
-    Declare scalars as strings, so that they read the same quoted or not.
+    Declare scalars as strings, so that they read the same quoted or not. Only text that does not fit the
+    schema is parsed again, to tell broken JSON from a member of another type.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT_JSON))
+    salvaged = F.when(is_json_object(text), F.from_json(text, schema, _STRICT_JSON))
+    return let(
+        _enclosed(text, f"value struct<{schema}>, whole boolean, flawed string"),
+        lambda read: F.when(read["whole"] & read["flawed"].isNull(), read["value"]).otherwise(salvaged),
+    )
 
 
 def json_elements(text: ColumnOrName) -> Column:

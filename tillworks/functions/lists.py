@@ -19,6 +19,11 @@ def each(values: ColumnOrName, convert: Callable[[Column], Column]) -> Column:
     return or_empty(F.transform(values, lambda value: convert(value)))
 
 
+def with_fields(values: str, *fields: str) -> Column:
+    """A list of structs cut down to some fields, which lets the scan skip the others."""
+    return F.arrays_zip(*(f"{values}.{field}" for field in fields))
+
+
 def with_positions(values: ColumnOrName) -> Column:
     """The list as structs of `position`, counted from 1, and `item`. A null list gives an empty one."""
     return or_empty(

@@ -4,28 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName
-from tillworks.functions.nulls import non_zero, or_else
-from tillworks.functions.text import matches, trim
+from tillworks.functions.nulls import non_zero, or_else, or_empty
+from tillworks.functions.text import trimmed_match
 
 MONEY = "decimal(18,2)"
 UNIT_PRICE = "decimal(18,6)"
 
-_INTEGER = r"[+-]?[0-9]{1,18}"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?"
+_INTEGER = r"[+-]?\d{1,18}"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?"
 _WHOLE_DIGITS = 12
 
 
-def _trimmed_match(text: ColumnOrName, pattern: str) -> Column:
-    return F.when(matches(text, rf"(?U)\s*+{pattern}\s*+"), trim(text))
-
-
 def _decimal(text: ColumnOrName, places: int) -> Column:
-    return _trimmed_match(text, _DECIMAL).try_cast(f"decimal({_WHOLE_DIGITS + places},{places})")
+    return trimmed_match(text, _DECIMAL).try_cast(f"decimal({_WHOLE_DIGITS + places},{places})")
 
 
 def integer(text: ColumnOrName) -> Column:
     """An optional sign and up to 18 digits, as a bigint. "1.0" is not an integer."""
-    return _trimmed_match(text, _INTEGER).cast("bigint")
+    return trimmed_match(text, _INTEGER).cast("bigint")
 
 
 def identifier(text: ColumnOrName) -> Column:
@@ -54,6 +50,11 @@ def sum_of_amounts(texts: ColumnOrName) -> Column:
     return or_else(total, 0)
 
 
+def sum_of_integers(numbers: ColumnOrName) -> Column:
+    """The sum of a list as a bigint. Nulls count as 0."""
+    return F.aggregate(or_empty(numbers), F.lit(0).cast("bigint"), lambda total, number: total + or_else(number, 0))
+
+
 def total_money(value: ColumnOrName) -> Column:
     """Aggregate: the sum as money, 0 where there is nothing to add."""
     return or_else(F.sum(value), 0).cast(MONEY)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions import ColumnOrName
+from tillworks.functions import ColumnOrName, column
 from tillworks.functions.nulls import non_empty
 
 # Every character with the Unicode property White_Space. Spark's own trim only knows the space.
@@ -14,6 +14,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Most text needs no trimming, and finding that out is cheaper than searching for 25 characters.
+_UNPADDED = r"(?sU)\S.*+(?<=\S)"
+
 
 def trim(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
@@ -22,12 +25,12 @@ def trim(text: ColumnOrName) -> Column:
 
 def non_blank(text: ColumnOrName) -> Column:
     """The trimmed text, or null where nothing is left."""
-    return F.when(F.rlike(text, F.lit(r"(?U)\S")), trim(text))
+    return trimmed_match(text, _UNPADDED)
 
 
 def exported_text(text: ColumnOrName) -> Column:
     """Like `non_blank`, but also null for the word NULL, which database exports write for no value."""
-    return F.when(~matches(text, r"(?iU)\s*(?:null\s*)?"), trim(text))
+    return trimmed_match(text, rf"(?!(?i:null)\z){_UNPADDED}")
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -35,6 +38,12 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def trimmed_match(text: ColumnOrName, pattern: str) -> Column:
+    """The trimmed text if all of it matches, else null. The pattern must allow no white space at its ends."""
+    text, trimmed = column(text), trim(text)
+    return F.when(matches(text, pattern), text).when((text != "") & matches(trimmed, pattern), trimmed)
+
+
 def email_key(address: ColumnOrName) -> Column:
     """The form in which e-mail addresses are compared: trimmed and lower-cased, null where blank."""
     return F.lower(non_blank(address))
@@ -62,7 +71,8 @@ def title_case(text: ColumnOrName) -> Column:
     def capitalise(run: Column) -> Column:
         return F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
 
-    return F.array_join(F.transform(F.split(text, r"(?<!\p{L})(?=\p{L})"), capitalise), "")
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}++\P{L}*+|\P{L}++"), 0)
+    return F.array_join(F.transform(runs, capitalise), "")
 
 
 def translate(code: ColumnOrName, table: Mapping[object, object]) -> Column:

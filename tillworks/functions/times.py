@@ -9,13 +9,15 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions import ColumnOrName
+from tillworks.functions import ColumnOrName, column
 from tillworks.functions.nulls import non_empty, or_else
 from tillworks.functions.text import matches, trim
 
-DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-MINUTE = "[0-9]{2}:[0-9]{2}"
-SECOND = f"{MINUTE}:[0-9]{{2}}"
+DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+MINUTE = r"\d\d:\d\d"
+SECOND = rf"{MINUTE}:\d\d"
+
+_EPOCH = datetime(1970, 1, 1)
 
 # Groups 1 to 3 hold an ISO date, 4 to 6 a month-first date, and 7 the time of day.
 _ANY_TIME = (
@@ -31,7 +33,7 @@ def time(text: ColumnOrName) -> Column:
     A zone offset is dropped, not converted.
     """
     return (
-        F.when(matches(text, f"{DAY}[T ]{SECOND}"), F.trim(text))
+        F.when(matches(text, f"{DAY}[T ]{SECOND}"), column(text))
         .when(F.rlike(text, F.lit(_ANY_TIME)), F.regexp_replace(text, _ANY_TIME, _AS_ISO))
         .try_cast("timestamp_ntz")
     )
@@ -39,7 +41,7 @@ def time(text: ColumnOrName) -> Column:
 
 def time_or_epoch(text: ColumnOrName) -> Column:
     """Like `time`, but up to ten bare digits are seconds since 1970 in UTC."""
-    since_epoch = moment(datetime(1970, 1, 1)) + F.make_dt_interval(secs=trim(text).try_cast("bigint"))
+    since_epoch = moment(_EPOCH) + F.make_dt_interval(secs=trim(text).try_cast("bigint"))
     return F.when(matches(text, r"(?U)\s*[0-9]{1,10}\s*"), since_epoch).otherwise(time(text))
 
 
@@ -64,6 +66,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def instant(value: ColumnOrName) -> Column:
+    """A wall-clock reading taken as UTC, for watermarks, which accept no `timestamp_ntz`."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", moment(_EPOCH), value))
+
+
 def month_of(value: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(value), "month")

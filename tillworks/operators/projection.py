@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions import ColumnOrName
+from tillworks.functions import ColumnOrName, column
 
 
 def lines_of(documents: DataFrame, lines: ColumnOrName) -> DataFrame:
     """One row per element of a document's list: the document, the `line`, and its `line_no` from 1."""
-    exploded = documents.select("*", F.posexplode(lines).alias("line_no", "line"))
-    return exploded.withColumn("line_no", F.col("line_no") + 1)
+    exploded = documents.withColumn("_lines", column(lines)).select("*", F.posexplode("_lines").alias("line_no", "line"))
+    return exploded.withColumn("line_no", F.col("line_no") + 1).drop("_lines")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,9 +25,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types. Those that the rows lack are null."""
     present = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    )
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in types.items()))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -36,6 +36,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with the same key are equal.
+
+    Unlike `dropDuplicates`, this leaves nested columns packed and lets the scan skip their unused fields.
+    """
+    return first_per_key(rows, key, key)
+
+
 def in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the sorted rows into consecutive slices of similar size.
 
@@ -53,8 +61,8 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], number: str) -> tup
     """The rows numbered from 1 without gaps in the column `number`, and how many there are."""
     sliced = in_slices(rows, order)
     sizes = dict(sliced.groupBy("slice").count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    position = F.lit(starts)[F.col("slice")] + F.col("slice_position")
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    position = F.expr(f"array({', '.join(map(str, starts))})[slice] + slice_position")
     return sliced.withColumn(number, position).drop("slice", "slice_position"), sum(sizes.values())
 
 

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.folders import Location, NewFolder
 
+_STAGED_FORMAT = {
+    "compression": "snappy",
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scope: ContextVar[list[NewFolder] | None] = ContextVar("staged_folders", default=None)
 
 
@@ -17,7 +23,7 @@ def scratch_folder(spark: SparkSession) -> NewFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
         shared = context.getCheckpointDir()
@@ -38,13 +44,16 @@ def staging_scope() -> Iterator[None]:
 
 
 def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `stage`, together with the number of bytes written."""
+    """Like `stage`, together with the number of bytes written.
+
+    Dictionary encoding is off. It is slow to write, and could hide any amount of repeated text in a small file.
+    """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder.path)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
+    rows.write.options(**_STAGED_FORMAT).parquet(folder.path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder.size()
 
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.lists import with_fields
 from tillworks.functions.nulls import or_else
 from tillworks.functions.numbers import integer
 from tillworks.functions.text import non_blank, translate
@@ -46,7 +47,7 @@ def renewal_demand(subscriptions: DataFrame, first_day: date, last_day: date) ->
         F.to_date(time("next_payment_date_gmt")).alias("due"),
         (F.least("billing_interval", F.lit(_LONGEST_INTERVAL)) * translate("billing_period", _PERIOD_UNITS)).alias("step"),
         F.col("billing_period").isin("month", "year").alias("monthly"),
-        F.inline(F.arrays_zip("line_items.sku", "line_items.quantity")),
+        F.inline(with_fields("line_items", "sku", "quantity")),
     )
     lines = schedules.withColumn("sku", non_blank("sku")).where(F.col("sku").isNotNull() & (F.col("quantity") > 0))
     renewals = lines.select("sku", "quantity", F.explode(_renewal_days(first_day, last_day)).alias("day"))

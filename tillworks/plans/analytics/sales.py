@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.lists import with_fields
 from tillworks.functions.nulls import or_else
 from tillworks.functions.numbers import amount_or_zero, total_money
 from tillworks.functions.text import email_key
@@ -49,7 +50,7 @@ def sold_lines(orders: DataFrame, labels: DataFrame) -> DataFrame:
     sold = orders.where(F.col("status").isin(*SOLD_STATUSES)).select(
         F.col("id").alias("order_id"),
         time("date_created").alias("sold_at"),
-        F.arrays_zip("line_items.product_id", "line_items.quantity", "line_items.total", "line_items.meta_data").alias("lines"),
+        with_fields("line_items", "product_id", "quantity", "total", "meta_data").alias("lines"),
     )
     lines = sold.where(F.col("sold_at").isNotNull()).select("order_id", "sold_at", F.inline("lines"))
     described = lines.select(

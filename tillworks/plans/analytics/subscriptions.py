@@ -8,12 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import labels
+from tillworks.functions.lists import with_fields
 from tillworks.functions.nulls import or_else, or_empty
-from tillworks.functions.numbers import MONEY, UNIT_PRICE, amount_or_zero, sum_of_amounts, total_money, unit_price
+from tillworks.functions.numbers import (
+    MONEY,
+    UNIT_PRICE,
+    amount_or_zero,
+    sum_of_amounts,
+    sum_of_integers,
+    total_money,
+    unit_price,
+)
 from tillworks.functions.text import full_name, translate
 from tillworks.functions.times import days_between
 from tillworks.operators.ranking import first_per_key
 from tillworks.operators.staging import stage
+from tillworks.sinks.exports import export_rows
+from tillworks.sinks.outbox import NOTIFICATION_OUTBOX, calls
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change, Table
 from tillworks.sources.landing import Landing
@@ -25,6 +36,18 @@ EXEMPT_IDS = (4889, 7074, 34540)
 # The length of each billing period in 84ths of a week, in which a day and a twelfth of 52 weeks are both whole.
 _PERIOD_LENGTHS = {"day": 12, "week": 84, "month": 364, "year": 4368}
 
+# The headings under which staff know the key figures.
+KEY_FIGURE_HEADINGS = {
+    "snapshot_date": "Datum",
+    "total_subscription_products": "Abo Producten",
+    "avg_subscription_quantity": "Gem. Abo Producten",
+    "product_total": "Totale Abo Waarde",
+    "avg_subscription_value": "Gem. Abo Waarde",
+    "avg_product_value": "Gem. Product Waarde",
+    "avg_shipping_paid_per_product": "Gem. Verzendkosten",
+    "avg_week_frequency": "Gem. Frequentie",
+}
+
 PRICE_FINDINGS = Table(
     "price_findings", "subscription_id bigint, line_no int, customer_name string, product string, price decimal(18,6)"
 )
@@ -52,7 +75,7 @@ def price_findings(
     def check_line(line: Column, index: Column) -> Column:
         return check(index + 1, line["name"], or_else(unit_price(line["price"]), 0), F.lit(target_price))
 
-    lines = or_empty(F.transform(F.arrays_zip("line_items.name", "line_items.price"), check_line))
+    lines = or_empty(F.transform(with_fields("line_items", "name", "price"), check_line))
     due = sum_of_amounts("line_items.subtotal") + amount_or_zero("shipping_total")
     findings = F.array_compact(F.concat(lines, F.array(check(F.lit(0), F.lit("Totaal"), amount_or_zero("total"), due))))
     audited = subscriptions.where((F.col("status") == "active") & ~F.col("id").isin(list(exempt_ids)))
@@ -64,11 +87,20 @@ def price_findings(
 
 
 def audit_prices(
-    run: Run, landing: Landing, target_price: Decimal = TARGET_PRICE, exempt_ids: Collection[int] = EXEMPT_IDS
+    run: Run,
+    landing: Landing,
+    target_price: Decimal = TARGET_PRICE,
+    exempt_ids: Collection[int] = EXEMPT_IDS,
+    mail_to: str | None = None,
 ) -> Change:
-    """Replace the findings, and write them as a CSV report with a header."""
+    """Find wrongly priced subscriptions, write them as a CSV report, and queue a mail about it on request."""
     change = run.replace(PRICE_FINDINGS, price_findings(landing.current("subscription_docs"), target_price, exempt_ids))
-    change.written.rows().write.csv(run.report_folder("price_audit"), header=True, escape='"')
+    report = run.report_folder("price_audit")
+    export_rows(change.written.rows(), report, "csv")
+    if mail_to:
+        summary = change.written.rows().agg(F.count("*").alias("findings"), F.lit(report).alias("report"))
+        mail = F.struct(F.lit(mail_to).alias("to"), "findings", "report")
+        run.append(NOTIFICATION_OUTBOX, calls(run, summary, "POST", "price_audit", mail, cause=["report"]))
     return change
 
 
@@ -120,11 +152,10 @@ def key_figures(fetches: DataFrame, first_day: date, last_day: date) -> DataFram
     Subscriptions are summed per span of days before the spans are spread over their days, so the work does
     not grow with the length of the range.
     """
-    quantities = F.aggregate("line_items.quantity", F.lit(0).cast("bigint"), lambda total, one: total + or_else(one, 0))
     cycle = F.col("billing_interval").cast("decimal(20,0)") * translate("billing_period", _PERIOD_LENGTHS)
     measures = {
         "subscriptions": F.lit(1),
-        "units": quantities,
+        "units": sum_of_integers("line_items.quantity"),
         "value": sum_of_amounts("line_items.total"),
         "shipping": amount_or_zero("shipping_total"),
         "cycle_length": cycle,
@@ -153,5 +184,7 @@ def key_figures(fetches: DataFrame, first_day: date, last_day: date) -> DataFram
 
 
 def export_key_figures(run: Run, landing: Landing, first_day: date, last_day: date) -> Change:
-    """Append the figures of each day in the range that the export does not have yet."""
-    return run.append_new(KEY_FIGURES, key_figures(landing.read("subscription_docs"), first_day, last_day))
+    """Append the key figures of each new day in the range, and write those days as a CSV report in Dutch."""
+    change = run.append_new(KEY_FIGURES, key_figures(landing.read("subscription_docs"), first_day, last_day))
+    export_rows(change.written.rows().withColumnsRenamed(KEY_FIGURE_HEADINGS), run.report_folder("key_figures"), "csv")
+    return change

@@ -15,11 +15,19 @@ def by_email(contacts: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["email"], ["contact_id"])
 
 
-def with_contact(deliveries: DataFrame, contacts: DataFrame, *more: Column) -> DataFrame:
-    """Add the `contact_id` for each payload's billing address, or null, and `more` columns of that contact."""
-    addressed = deliveries.withColumn("email", email_key("payload.billing.email"))
-    known = by_email(contacts).select("email", "contact_id", *more)
-    return lookup(addressed, known, ["email"], spread_by="delivery_id").drop("email")
+def billing_email() -> Column:
+    """The normalised address by which a delivery's payload is matched to a contact."""
+    return email_key("payload.billing.email").alias("email")
+
+
+def with_contact(rows: DataFrame, contacts: DataFrame, *more: Column) -> DataFrame:
+    """Add the `contact_id` for each row's `email`, or null, and `more` columns of that contact.
+
+    Only the contacts that the rows name are looked up, so a small batch is never shuffled however large the
+    CRM is. The rows are read more than once and should be staged.
+    """
+    named = by_email(contacts).join(rows.select("email").distinct(), "email").select("email", "contact_id", *more)
+    return lookup(rows, named, ["email"], spread_by="delivery_id")
 
 
 def field_entry(field: Column | int) -> Column:
@@ -32,6 +40,8 @@ def with_entry(rows: DataFrame, contacts: DataFrame, field: Column | int) -> Dat
 
     An existing entry is changed by a PUT to its `entry_id`; otherwise the `method` is POST.
     """
-    entered = rows.join(contacts.select("contact_id", "field_values"), "contact_id").withColumn("entry", field_entry(field))
+    entered = rows.join(contacts.select("contact_id", "field_values"), "contact_id")
     method = F.when(F.isnull("entry"), "POST").otherwise("PUT")
-    return entered.select(*rows.columns, "entry", F.col("entry.id").alias("entry_id"), method.alias("method"))
+    return entered.withColumn("entry", field_entry(field)).select(
+        *rows.columns, "entry", F.col("entry.id").alias("entry_id"), method.alias("method")
+    )

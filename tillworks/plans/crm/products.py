@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.lists import those_that_apply
+from tillworks.functions.nulls import or_else
 from tillworks.functions.numbers import amount_or_zero, integer
 from tillworks.functions.text import translate
 from tillworks.operators.projection import lines_of
@@ -38,11 +39,15 @@ def ordered_lines(deliveries: DataFrame, labels: DataFrame) -> DataFrame:
     return with_labels(lines, labels, spread_by="delivery_id")
 
 
-def field_additions(lines: DataFrame) -> DataFrame:
-    """The units `added` to each counter `field` of each contact. A line without a family adds 0."""
+def field_additions(lines: DataFrame, use_pack_size: bool = False) -> DataFrame:
+    """The units `added` to each counter `field` of each contact. A line without a family adds 0.
+
+    A pack of several counts as one unit, as it always has in the CRM, unless `use_pack_size` is set.
+    """
     offers = (F.when(F.col(flag), field) for flag, field in OFFER_FIELDS.items())
     reached = lines.withColumn("field", F.explode(F.array(translate("family", FAMILY_FIELDS), *offers)))
-    units = F.when(F.col("family").isNotNull(), F.col("quantity")).otherwise(0)
+    units_per_item = or_else("pack_size", 1) if use_pack_size else 1
+    units = F.when(F.col("family").isNotNull(), F.col("quantity") * units_per_item).otherwise(0)
     per_field = reached.where(F.col("field").isNotNull()).groupBy("contact_id", "field")
     return per_field.agg(F.sum(units).alias("added"), F.count("*").alias("lines"))
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.nulls import or_else
 from tillworks.functions.text import email_key, matches
 from tillworks.operators import counters
-from tillworks.plans.crm.contacts import by_email, field_entry, with_contact
+from tillworks.operators.staging import stage
+from tillworks.plans.crm.contacts import billing_email, by_email, field_entry, with_contact
 from tillworks.sources.payloads import with_payload
 
 # The CRM's ids of the counter field and of the subscriber tag.
@@ -39,8 +40,9 @@ def with_delta(deliveries: DataFrame) -> DataFrame:
 def counter_history(deliveries: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every step of every contact's counter, with its value before and after, replayed from raw deliveries."""
     moving = with_delta(with_payload(deliveries.where(F.col("route").isin(INCREASE_ROUTE, DECREASE_ROUTE))))
-    addressed = with_contact(moving, contacts, counter_value(field_entry(COUNTER_FIELD)).alias("start"))
-    steps = addressed.select("delivery_id", "contact_id", "received_at", "delta", "start").dropna().distinct()
+    once = stage(moving.select("delivery_id", "received_at", "delta", billing_email()).distinct())
+    addressed = with_contact(once, contacts, counter_value(field_entry(COUNTER_FIELD)).alias("start"))
+    steps = addressed.select("delivery_id", "contact_id", "received_at", "delta", "start").dropna()
     return counters.counter_history(steps, ["contact_id"], EVENT_ORDER, "delta", "start").drop("start")
 
 

@@ -1,14 +1,24 @@
-"""Saying what a delivery is about, for the webhook log."""
+"""Saying what a delivery is about and what it took to receive it, for the webhook log."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import first_non_empty, non_empty, or_empty
-from tillworks.functions.numbers import amount, identifier
+from tillworks.functions.numbers import amount, identifier, sum_of_integers
 
 SUBJECT = """has_payload boolean, customer_id bigint, order_id bigint, subscription_id bigint,
     billing_email string, billing_first_name string, billing_last_name string, product_ids array<string>,
     product_names array<string>, order_total decimal(18,2), currency string, payment_method string"""
+EFFORT = "retry_count int, processing_ms bigint, error_type string"
+
+
+def effort_columns() -> list[Column]:
+    """The columns of `EFFORT`, from `attempts`. The error is that of the last attempt."""
+    return [
+        F.greatest(F.size("attempts") - 1, F.lit(0)).alias("retry_count"),
+        sum_of_integers("attempts.elapsed_ms").alias("processing_ms"),
+        F.try_element_at("attempts.error_type", F.lit(-1)).alias("error_type"),
+    ]
 
 
 def subject_columns() -> list[Column]:

@@ -1,12 +1,13 @@
 """How handling the deliveries went: signatures, retries, log lines and processing times."""
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions import ColumnOrName
 from tillworks.functions.nulls import non_empty, non_zero, or_else, or_empty
+from tillworks.functions.numbers import sum_of_integers
 from tillworks.functions.signatures import signature_verdict
 from tillworks.functions.text import translate, trim
 from tillworks.functions.times import DAY, SECOND, week_of
@@ -41,10 +42,6 @@ HANDLER_LOG = Table(
 )
 
 
-def _total_ms(times: ColumnOrName) -> Column:
-    return F.aggregate(or_empty(times), F.lit(0).cast("bigint"), lambda total, elapsed: total + or_else(elapsed, 0))
-
-
 def signature_verdicts(deliveries: DataFrame, secret: str) -> DataFrame:
     """Whether each delivery's signature fits its raw body."""
     verdict = signature_verdict(deliveries.sparkSession, F.col("body"), F.col("signature"), secret)
@@ -70,7 +67,7 @@ def retry_outcomes(deliveries: DataFrame, max_retries: int = MAX_RETRIES) -> Dat
         outcome.alias("outcome"),
         translate(outcome, HTTP_STATUSES).alias("http_status"),
         retries.alias("retries"),
-        _total_ms(F.slice("attempts.elapsed_ms", 1, F.col("used"))).alias("elapsed_ms"),
+        sum_of_integers(F.slice("attempts.elapsed_ms", 1, F.col("used"))).alias("elapsed_ms"),
         F.lit(list(accumulate(waits, initial=0)))[retries].cast("bigint").alias("backoff_seconds"),
     ).distinct()
 
@@ -79,8 +76,8 @@ def log_rows(deliveries: DataFrame) -> DataFrame:
     """The log lines that mark a start, an end or an error. An end shows the time of all attempts as H:MM:SS."""
     seconds = F.col("seconds")
     runs = deliveries.where(F.col("run_id").isNotNull())
-    lines = lines_of(runs.withColumn("seconds", (_total_ms("attempts.elapsed_ms") / 1000).cast("bigint")), "log_lines")
-    parsed = lines.withColumns(
+    timed = runs.withColumn("seconds", (sum_of_integers("attempts.elapsed_ms") / 1000).cast("bigint"))
+    parsed = lines_of(timed, "log_lines").withColumns(
         {
             "logged_at": non_empty(F.regexp_extract("line", _LOG_LINE, 1)).try_cast("timestamp_ntz"),
             "level": F.regexp_extract("line", _LOG_LINE, 2),
@@ -109,8 +106,8 @@ def latency_percentiles(deliveries: DataFrame) -> DataFrame:
 def sort_outcomes(run: Run, landing: Landing, max_retries: int = MAX_RETRIES) -> None:
     """Rebuild the tables of successes, of deliveries that await a retry, and of those that failed for good."""
     outcomes = stage(retry_outcomes(landing.read("webhook_deliveries"), max_retries))
-    for table, wanted in OUTCOME_TABLES.items():
-        run.replace(table, outcomes.where(F.col("outcome").isin(wanted)))
+    parts = {table: outcomes.where(F.col("outcome").isin(wanted)) for table, wanted in OUTCOME_TABLES.items()}
+    run.together(*(partial(run.replace, table, rows) for table, rows in parts.items()))
 
 
 def log_handler_runs(run: Run, landing: Landing) -> Change:

@@ -1,10 +1,13 @@
 """Issuing invoices: monthly for listed accounts, or for a list of orders. The order id is the invoice number."""
 
+from collections.abc import Collection
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.lists import with_fields
 from tillworks.functions.nulls import or_else
 from tillworks.functions.numbers import amount, amount_or_zero, sum_of_amounts, unit_price
 from tillworks.functions.text import email_key, full_name, title_case
@@ -14,6 +17,7 @@ from tillworks.operators.projection import lines_of
 from tillworks.operators.staging import stage
 from tillworks.plans.invoicing import vat
 from tillworks.plans.invoicing.batches import order_batches, with_batches
+from tillworks.sinks.outbox import NOTIFICATION_OUTBOX, calls
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
 from tillworks.sources.landing import Landing
@@ -62,7 +66,7 @@ def _header_columns() -> list[Column]:
 
 def drafts(orders: DataFrame) -> DataFrame:
     """The address, totals and nested `lines` of each order's invoice."""
-    lines = F.arrays_zip("line_items.name", "line_items.quantity", "line_items.price", "line_items.subtotal")
+    lines = with_fields("line_items", "name", "quantity", "price", "subtotal")
     return orders.select(*_header_columns(), lines.alias("lines"))
 
 
@@ -89,40 +93,56 @@ def find_accounts(emails: DataFrame, customers: DataFrame) -> DataFrame:
     return listed.join(accounts, "account_email", "left")
 
 
-def _issue(run: Run, landing: Landing, invoices: DataFrame, match_batches: bool) -> None:
-    """Write the invoices that were not issued before, and their lines."""
+def _issue(run: Run, landing: Landing, invoices: DataFrame, match_batches: bool, mail_to: str | None) -> None:
+    """Write the invoices that were not issued before and their lines, and queue a mail for each."""
     new = stage(invoices.join(run.read(INVOICES), "invoice_number", "left_anti"))
     responses = landing.read("provider_responses") if match_batches else None
     run.together(lambda: run.append(INVOICES, new), lambda: run.append(INVOICE_LINES, invoice_lines(new, responses)))
+    if mail_to:
+        mail = F.struct(F.lit(mail_to).alias("to"), "invoice_number", "customer_name", "total")
+        run.append(NOTIFICATION_OUTBOX, calls(run, new, "POST", "invoice", mail, cause=["invoice_number"]))
 
 
 def invoice_last_month(
-    run: Run, landing: Landing, run_date: date, emails: DataFrame | None = None, match_batches: bool = True
+    run: Run,
+    landing: Landing,
+    run_date: date,
+    emails: Collection[str] = (),
+    match_batches: bool = True,
+    mail_to: str | None = None,
 ) -> None:
     """Invoice the completed orders that listed accounts placed in the month before `run_date`.
 
-    `emails` has the column `email`; by default the list is what staff requested. Addresses without an account
-    are written to `unknown_invoice_accounts`.
+    Without `emails`, the list is what staff requested. Addresses without an account are written to
+    `unknown_invoice_accounts`.
     """
-    if emails is None:
-        emails = landing.requests("invoice_customer").selectExpr("term AS email")
-    accounts = stage(find_accounts(emails, landing.current("customer_docs")))
-    run.replace(UNKNOWN_ACCOUNTS, accounts.where(F.isnull("customer_id")))
+    if emails:
+        listed = run.spark.createDataFrame(pa.table({"email": list(emails)}))
+    else:
+        listed = landing.requests("invoice_customer").selectExpr("term AS email")
+    accounts = stage(find_accounts(listed, landing.current("customer_docs")))
 
-    is_due = (F.col("status") == "completed") & (month_of(time("date_created")) == month_before(run_date))
-    due = drafts(landing.current_where("order_docs", is_due))
-    _issue(run, landing, lookup(due, accounts.dropna(), ["customer_id"], "invoice_number", "inner"), match_batches)
+    def issue() -> None:
+        is_due = (F.col("status") == "completed") & (month_of(time("date_created")) == month_before(run_date))
+        due = drafts(landing.current_where("order_docs", is_due))
+        invoices = lookup(due, accounts.dropna(), ["customer_id"], spread_by="invoice_number", how="inner")
+        _issue(run, landing, invoices, match_batches, mail_to)
 
+    run.together(issue, lambda: run.replace(UNKNOWN_ACCOUNTS, accounts.where(F.isnull("customer_id"))))
 
-def invoice_orders(run: Run, landing: Landing, order_ids: DataFrame | None = None, match_batches: bool = True) -> None:
+
+def invoice_orders(
+    run: Run, landing: Landing, order_ids: Collection[int] = (), match_batches: bool = True, mail_to: str | None = None
+) -> None:
     """Invoice listed orders, whatever their status.
 
-    `order_ids` has the column `order_id`; by default the list is what staff requested. Ids without an order
-    are written to `unknown_invoice_orders`.
+    Without `order_ids`, the list is what staff requested. Ids without an order are written to
+    `unknown_invoice_orders`.
     """
-    listed = (landing.requests("invoice_order") if order_ids is None else order_ids).selectExpr("order_id AS id").distinct()
-    orders = landing.current("order_docs")
-    run.together(
-        lambda: run.replace(UNKNOWN_ORDERS, listed.join(orders, "id", "left_anti").selectExpr("id AS order_id")),
-        lambda: _issue(run, landing, drafts(orders.join(listed, "id", "left_semi")), match_batches),
-    )
+    if order_ids:
+        listed = run.spark.createDataFrame(pa.table({"order_id": list(order_ids)}))
+    else:
+        listed = landing.requests("invoice_order").select("order_id")
+    _issue(run, landing, drafts(landing.current_among("order_docs", listed)), match_batches, mail_to)
+    invoiced = run.read(INVOICES).selectExpr("invoice_number AS order_id")
+    run.replace(UNKNOWN_ORDERS, listed.distinct().join(invoiced, "order_id", "left_anti"))

@@ -7,15 +7,15 @@ from tillworks.functions.text import translate
 from tillworks.operators.ranking import numbered
 from tillworks.plans.monitoring import checks
 
-# The alert type and severity of each cause.
+# The alert type, severity and title of each cause.
 CAUSES = {
-    "monitor_failed": ["webhook_down", "critical"],
-    "list_failed": ["api_failure", "high"],
-    "update_failed": ["webhook_down", "high"],
-    "refused": ["webhook_down", "medium"],
-    "missing": ["webhook_down", "high"],
-    "host": ["vm_critical", "high"],
-    "app": ["app_error", "high"],
+    "monitor_failed": ["webhook_down", "critical", "The webhook monitor broke down"],
+    "list_failed": ["api_failure", "high", "The shop would not list its webhooks"],
+    "update_failed": ["webhook_down", "high", "The call to reactivate a webhook broke"],
+    "refused": ["webhook_down", "medium", "The shop refused to reactivate a webhook"],
+    "missing": ["webhook_down", "high", "Required webhooks do not exist"],
+    "host": ["vm_critical", "high", "A host is running out of CPU or memory"],
+    "app": ["app_error", "high", "The event application does not answer properly"],
 }
 SEVERITIES = ["critical", "high", "medium", "low"]
 
@@ -47,19 +47,26 @@ def _system_alerts() -> Column:
     return F.array(F.when(checks.host_is_critical(), _alert("host", host)), F.when(application_is_down, _alert("app", host)))
 
 
+def _raised() -> Column:
+    monitor = F.col("monitor")
+    return F.array_compact(F.when(monitor == "webhooks", _webhook_alerts()).when(monitor == "system", _system_alerts()))
+
+
+def raises_any() -> Column:
+    """Whether a monitor run raises an alert. Few do."""
+    return F.size(_raised()) > 0
+
+
 def alerts(runs: DataFrame) -> DataFrame:
     """One row per alert, with its `cause` and the webhook or host that is its `source`."""
-    monitor = F.col("monitor")
-    raised = F.when(monitor == "webhooks", _webhook_alerts()).when(monitor == "system", _system_alerts())
+    raised = runs.select("run_id", F.inline(_raised()), F.col("started_at").alias("triggered_at"), checks.environment())
     kind = translate("cause", CAUSES)
-    return runs.select(
-        "run_id", F.inline(F.array_compact(raised)), F.col("started_at").alias("triggered_at"), checks.environment()
-    ).withColumns({"alert_type": kind[0], "severity": kind[1]})
+    return raised.withColumns({"alert_type": kind[0], "severity": kind[1], "title": kind[2]})
 
 
 def open_alerts(runs: DataFrame) -> DataFrame:
     """The alerts of runs that staff have not signed off. Alerts are rare, so copies are dropped last."""
-    return alerts(runs.where(F.isnull("reviewed_at"))).drop("source", "environment").distinct()
+    return alerts(runs.where(F.isnull("reviewed_at"))).drop("title", "source", "environment").distinct()
 
 
 def alert_counts(raised: DataFrame) -> DataFrame:

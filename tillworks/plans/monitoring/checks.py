@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.lists import first_where, with_positions
 from tillworks.functions.nulls import non_empty, or_else, or_empty
 from tillworks.functions.numbers import percentage
+from tillworks.operators.ranking import without_copies
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change, Table, months
 from tillworks.sources.landing import Landing
@@ -48,8 +49,8 @@ _CHECK_FIELDS = (
 
 
 def distinct_runs(landing: Landing) -> DataFrame:
-    """The monitor runs, each once however often it landed."""
-    return landing.read("monitor_runs").dropDuplicates(["monitor", "started_at", "run_id"])
+    """The monitor runs, each once however often it landed. Filters on monitor and time still reach the scan."""
+    return without_copies(landing.read("monitor_runs"), ["run_id", "monitor", "started_at"])
 
 
 def environment() -> Column:
@@ -157,12 +158,12 @@ def system_samples(runs: DataFrame) -> DataFrame:
 
 
 def log_webhook_checks(run: Run, landing: Landing) -> Change:
-    """Append the checks that the table does not have yet."""
+    """Append the state of every required webhook in the monitor runs that the table does not have yet."""
     return run.append_new(WEBHOOK_CHECKS, webhook_checks(distinct_runs(landing)))
 
 
 def log_system_samples(run: Run, landing: Landing) -> Change:
-    """Append the samples that the table does not have yet."""
+    """Append the health of the host and the application in the monitor runs that the table does not have yet."""
     return run.append_new(SYSTEM_SAMPLES, system_samples(distinct_runs(landing)))
 
 

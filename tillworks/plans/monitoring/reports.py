@@ -11,7 +11,8 @@ from tillworks.functions.numbers import mean
 from tillworks.functions.times import moment
 from tillworks.operators.staging import stage
 from tillworks.plans.monitoring import alerts, checks
-from tillworks.sinks.outbox import calls, outbox
+from tillworks.sinks.exports import export_rows
+from tillworks.sinks.outbox import NOTIFICATION_OUTBOX, calls
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change, Table
 from tillworks.sources.landing import Landing
@@ -20,7 +21,6 @@ from tillworks.sources.landing import Landing
 ISSUES = {"active alerts": "alerts", "webhook reactivations": "reactivations", "critical system events": "critical_count"}
 
 HEALTH_DIGEST = Table("health_digest", "issue string, total bigint, message string, notify boolean")
-NOTIFICATION_OUTBOX = outbox("notification")
 
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
@@ -73,8 +73,10 @@ def digest(report: DataFrame) -> DataFrame:
 def report_health(run: Run, landing: Landing, as_of: datetime) -> Change:
     """Write the report as JSON lines and replace the digest. Queue a notification only if there is an issue."""
     report = stage(health_report(landing, as_of))
-    report.write.json(run.report_folder("health"))
-    change = run.replace(HEALTH_DIGEST, digest(report))
+    change, _ = run.together(
+        lambda: run.replace(HEALTH_DIGEST, digest(report)),
+        lambda: export_rows(report, run.report_folder("health"), "json"),
+    )
 
     messages = F.array_compact(F.array(*(F.max(F.when(F.col("issue") == issue, F.col("message"))) for issue in ISSUES)))
     notice = change.written.rows().agg(F.lit(as_of.date()).alias("date"), messages.alias("issues")).where(F.size("issues") > 0)

@@ -16,6 +16,8 @@ from tillworks.plans.relational import tables
 from tillworks.plans.service.replica import DUMP_EXPORT, DUMP_HEADERS
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change, Table
+from tillworks.sources.exports import read_export_files, read_export_records
+from tillworks.sources.landing import Landing
 
 
 @dataclass(frozen=True)
@@ -200,18 +202,40 @@ def clean_records(records: DataFrame, export: Export) -> DataFrame:
     return typed.select("*", reasons({"refused_file": F.col("refused"), **missing})).drop("refused")
 
 
-def load_export(run: Run, records: DataFrame, export: Export, truncate: bool = False) -> Change:
-    """Append an export's sound records to its table, emptying it first on request. Repeated records stay."""
+def _load(run: Run, records: DataFrame, export: Export, truncate: bool) -> Change:
     write = run.replace if truncate else run.append
     return write(export.table, clean_records(records, export))
 
 
+def _export_of(table: str) -> Export:
+    if table not in EXPORTS:
+        raise ValueError(f"There is no export of {table}; the tables are {', '.join(EXPORTS)}")
+    return EXPORTS[table]
+
+
+def load_export_files(run: Run, table: str, path: str, truncate: bool = False, multi_line: bool = True) -> Change:
+    """Append the sound records in the CSV files at or below `path` to a table, emptying it first on request.
+
+    A file that lacks a required column is refused: its records go to the rejects. Repeated records stay.
+    """
+    export = _export_of(table)
+    return _load(run, read_export_files(run.spark, path, export.headers, multi_line), export, truncate)
+
+
+def load_export_records(run: Run, landing: Landing, table: str, truncate: bool = False) -> Change:
+    """Like `load_export_files`, for CSV files whose records were landed in `export_records`."""
+    export = _export_of(table)
+    return _load(run, read_export_records(landing.read("export_records"), table, export.headers), export, truncate)
+
+
 def file_report(records: DataFrame) -> DataFrame:
     """For every landed file: whether its header is acceptable, and its repeated and ragged records."""
     file = ["export_name", "file_name", "header_line"]
     digest, width = F.unhex(F.sha2("record_line", 256)), F.size(csv_fields("record_line")).alias("width")
     distinct_records = records.groupBy(*file, digest, width).count()
-    by_width = distinct_records.groupBy(*file, "width").agg(F.sum("count").alias("records"), F.count("*").alias("texts"))
+    by_width = distinct_records.groupBy(*file, "width").agg(
+        F.sum("count").alias("records"), F.count("*").alias("texts")
+    )
 
     header = csv_fields("header_line")
     counted = by_width.groupBy(*file).agg(

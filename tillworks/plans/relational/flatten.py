@@ -5,13 +5,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.addresses import address_columns
+from tillworks.functions.lists import with_fields
 from tillworks.functions.nulls import non_empty, non_zero, or_else
 from tillworks.functions.numbers import amount_or_zero
 from tillworks.functions.times import time
+from tillworks.operators.projection import lines_of
 from tillworks.plans.relational.tables import BILLING_FIELDS, SHIPPING_FIELDS
 
 TextRule = Callable[[str], Column]
@@ -23,6 +25,8 @@ SCHEDULE_FIELDS = {
     "end_date": ("end_date_gmt", "date_completed_gmt"),
 }
 
+_LINE_AMOUNTS = ("subtotal", "subtotal_tax", "total", "total_tax")
+
 
 def order_columns(text: TextRule) -> list[Column]:
     """The 34 columns of an order."""
@@ -74,13 +78,18 @@ def subscription_columns(text: TextRule) -> list[Column]:
     ]
 
 
+def product_lines(documents: DataFrame, *more_fields: str) -> DataFrame:
+    """One row per product `line`, with the fields that every table of lines needs."""
+    fields = ("id", "name", "product_id", "variation_id", "sku", "quantity", *_LINE_AMOUNTS, *more_fields)
+    return lines_of(documents, with_fields("line_items", *fields))
+
+
 def line_columns() -> list[Column]:
     """The place, type and four amounts of the product line in `line`."""
-    amounts = ("subtotal", "subtotal_tax", "total", "total_tax")
     return [
         F.col("line_no"),
         F.lit("line_item").alias("item_type"),
-        *(amount_or_zero(f"line.{name}").alias(f"line_{name}") for name in amounts),
+        *(amount_or_zero(f"line.{name}").alias(f"line_{name}") for name in _LINE_AMOUNTS),
     ]
 
 

@@ -13,7 +13,6 @@ from tillworks.plans.relational import csv_loads, refresh, stock, tables, upsert
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sources.exports import read_export_records
 from tillworks.sources.landing import Landing
 
 # Each refreshed table, what it is about, and the money column that is totalled as a check.
@@ -31,8 +30,8 @@ _REFRESH_CHECKS = (
 
 
 def _load(spark: SparkSession, data_dir: str, export: csv_loads.Export) -> DataFrame:
-    records = read_export_records(Landing(spark, data_dir).read("export_records"), export.table.name, export.headers)
-    return Warehouse.scratch(spark).execute(csv_loads.load_export, records, export).written.rows()
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    return warehouse.execute(csv_loads.load_export_records, landing, export.table.name).written.rows()
 
 
 def _load_as_exported(spark: SparkSession, data_dir: str, export: csv_loads.Export, **names: str) -> DataFrame:
@@ -238,6 +237,12 @@ def load_daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).execute(stock.load_daily_stock, Landing(spark, data_dir)).written.rows()
 
 
+def standard_product_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's latest answer for each SKU with a standard name, and the SKUs that it never answered for."""
+    landing = Landing(spark, data_dir)
+    return stock.latest_stock_of(stock.standard_names(landing.read("sku_rules")), landing.read("provider_responses"))
+
+
 def order_document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined orders, lines and shipping lines of all fetches, with their reasons."""
     warehouse = Warehouse.scratch(spark)

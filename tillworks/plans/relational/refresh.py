@@ -23,6 +23,8 @@ from tillworks.sources.landing import Landing
 ORDER_DAYS = 30
 STEPS = ("customers", "products", "stock", "subscriptions", "subscription_items", "subscription_shipping", "orders")
 
+_UNUSED_ORDER_FIELDS = ("customer_note", "customer_user_agent", "payment_url", "coupon_lines", "meta_data")
+
 
 def customer_rows(fetches: DataFrame) -> DataFrame:
     """One row per customer or subscriber: the first fetch with an e-mail address, as a customer if possible."""
@@ -41,6 +43,7 @@ def customer_rows(fetches: DataFrame) -> DataFrame:
 
 
 def product_rows(products: DataFrame) -> DataFrame:
+    """One row per product. Without a status it counts as published, and without a sale price that is 0."""
     rows = products.select(
         *flatten.product_columns(non_blank),
         or_else(non_blank("status"), "publish").alias("status"),
@@ -50,13 +53,15 @@ def product_rows(products: DataFrame) -> DataFrame:
 
 
 def subscription_rows(subscriptions: DataFrame) -> DataFrame:
+    """One row per subscription, also if it has no dates."""
     dates = (time(first_non_empty(*fields)).alias(name) for name, fields in flatten.SCHEDULE_FIELDS.items())
     return subscriptions.select(*flatten.subscription_columns(non_blank), *dates)
 
 
 def subscription_item_rows(subscriptions: DataFrame) -> DataFrame:
     taxes = [non_blank("line.tax_class").alias("tax_class"), or_else("line.taxes", "[]").alias("line_tax_data")]
-    return _item_rows(subscriptions, "subscription_id", "subscription_item_id", taxes)
+    lines = flatten.product_lines(subscriptions, "tax_class", "taxes")
+    return _item_rows(lines, "subscription_id", "subscription_item_id", *taxes)
 
 
 def subscription_shipping_rows(subscriptions: DataFrame) -> DataFrame:
@@ -68,15 +73,15 @@ def order_rows(orders: DataFrame) -> DataFrame:
 
 
 def order_item_rows(orders: DataFrame) -> DataFrame:
-    return _item_rows(orders, "order_id", "order_item_id", [])
+    return _item_rows(flatten.product_lines(orders), "order_id", "order_item_id")
 
 
 def order_shipping_rows(orders: DataFrame) -> DataFrame:
     return _shipping_rows(orders, "order_id", "shipping_item_id")
 
 
-def _item_rows(documents: DataFrame, parent_id: str, line_id: str, more: list[Column]) -> DataFrame:
-    rows = lines_of(documents, "line_items").select(
+def _item_rows(lines: DataFrame, parent_id: str, line_id: str, *more: Column) -> DataFrame:
+    rows = lines.select(
         F.col("id").alias(parent_id),
         non_zero("line.id").alias(line_id),
         or_else(trim("line.name"), "").alias("item_name"),
@@ -137,16 +142,34 @@ def refresh_orders(
 
 def refresh_order_items(run: Run, pull: Landing, as_of: datetime | None = None, days: int = ORDER_DAYS) -> Change:
     """Replace all product lines of the recent orders, so that lines removed in the shop disappear."""
-    orders = recent_orders(pull, as_of, days)
-    return run.replace_children(tables.ORDER_ITEMS, order_item_rows(orders), orders.selectExpr("id AS order_id"))
+    return _replace_items(run, recent_orders(pull, as_of, days))
 
 
 def refresh_order_shipping(run: Run, pull: Landing, as_of: datetime | None = None, days: int = ORDER_DAYS) -> Change:
     """Replace all shipping lines of the recent orders."""
-    orders = recent_orders(pull, as_of, days)
+    return _replace_shipping(run, recent_orders(pull, as_of, days))
+
+
+def _replace_items(run: Run, orders: DataFrame) -> Change:
+    return run.replace_children(tables.ORDER_ITEMS, order_item_rows(orders), orders.selectExpr("id AS order_id"))
+
+
+def _replace_shipping(run: Run, orders: DataFrame) -> Change:
     return run.replace_children(tables.ORDER_SHIPPING, order_shipping_rows(orders), orders.selectExpr("id AS order_id"))
 
 
+def _refresh_orders_with_lines(run: Run, pull: Landing, as_of: datetime | None, days: int) -> None:
+    """Pick the recent orders once for all three tables. A whole history is cheaper to scan again than to copy."""
+    orders = recent_orders(pull, as_of, days)
+    if as_of:
+        orders = stage(orders.drop(*_UNUSED_ORDER_FIELDS))
+    run.together(
+        lambda: run.merge(tables.ORDERS, order_rows(orders)),
+        lambda: _replace_items(run, orders),
+        lambda: _replace_shipping(run, orders),
+    )
+
+
 def refresh_warehouse(
     run: Run,
     pull: Landing,
@@ -161,15 +184,13 @@ def refresh_warehouse(
     """
     if unknown := set(skip) - set(STEPS):
         raise ValueError(f"Cannot skip {sorted(unknown)}; the steps are {STEPS}")
-    work = [
-        ("orders", lambda: refresh_orders(run, pull, as_of, order_days)),
-        ("orders", lambda: refresh_order_items(run, pull, as_of, order_days)),
-        ("orders", lambda: refresh_order_shipping(run, pull, as_of, order_days)),
-        ("stock", lambda: refresh_stock(run, pull, as_of, stock_days)),
-        ("customers", lambda: refresh_customers(run, pull)),
-        ("products", lambda: refresh_products(run, pull)),
-        ("subscriptions", lambda: refresh_subscriptions(run, pull)),
-        ("subscription_items", lambda: refresh_subscription_items(run, pull)),
-        ("subscription_shipping", lambda: refresh_subscription_shipping(run, pull)),
-    ]
-    run.together(*(refresh for step, refresh in work if step not in skip))
+    work = {
+        "orders": lambda: _refresh_orders_with_lines(run, pull, as_of, order_days),
+        "stock": lambda: refresh_stock(run, pull, as_of, stock_days),
+        "customers": lambda: refresh_customers(run, pull),
+        "products": lambda: refresh_products(run, pull),
+        "subscriptions": lambda: refresh_subscriptions(run, pull),
+        "subscription_items": lambda: refresh_subscription_items(run, pull),
+        "subscription_shipping": lambda: refresh_subscription_shipping(run, pull),
+    }
+    run.together(*(refresh for step, refresh in work.items() if step not in skip))

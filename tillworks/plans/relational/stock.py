@@ -62,6 +62,14 @@ def standard_names(rules: DataFrame) -> DataFrame:
     return names.agg(F.min_by("label", "rule_id").alias("standardised_product"))
 
 
+def latest_stock_of(skus: DataFrame, responses: DataFrame) -> DataFrame:
+    """The twelve measures of each listed `sku` in its latest sound response. Without one, `answered` is false."""
+    latest = first_per_key(product_stock_rows(responses), ["sku"], [is_accepted().desc(), *latest_response_first()])
+    return skus.join(latest.where(is_accepted()), "sku", "left").select(
+        *skus.columns, F.isnotnull("fetched_at").alias("answered"), "fetched_at", *STOCK_MEASURES.values()
+    )
+
+
 def refresh_stock(run: Run, pull: Landing, as_of: datetime | None = None, days: int = STOCK_DAYS) -> Change:
     """Write the newest stock list onto every date from `days` back through `as_of`, replacing those dates.
 

@@ -58,6 +58,7 @@ def buyer_rows(orders: DataFrame) -> DataFrame:
 
 
 def product_rows(products: DataFrame) -> DataFrame:
+    """One row per product. Without a readable sale price it has none."""
     rows = products.select(
         *flatten.product_columns(non_empty),
         or_else(non_empty("status"), "unknown").alias("status"),
@@ -67,6 +68,7 @@ def product_rows(products: DataFrame) -> DataFrame:
 
 
 def subscription_rows(subscriptions: DataFrame) -> DataFrame:
+    """One row per subscription, with each date from its GMT fields or else from its older ones."""
     dates = (
         F.coalesce(time(first_non_empty(*fields)), time(first_non_empty(*FALLBACK_SCHEDULE_FIELDS[name]))).alias(name)
         for name, fields in flatten.SCHEDULE_FIELDS.items()
@@ -76,7 +78,7 @@ def subscription_rows(subscriptions: DataFrame) -> DataFrame:
 
 def subscription_item_rows(subscriptions: DataFrame) -> DataFrame:
     """One row per product line. A line id may come again, also in another subscription."""
-    rows = lines_of(subscriptions, "line_items").select(
+    rows = flatten.product_lines(subscriptions, "tax_class", "taxes").select(
         "fetch_id",
         F.col("id").alias("subscription_id"),
         non_zero("line.id").alias("subscription_item_id"),
@@ -93,11 +95,13 @@ def subscription_item_rows(subscriptions: DataFrame) -> DataFrame:
 
 
 def order_rows(orders: DataFrame) -> DataFrame:
+    """One row per order. It needs the dates of its creation and its last change."""
     return require(orders.select(*flatten.order_columns(F.col)), "order_date", "order_modified")
 
 
 def order_item_rows(orders: DataFrame) -> DataFrame:
-    rows = lines_of(orders, "line_items").select(
+    """One row per product line. It needs an id, a name and a positive quantity."""
+    rows = flatten.product_lines(orders, "tax_class").select(
         F.col("id").alias("order_id"),
         F.col("line.id").alias("order_item_id"),
         F.col("line.name").alias("item_name"),
@@ -105,18 +109,19 @@ def order_item_rows(orders: DataFrame) -> DataFrame:
         non_empty("line.tax_class").alias("tax_class"),
         *flatten.line_product_columns(non_empty),
         *flatten.line_columns(),
-        line_reasons(F.col("line")),
+        line_reasons(),
     )
     return _last_of_repeats(rows, tables.ORDER_ITEMS.key)
 
 
 def order_shipping_rows(orders: DataFrame) -> DataFrame:
+    """One row per shipping line, named by its title or else by its method's id."""
     rows = lines_of(orders, "shipping_lines").select(
         F.col("id").alias("order_id"),
         F.col("line.id").alias("shipping_item_id"),
         or_else(first_non_empty("line.method_title", "line.method_id"), "shipping").alias("shipping_method"),
         *flatten.shipping_line_columns(),
-        shipping_line_reasons(F.col("line")),
+        shipping_line_reasons(),
     )
     return _last_of_repeats(rows, tables.ORDER_SHIPPING.key)
 

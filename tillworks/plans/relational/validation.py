@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.nulls import or_else, or_empty
+from tillworks.functions.lists import with_fields
+from tillworks.functions.nulls import or_else
 from tillworks.functions.times import time
+from tillworks.operators.projection import lines_of
 from tillworks.operators.rejects import reasons
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change, Table
@@ -17,36 +19,32 @@ def order_reasons() -> Column:
     return reasons({"bad_created": F.isnull(time("date_created")), "bad_modified": F.isnull(time("date_modified"))})
 
 
-def line_reasons(line: Column) -> Column:
+def line_reasons() -> Column:
+    """What is wrong with the product line in `line`."""
     return reasons(
         {
-            "no_id": or_else(line["id"], 0) == 0,
-            "no_name": or_else(line["name"], "") == "",
-            "bad_quantity": or_else(line["quantity"], 0) < 1,
+            "no_id": or_else("line.id", 0) == 0,
+            "no_name": or_else("line.name", "") == "",
+            "bad_quantity": or_else("line.quantity", 0) < 1,
         }
     )
 
 
-def shipping_line_reasons(line: Column) -> Column:
-    return reasons({"no_id": or_else(line["id"], 0) == 0})
+def shipping_line_reasons() -> Column:
+    """What is wrong with the shipping line in `line`."""
+    return reasons({"no_id": or_else("line.id", 0) == 0})
 
 
 def judge_elements(fetches: DataFrame) -> DataFrame:
     """One row per order, product line and shipping line of every fetch, with the `reasons` against it."""
 
-    def element(kind: str, line_no: Column, verdict: Column) -> Column:
-        return F.struct(F.lit(kind).alias("element"), line_no.alias("line_no"), verdict)
+    def judged(rows: DataFrame, kind: str, verdict: Column) -> DataFrame:
+        return rows.select("fetch_id", F.lit(kind).alias("element"), "line_no", F.col("id").alias("order_id"), verdict)
 
-    lines = F.arrays_zip("line_items.id", "line_items.name", "line_items.quantity")
-    shipping = F.arrays_zip("shipping_lines.id")
-    elements = F.concat(
-        F.array(element("order", F.lit(0), order_reasons())),
-        or_empty(F.transform(lines, lambda line, index: element("line", index + 1, line_reasons(line)))),
-        or_empty(F.transform(shipping, lambda line, index: element("shipping", index + 1, shipping_line_reasons(line)))),
-    )
-    return fetches.select("fetch_id", F.col("id").alias("order_id"), elements.alias("elements")).select(
-        "fetch_id", "order_id", F.inline("elements")
-    )
+    orders = judged(fetches.withColumn("line_no", F.lit(0)), "order", order_reasons())
+    lines = judged(lines_of(fetches, with_fields("line_items", "id", "name", "quantity")), "line", line_reasons())
+    shipping = judged(lines_of(fetches, with_fields("shipping_lines", "id")), "shipping", shipping_line_reasons())
+    return orders.union(lines).union(shipping)
 
 
 def validate_orders(run: Run, pull: Landing) -> Change:

@@ -3,10 +3,12 @@
 Of several requests for the same thing, the last to arrive counts.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.lists import first_where, those_that_apply, with_positions
+from tillworks.functions.lists import first_where, those_that_apply, with_fields, with_positions
 from tillworks.functions.nulls import non_empty, non_zero, or_else, or_empty
 from tillworks.functions.numbers import MONEY, amount_or_zero, unit_price
 from tillworks.functions.times import day_and_clock, time
@@ -142,8 +144,12 @@ def _line_updates() -> Column:
 
 def _shipping_line() -> Column:
     """The first requested shipping line, else the first existing one, else free shipping."""
-    requested, existing = F.col("requested_shipping"), F.col("existing_shipping")
-    origin = F.when(requested.isNotNull(), "requested").when(existing.isNotNull(), "existing").otherwise("default")
+    requested, existing = F.get("requested_shipping", 0), F.get("existing_shipping", 0)
+    origin = (
+        F.when(F.size("requested_shipping") > 0, "requested")
+        .when(F.size("existing_shipping") > 0, "existing")
+        .otherwise("default")
+    )
 
     def value(field: str, default: str) -> Column:
         return F.when(origin == "existing", existing[field]).otherwise(or_else(requested[field], default))
@@ -167,12 +173,12 @@ def product_edits(requests: DataFrame, subscriptions: DataFrame) -> DataFrame:
         "subscription_id",
         "request_id",
         F.col("products").alias("wanted"),
-        F.get("shipping_lines", 0).alias("requested_shipping"),
+        F.col("shipping_lines").alias("requested_shipping"),
     )
     contents = subscriptions.select(
         "id",
-        F.arrays_zip("line_items.id", "line_items.product_id").alias("existing"),
-        F.get("shipping_lines", 0).alias("existing_shipping"),
+        with_fields("line_items", "id", "product_id").alias("existing"),
+        F.col("shipping_lines").alias("existing_shipping"),
     )
     edits = wishes.join(contents, F.col("subscription_id") == F.col("id"), "left").select(
         "subscription_id",
@@ -231,3 +237,9 @@ def apply_product_edits(run: Run, landing: Landing) -> DataFrame:
     payload = F.struct(F.transform("lines", line_item).alias("line_items"), F.array(shipping_line).alias("shipping_lines"))
     _queue_updates(run, edits, payload, "request_id")
     return edits
+
+
+def apply_edits(run: Run, landing: Landing) -> None:
+    """Queue the schedule, address and product edits of all subscriptions."""
+    jobs = (apply_schedule_edits, apply_address_edits, apply_product_edits)
+    run.together(*(partial(job, run, landing) for job in jobs))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.addresses import address_columns, split_street
-from tillworks.functions.lists import each
+from tillworks.functions.lists import each, with_fields
 from tillworks.functions.nulls import non_empty, or_else
 from tillworks.functions.times import exact_day
 from tillworks.operators.lookup import lookup
@@ -16,9 +16,13 @@ from tillworks.sinks.tables import Change, Table
 from tillworks.sources.landing import Landing
 
 FORWARDABLE_STATUSES = ("pending", "on-hold")
-# The meta entry in which the shop keeps the provider's id of a forwarded order.
-PROVIDER_ID_KEY = "_monta_order_id"
 SHIPPING_HOUR = "T22:00:00.000Z"
+HELD_STATUS = "blocked"
+
+# The meta entries in which the shop keeps the provider's id, status and date of a forwarded order.
+PROVIDER_ID_KEY = "_monta_order_id"
+PROVIDER_STATUS_KEY = "_monta_order_status"
+PROVIDER_DATE_KEY = "_monta_shipment_date"
 
 _SHIPPING_FIELDS = ("first_name", "last_name", "address_1", "address_2", "postcode", "city", "country", "company")
 _SHIPPING_COLUMNS = ", ".join(f"shipping_{field} string" for field in _SHIPPING_FIELDS)
@@ -26,6 +30,7 @@ _ADDRESS = """struct<FirstName string, LastName string, Street string, HouseNumb
     HouseNumberAddition string, PostalCode string, City string, CountryCode string>"""
 
 FULFILMENT_OUTBOX = outbox("fulfilment")
+ORDER_OUTBOX = outbox("order")
 SHIPMENTS = Table(
     "shipments",
     f"""order_id bigint, request_id bigint, requested_at timestamp_ntz, ship_date date, planned_shipment string,
@@ -93,7 +98,7 @@ def shipments(requests: DataFrame, orders: DataFrame) -> DataFrame:
     forwardable = orders.where(_is_waiting() & ~_has_provider_id())
     chosen = _first_timely_requests(requests).join(forwardable, F.col("order_id") == F.col("id"))
     lines = each(
-        F.arrays_zip("line_items.sku", "line_items.quantity", "line_items.name"),
+        with_fields("line_items", "sku", "quantity", "name"),
         lambda line: F.struct(
             or_else(line["sku"], "").alias("Sku"),
             line["quantity"].alias("OrderedQuantity"),
@@ -133,11 +138,29 @@ def _provider_order(origin: str) -> Column:
     )
 
 
+def _shop_note() -> Column:
+    """The meta entries that tell the shop that an order has been forwarded."""
+    values = {
+        PROVIDER_ID_KEY: F.col("order_id"),
+        PROVIDER_STATUS_KEY: F.lit(HELD_STATUS),
+        PROVIDER_DATE_KEY: F.col("ship_date"),
+    }
+    entries = (F.struct(F.lit(key).alias("key"), value.cast("string").alias("value")) for key, value in values.items())
+    return F.struct(F.array(*entries).alias("meta_data"))
+
+
 def forward_orders(run: Run, landing: Landing, origin: str = "webshop") -> Change:
-    """Record and queue the shipments of orders that no earlier run has forwarded. `origin` names the shop."""
+    """Queue the shipments of orders that no earlier run has forwarded, and a note of each for the shop.
+
+    `origin` is the name under which the provider knows the shop.
+    """
     waiting = landing.current_where("order_docs", _is_waiting())
     change = run.append_new(SHIPMENTS, shipments(landing.requests("forward_order"), waiting))
-    run.append(FULFILMENT_OUTBOX, calls(run, change.written.rows(), "POST", "order", _provider_order(origin), ["order_id"]))
+    new, in_shop = change.written.rows(), F.format_string("orders/%d", "order_id")
+    run.together(
+        lambda: run.append(FULFILMENT_OUTBOX, calls(run, new, "POST", "order", _provider_order(origin), ["order_id"])),
+        lambda: run.append(ORDER_OUTBOX, calls(run, new, "PUT", in_shop, _shop_note(), ["order_id"])),
+    )
     return change
 
 
@@ -150,7 +173,7 @@ def mark_forwarded(run: Run) -> Change:
         F.col("order_id").alias("id"),
         *(f"shipping_{field}" for field in _SHIPPING_FIELDS),
         F.col("order_id").cast("string").alias("fulfilment_order_id"),
-        F.lit("blocked").alias("fulfilment_status"),
+        F.lit(HELD_STATUS).alias("fulfilment_status"),
         F.col("requested_at").alias("fulfilment_created_at"),
         F.col("ship_date").alias("fulfilment_ship_date"),
     )

@@ -81,8 +81,8 @@ def email_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card of every subscription that staff looked up by id."""
     landing = Landing(spark, data_dir)
-    viewed = screens.named_in(landing.current("subscription_docs"), landing.requests("view_subscription"), "subscription_id")
-    return screens.subscription_cards(viewed)
+    viewed = landing.requests("view_subscription").select("subscription_id")
+    return screens.subscription_cards(landing.current_among("subscription_docs", viewed))
 
 
 def subscription_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,13 @@ def resolve_subscription_shipping(spark: SparkSession, data_dir: str) -> DataFra
     return resolved.where(is_accepted()).select("subscription_id", "request_id", "shipping.*")
 
 
+def queued_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls to the shop that all of staff's schedule, address and product edits come down to."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.execute(edits.apply_edits, landing)
+    return warehouse.read(edits.SUBSCRIPTION_OUTBOX)
+
+
 def fulfilment_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each forwarding request may go ahead, or why not."""
     landing = Landing(spark, data_dir)

@@ -1,6 +1,5 @@
 """Old flat dumps of the serving orders: turning them back into orders, and comparing them with the shop."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from tillworks.functions.nulls import non_empty
 from tillworks.functions.numbers import integer
 from tillworks.functions.times import month_of, time
 from tillworks.sources.exports import read_export_records
+from tillworks.sources.schemas import BILLING_ADDRESS_FIELDS
 
 _BILLING_FIELDS = ("first_name", "last_name", "city", "country")
 
@@ -19,11 +19,6 @@ DUMP_EXPORT = "serving_orders"
 DUMP_HEADERS = ("id", "created_date", *(f"billing_{field}" for field in _BILLING_FIELDS), "line_items")
 
 
-def nest_address(side: str, fields: Iterable[str]) -> Column:
-    """Flat columns such as `billing_city` as one struct, with null for an empty field."""
-    return F.struct(*(non_empty(f"{side}_{field}").alias(field) for field in fields)).alias(side)
-
-
 def decode_lines(text: str) -> Column:
     """The `name` and `quantity` of each line in a JSON list; an empty list if the text is broken.
 
@@ -43,16 +38,35 @@ def decode_lines(text: str) -> Column:
     return F.transform(json_elements(text), line)
 
 
+def decode_meta(text: str) -> Column:
+    """The `key` and `value` of each entry in a JSON list; an empty list if the text is broken."""
+    return F.transform(json_elements(text), lambda entry: F.from_json(entry, "key string, value string"))
+
+
+def nest_documents(flat: DataFrame) -> DataFrame:
+    """Rows of a serving table or its dump in the shape of the shop's documents.
+
+    Columns such as `billing_city` become the structs `billing` and `shipping`, with null for an empty field.
+    The JSON in `line_items` and `meta_data` is decoded. A part that the rows lack is left out.
+    """
+    rows = flat
+    for side in ("billing", "shipping"):
+        if columns := {name: name.removeprefix(f"{side}_") for name in flat.columns if _is_address(side, name)}:
+            address = F.struct(*(non_empty(name).alias(field) for name, field in columns.items()))
+            rows = rows.withColumn(side, address).drop(*columns)
+    decoders = {"line_items": decode_lines, "meta_data": decode_meta}
+    return rows.withColumns({name: decode(name) for name, decode in decoders.items() if name in flat.columns})
+
+
+def _is_address(side: str, column: str) -> bool:
+    return column.startswith(f"{side}_") and column.removeprefix(f"{side}_") in BILLING_ADDRESS_FIELDS
+
+
 def restore_orders(export_records: DataFrame) -> DataFrame:
     """One nested order per record of the dump. Repeated records stay."""
-    records = read_export_records(export_records, DUMP_EXPORT, DUMP_HEADERS)
-    return records.where(~F.col("refused")).select(
-        "record_id",
-        integer("id").alias("order_id"),
-        time("created_date").alias("created_date"),
-        nest_address("billing", _BILLING_FIELDS),
-        decode_lines("line_items").alias("line_items"),
-    )
+    records = read_export_records(export_records, DUMP_EXPORT, DUMP_HEADERS).where(~F.col("refused"))
+    order_id, created_date = integer("id").alias("order_id"), time("created_date").alias("created_date")
+    return nest_documents(records).select("record_id", order_id, created_date, "billing", "line_items")
 
 
 def reconcile(orders: DataFrame, replica: DataFrame, since: date) -> DataFrame:

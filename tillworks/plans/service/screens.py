@@ -39,11 +39,6 @@ def _customer_name() -> Column:
     return full_name("billing.first_name", "billing.last_name").alias("customer_name")
 
 
-def named_in(documents: DataFrame, requests: DataFrame, id_column: str) -> DataFrame:
-    """The documents whose id some request names, once each."""
-    return documents.join(requests.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
-
-
 def subscription_cards(subscriptions: DataFrame) -> DataFrame:
     """Each subscription as text to show. A payment date that cannot be read is shown as the shop wrote it."""
     written = or_else("next_payment_date_gmt", "")

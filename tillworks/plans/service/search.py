@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import amount_or_zero
-from tillworks.functions.text import non_blank, words
+from tillworks.functions.text import email_key, non_blank, words
 from tillworks.operators.containment import join_contained
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import newest_first, top_per_key
 from tillworks.operators.staging import stage
-from tillworks.plans.service.screens import newest_orders_by_email, order_summary
+from tillworks.plans.service.screens import order_summary
 
 RESULTS = 50
 SUGGESTIONS = 10
@@ -66,15 +66,19 @@ def search_subscriptions(subscriptions: DataFrame, requests: DataFrame) -> DataF
 
 def search_orders(orders: DataFrame, requests: DataFrame, limit: int = RESULTS) -> DataFrame:
     """The newest orders of a whole e-mail address, or with a fragment in the customer's name."""
-    addresses = _trimmed_searches(requests, "order_email").withColumnRenamed("needle", "email")
-    by_email = newest_orders_by_email(orders, limit, "result_rank").join(addresses, "email")
-
-    named = orders.select(*order_summary(), _haystack("billing.first_name", "billing.last_name"))
-    found = join_contained(named, "haystack", _trimmed_searches(requests, "order_name"), "needle")
-    by_name = top_per_key(found, ["kind", "term"], newest_first("date_created", "order_id"), limit, "result_rank")
-
-    columns = ["kind", "term", "result_rank", "order_id", "date_created", "status", "total"]
-    return by_email.select(columns).unionByName(by_name.select(columns))
+    searches = _trimmed_searches(requests, "order_email", "order_name")
+    needles = searches.select("kind", "needle").distinct()
+    is_email = F.col("kind") == "order_email"
+
+    addressed = orders.withColumn("needle", email_key("billing.email"))
+    by_email = lookup(addressed, needles.where(is_email), ["needle"], spread_by="id", how="inner")
+    named = orders.select("*", _haystack("billing.first_name", "billing.last_name"))
+    by_name = join_contained(named, "haystack", needles.where(~is_email), "needle").drop("haystack")
+
+    found = by_email.unionByName(by_name).select("kind", "needle", *order_summary())
+    newest = top_per_key(found, ["kind", "needle"], newest_first("date_created", "order_id"), limit, "result_rank")
+    answers = searches.join(newest, ["kind", "needle"])
+    return answers.select("kind", "term", "result_rank", "order_id", "date_created", "status", "total")
 
 
 def search_products(products: DataFrame, requests: DataFrame, limit: int = RESULTS) -> DataFrame:

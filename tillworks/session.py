@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default cache holds, so each micro-batch would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and cleaning thirty columns in one stage generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -22,8 +22,16 @@ def outbox(name: str) -> Table:
     return Table(f"{name}_outbox", columns, key=("idempotency_key",))
 
 
+NOTIFICATION_OUTBOX = outbox("notification")
+
+
 def calls(
-    run: Run, rows: DataFrame, method: Column | str, resource: Column | str, payload: Column, cause: Sequence[ColumnOrName]
+    run: Run,
+    rows: DataFrame,
+    method: Column | str,
+    resource: Column | str,
+    payload: Column,
+    cause: Sequence[ColumnOrName],
 ) -> DataFrame:
     """One outbox row per row. `method` and `resource` are columns or constants, and `payload` is a struct.
 

@@ -8,16 +8,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from dataclasses import replace
 from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.operators.concurrency import side_by_side
 from tillworks.operators.projection import conform
 from tillworks.operators.rejects import REASONS, is_accepted
 from tillworks.operators.staging import stage
@@ -34,10 +32,6 @@ def rejects_name(table: Table) -> str:
     return f"{table.name}_rejects"
 
 
-def _partition(table: Table) -> Column:
-    return F.expr(f"CAST({table.partition_by} AS string)") if table.partition_by else F.lit(_WHOLE)
-
-
 def _gathered(rows: DataFrame) -> DataFrame:
     """Keep a partitioned write from making a file for every task and partition.
 
@@ -46,12 +40,16 @@ def _gathered(rows: DataFrame) -> DataFrame:
     """
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _FEW_TASKS:
         return rows
-    writer = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_WRITERS_PER_PARTITION))
+    writer = F.pmod(F.xxhash64("*"), F.lit(_WRITERS_PER_PARTITION))
     return rows.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
 
 
 class Run:
-    """The writes of one run. Nobody else sees them until the warehouse commits them together."""
+    """The writes of one run. Nobody else sees them until the warehouse commits them together.
+
+    `counts` has, per table, how many records were read, accepted and rejected, and how many rows were
+    written, inserted and updated. It ends up in the run log.
+    """
 
     def __init__(self, start: Version):
         self.start = start
@@ -60,7 +58,7 @@ class Run:
         self.batches: dict[str, int] = {}
         self.counts: dict[str, Counter[str]] = defaultdict(Counter)
         self.reports: dict[str, str] = {}
-        self._appending = Lock()
+        self._bookkeeping = Lock()
 
     def read(self, table: Table) -> DataFrame:
         """The table as this run has left it so far."""
@@ -76,13 +74,13 @@ class Run:
         read = Observation()
         rows = stage(rows.observe(read, F.count_if(is_accepted()).alias("accepted")))
         self._write(table, rows.where(~is_accepted()), StructType())
-        self.counts[table.name].update(read=read.get["accepted"], accepted=read.get["accepted"])
+        self._count(table, read=read.get["accepted"], accepted=read.get["accepted"])
         return rows.where(is_accepted()).drop(REASONS)
 
     def append(self, table: Table, rows: DataFrame) -> Change:
         """Add the rows."""
         written = self._write(table, rows, self._snapshot(table).schema)
-        with self._appending:
+        with self._bookkeeping:
             return self._apply(table, written, kept=self._snapshot(table))
 
     def append_new(self, table: Table, rows: DataFrame) -> Change:
@@ -100,28 +98,38 @@ class Run:
 
         Stored rows that meet the condition `window` are deleted too, unless there are no rows to write.
         """
-        stored = self._snapshot(table)
+        stored, key = self._snapshot(table), list(table.key)
         written = self._write(table, rows, stored.schema)
-        affected = set(written.partitions)
+        known = stored.only(written.partitions)
+        affected = set(known.partitions)
         if written and window is not None:
             affected |= self._partitions_of(table, stored.rows().where(window))
 
         def survivors(old: DataFrame) -> DataFrame:
             outside = old if window is None else old.where(~window.eqNullSafe(True))
-            return outside.join(written.rows(), list(table.key), "left_anti")
+            return outside.join(written.rows(), key, "left_anti")
 
-        known = stored.only(written.partitions)
-        updated = written.rows().join(known.rows(), list(table.key), "left_semi").count() if known else 0
+        kept, updated = self.together(
+            lambda: self._rewrite(table, affected, survivors),
+            lambda: written.rows().join(known.rows(), key, "left_semi").count() if known else 0,
+        )
+        self._count(table, updated=updated)
         counts = self.counts[table.name]
-        counts["updated"] += updated
         counts["inserted"] = counts["written"] - counts["updated"]
-        return self._apply(table, written, kept=self._rewrite(table, affected, survivors))
+        return self._apply(table, written, kept)
 
     def replace_children(self, table: Table, rows: DataFrame, parents: DataFrame) -> Change:
         """Delete the rows that agree with a row of `parents` in its columns, then add the given rows."""
-        written = self._write(table, rows, self._snapshot(table).schema)
-        affected = self._partitions_of(table, parents)
-        kept = self._rewrite(table, affected, lambda old: old.join(parents, parents.columns, "left_anti"))
+        stored = self._snapshot(table)
+
+        def delete_children() -> Snapshot:
+            if not stored:
+                return stored
+            staged = stage(parents)
+            affected = self._partitions_of(table, staged)
+            return self._rewrite(table, affected, lambda old: old.join(staged, staged.columns, "left_anti"))
+
+        written, kept = self.together(lambda: self._write(table, rows, stored.schema), delete_children)
         return self._apply(table, written, kept)
 
     def accumulate(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
@@ -138,8 +146,8 @@ class Run:
 
     def compact(self, table: Table) -> None:
         """Gather the rows of every partition that is spread over several folders into one."""
-        scattered = [name for name, folders in self._snapshot(table).partitions.items() if len(folders) > 1]
-        self.tables[table.name] = self._rewrite(table, scattered, lambda old: old)
+        if scattered := [name for name, folders in self._snapshot(table).partitions.items() if len(folders) > 1]:
+            self.tables[table.name] = self._rewrite(table, scattered, lambda old: old)
 
     def report_folder(self, name: str) -> str:
         """A new folder for this run's report files. The run log records where it is."""
@@ -148,10 +156,7 @@ class Run:
 
     def together(self, *steps: Callable[[], object]) -> list:
         """Do independent steps side by side and return their results. Only appends may share a table."""
-        with ThreadPoolExecutor() as pool:
-            inherit = inheritable_thread_target(self.spark)
-            results = [pool.submit(copy_context().run, inherit(step)) for step in steps]
-        return [result.result() for result in results]
+        return side_by_side(self.spark, *steps)
 
     def _snapshot(self, table: Table) -> Snapshot:
         return replace(self.start, tables={**self.start.tables, **self.tables}).snapshot(table)
@@ -161,12 +166,20 @@ class Run:
         self.tables[table.name] = kept + written
         return change
 
+    def _count(self, table: Table, **counts: int) -> None:
+        with self._bookkeeping:
+            self.counts[table.name].update(counts)
+
+    def _partition(self, table: Table) -> Column:
+        expression = self._snapshot(table).partition_by
+        return F.expr(f"coalesce(CAST({expression} AS string), 'none')") if expression else F.lit(_WHOLE)
+
     def _partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The stored partitions that the rows could be in."""
         stored = set(self._snapshot(table).partitions)
         if len(stored) <= 1:
             return stored
-        return stored & {row[0] for row in rows.select(_partition(table)).distinct().collect()}
+        return stored & {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
 
     def _rewrite(self, table: Table, partitions: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> Snapshot:
         """The stored table, with the given partitions cut down to the rows that `keep` returns."""
@@ -179,27 +192,26 @@ class Run:
         """Store new rows in the shape of `schema`, count them, and split off the marked ones."""
         if REASONS not in rows.columns:
             written, count, _ = self._store(table, conform(rows, schema))
-            self.counts[table.name].update(written=count)
+            self._count(table, written=count)
             return written
 
         lineage = [column for column in rows.schema if column.name not in schema.names]
         written, count, rejected = self._store(table, conform(rows, StructType([*schema, *lineage])))
-        accepted = count - rejected
-        self.counts[table.name].update(read=count, rejected=rejected, accepted=accepted, written=accepted)
+        self._count(table, read=count, rejected=rejected, accepted=count - rejected, written=count - rejected)
         self.tables[rejects_name(table)] = written.only([_REJECTED])
         return replace(written.without([_REJECTED]), schema=schema)
 
     def _store(self, table: Table, rows: DataFrame) -> tuple[Snapshot, int, int]:
         """Write a new folder. Returns its partitions, its number of rows and how many of them are rejects."""
-        partition = _partition(table)
+        stored, partition = self._snapshot(table), self._partition(table)
         if REASONS in rows.columns:
             partition = F.when(is_accepted(), partition).otherwise(_REJECTED)
         placed = rows.withColumn("part", partition)
-        if table.partition_by:
-            placed = _gathered(placed)
         tally = Observation()
-        counted = placed.observe(tally, F.count("*").alias("rows"), F.count_if(F.col("part") == _REJECTED).alias("rejects"))
+        counted = (_gathered(placed) if stored.partition_by else placed).observe(
+            tally, F.count("*").alias("rows"), F.count_if(F.col("part") == _REJECTED).alias("rejects")
+        )
         folder = (self.start.root / table.name).new_folder()
         counted.write.partitionBy("part").parquet(folder.path)
         partitions = {name.removeprefix("part="): [f"{table.name}/{folder.name}/{name}"] for name in folder.names()}
-        return Snapshot(self.start.root, rows.schema, partitions), tally.get["rows"], tally.get["rejects"]
+        return replace(stored, schema=rows.schema, partitions=partitions), tally.get["rows"], tally.get["rejects"]

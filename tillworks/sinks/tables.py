@@ -15,12 +15,12 @@ from tillworks.operators.projection import no_rows
 
 
 def id_blocks(column: str) -> str:
-    """Partition by ranges of an id, each a million ids or 1.5% to 3% of the id wide, whichever is more.
+    """Partition by ranges of an id, each 2^18 ids or 1.5% to 3% of the id wide, whichever is more.
 
     Ids rise with time, so recent rows sit in the last few blocks at any size of table. Unlike a date, an id
-    never moves a row to another partition, and there cannot be more than about 1,300 blocks.
+    never moves a row to another partition, and there cannot be more than about 1,400 blocks.
     """
-    low_bits = f"greatest(20, length(bin({column})) - 6)"
+    low_bits = f"greatest(18, length(bin({column})) - 6)"
     return f"shiftleft(shiftright({column}, {low_bits}), {low_bits})"
 
 
@@ -33,7 +33,8 @@ def months(column: str) -> str:
 class Table:
     """A table's name, its columns as DDL, the key that merges go by, and an SQL expression to partition by.
 
-    In a table that is merged into, `partition_by` must depend on key columns only.
+    In a table that is merged into, `partition_by` must depend on key columns only. Once written, a table
+    keeps the partitioning that it was created with.
     """
 
     name: str
@@ -56,6 +57,7 @@ class Snapshot:
 
     root: Location
     schema: StructType
+    partition_by: str | None = None
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
@@ -77,7 +79,8 @@ class Snapshot:
     def rows(self) -> DataFrame:
         if not self:
             return no_rows(self.root.spark, self.schema)
-        return self.root.spark.read.schema(self.schema).parquet(*((self.root / name).path for name in self.folders()))
+        paths = [(self.root / folder).path for folder in self.folders()]
+        return self.root.spark.read.schema(self.schema).parquet(*paths)
 
 
 @dataclass(frozen=True)

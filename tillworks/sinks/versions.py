@@ -28,14 +28,20 @@ class Version:
             return cls(root)
         saved = json.loads((root / "_versions" / names[-1]).first_line())
         tables = {
-            name: Snapshot(root, StructType.fromJson(table["schema"]), table["partitions"])
+            name: Snapshot(root, StructType.fromJson(table["schema"]), table["partition_by"], table["partitions"])
             for name, table in saved["tables"].items()
         }
         return cls(root, saved["number"], tables, saved["batches"])
 
+    def table(self, name: str) -> Table:
+        """A stored table by name, to read or compact."""
+        if name not in self.tables:
+            raise LookupError(f"There is no table {name} in {self.root.path}")
+        return Table(name, self.tables[name].schema.toDDL(), partition_by=self.tables[name].partition_by)
+
     def snapshot(self, table: Table) -> Snapshot:
         """The table's rows, with its stored columns and any that it has been declared with since."""
-        stored = self.tables.get(table.name, Snapshot(self.root, table.schema))
+        stored = self.tables.get(table.name, Snapshot(self.root, table.schema, table.partition_by))
         added = [column for column in table.schema if column.name not in stored.schema.names]
         return replace(stored, schema=StructType([*stored.schema, *added]))
 
@@ -44,7 +50,11 @@ class Version:
         saved = {
             "number": self.number + 1,
             "tables": {
-                name: {"schema": table.schema.jsonValue(), "partitions": table.partitions}
+                name: {
+                    "schema": table.schema.jsonValue(),
+                    "partition_by": table.partition_by,
+                    "partitions": table.partitions,
+                }
                 for name, table in {**self.tables, **tables}.items()
             },
             "batches": {**self.batches, **batches},

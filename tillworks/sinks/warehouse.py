@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
+from threading import Lock
 from typing import Concatenate
 from uuid import uuid4
 
@@ -20,6 +21,9 @@ from tillworks.sinks.versions import Version
 _RUN_LOG = """run_id string, job string, event string, logged_at timestamp, message string,
     counts map<string, map<string, bigint>>, reports map<string, string>"""
 
+# Not every file system refuses to rename onto an existing file, so the runs of one process commit in turn.
+_committing = Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed a table while this one was writing it. Running the job again is safe."""
@@ -86,10 +90,13 @@ class Warehouse:
         self._log(**entry, event="ended", counts=run.counts, reports=run.reports)
 
     def _commit(self, run: Run) -> None:
-        latest = self.version()
-        if contested := [name for name in run.tables if latest.tables.get(name) != run.start.tables.get(name)]:
-            raise ConcurrentWriteError(f"Changed by another run: {', '.join(contested)}")
-        latest.publish_next(run.tables, run.batches)
+        """Publish on top of whatever other runs have committed since, unless they changed the same tables."""
+        while True:
+            with _committing, suppress(FileExistsError):
+                latest = self.version()
+                if contested := [name for name in run.tables if latest.tables.get(name) != run.start.tables.get(name)]:
+                    raise ConcurrentWriteError(f"Changed by another run: {', '.join(contested)}")
+                return latest.publish_next(run.tables, run.batches)
 
     def _log(self, **entry: object) -> None:
         line = json.dumps({**entry, "logged_at": datetime.now(UTC).isoformat()})

@@ -7,42 +7,44 @@ Both readers give one text column per required header, wherever it stood in its
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.folders import Location
 from tillworks.functions.encodings import csv_fields
+from tillworks.functions.lists import let
+from tillworks.operators.lookup import lookup
 from tillworks.operators.projection import with_column_once
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_export_records(records: DataFrame, export_name: str, headers: Sequence[str]) -> DataFrame:
-    """The fields of one export's landed records. Each record carries its header, so nothing is shuffled."""
-    split = F.struct(csv_fields("header_line").alias("header"), csv_fields("record_line").alias("fields"))
-    rows = with_column_once(records.where(F.col("export_name") == export_name), "split", split)
-    places = F.transform(F.lit(list(headers)), lambda name: F.array_position("split.header", name).cast("int") - 1)
-    return with_column_once(rows, "places", places).selectExpr(
+    """The fields of one export's landed records. Each distinct header line is taken apart only once."""
+
+    def places(found: Column) -> Column:
+        return F.transform(F.lit(list(headers)), lambda name: F.array_position(found, name).cast("int") - 1)
+
+    records = records.where(F.col("export_name") == export_name)
+    layouts = records.select("header_line").distinct().withColumn("places", let(csv_fields("header_line"), places))
+    placed = lookup(records, layouts, ["header_line"], spread_by="record_id")
+    return with_column_once(placed, "fields", csv_fields("record_line")).selectExpr(
         "record_id",
         "file_name",
         "array_contains(places, -1) AS refused",
-        *(f"get(split.fields, places[{index}]) AS `{name}`" for index, name in enumerate(headers)),
+        *(f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(headers)),
     )
 
 
 def read_export_files(spark: SparkSession, path: str, headers: Sequence[str], multi_line: bool = True) -> DataFrame:
-    """The fields of the headed UTF-8 CSV files at or below `path`.
+    """The fields of the headed, uncompressed UTF-8 CSV files at or below `path`.
 
-    Files that share a header are read in one scan. A file is one task while fields may hold newlines; pass
-    `multi_line=False` to let Spark split large files that have none.
+    Files that share a header are read in one scan, with a declared schema. A file is one task while fields
+    may hold newlines; pass `multi_line=False` to let Spark split large files that have none.
     """
-    files_by_header = defaultdict(list)
-    for file in Location(spark, path).files():
-        files_by_header[file.first_line().removeprefix(_BYTE_ORDER_MARK)].append(file.path)
-    if not files_by_header:
-        raise FileNotFoundError(f"No export files in {path}")
 
     def scan(header_line: str, files: list[str]) -> DataFrame:
         found = next(csv.reader([header_line])) or [""]
@@ -54,4 +56,14 @@ def read_export_files(spark: SparkSession, path: str, headers: Sequence[str], mu
             *(f"CAST({sources.get(name, 'NULL')} AS string) AS `{name}`" for name in headers),
         )
 
-    return reduce(DataFrame.unionByName, (scan(*group) for group in files_by_header.items()))
+    return reduce(DataFrame.unionByName, (scan(*group) for group in _files_by_header(Location(spark, path)).items()))
+
+
+def _files_by_header(folder: Location) -> dict[str, list[str]]:
+    if not (files := list(folder.files())):
+        raise FileNotFoundError(f"No export files in {folder.path}")
+    groups = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for file, line in zip(files, pool.map(Location.first_line, files), strict=True):
+            groups[line.removeprefix(_BYTE_ORDER_MARK)].append(file.path)
+    return groups

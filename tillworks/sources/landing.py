@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import moment
+from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import first_per_key
 from tillworks.sources.pages import read_pages
 from tillworks.sources.schemas import DOCUMENTS, TABLES
@@ -64,6 +65,10 @@ class Landing:
         is_last = (F.col("id") == F.col("_id")) & (F.col("fetch_id") >= F.col("_last"))
         return current(self.read(name).where(condition)).join(last_fetches, is_last, "left_semi")
 
+    def current_among(self, name: str, ids: DataFrame) -> DataFrame:
+        """The current documents whose id is in the one column of `ids`, which may repeat and miss."""
+        return current(lookup(self.read(name), ids.toDF("id").distinct(), ["id"], spread_by="fetch_id", how="inner"))
+
     def requests(self, *kinds: str) -> DataFrame:
         """What staff asked for, of the given kinds."""
         return self.read("service_requests").where(F.col("kind").isin(*kinds))

@@ -8,9 +8,11 @@ def _texts(names: str) -> str:
     return ", ".join(f"{name} string" for name in names.split())
 
 
-_ADDRESS_FIELDS = _texts("first_name last_name company address_1 address_2 city state postcode country")
-_SHIPPING = f"struct<{_ADDRESS_FIELDS}>"
-_BILLING = f"struct<{_ADDRESS_FIELDS}, email string, phone string>"
+_ADDRESS = "first_name last_name company address_1 address_2 city state postcode country"
+BILLING_ADDRESS_FIELDS = (*_ADDRESS.split(), "email", "phone")
+
+_SHIPPING = f"struct<{_texts(_ADDRESS)}>"
+_BILLING = f"struct<{_texts(' '.join(BILLING_ADDRESS_FIELDS))}>"
 _META = "array<struct<key string, value string>>"
 _LINE = f"""struct<id bigint, name string, product_id bigint, variation_id bigint, sku string, quantity bigint,
     {_texts("price subtotal subtotal_tax total total_tax tax_class taxes")}, meta_data {_META}>"""

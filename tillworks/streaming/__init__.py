@@ -1,5 +1,6 @@
 """Structured Streaming jobs over webhook deliveries, monitor runs and order documents.
 
-Rows may land days late and must still count, so no watermark could ever clear Spark's state store. These
-jobs keep their state in warehouse tables instead, and commit it with each micro-batch's other writes.
+Most of these must count a row however late it lands, so no watermark could ever clear Spark's state store.
+They keep their state in warehouse tables instead, and commit it with each micro-batch's other writes. The
+live system statistics can close their days, and so use a watermark and the state store.
 """

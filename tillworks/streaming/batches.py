@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.operators.ranking import without_copies
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
 from tillworks.sinks.warehouse import Warehouse
 
+BatchWriter = Callable[[Run, DataFrame], object]
+
 
 def start_stream(
-    warehouse: Warehouse, job: str, rows: DataFrame, handle: Callable[[Run, DataFrame], object], every: str | None = None
+    warehouse: Warehouse, job: str, rows: DataFrame, write: BatchWriter, every: str | None = None
 ) -> StreamingQuery:
-    """Hand each micro-batch to `handle` as one run of the warehouse.
+    """Hand the new and changed rows of each micro-batch to `write`, as one run of the warehouse.
 
     With `every`, such as "1 minute", the stream keeps going; otherwise it ends when it has caught up. The
     commit records the batch's number, so a batch that Spark replays after a stop is written only once.
@@ -24,10 +27,14 @@ def start_stream(
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with warehouse.run(job) as run:
             if number > run.start.batches.get(stream, -1):
-                handle(run, batch)
+                write(run, batch)
                 run.batches[stream] = number
+            else:
+                # Spark saves a batch's state only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.foreachBatch(commit).option("checkpointLocation", (warehouse.root / "_streams" / job).path)
+    checkpoint = warehouse.root / "_streams" / job
+    writer = rows.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint.path)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -37,7 +44,7 @@ def first_arrivals(run: Run, batch: DataFrame, seen: Table) -> DataFrame:
     Ids rise with time, so the batch's range of ids lets the scan skip all but the table's latest files.
     """
     (identifier,) = seen.key
-    rows = batch.dropDuplicates([identifier])
+    rows = without_copies(batch, seen.key)
     if not run.start.snapshot(seen):
         return rows
     lowest, highest = batch.agg(F.min(identifier), F.max(identifier)).first()

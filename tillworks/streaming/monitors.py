@@ -1,24 +1,22 @@
-"""Alerts and daily webhook statistics from monitor runs as they land."""
-
-from collections.abc import Callable
+"""Alerts and daily statistics from monitor runs as they land."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.operators.staging import stage
+from tillworks.functions.times import instant
 from tillworks.plans.monitoring import alerts, checks, reports
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks, months
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.streaming.batches import first_arrivals, start_stream
+from tillworks.streaming.batches import BatchWriter, first_arrivals, start_stream
 
 _COUNTS = ("checks", "status_changes", "reactivations", "errors")
 
 ALERTS = Table(
     "alerts",
     """run_id bigint, cause string, hook_no int, triggered_at timestamp_ntz, alert_type string, severity string,
-    source string, environment string, is_resolved boolean""",
+    title string, source string, environment string, is_resolved boolean""",
     key=("run_id", "cause", "hook_no"),
     partition_by=id_blocks("run_id"),
 )
@@ -28,31 +26,36 @@ WEBHOOK_DAYS = Table(
     key=("window_start", "webhook_name"),
     partition_by=months("window_start"),
 )
+SYSTEM_DAYS = Table(
+    "system_daily_stats",
+    """window_start timestamp_ntz, monitor_type string, samples bigint, avg_cpu decimal(18,2),
+    avg_memory decimal(18,2), avg_response_ms decimal(18,2), critical_count bigint""",
+    key=("window_start", "monitor_type"),
+    partition_by=months("window_start"),
+)
 
 
-def _start(
-    warehouse: Warehouse, job: str, runs: DataFrame, write: Callable[[Run, DataFrame], object], every: str | None
-) -> StreamingQuery:
+def _start(warehouse: Warehouse, job: str, runs: DataFrame, write: BatchWriter, every: str | None) -> StreamingQuery:
     """Give `write` each monitor run once, remembering their ids in the table `<job>_seen`."""
     seen = Table(f"{job}_seen", "run_id bigint", key=("run_id",), partition_by=id_blocks("run_id"))
 
-    def handle(run: Run, batch: DataFrame) -> None:
-        new = stage(first_arrivals(run, batch, seen))
+    def write_new(run: Run, batch: DataFrame) -> None:
+        new = first_arrivals(run, batch, seen)
         run.together(lambda: write(run, new), lambda: run.append(seen, new))
 
-    return start_stream(warehouse, job, runs, handle, every)
+    return start_stream(warehouse, job, runs, write_new, every)
 
 
-def start_alerts(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
+def raise_alerts(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append every alert that a stream of monitor runs raises, as unresolved."""
 
     def write(run: Run, new: DataFrame) -> None:
         run.append(ALERTS, alerts.alerts(new).withColumn("is_resolved", F.lit(False)))
 
-    return _start(warehouse, "raise_alerts", runs, write, every)
+    return _start(warehouse, "raise_alerts", runs.where(alerts.raises_any()), write, every)
 
 
-def start_webhook_stats(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
+def count_webhook_checks(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the counts per webhook and monitoring day. A late run is added to the day on which it started."""
 
     def add_up(parts: DataFrame) -> DataFrame:
@@ -63,3 +66,17 @@ def start_webhook_stats(warehouse: Warehouse, runs: DataFrame, every: str | None
         run.accumulate(WEBHOOK_DAYS, daily, add_up)
 
     return _start(warehouse, "count_webhook_checks", runs.where(F.col("monitor") == "webhooks"), write, every)
+
+
+def average_system_samples(
+    warehouse: Warehouse, runs: DataFrame, open_days: int = 30, every: str | None = None
+) -> StreamingQuery:
+    """Keep the mean readings per monitoring day current while runs land.
+
+    A day is closed, and its state let go, once a run has landed for a day that is `open_days` later. A run
+    that lands for a closed day counts only in the batch query `system_daily_stats`.
+    """
+    samples = reports.with_day(checks.system_samples(runs), "monitored_at").withColumn("day", instant("window_start"))
+    once = samples.withWatermark("day", f"{open_days} days").dropDuplicates(["day", "run_id", "monitor_type"])
+    daily = reports.system_stats(once, "day", "window_start")
+    return start_stream(warehouse, "average_system_samples", daily, lambda run, days: run.merge(SYSTEM_DAYS, days), every)

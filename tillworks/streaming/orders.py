@@ -15,14 +15,15 @@ STREAMED_ORDERS = WIDE_ORDERS.with_columns("fetch_id bigint, fetches bigint")
 def _last_fetch(versions: DataFrame) -> DataFrame:
     """Each order whole as its greatest fetch has it, and the number of all its fetches."""
     content = F.struct(*(name for name in versions.columns if name not in ("order_id", "fetches")))
-    orders = versions.groupBy("order_id").agg(F.max_by(content, "fetch_id").alias("last"), F.sum("fetches").alias("fetches"))
-    return orders.select("order_id", "last.*", "fetches")
+    last, fetches = F.max_by(content, "fetch_id").alias("last"), F.sum("fetches").alias("fetches")
+    return versions.groupBy("order_id").agg(last, fetches).select("order_id", "last.*", "fetches")
 
 
-def start_order_merge(warehouse: Warehouse, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of order documents by order id. An earlier fetch that lands late overwrites nothing."""
+def merge_orders(warehouse: Warehouse, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Merge a stream of order documents into the wide table. An earlier fetch that lands late overwrites nothing."""
 
     def merge(run: Run, batch: DataFrame) -> None:
         run.accumulate(STREAMED_ORDERS, batch, _last_fetch)
 
-    return start_stream(warehouse, "merge_orders", wide_orders(fetches, "fetch_id", F.lit(1).alias("fetches")), merge, every)
+    rows = wide_orders(fetches, "fetch_id", F.lit(1).alias("fetches"))
+    return start_stream(warehouse, "merge_orders", rows, merge, every)

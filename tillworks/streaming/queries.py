@@ -4,102 +4,120 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillworks.plans.deliveries import audit
+from tillworks.sinks.tables import Table
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
 from tillworks.streaming import crm_handlers, monitors, orders, shop_handlers
-from tillworks.streaming.router import WEBHOOK_LOG, Handler, Route, start_processor
+from tillworks.streaming.router import DEAD_LETTERS, WEBHOOK_LOG, Handler, Route, is_on, start_processor
 from tillworks.streaming.routes import ROUTES
 
+_UNSERVED_ROUTES = [replace(route, handlers=(), needs_contact=False) for route in ROUTES]
 
-def _catch_up(landing: Landing, table: str, start: Callable[[Warehouse, DataFrame], StreamingQuery]) -> Warehouse:
-    warehouse = Warehouse.scratch(landing.spark)
-    start(warehouse, landing.stream(table)).awaitTermination()
-    return warehouse
 
+def _caught_up(rows: DataFrame, start: Callable[[Warehouse, DataFrame], StreamingQuery], result: Table) -> DataFrame:
+    warehouse = Warehouse.scratch(rows.sparkSession)
+    start(warehouse, rows).awaitTermination()
+    return warehouse.read(result)
 
-def _process_all(landing: Landing, routes: Sequence[Route]) -> Warehouse:
-    return _catch_up(landing, "webhook_deliveries", lambda warehouse, rows: start_processor(warehouse, landing, rows, routes))
 
+def _processed(landing: Landing, deliveries: DataFrame, routes: Sequence[Route], result: Table) -> DataFrame:
+    return _caught_up(deliveries, lambda warehouse, rows: start_processor(warehouse, landing, rows, routes), result)
 
-def _process_for(landing: Landing, handler: Handler) -> Warehouse:
+
+def _all_processed(spark: SparkSession, data_dir: str, routes: Sequence[Route], result: Table) -> DataFrame:
+    landing = Landing(spark, data_dir)
+    return _processed(landing, landing.stream("webhook_deliveries"), routes, result)
+
+
+def _handled(spark: SparkSession, data_dir: str, handler: Handler, result: Table) -> DataFrame:
     """Run the event processor with one handler, on the deliveries of its routes."""
+    landing = Landing(spark, data_dir)
     routes = [replace(route, handlers=(handler,)) for route in ROUTES if handler in route.handlers]
-    is_for_it = F.col("route").isin([route.name for route in routes])
-    return _catch_up(
-        landing, "webhook_deliveries", lambda warehouse, rows: start_processor(warehouse, landing, rows.where(is_for_it), routes)
-    )
+    return _processed(landing, landing.stream("webhook_deliveries").where(is_on(*routes)), routes, result)
 
 
 def webhook_router_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivery in the event processor, with all eight routes served."""
-    log = _process_all(Landing(spark, data_dir), ROUTES).read(WEBHOOK_LOG)
-    return log.select("delivery_id", "route", "outcome", "contact_id")
+    return _all_processed(spark, data_dir, ROUTES, WEBHOOK_LOG).select("delivery_id", "route", "outcome", "contact_id")
 
 
 def webhook_audit_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with the customer, order or subscription and the products that it is about."""
-    unserved = [replace(route, handlers=(), needs_contact=False) for route in ROUTES]
-    return _process_all(Landing(spark, data_dir), unserved).read(WEBHOOK_LOG).drop("outcome", "contact_id", "environment")
+    log = _all_processed(spark, data_dir, _UNSERVED_ROUTES, WEBHOOK_LOG)
+    return log.select("delivery_id", "route", "received_at", *StructType.fromDDL(audit.SUBJECT).names)
+
+
+def webhook_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that no handler got, whole, with the reason."""
+    return _all_processed(spark, data_dir, _UNSERVED_ROUTES, DEAD_LETTERS)
 
 
 def crm_product_fields_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts' counters of units bought that the deliveries changed or created."""
-    totals = _process_for(Landing(spark, data_dir), crm_handlers.count_products).read(crm_handlers.PRODUCT_FIELDS)
+    totals = _handled(spark, data_dir, crm_handlers.count_products, crm_handlers.PRODUCT_FIELDS)
     return crm_handlers.changed_fields(totals).drop("entry_id", "lines")
 
 
 def crm_last_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product families in each contact's latest order."""
-    latest = _process_for(Landing(spark, data_dir), crm_handlers.note_last_order).read(crm_handlers.LAST_ORDERED)
+    latest = _handled(spark, data_dir, crm_handlers.note_last_order, crm_handlers.LAST_ORDERED)
     return latest.drop("received_at", "entry_id")
 
 
 def crm_product_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that the categories in their orders gave contacts."""
-    return _process_for(Landing(spark, data_dir), crm_handlers.tag_products).read(crm_handlers.PRODUCT_TAGS)
+    return _handled(spark, data_dir, crm_handlers.tag_products, crm_handlers.PRODUCT_TAGS)
 
 
 def subscription_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's count of running subscriptions after all its events."""
-    return _process_for(Landing(spark, data_dir), crm_handlers.count_subscriptions).read(crm_handlers.COUNTERS).drop("entry_id")
+    return _handled(spark, data_dir, crm_handlers.count_subscriptions, crm_handlers.COUNTERS).drop("entry_id")
 
 
 def subscription_tag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts that got the subscriber tag."""
-    return _process_for(Landing(spark, data_dir), crm_handlers.tag_subscribers).read(crm_handlers.SUBSCRIBER_TAGS)
+    return _handled(spark, data_dir, crm_handlers.tag_subscribers, crm_handlers.SUBSCRIBER_TAGS)
 
 
 def gift_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gift order that each contact event led to, or why there is none."""
-    return _process_for(Landing(spark, data_dir), shop_handlers.order_gifts).read(shop_handlers.GIFT_ORDERS)
+    return _handled(spark, data_dir, shop_handlers.order_gifts, shop_handlers.GIFT_ORDERS)
 
 
 def payment_date_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how each delivery moved a subscription's next payment."""
-    return _process_for(Landing(spark, data_dir), shop_handlers.shift_payments).read(shop_handlers.PAYMENT_SHIFTS)
+    return _handled(spark, data_dir, shop_handlers.shift_payments, shop_handlers.PAYMENT_SHIFTS)
 
 
 def audience_hash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed billing details of new customers, as queued for the ad platform."""
-    return _process_for(Landing(spark, data_dir), shop_handlers.extend_audience).read(shop_handlers.AUDIENCE)
+    return _handled(spark, data_dir, shop_handlers.extend_audience, shop_handlers.AUDIENCE)
 
 
 def monitor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts from the webhook, host and application checks."""
-    raised = _catch_up(Landing(spark, data_dir), "monitor_runs", monitors.start_alerts).read(monitors.ALERTS)
-    return raised.drop("source", "environment", "is_resolved")
+    raised = _caught_up(Landing(spark, data_dir).stream("monitor_runs"), monitors.raise_alerts, monitors.ALERTS)
+    return raised.drop("title", "source", "environment", "is_resolved")
 
 
 def webhook_daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks, status changes, reactivations and errors per webhook for each day ending at 09:00."""
-    return _catch_up(Landing(spark, data_dir), "monitor_runs", monitors.start_webhook_stats).read(monitors.WEBHOOK_DAYS)
+    runs = Landing(spark, data_dir).stream("monitor_runs")
+    return _caught_up(runs, monitors.count_webhook_checks, monitors.WEBHOOK_DAYS)
+
+
+def system_daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live mean CPU, memory and response time, and the critical samples, for each day ending at 09:00."""
+    runs = Landing(spark, data_dir).stream("monitor_runs")
+    return _caught_up(runs, monitors.average_system_samples, monitors.SYSTEM_DAYS)
 
 
 def wide_order_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the wide orders table after all landed documents were merged into it."""
-    merged = _catch_up(Landing(spark, data_dir), "order_docs", orders.start_order_merge).read(orders.STREAMED_ORDERS)
+    merged = _caught_up(Landing(spark, data_dir).stream("order_docs"), orders.merge_orders, orders.STREAMED_ORDERS)
     order = ["status", "billing_email", "total", "date_created", "date_modified"]
     return merged.select("order_id", "fetch_id", "fetches", *order, "lineitems_product_id", "lineitems_quantity")

@@ -13,8 +13,8 @@ from tillworks.functions.nulls import or_else
 from tillworks.functions.signatures import signature_verdict
 from tillworks.functions.text import non_blank
 from tillworks.operators.staging import stage
-from tillworks.plans.crm.contacts import with_contact
-from tillworks.plans.deliveries.audit import SUBJECT, subject_columns
+from tillworks.plans.crm.contacts import billing_email, with_contact
+from tillworks.plans.deliveries import audit
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks
 from tillworks.sinks.warehouse import Warehouse
@@ -30,13 +30,14 @@ It gets each delivery once, with its `payload`, `outcome` and `contact_id`, and
 
 WEBHOOK_LOG = Table(
     "webhook_log",
-    f"delivery_id bigint, route string, received_at timestamp_ntz, {SUBJECT}, outcome string, contact_id bigint, environment string",
+    f"""delivery_id bigint, route string, received_at timestamp_ntz, {audit.SUBJECT}, {audit.EFFORT},
+    outcome string, contact_id bigint, environment string""",
     key=("delivery_id",),
     partition_by=id_blocks("delivery_id"),
 )
 DEAD_LETTERS = Table(
     "dead_letters",
-    """delivery_id bigint, route string, received_at timestamp_ntz, outcome string, content_type string,
+    """delivery_id bigint, route string, received_at timestamp_ntz, fault string, content_type string,
     query_string string, body string""",
 )
 
@@ -73,50 +74,59 @@ def dispatched(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("outcome") == "dispatched")
 
 
-def _is_on(routes: Sequence[Route]) -> Column:
+def is_on(*routes: Route) -> Column:
+    """Whether a delivery came in on one of the routes."""
     return F.col("route").isin([route.name for route in routes])
 
 
 def decode(deliveries: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Add the `payload`, and the `fault` that makes a delivery a dead letter. Only those keep their body."""
-    spark, body = deliveries.sparkSession, F.col("body")
-    forged = (
-        F.when(_is_on([route]) & (signature_verdict(spark, body, F.col("signature"), route.secret) != "valid"), "bad_signature")
-        for route in routes
-        if route.secret
+
+    def is_forged(route: Route) -> Column:
+        verdict = signature_verdict(deliveries.sparkSession, F.col("body"), F.col("signature"), route.secret)
+        return is_on(route) & (verdict != "valid")
+
+    fault = F.coalesce(
+        F.when(~is_on(*routes), "unknown_route"),
+        *(F.when(is_forged(route), "bad_signature") for route in routes if route.secret),
+        F.when(F.isnull("payload"), "invalid_payload"),
     )
-    fault = F.coalesce(F.when(~_is_on(routes), "unknown_route"), *forged, F.when(F.isnull("payload"), "invalid_payload"))
-    decoded = with_payload(deliveries).withColumn("fault", fault)
-    return decoded.withColumn("body", F.when(F.col("fault").isNotNull(), body)).drop("signature")
-
-
-def judge(decoded: DataFrame, routes: Sequence[Route], contacts: DataFrame) -> DataFrame:
-    """Add each decoded delivery's `outcome`, and its `contact_id` where it is dispatched to a contact."""
-    if to_contacts := [route for route in routes if route.needs_contact]:
-        decoded = with_contact(decoded, contacts)
-    else:
-        decoded = decoded.withColumn("contact_id", F.lit(None).cast("bigint"))
-    judged = decoded.withColumn("outcome", F.coalesce("fault", *(F.when(_is_on([route]), route.outcome()) for route in routes)))
-    reaches_contact = _is_on(to_contacts) & (F.col("outcome") == "dispatched")
+    decoded = with_payload(deliveries).select("*", fault.alias("fault"), billing_email())
+    return decoded.withColumn("body", F.when(F.isnotnull("fault"), F.col("body"))).drop("signature")
+
+
+def _addressed(decoded: DataFrame, routes: Sequence[Route], landing: Landing) -> DataFrame:
+    if any(route.needs_contact for route in routes):
+        return with_contact(decoded, landing.read("crm_contacts"))
+    return decoded.withColumn("contact_id", F.lit(None).cast("bigint"))
+
+
+def judge(addressed: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Add each delivery's `outcome`. It keeps its `contact_id` only where it is dispatched to a contact."""
+    outcome = F.coalesce("fault", *(F.when(is_on(route), route.outcome()) for route in routes))
+    reaches_contact = is_on(*(route for route in routes if route.needs_contact)) & (F.col("outcome") == "dispatched")
+    judged = addressed.withColumn("outcome", outcome).drop("email")
     return judged.withColumn("contact_id", F.when(reaches_contact, F.col("contact_id")))
 
 
 def process_batch(run: Run, batch: DataFrame, landing: Landing, routes: Sequence[Route], environment: str) -> None:
     """Log the batch's new deliveries, keep its dead letters, and run the handlers side by side."""
-    decoded = decode(first_arrivals(run, batch, WEBHOOK_LOG), routes)
-    judged = stage(judge(decoded, routes, landing.read("crm_contacts")))
-    logged = judged.select("*", *subject_columns(), F.lit(environment).alias("environment"))
+    decoded = stage(decode(first_arrivals(run, batch, WEBHOOK_LOG), routes))
+    addressed = _addressed(decoded, routes, landing)
+
+    def serve(handler: Handler, its_routes: Sequence[Route]) -> None:
+        handler(run, landing, judge(addressed.where(is_on(*its_routes) & F.isnull("fault")), its_routes))
+
+    def log() -> None:
+        judged = judge(addressed, routes)
+        run.append(WEBHOOK_LOG, judged.select("*", *audit.subject_columns(), F.lit(environment).alias("environment")))
 
     served = defaultdict(list)
     for route in routes:
         for handler in route.handlers:
             served[handler].append(route)
-    sound = judged.where(F.isnull("fault"))
-    run.together(
-        *(partial(handler, run, landing, sound.where(_is_on(its_routes))) for handler, its_routes in served.items()),
-        partial(run.append, WEBHOOK_LOG, logged),
-        partial(run.append, DEAD_LETTERS, judged.where(F.col("fault").isNotNull())),
-    )
+    dead_letters = partial(run.append, DEAD_LETTERS, decoded.where(F.isnotnull("fault")))
+    run.together(*(partial(serve, *pair) for pair in served.items()), log, dead_letters)
 
 
 def start_processor(
@@ -128,6 +138,7 @@ def start_processor(
     every: str | None = None,
 ) -> StreamingQuery:
     """Process a stream of deliveries. Contacts, customers and products are read afresh for every batch."""
-    envelopes = deliveries.select("delivery_id", "received_at", "route", "content_type", "signature", "query_string", "body")
-    handle = partial(process_batch, landing=landing, routes=routes, environment=environment)
-    return start_stream(warehouse, "process_deliveries", envelopes, handle, every)
+    envelope = ("delivery_id", "received_at", "route", "content_type", "signature", "query_string", "body")
+    write = partial(process_batch, landing=landing, routes=routes, environment=environment)
+    rows = deliveries.select(*envelope, *audit.effort_columns())
+    return start_stream(warehouse, "process_deliveries", rows, write, every)

@@ -1,9 +1,17 @@
-"""The shop's eight webhook routes."""
+"""The shop's eight webhook routes, and the job that serves them."""
+
+from collections.abc import Collection
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.plans.crm import subscriptions
 from tillworks.plans.deliveries.actions import EARLY_PAYMENT_METHODS
+from tillworks.sinks.warehouse import Warehouse
+from tillworks.sources.landing import Landing
 from tillworks.streaming import crm_handlers, shop_handlers
-from tillworks.streaming.router import Route
+from tillworks.streaming.router import Route, start_processor
 
 ROUTES = (
     Route("update_ac_product_fields", (crm_handlers.count_products, crm_handlers.note_last_order), needs_contact=True),
@@ -35,3 +43,21 @@ ROUTES = (
     Route("add_new_customers_to_facebook_audience", (shop_handlers.extend_audience,)),
     Route("add_product", (shop_handlers.order_gifts,), email="contact.email"),
 )
+
+
+def process_deliveries(
+    warehouse: Warehouse,
+    landing: Landing,
+    deliveries: DataFrame,
+    verify: Collection[str] = (),
+    secret: str | None = None,
+    environment: str = "development",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Serve all eight routes from one stream. Signatures are checked only on the routes named in `verify`."""
+    if unknown := set(verify) - {route.name for route in ROUTES}:
+        raise ValueError(f"Cannot verify unknown routes: {', '.join(sorted(unknown))}")
+    if verify and not secret:
+        raise ValueError("Checking signatures needs a secret")
+    routes = [replace(route, secret=secret) if route.name in verify else route for route in ROUTES]
+    return start_processor(warehouse, landing, deliveries, routes, environment, every)
