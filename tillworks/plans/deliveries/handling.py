@@ -3,10 +3,10 @@
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.nulls import non_empty, non_zero, or_else, or_empty
+from tillworks.functions.nulls import non_empty, non_zero, or_empty
 from tillworks.functions.numbers import sum_of_integers
 from tillworks.functions.signatures import signature_verdict
 from tillworks.functions.text import translate, trim

@@ -10,7 +10,7 @@ from tillworks.functions.numbers import integer
 from tillworks.functions.text import non_blank
 from tillworks.functions.times import days_between
 from tillworks.operators.ranking import first_per_key
-from tillworks.operators.rejects import require
+from tillworks.operators.rejects import is_accepted, require
 from tillworks.plans.relational.tables import DAILY_STOCK, STOCK
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change
