@@ -9,7 +9,8 @@ from tillworks.functions import ColumnOrName, column
 
 def lines_of(documents: DataFrame, lines: ColumnOrName) -> DataFrame:
     """One row per element of a document's list: the document, the `line`, and its `line_no` from 1."""
-    exploded = documents.withColumn("_lines", column(lines)).select("*", F.posexplode("_lines").alias("line_no", "line"))
+    listed = documents.withColumn("_lines", column(lines))
+    exploded = listed.select("*", F.posexplode("_lines").alias("line_no", "line"))
     return exploded.withColumn("line_no", F.col("line_no") + 1).drop("_lines")
 
 
@@ -26,7 +27,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types. Those that the rows lack are null."""
     present = {name: f"`{name}`" for name in rows.columns}
     types = {field.name: field.dataType.simpleString() for field in schema}
-    return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in types.items()))
+    casts = (f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in types.items())
+    return rows.selectExpr(*casts)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

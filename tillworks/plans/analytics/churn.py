@@ -45,7 +45,8 @@ def examples(earlier: DataFrame, later: DataFrame, today: date) -> DataFrame:
     outcomes = later.select("id", or_else(F.col("status").isin(*ENDED_STATUSES), False).alias("churned"))
     active = earlier.where(F.col("status") == "active").select("id", _traits(today).alias("traits"))
     split = F.when(F.col("id") % HOLDOUT_EVERY == 0, "test").otherwise("train")
-    return active.join(outcomes, "id").select(F.col("id").alias("subscription_id"), split.alias("split"), "churned", "traits")
+    labelled = active.join(outcomes, "id")
+    return labelled.select(F.col("id").alias("subscription_id"), split.alias("split"), "churned", "traits")
 
 
 def _log_odds(chance: Column) -> Column:
@@ -73,7 +74,8 @@ def scores(labelled: DataFrame) -> DataFrame:
     training = labelled.where(F.col("split") == "train")
     traits = labelled.withColumn("trait", F.explode("traits")).drop("traits")
     weighted = lookup(traits, scorecard(training), ["trait"], spread_by="subscription_id")
-    evidence = weighted.groupBy("subscription_id", "split", "churned").agg(or_else(F.sum("weight"), 0).alias("evidence"))
+    per_example = weighted.groupBy("subscription_id", "split", "churned")
+    evidence = per_example.agg(or_else(F.sum("weight"), 0).alias("evidence"))
     log_odds = _log_odds(F.col("average")) + F.col("evidence")
     return evidence.withColumn("average", _average_rate(training)).select(
         "subscription_id", "split", "churned", (1 / (1 + F.exp(-log_odds))).alias("score")

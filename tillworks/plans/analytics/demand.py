@@ -43,9 +43,10 @@ def _renewal_days(first_day: date, last_day: date) -> Column:
 def renewal_demand(subscriptions: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The `units` of each `sku` that active subscriptions will order on each `day` of the range."""
     running = subscriptions.where((F.col("status") == "active") & (F.col("billing_interval") >= 1))
+    interval = F.least("billing_interval", F.lit(_LONGEST_INTERVAL))
     schedules = running.select(
         F.to_date(time("next_payment_date_gmt")).alias("due"),
-        (F.least("billing_interval", F.lit(_LONGEST_INTERVAL)) * translate("billing_period", _PERIOD_UNITS)).alias("step"),
+        (interval * translate("billing_period", _PERIOD_UNITS)).alias("step"),
         F.col("billing_period").isin("month", "year").alias("monthly"),
         F.inline(with_fields("line_items", "sku", "quantity")),
     )
@@ -57,7 +58,10 @@ def renewal_demand(subscriptions: DataFrame, first_day: date, last_day: date) ->
 def available_stock(responses: DataFrame) -> DataFrame:
     """The latest readable number of `available` units of each `sku`."""
     readings = parse_responses(responses, "product_stock").select(
-        non_blank("answer.Sku").alias("sku"), integer("answer.Stock.StockAvailable").alias("available"), "fetched_at", "response_id"
+        non_blank("answer.Sku").alias("sku"),
+        integer("answer.Stock.StockAvailable").alias("available"),
+        "fetched_at",
+        "response_id",
     )
     return first_per_key(readings.dropna(), ["sku"], latest_response_first()).select("sku", "available")
 

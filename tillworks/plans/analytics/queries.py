@@ -24,8 +24,8 @@ def subscription_price_audit(
     exempt_ids: Collection[int] = subscriptions.EXEMPT_IDS,
 ) -> DataFrame:
     """Active subscriptions with a line at another price than the target, or a total that does not add up."""
-    change = Warehouse.scratch(spark).execute(subscriptions.audit_prices, Landing(spark, data_dir), target_price, exempt_ids)
-    return change.written.rows()
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    return warehouse.execute(subscriptions.audit_prices, landing, target_price, exempt_ids).written.rows()
 
 
 def subscription_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,8 @@ def subscription_status_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def subscription_kpi_snapshots(spark: SparkSession, data_dir: str, today: date = AS_OF.date()) -> DataFrame:
     """The seven key figures for each day of the month so far."""
-    change = Warehouse.scratch(spark).execute(
-        subscriptions.export_key_figures, Landing(spark, data_dir), today.replace(day=1), today
-    )
-    return change.written.rows()
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    return warehouse.execute(subscriptions.export_key_figures, landing, today.replace(day=1), today).written.rows()
 
 
 def monthly_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +60,9 @@ def family_demand_forecast(spark: SparkSession, data_dir: str, today: date = AS_
     return demand.family_forecast(_sold_lines(Landing(spark, data_dir)), start, weeks)
 
 
-def renewal_demand_against_stock(spark: SparkSession, data_dir: str, today: date = AS_OF.date(), weeks: int = 8) -> DataFrame:
+def renewal_demand_against_stock(
+    spark: SparkSession, data_dir: str, today: date = AS_OF.date(), weeks: int = 8
+) -> DataFrame:
     """The coming weeks of subscription renewals per SKU against the available stock."""
     landing = Landing(spark, data_dir)
     due = demand.renewal_demand(landing.current("subscription_docs"), today, today + timedelta(weeks=weeks, days=-1))
@@ -72,7 +72,8 @@ def renewal_demand_against_stock(spark: SparkSession, data_dir: str, today: date
 def subscription_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance that each stored active subscription has ended by the latest pull, and whether it has."""
     landing = Landing(spark, data_dir)
-    stored, fresh = (pull.current("subscription_docs") for pull in (landing.before(PULL_START), landing.since(PULL_START)))
+    stored = landing.before(PULL_START).current("subscription_docs")
+    fresh = landing.since(PULL_START).current("subscription_docs")
     return churn.scores(churn.examples(stored, fresh, PULL_START.date()))
 
 

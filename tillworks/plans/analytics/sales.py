@@ -21,7 +21,8 @@ _TRAILING_MONTHS = 12
 def monthly_orders(orders: DataFrame) -> DataFrame:
     """The number and value of orders of any status, for every month from the first to the last."""
     dated = orders.select(month_of(time("date_created")).alias("month"), amount_or_zero("total").alias("total"))
-    months = stage(dated.groupBy("month").agg(F.count("*").alias("order_count"), total_money("total").alias("total_value")))
+    totals = (F.count("*").alias("order_count"), total_money("total").alias("total_value"))
+    months = stage(dated.groupBy("month").agg(*totals))
     span = months.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("months"))
     return span.select(F.explode("months").alias("month")).join(months, "month", "left").fillna(0)
 
@@ -31,7 +32,9 @@ def monthly_buyers(orders: DataFrame) -> DataFrame:
 
     Orders are read once into a HyperLogLog sketch per month, and the trailing figures merge those sketches.
     """
-    purchases = orders.select(month_of(time("date_created")).alias("bought_in"), email_key("billing.email").alias("buyer"))
+    purchases = orders.select(
+        month_of(time("date_created")).alias("bought_in"), email_key("billing.email").alias("buyer")
+    )
     sketches = purchases.groupBy("bought_in").agg(
         F.count("buyer").alias("orders"), F.hll_sketch_agg("buyer", _SKETCH_BITS).alias("sketch")
     )
@@ -77,5 +80,7 @@ def family_sales(lines: DataFrame) -> DataFrame:
         "order_id", month_of("sold_at").alias("month"), or_else("family", "unknown").alias("family")
     ).agg(*(F.sum(value).alias(name) for name, value in units.items()), F.sum("total").alias("total"))
     return per_order.groupBy("month", "family").agg(
-        F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in units), total_money("total").alias("revenue")
+        F.count("*").alias("orders"),
+        *(F.sum(name).alias(name) for name in units),
+        total_money("total").alias("revenue"),
     )

@@ -162,7 +162,7 @@ def key_figures(fetches: DataFrame, first_day: date, last_day: date) -> DataFram
         "cycles": cycle.isNotNull().cast("int"),
     }
     sums = [F.sum(name).alias(name) for name in measures]
-    measured = fetches.select("id", "fetch_id", "fetched_at", "status", *(value.alias(name) for name, value in measures.items()))
+    measured = fetches.withColumns(measures).select("id", "fetch_id", "fetched_at", "status", *measures)
     spans = _states(measured, first_day, last_day).where(F.col("status") == "active").groupBy("day", "until").agg(*sums)
     covered = spans.select(F.explode(F.sequence("day", "until")).alias("snapshot_date"), *measures)
     calendar = fetches.sparkSession.range(1).select(F.explode(days_between(first_day, last_day)).alias("snapshot_date"))

@@ -49,7 +49,8 @@ def counter_history(deliveries: DataFrame, contacts: DataFrame) -> DataFrame:
 def counter_drift(contacts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The e-mail addresses for which the CRM's counter is not the number of running subscriptions in the shop."""
     crm = by_email(contacts).select("email", "contact_id", counter_value(field_entry(COUNTER_FIELD)).alias("crm_count"))
-    running = subscriptions.where(F.col("status").isin(*RUNNING_STATUSES)).select(email_key("billing.email").alias("email"))
-    shop = running.dropna().groupBy("email").agg(F.count("*").alias("shop_count"))
+    running = subscriptions.where(F.col("status").isin(*RUNNING_STATUSES))
+    subscribers = running.select(email_key("billing.email").alias("email")).dropna()
+    shop = subscribers.groupBy("email").agg(F.count("*").alias("shop_count"))
     both = crm.join(shop, "email", "full").withColumns({name: or_else(name, 0) for name in ("crm_count", "shop_count")})
     return both.withColumn("difference", F.col("crm_count") - F.col("shop_count")).where(F.col("difference") != 0)

@@ -49,7 +49,9 @@ def gift_orders(
 
     outcome = F.when(F.isnull("email"), "no_email").when(F.isnull("known"), "unknown_product").otherwise("created")
     customer = F.when(outcome == "created", or_else("account", 0))
-    return gifts.select("delivery_id", outcome.alias("outcome"), "email", "first_name", "product_id", customer.alias("customer_id"))
+    return gifts.select(
+        "delivery_id", outcome.alias("outcome"), "email", "first_name", "product_id", customer.alias("customer_id")
+    )
 
 
 def payment_shifts(deliveries: DataFrame, days: int = EARLY_PAYMENT_DAYS) -> DataFrame:
@@ -69,6 +71,7 @@ def payment_shifts(deliveries: DataFrame, days: int = EARLY_PAYMENT_DAYS) -> Dat
 def audience_hashes(deliveries: DataFrame) -> DataFrame:
     """The SHA-256 of each trimmed, lower-cased billing field, for the deliveries with an e-mail address."""
     hashes = (
-        F.sha2(F.lower(trim(or_else(f"payload.billing.{field}", ""))), 256).alias(key) for key, field in AUDIENCE_FIELDS.items()
+        F.sha2(F.lower(trim(or_else(f"payload.billing.{field}", ""))), 256).alias(key)
+        for key, field in AUDIENCE_FIELDS.items()
     )
     return deliveries.where(non_blank("payload.billing.email").isNotNull()).select("delivery_id", *hashes)

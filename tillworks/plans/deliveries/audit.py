@@ -11,6 +11,8 @@ SUBJECT = """has_payload boolean, customer_id bigint, order_id bigint, subscript
     product_names array<string>, order_total decimal(18,2), currency string, payment_method string"""
 EFFORT = "retry_count int, processing_ms bigint, error_type string"
 
+_BILLING_FIELDS = ("email", "first_name", "last_name")
+
 
 def effort_columns() -> list[Column]:
     """The columns of `EFFORT`, from `attempts`. The error is that of the last attempt."""
@@ -31,7 +33,8 @@ def subject_columns() -> list[Column]:
     def listed(member: str, *except_for: str) -> Column:
         return F.nullif(F.filter(f"payload.line_items.{member}", lambda text: ~text.isin(*except_for)), F.array())
 
-    is_sale = (F.size(or_empty("payload.line_items")) > 0) | first_non_empty("payload.total", "payload.currency").isNotNull()
+    has_lines = F.size(or_empty("payload.line_items")) > 0
+    is_sale = has_lines | first_non_empty("payload.total", "payload.currency").isNotNull()
     recurs = first_non_empty("payload.billing_period", "payload.next_payment_date").isNotNull()
     subject = identifier("payload.id")
     return [
@@ -39,7 +42,7 @@ def subject_columns() -> list[Column]:
         F.when(~is_sale, subject).alias("customer_id"),
         F.when(is_sale & ~recurs, subject).alias("order_id"),
         F.when(is_sale & recurs, subject).alias("subscription_id"),
-        *(F.col(f"payload.billing.{field}").alias(f"billing_{field}") for field in ("email", "first_name", "last_name")),
+        *(F.col(f"payload.billing.{field}").alias(f"billing_{field}") for field in _BILLING_FIELDS),
         listed("product_id", "", "0").alias("product_ids"),
         listed("name", "").alias("product_names"),
         amount("payload.total").alias("order_total"),

@@ -3,7 +3,7 @@
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import non_empty, non_zero, or_empty
@@ -36,7 +36,8 @@ OUTCOME_TABLES = {
 }
 HANDLER_LOG = Table(
     "handler_log",
-    "delivery_id bigint, line_no int, run_id bigint, logged_at timestamp_ntz, level string, message string, duration string",
+    """delivery_id bigint, line_no int, run_id bigint, logged_at timestamp_ntz, level string, message string,
+    duration string""",
     key=("delivery_id", "line_no"),
     partition_by=id_blocks("delivery_id"),
 )
@@ -48,12 +49,21 @@ def signature_verdicts(deliveries: DataFrame, secret: str) -> DataFrame:
     return deliveries.select("delivery_id", "route", verdict.alias("verdict")).distinct()
 
 
+def _ending(error: Column) -> Column:
+    """The outcome with which an attempt ends its delivery, or null if it calls for a retry."""
+    return F.when(error.isNull(), "success").otherwise(translate(error, FINAL_ERRORS))
+
+
 def retry_outcomes(deliveries: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """How each delivery ended, and the time spent on its attempts and on the doubling waits between them."""
     allowed = F.slice(or_empty(F.when(F.col("has_payload"), F.col("attempts.error_type"))), 1, max_retries + 1)
-    endings = F.transform(allowed, lambda error: F.when(error.isNull(), "success").otherwise(translate(error, FINAL_ERRORS)))
+    endings = F.transform(allowed, _ending)
     used = F.coalesce(non_zero(F.array_position(F.transform("endings", F.isnotnull), True)), F.size("endings"))
-    tried = deliveries.withColumn("has_payload", has_payload()).withColumn("endings", endings).withColumn("used", used.cast("int"))
+    tried = (
+        deliveries.withColumn("has_payload", has_payload())
+        .withColumn("endings", endings)
+        .withColumn("used", used.cast("int"))
+    )
 
     outcome = F.coalesce(
         F.when(~F.col("has_payload"), "invalid"),

@@ -88,7 +88,8 @@ def invoice_lines(invoices: DataFrame, responses: DataFrame | None = None) -> Da
 def find_accounts(emails: DataFrame, customers: DataFrame) -> DataFrame:
     """The `customer_id` for each distinct `account_email`: a customer's before a subscriber's, else null."""
     lowest_ids = (F.min(F.when(F.col("role") == role, F.col("id"))) for role in ("customer", "subscriber"))
-    accounts = customers.groupBy(email_key("email").alias("account_email")).agg(F.coalesce(*lowest_ids).alias("customer_id"))
+    per_address = customers.groupBy(email_key("email").alias("account_email"))
+    accounts = per_address.agg(F.coalesce(*lowest_ids).alias("customer_id"))
     listed = emails.select(email_key("email").alias("account_email")).dropna().distinct()
     return listed.join(accounts, "account_email", "left")
 

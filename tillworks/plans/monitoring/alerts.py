@@ -44,7 +44,9 @@ def _webhook_alerts() -> Column:
 def _system_alerts() -> Column:
     application_is_down = checks.application_status(checks.answering_probe()) != "healthy"
     host = F.col("hostname")
-    return F.array(F.when(checks.host_is_critical(), _alert("host", host)), F.when(application_is_down, _alert("app", host)))
+    return F.array(
+        F.when(checks.host_is_critical(), _alert("host", host)), F.when(application_is_down, _alert("app", host))
+    )
 
 
 def _raised() -> Column:

@@ -95,13 +95,14 @@ def _hook_check(entry: Column) -> Column:
     hook = entry["item"]
     is_down = ~hook["status"].eqNullSafe("active")
     previous, answer = or_else(hook["status"], "unknown"), hook["retry_code"]
+    action = F.when(~is_down, "already_active").when(answer == 200, "reactivated").otherwise("failed_to_reactivate")
     return _check(
         webhook_name=hook["name"],
         hook_no=entry["position"],
         webhook_id=hook["id"],
         previous_status=F.when(is_down, previous),
         current_status=F.when(~is_down | (answer == 200), "active").when(answer.isNull(), "error").otherwise(previous),
-        action_taken=F.when(~is_down, "already_active").when(answer == 200, "reactivated").otherwise("failed_to_reactivate"),
+        action_taken=action,
         webhook_url=hook["delivery_url"],
         response_ms=hook["retry_ms"],
         error_message=F.when(is_down & answer.isNull(), "The call to reactivate the webhook broke"),
@@ -128,7 +129,8 @@ def webhook_checks(runs: DataFrame) -> DataFrame:
 
 def _details() -> Column:
     """The run's extra metrics as a JSON object, with the first value of a repeated key; null without any."""
-    firsts = F.filter("extra_metrics", lambda metric, index: F.array_position("extra_metrics.key", metric["key"]) == index + 1)
+    keys = F.col("extra_metrics.key")
+    firsts = F.filter("extra_metrics", lambda metric, index: F.array_position(keys, metric["key"]) == index + 1)
     return F.nullif(F.to_json(F.map_from_entries(firsts)), F.lit("{}"))
 
 
@@ -174,5 +176,6 @@ def newest_checks(checks: DataFrame, limit: int = 50) -> DataFrame:
 def host_trend(samples: DataFrame) -> DataFrame:
     """All samples of the hosts, newest first."""
     hosts = samples.where(F.col("monitor_type") == "vm_health")
-    readings = hosts.select("run_id", "monitored_at", "hostname", "status", "cpu_percent", "memory_percent", "disk_percent")
+    use = ("cpu_percent", "memory_percent", "disk_percent")
+    readings = hosts.select("run_id", "monitored_at", "hostname", "status", *use)
     return readings.orderBy(F.desc("monitored_at"), F.desc("run_id"))

@@ -18,7 +18,11 @@ from tillworks.sinks.tables import Change, Table
 from tillworks.sources.landing import Landing
 
 # Each issue in the digest, and the figure of the report that it totals.
-ISSUES = {"active alerts": "alerts", "webhook reactivations": "reactivations", "critical system events": "critical_count"}
+ISSUES = {
+    "active alerts": "alerts",
+    "webhook reactivations": "reactivations",
+    "critical system events": "critical_count",
+}
 
 HEALTH_DIGEST = Table("health_digest", "issue string, total bigint, message string, notify boolean")
 
@@ -57,15 +61,16 @@ def health_report(landing: Landing, as_of: datetime) -> DataFrame:
         "system_stats": system_stats(checks.system_samples(recent)),
         "active_alerts": alerts.alert_counts(alerts.open_alerts(landing.read("monitor_runs"))),
     }
-    labelled = (rows.select(F.lit(as_of.date()).alias("date"), F.lit(name).alias("section"), "*") for name, rows in sections.items())
+    day = F.lit(as_of.date()).alias("date")
+    labelled = (rows.select(day, F.lit(name).alias("section"), "*") for name, rows in sections.items())
     return reduce(lambda report, section: report.unionByName(section, allowMissingColumns=True), labelled)
 
 
 def digest(report: DataFrame) -> DataFrame:
     """The total of each of the three issues, and whether any of them calls for a notification."""
     totals = report.agg(*(or_else(F.sum(figure), 0).alias(figure) for figure in ISSUES.values()))
-    issues = F.array(*(F.struct(F.lit(issue).alias("issue"), F.col(figure).alias("total")) for issue, figure in ISSUES.items()))
-    rows = totals.select(F.inline(issues), (F.greatest(*ISSUES.values()) > 0).alias("notify"))
+    issues = (F.struct(F.lit(issue).alias("issue"), F.col(figure).alias("total")) for issue, figure in ISSUES.items())
+    rows = totals.select(F.inline(F.array(*issues)), (F.greatest(*ISSUES.values()) > 0).alias("notify"))
     message = F.when(F.col("total") > 0, F.format_string("%d %s", "total", "issue"))
     return rows.select("issue", "total", message.alias("message"), "notify")
 
@@ -79,6 +84,7 @@ def report_health(run: Run, landing: Landing, as_of: datetime) -> Change:
     )
 
     messages = F.array_compact(F.array(*(F.max(F.when(F.col("issue") == issue, F.col("message"))) for issue in ISSUES)))
-    notice = change.written.rows().agg(F.lit(as_of.date()).alias("date"), messages.alias("issues")).where(F.size("issues") > 0)
-    run.append_new(NOTIFICATION_OUTBOX, calls(run, notice, "POST", "health_report", F.struct("date", "issues"), ["date"]))
+    notice = change.written.rows().agg(F.lit(as_of.date()).alias("date"), messages.alias("issues"))
+    mail = calls(run, notice.where(F.size("issues") > 0), "POST", "health_report", F.struct("date", "issues"), ["date"])
+    run.append_new(NOTIFICATION_OUTBOX, mail)
     return change

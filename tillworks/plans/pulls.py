@@ -1,6 +1,6 @@
 """What the jobs that load a pull of shop documents have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
@@ -13,7 +13,7 @@ from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
 
 
-def recent_orders(pull: Landing, as_of: datetime | None, days: int, by: tuple[str, ...] = ("date_created",)) -> DataFrame:
+def recent_orders(pull: Landing, as_of: datetime | None, days: int, by: Sequence[str] = ("date_created",)) -> DataFrame:
     """The pull's orders whose times `by` all lie less than `days` before `as_of`. Without `as_of`, all orders."""
     if as_of is None:
         return pull.current("order_docs")

@@ -24,7 +24,17 @@ REQUIRED_ADDRESS_FIELDS = ("first_name", "last_name", "address_1", "city", "post
 DEFAULT_SHIPPING_ID = "flat_rate"
 DEFAULT_SHIPPING_TITLE = "Verzendkosten"
 
-_ADDRESS_FIELDS = ("first_name", "last_name", "company", "address_1", "address_2", "city", "postcode", "country", "state")
+_ADDRESS_FIELDS = (
+    "first_name",
+    "last_name",
+    "company",
+    "address_1",
+    "address_2",
+    "city",
+    "postcode",
+    "country",
+    "state",
+)
 
 SUBSCRIPTION_OUTBOX = outbox("subscription")
 SCHEDULE_EDITS = Table(
@@ -234,7 +244,9 @@ def apply_product_edits(run: Run, landing: Landing) -> DataFrame:
         "shipping.method_title",
         F.col("shipping.total").cast("string").alias("total"),
     )
-    payload = F.struct(F.transform("lines", line_item).alias("line_items"), F.array(shipping_line).alias("shipping_lines"))
+    payload = F.struct(
+        F.transform("lines", line_item).alias("line_items"), F.array(shipping_line).alias("shipping_lines")
+    )
     _queue_updates(run, edits, payload, "request_id")
     return edits
 

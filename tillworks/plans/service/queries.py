@@ -51,7 +51,8 @@ def restore_serving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_reconciliation(spark: SparkSession, data_dir: str, since: date = date(2024, 3, 1)) -> DataFrame:
     """The dump of the serving copy against the shop's orders, month by month."""
-    return replica.reconcile(Landing(spark, data_dir).current("order_docs"), restore_serving_orders(spark, data_dir), since)
+    orders = Landing(spark, data_dir).current("order_docs")
+    return replica.reconcile(orders, restore_serving_orders(spark, data_dir), since)
 
 
 def search_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,17 @@ def subscription_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.subscription_listing(landing.current("subscription_docs"), landing.current("order_docs"))
 
 
+def subscription_page(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
+    """One page of 20 subscriptions as staff see it, with the date of each customer's last order."""
+    landing = Landing(spark, data_dir)
+    listed = screens.subscription_page(landing.current("subscription_docs"), page)
+    return screens.with_last_order_date(listed, landing.current("order_docs")).orderBy(F.desc("subscription_id"))
+
+
 def recent_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest subscriptions, for the home screen."""
-    return screens.subscription_page(Landing(spark, data_dir).current("subscription_docs"), page_size=_RECENT)
+    subscriptions = Landing(spark, data_dir).current("subscription_docs")
+    return screens.subscription_page(subscriptions, page_size=_RECENT).drop("email")
 
 
 def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +110,11 @@ def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.order_listing(Landing(spark, data_dir).current("order_docs"))
 
 
+def order_page(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
+    """One page of 20 orders as staff see it, newest first."""
+    return screens.order_page(Landing(spark, data_dir).current("order_docs"), page)
+
+
 def recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest orders, for the home screen."""
     return screens.order_page(Landing(spark, data_dir).current("order_docs"), page_size=_RECENT)
@@ -134,7 +148,8 @@ def reconcile_subscription_lines(spark: SparkSession, data_dir: str) -> DataFram
     """The line updates, removals and additions that give each edited subscription its wanted products."""
     applied = Warehouse.scratch(spark).execute(edits.apply_product_edits, Landing(spark, data_dir))
     lines = applied.select("subscription_id", "request_id", F.inline("lines"))
-    return lines.select("subscription_id", "action", "line_no", "request_id", "line_id", "product_id", "quantity", "total")
+    content = ["line_id", "product_id", "quantity", "total"]
+    return lines.select("subscription_id", "action", "line_no", "request_id", *content)
 
 
 def resolve_subscription_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +190,10 @@ def forward_orders_to_fulfilment(spark: SparkSession, data_dir: str) -> DataFram
 def mark_fulfilment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking columns of all serving orders after the requested ones were forwarded."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    orders = serving.serving_orders(wide_orders(landing.current("order_docs")))
     with warehouse.run("publish_and_forward") as run:
         run.together(
-            lambda: run.replace(serving.SERVING_ORDERS, serving.serving_orders(wide_orders(landing.current("order_docs")))),
-            lambda: fulfilment.forward_orders(run, landing),
+            lambda: run.replace(serving.SERVING_ORDERS, orders), lambda: fulfilment.forward_orders(run, landing)
         )
     warehouse.execute(fulfilment.mark_forwarded)
     tracked = warehouse.read(fulfilment.TRACKED_ORDERS)

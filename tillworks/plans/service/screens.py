@@ -57,16 +57,16 @@ def subscription_cards(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def with_last_order_date(subscriptions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each subscription's id and status, and when its customer last placed an order of any status."""
+def with_last_order_date(listed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Replace the `email` of listed subscriptions by when that address last placed an order of any status."""
     last_orders = orders.groupBy(_email()).agg(F.max(time("date_created")).alias("last_order_date"))
-    listed = subscriptions.select(F.col("id").alias("subscription_id"), "status", _email())
     return lookup(listed, last_orders, ["email"], spread_by="subscription_id").drop("email")
 
 
 def subscription_listing(subscriptions: DataFrame, orders: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All subscriptions in pages, highest id first."""
-    listing = paged(with_last_order_date(subscriptions, orders), [F.desc("subscription_id")], page_size)
+    listed = subscriptions.select(F.col("id").alias("subscription_id"), "status", _email())
+    listing = paged(with_last_order_date(listed, orders), [F.desc("subscription_id")], page_size)
     return listing.select("subscription_id", "row_no", "page", "total_pages", "status", "last_order_date")
 
 
@@ -78,14 +78,16 @@ def subscription_page(subscriptions: DataFrame, page: int = 1, page_size: int =
         labels.status_label("status", labels.SUBSCRIPTION_IN_LIST).alias("status_display"),
         labels.frequency(F.col("billing_interval"), "billing_period").alias("frequency"),
         amount("total").alias("total"),
+        _email(),
     )
     return one_page(listed, [F.desc("subscription_id")], page, page_size)
 
 
 def order_listing(orders: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All orders in pages, newest first."""
-    listing = paged(orders.select(*order_summary(), _customer_name()), newest_first("date_created", "order_id"), page_size)
-    return listing.select("order_id", "row_no", "page", "total_pages", "date_created", "status", "total", "customer_name")
+    listed = orders.select(*order_summary(), _customer_name())
+    listing = paged(listed, newest_first("date_created", "order_id"), page_size)
+    return listing.select("order_id", "row_no", "page", "total_pages", *listed.drop("order_id").columns)
 
 
 def order_page(orders: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:

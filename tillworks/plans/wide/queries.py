@@ -30,8 +30,9 @@ def backfill_wide_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame
 def correct_recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the last seven days again does to each row of the wide orders table."""
     rows = replay(spark, data_dir, merges.correct_orders, as_of=AS_OF).with_actions()
+    order = ["status", "billing_email", "total", "date_created", "date_modified"]
     lists = ["lineitems_id", "lineitems_quantity", "lineitems_total", "discount_code"]
-    return rows.select("order_id", "action", "status", "billing_email", "total", "date_created", "date_modified", *lists)
+    return rows.select("order_id", "action", *order, *lists)
 
 
 def correct_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from tillworks.functions.numbers import amount, unit_price
 from tillworks.functions.times import time
 from tillworks.sinks.tables import Table, id_blocks
 
+LINE_FIELDS = ("id", "name", "quantity", "subtotal", "total", "product_id")
+"""What the wide table keeps of an order's lines."""
+
 _SHIPPING = ("first_name", "last_name", "company", "address_1", "address_2", "city", "postcode", "country", "state")
 _BILLING = (*_SHIPPING, "email")
 

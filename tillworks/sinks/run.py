@@ -60,14 +60,14 @@ class Run:
         self.reports: dict[str, str] = {}
         self._bookkeeping = Lock()
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as this run has left it so far."""
-        return self._snapshot(table).rows()
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table as this run has left it so far, or only the partitions that the rows `near` belong in."""
+        stored = self._snapshot(table)
+        return (stored if near is None else stored.only(self._partitions_of(table, near))).rows()
 
     def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys` in its columns. Other partitions are not opened."""
-        stored = self._snapshot(table)
-        return stored.only(self._partitions_of(table, keys)).rows().join(keys, keys.columns, "left_semi")
+        return self.read(table, near=keys).join(keys, keys.columns, "left_semi")
 
     def screen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Set the marked rows aside as the table's rejects, and return the others for further work."""
@@ -133,11 +133,10 @@ class Run:
         return self._apply(table, written, kept)
 
     def accumulate(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
-        """Merge the rows into what the table has for their keys.
+        """Merge the rows, one per key, into what the table has for their keys.
 
-        `combine` reduces rows of the table's shape to one per key, and must not depend on how they are split.
+        `combine` gets the new and the stored rows together, and reduces them to one per key again.
         """
-        rows = combine(conform(rows, table.schema))
         if self._snapshot(table):
             rows = stage(conform(rows, table.schema))
             known = self.read_matching(table, rows.select(*table.key))

@@ -92,9 +92,13 @@ class Change:
     written: Snapshot
     kept: Snapshot
 
+    def replaceable(self) -> DataFrame:
+        """The earlier rows of the partitions that were written to, which include all that were replaced."""
+        return self.before.only(self.written.partitions).rows()
+
     def written_with_actions(self) -> DataFrame:
         """The written rows, with the `action` 'insert' for a new key and 'update' for a known one."""
-        known = self.before.only(self.written.partitions).rows().select(*self.key).distinct()
+        known = self.replaceable().select(*self.key).distinct()
         marked = self.written.rows().join(known.withColumn("action", F.lit("update")), list(self.key), "left")
         return marked.fillna({"action": "insert"})
 

@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
+from string import Formatter
 from threading import Lock
 from typing import Concatenate
 from uuid import uuid4
@@ -56,7 +57,17 @@ class Warehouse:
 
     def rejects(self, table: Table) -> DataFrame:
         """The records that the latest load of the table skipped, with their `reasons`."""
-        return self.version().tables[rejects_name(table)].rows()
+        return self.read(self.version().table(rejects_name(table)))
+
+    def sql(self, statement: str) -> DataFrame:
+        """The answer to a statement that names tables in braces, such as `{orders}`, all as of one commit."""
+        version = self.version()
+
+        def rows(name: str) -> DataFrame:
+            return self.run_log() if name == "run_log" else version.snapshot(version.table(name)).rows()
+
+        names = {name for _, name, _, _ in Formatter().parse(statement) if name}
+        return self.spark.sql(statement, **{name: rows(name) for name in names})
 
     def run_log(self) -> DataFrame:
         """One row for each start, end and error of a run. An end has the run's row counts per table."""

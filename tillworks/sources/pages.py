@@ -7,19 +7,23 @@ from tillworks.functions.numbers import integer
 
 PAGE_CAPACITY = 1_000_000
 
+_PAGE_NUMBER = r"(?:/page=(?=[0-9]+/[^/]*\z)|(?=[0-9]+\.json\z))([0-9]+)"
+
 
 def read_pages(spark: SparkSession, folder: str, document: str) -> DataFrame:
-    """The documents in the files `<page number>.json` below a folder, with `fetch_id` and `fetched_at`.
+    """The documents in the files below a folder, with `fetch_id` and `fetched_at`.
 
-    Page numbers must rise from pull to pull, as they decide which fetch of a document is the last. Ids and
-    quantities may be quoted. A document without an id is passed over, and so is a page that holds an error
-    object instead of a list. A page that is not JSON fails the read: going on would make a full refresh
-    delete that page's documents.
+    A file's path has its page number, as in `orders-17.json` or `page=17/orders.json`. Page numbers must rise
+    from pull to pull, as they decide which fetch of a document is the last. Ids and quantities may be quoted.
+    A document without an id is passed over, and so is a page that holds an error object instead of a list. A
+    page that is not JSON fails the read: going on would make a full refresh delete that page's documents.
     """
     as_text = f"array<struct<{document.replace('bigint', 'string')}>>"
-    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*[0-9].json")
+    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    number = integer(F.regexp_extract("_metadata.file_path", _PAGE_NUMBER, 1))
+    unnumbered = F.raise_error(F.concat(F.lit("No page number in "), "_metadata.file_path"))
     documents = pages.select(
-        integer(F.regexp_extract("_metadata.file_name", r"([0-9]+)\.json\z", 1)).alias("page"),
+        F.coalesce(number, unnumbered).alias("page"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.posexplode(F.from_json("value", as_text, {"mode": "FAILFAST"})).alias("position", "document"),
     )

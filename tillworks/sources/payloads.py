@@ -32,9 +32,9 @@ def _texts(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-PAYLOAD = ", ".join(
-    [_texts(_SCALARS), *(f"{name} struct<{_texts(members)}>" for name, members in _OBJECTS.items()), f"line_items {_LINES}"]
-)
+_NESTED = ", ".join(f"{name} struct<{_texts(members)}>" for name, members in _OBJECTS.items())
+
+PAYLOAD = f"{_texts(_SCALARS)}, {_NESTED}, line_items {_LINES}"
 
 
 def _by_content_type(from_json: Column, from_form: Column) -> Column:

@@ -41,11 +41,13 @@ def start_stream(
 def first_arrivals(run: Run, batch: DataFrame, seen: Table) -> DataFrame:
     """The batch without copies, and without the rows whose id, the key of `seen`, is in that table.
 
-    Ids rise with time, so the batch's range of ids lets the scan skip all but the table's latest files.
+    Ids rise with time, so only the table's latest partitions are opened, and the batch's range of ids lets
+    the scan skip most of their files.
     """
     (identifier,) = seen.key
     rows = without_copies(batch, seen.key)
     if not run.start.snapshot(seen):
         return rows
     lowest, highest = batch.agg(F.min(identifier), F.max(identifier)).first()
-    return rows.join(run.read(seen).where(F.col(identifier).between(lowest, highest)), identifier, "left_anti")
+    known = run.read(seen, near=batch).where(F.col(identifier).between(lowest, highest))
+    return rows.join(known, identifier, "left_anti")

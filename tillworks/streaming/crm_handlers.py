@@ -64,7 +64,9 @@ def _lines(landing: Landing, deliveries: DataFrame) -> DataFrame:
 
 
 def _queue_values(run: Run, rows: DataFrame, field: Column | int, value: str, cause: list[str]) -> None:
-    entry = F.struct(F.col("contact_id").alias("contact"), F.lit(field).alias("field"), F.col(value).cast("string").alias("value"))
+    entry = F.struct(
+        F.col("contact_id").alias("contact"), F.lit(field).alias("field"), F.col(value).cast("string").alias("value")
+    )
     payload = F.struct(entry.alias("fieldValue"), F.lit(False).alias("useDefaults"))
     resource = F.concat_ws("/", F.lit("fieldValues"), F.col("entry_id").cast("string"))
     run.append(CRM_OUTBOX, calls(run, rows, F.col("method"), resource, payload, cause))
@@ -78,17 +80,20 @@ def changed_fields(totals: DataFrame) -> DataFrame:
 def count_products(run: Run, landing: Landing, deliveries: DataFrame) -> None:
     """Add the ordered units to each contact's counters, and queue the counters whose value has moved."""
 
+    def with_new_value(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("new_value", or_else("old_value", 0) + F.col("added"))
+
     def add_up(parts: DataFrame) -> DataFrame:
         per_field = parts.groupBy(*PRODUCT_FIELDS.key)
         known = (F.max(name).alias(name) for name in ("old_value", "method", "entry_id"))
-        totals = per_field.agg(*known, F.sum("added").alias("added"), F.sum("lines").alias("lines"))
-        return totals.withColumn("new_value", or_else("old_value", 0) + F.col("added"))
+        return with_new_value(per_field.agg(*known, F.sum("added").alias("added"), F.sum("lines").alias("lines")))
 
-    additions = with_entry(products.field_additions(_lines(landing, deliveries)), landing.read("crm_contacts"), F.col("field"))
+    additions = products.field_additions(_lines(landing, deliveries))
+    entered = with_entry(additions, landing.read("crm_contacts"), F.col("field"))
     old_value = F.when(F.col("entry").isNotNull(), or_else(integer("entry.value"), 0))
-    change = run.accumulate(PRODUCT_FIELDS, additions.withColumn("old_value", old_value), add_up)
+    change = run.accumulate(PRODUCT_FIELDS, with_new_value(entered.withColumn("old_value", old_value)), add_up)
 
-    queued_before = change.before.only(change.written.partitions).rows().selectExpr(*PRODUCT_FIELDS.key, "new_value AS queued")
+    queued_before = change.replaceable().selectExpr(*PRODUCT_FIELDS.key, "new_value AS queued")
     totals = change.written.rows().join(queued_before, list(PRODUCT_FIELDS.key), "left")
     moved = totals.where(~F.col("new_value").eqNullSafe(F.coalesce("queued", "old_value")))
     _queue_values(run, moved, F.col("field"), "new_value", cause=["lines"])
@@ -101,7 +106,8 @@ def note_last_order(run: Run, landing: Landing, deliveries: DataFrame) -> None:
         return first_per_key(orders, LAST_ORDERED.key, newest_first("received_at", "delivery_id"))
 
     newest = latest(products.families_ordered(_lines(landing, deliveries)))
-    change = run.accumulate(LAST_ORDERED, with_entry(newest, landing.read("crm_contacts"), products.LAST_ORDERED_FIELD), latest)
+    entered = with_entry(newest, landing.read("crm_contacts"), products.LAST_ORDERED_FIELD)
+    change = run.accumulate(LAST_ORDERED, entered, latest)
     from_this_batch = change.written.rows().join(deliveries, "delivery_id", "left_semi")
     _queue_values(run, from_this_batch, products.LAST_ORDERED_FIELD, "last_ordered", cause=["delivery_id"])
 
@@ -114,7 +120,8 @@ def _give_tags(run: Run, landing: Landing, table: Table, tags: DataFrame) -> Non
         return parts.groupBy(*table.key).agg(F.sum("deliveries").alias("deliveries"), *earliest)
 
     given = add_up(tags.selectExpr(*table.key, "1 AS deliveries", "received_at AS first_received_at"))
-    judged = given.join(landing.read("crm_contacts"), "contact_id").withColumn("is_new", ~holds("tag_ids", F.col("tag_id")))
+    with_old_tags = given.join(landing.read("crm_contacts"), "contact_id")
+    judged = with_old_tags.withColumn("is_new", ~holds("tag_ids", F.col("tag_id")))
     first_time = run.accumulate(table, judged, add_up).written_with_actions().where(F.col("action") == "insert")
     payload = F.struct(F.struct(F.col("contact_id").alias("contact"), F.col("tag_id").alias("tag")).alias("contactTag"))
     run.append(CRM_OUTBOX, calls(run, first_time.where("is_new"), "POST", "contactTags", payload, table.key))
@@ -127,7 +134,8 @@ def tag_products(run: Run, landing: Landing, deliveries: DataFrame) -> None:
 
 def tag_subscribers(run: Run, landing: Landing, deliveries: DataFrame) -> None:
     """Give the subscriber tag to contacts whose subscription became active. A cancellation leaves it."""
-    _give_tags(run, landing, SUBSCRIBER_TAGS, dispatched(deliveries).withColumn("tag_id", F.lit(subscriptions.SUBSCRIBER_TAG)))
+    tags = dispatched(deliveries).withColumn("tag_id", F.lit(subscriptions.SUBSCRIBER_TAG))
+    _give_tags(run, landing, SUBSCRIBER_TAGS, tags)
 
 
 def count_subscriptions(run: Run, landing: Landing, deliveries: DataFrame) -> None:

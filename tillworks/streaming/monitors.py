@@ -79,4 +79,8 @@ def average_system_samples(
     samples = reports.with_day(checks.system_samples(runs), "monitored_at").withColumn("day", instant("window_start"))
     once = samples.withWatermark("day", f"{open_days} days").dropDuplicates(["day", "run_id", "monitor_type"])
     daily = reports.system_stats(once, "day", "window_start")
-    return start_stream(warehouse, "average_system_samples", daily, lambda run, days: run.merge(SYSTEM_DAYS, days), every)
+
+    def write(run: Run, changed_days: DataFrame) -> None:
+        run.merge(SYSTEM_DAYS, changed_days)
+
+    return start_stream(warehouse, "average_system_samples", daily, write, every)

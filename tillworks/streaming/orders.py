@@ -1,29 +1,33 @@
 """Keeping the wide orders table current as order documents land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.plans.wide.tables import WIDE_ORDERS, wide_orders
+from tillworks.functions.lists import with_fields
+from tillworks.operators.ranking import first_per_key
+from tillworks.plans.wide.tables import LINE_FIELDS, WIDE_ORDERS, wide_orders
 from tillworks.sinks.run import Run
 from tillworks.sinks.warehouse import Warehouse
+from tillworks.sources.landing import current
 from tillworks.streaming.batches import start_stream
 
 STREAMED_ORDERS = WIDE_ORDERS.with_columns("fetch_id bigint, fetches bigint")
 
 
 def _last_fetch(versions: DataFrame) -> DataFrame:
-    """Each order whole as its greatest fetch has it, and the number of all its fetches."""
-    content = F.struct(*(name for name in versions.columns if name not in ("order_id", "fetches")))
-    last, fetches = F.max_by(content, "fetch_id").alias("last"), F.sum("fetches").alias("fetches")
-    return versions.groupBy("order_id").agg(last, fetches).select("order_id", "last.*", "fetches")
+    """Of an order's stored and new row the later fetch, with the fetches of both counted."""
+    counted = versions.withColumn("fetches", F.sum("fetches").over(Window.partitionBy("order_id")))
+    return first_per_key(counted, ["order_id"], [F.desc("fetch_id")])
 
 
 def merge_orders(warehouse: Warehouse, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a stream of order documents into the wide table. An earlier fetch that lands late overwrites nothing."""
 
     def merge(run: Run, batch: DataFrame) -> None:
-        run.accumulate(STREAMED_ORDERS, batch, _last_fetch)
+        counted = current(batch).join(batch.groupBy("id").agg(F.count("*").alias("fetches")), "id")
+        run.accumulate(STREAMED_ORDERS, wide_orders(counted, "fetch_id", "fetches"), _last_fetch)
 
-    rows = wide_orders(fetches, "fetch_id", F.lit(1).alias("fetches"))
+    # A micro-batch comes with every column of its stream, whichever of them are used.
+    rows = fetches.drop("meta_data", "shipping_lines").withColumn("line_items", with_fields("line_items", *LINE_FIELDS))
     return start_stream(warehouse, "merge_orders", rows, merge, every)

@@ -12,7 +12,8 @@ from tillworks.sources.landing import Landing
 SHOP_OUTBOX = outbox("shop")
 AUDIENCE_OUTBOX = outbox("audience")
 GIFT_ORDERS = Table(
-    "gift_orders", "delivery_id bigint, outcome string, email string, first_name string, product_id bigint, customer_id bigint"
+    "gift_orders",
+    "delivery_id bigint, outcome string, email string, first_name string, product_id bigint, customer_id bigint",
 )
 PAYMENT_SHIFTS = Table(
     "payment_shifts",
@@ -39,7 +40,8 @@ def order_gifts(run: Run, landing: Landing, deliveries: DataFrame) -> None:
 
 def shift_payments(run: Run, landing: Landing, deliveries: DataFrame) -> None:
     """Queue the earlier date for every subscription whose next payment moves."""
-    moved = run.append(PAYMENT_SHIFTS, actions.payment_shifts(deliveries)).written.rows().where(F.col("outcome") == "moved")
+    judged = actions.payment_shifts(deliveries)
+    moved = run.append(PAYMENT_SHIFTS, judged).written.rows().where(F.col("outcome") == "moved")
     resource = F.format_string("subscriptions/%d", "subscription_id")
     update = F.struct(F.col("new_next_payment").alias("next_payment_date"))
     run.append(SHOP_OUTBOX, calls(run, moved, "PUT", resource, update, cause=["delivery_id"]))
