@@ -5,17 +5,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import LandingFolder
+from tests.support import LandingFolder, planned_as_large
 from tillworks.session import get_session
 from tillworks.sinks.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    # Not UTC, and with summer time, so that a result which depends on the session's zone fails its test.
-    zone = {"spark.sql.session.timeZone": "America/Sao_Paulo"}
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", **zone})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Not UTC, and with summer time, so that a result which depends on the session's zone fails its test.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
@@ -36,10 +42,5 @@ def folder(spark: SparkSession, tmp_path: Path) -> LandingFolder:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs like large ones: nothing is broadcast, and shuffles keep all their partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with planned_as_large(spark):
+        yield

@@ -1,7 +1,10 @@
-"""Building small inputs, and comparing results."""
+"""Building small inputs, and comparing results. All people and addresses in the tests are made up."""
 
+import csv
+import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -9,10 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.sinks.tables import Table
+from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
 from tillworks.sources.schemas import TABLES
 
@@ -22,7 +27,8 @@ LATEST = datetime(2025, 3, 18)
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -38,7 +44,52 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
     """An expression over the column `value`, for each of the values."""
-    return [row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()]
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [row[0] for row in rows.select(expression).collect()]
+
+
+@contextmanager
+def planned_as_large(spark: SparkSession) -> Iterator[None]:
+    """Plan small inputs like large ones: nothing is broadcast, and shuffles keep all their partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def queued(warehouse: Warehouse, outbox: Table) -> list[tuple[str, str, dict]]:
+    """The method, resource and decoded payload of the calls in an outbox, in the order of sending."""
+    rows = warehouse.read(outbox).orderBy("sequence", "resource", "payload").collect()
+    return [(row.method, row.resource, json.loads(row.payload)) for row in rows]
+
+
+def report_rows(folder: str) -> list[dict[str, str]]:
+    """The records of all CSV files in a report folder."""
+    files = sorted(Path(folder).glob("*.csv"))
+    return [record for file in files for record in csv.DictReader(file.read_text().splitlines(keepends=True))]
+
+
+def last_counts(warehouse: Warehouse, table: Table) -> dict[str, int]:
+    """What the latest run that ended has counted for a table."""
+    return _last_run(warehouse).counts[table.name]
+
+
+def last_report(warehouse: Warehouse, name: str) -> str:
+    """The folder of a report that the latest run wrote."""
+    return _last_run(warehouse).reports[name]
+
+
+def _last_run(warehouse: Warehouse) -> Row:
+    return warehouse.run_log().where("event = 'ended'").orderBy("logged_at").collect()[-1]
 
 
 class LandingFolder:
@@ -56,10 +107,9 @@ class LandingFolder:
         """Land one file with these rows."""
         first_column = TABLES[table].split()[0]
         times = dict.fromkeys(("fetched_at", "received_at", "requested_at", "started_at"), LATEST)
-        self.add_table(table, arrow_table(TABLES[table], [{first_column: next(self._numbers), **times, **row} for row in rows]))
-
-    def add_table(self, table: str, rows: pa.Table) -> None:
-        pq.write_table(rows, self.path / f"{table}.parquet" / f"{next(self._numbers)}.parquet")
+        completed = [{first_column: next(self._numbers), **times, **row} for row in rows]
+        file = self.path / f"{table}.parquet" / f"{next(self._numbers)}.parquet"
+        pq.write_table(arrow_table(TABLES[table], completed), file)
 
 
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
@@ -83,7 +133,7 @@ def _comparable(value: object) -> object:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, and the same rows as often, in any order. Doubles must agree to 11 digits."""
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     got, wanted = (Counter(map(_comparable, table.to_pylist())) for table in (actual, expected))
     surplus, lacking = sorted(got - wanted, key=repr), sorted(wanted - got, key=repr)
     assert not surplus and not lacking, f"{len(surplus)} surplus: {surplus[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
