@@ -40,13 +40,14 @@ class TestLookup:
         rows = half_hot(spark)
         table = rows.groupBy("key").count()
         assert largest_share(rows.join(table, "key", "left").where("count > 0 OR count IS NULL")) > 0.5
-        assert largest_share(lookup.lookup(rows, table, ["key"], "id").where("count > 0 OR count IS NULL")) < 0.3
+        assert largest_share(lookup.lookup(rows, table, ["key"], "id").where("count > 0 OR count IS NULL")) < 0.25
 
     def test_only_a_table_measured_as_small_is_broadcast(self, spark, monkeypatch):
         rows, table = half_hot(spark), spark.range(1000).toDF("key")
         assert "_salt" not in plan_of(lookup.lookup(rows, table, ["key"], "id"))
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", 100)
         assert "_salt" in plan_of(lookup.lookup(rows, table, ["key"], "id"))
+        assert "_salt" in plan_of(lookup.lookup(rows, table, ["key"], "id", at_most_bytes=10**9))
 
     def test_no_rows_give_no_rows(self, spark, as_if_large):
         assert lookup.lookup(half_hot(spark, 0), half_hot(spark, 4).drop("id"), ["key"], "id").isEmpty()

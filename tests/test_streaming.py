@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import LATEST, assert_same_rows, queued, run_sql, tuples
+from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
 from tillworks.sources.schemas import TABLES
 from tillworks.statements import statement
 from tillworks.streaming import crm_handlers, monitors, orders, queries, shop_handlers
-from tillworks.streaming.router import DEAD_LETTERS, WEBHOOK_LOG, Route, dispatched, start_processor
+from tillworks.streaming.router import DEAD_LETTERS, WEBHOOK_LOG, Batch, Route, start_processor
 from tillworks.streaming.routes import process_deliveries
 
 ADA = {"email": "ada@example.com"}
@@ -209,8 +210,8 @@ class TestProcessor:
 def test_an_added_handler_that_fails_loses_nothing(folder, warehouse):
     refunds, outages = Table("refunds", "delivery_id bigint"), ["The shop is down"]
 
-    def note_refunds(run, landing, deliveries) -> None:
-        run.append(refunds, dispatched(deliveries))
+    def note_refunds(run: Run, batch: Batch) -> None:
+        run.append(refunds, batch.dispatched)
         if outages:
             raise ConnectionError(outages.pop())
 

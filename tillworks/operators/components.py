@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
-from tillworks.operators.staging import stage
+from tillworks.operators.staging import stage_and_measure
 
 
 def smallest_connected(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Pair every `node` with the smallest node connected to it, its `root`. Roots themselves get no row."""
-    links = edges.where(F.col(one) != F.col(other))
-    links = stage(links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct())
+    between_two = edges.where(F.col(one) != F.col(other))
+    downwards = between_two.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    links, size = stage_and_measure(downwards.distinct())
     while not _forms_stars(links):
-        links = stage(_small_star(stage(_large_star(links))))
+        for step in (_large_star, _small_star):
+            links, size = stage_and_measure(step(links, size))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -27,18 +29,19 @@ def _forms_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("points_down") & (F.col("links") > 1)).isEmpty()
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node)
+def _with_lowest(links: DataFrame, size: int, end: str, other_end: str) -> DataFrame:
+    """Add the `lowest` of the smaller neighbours of the node at one end of each link."""
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", end)
+    return lookup(links, lowest, [end], spread_by=other_end, at_most_bytes=size)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size: int) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    handed = lookup(links, _lowest_neighbours(links, "low"), ["low"], spread_by="high")
+    handed = _with_lowest(links, size, "low", "high")
     return handed.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    linked = lookup(links, _lowest_neighbours(links, "high"), ["high"], spread_by="low")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return linked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return _with_lowest(links, size, "high", "low").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -1,10 +1,13 @@
 """Joining many rows to a table with a few rows per key, where one key may hold most of them."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.nulls import or_else
+from tillworks.functions.text import translate
 from tillworks.operators.staging import stage_and_measure
 
 BROADCAST_BYTES = 8 * 1024 * 1024
@@ -13,30 +16,46 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 HOT_KEYS = 100
 """A key is hot if it holds more than one in this many rows, so there are never more hot keys than this."""
 
+# Hashing sends several pieces to some tasks and none to others, which evens out when pieces are small.
+_PIECES_PER_TASK = 16
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    at_most_bytes: int | None = None,
+) -> DataFrame:
     """A left or inner join of `rows` to `table` that keeps tasks even.
 
     The table is staged and measured. A small one is broadcast, unless the session has broadcasts turned off.
-    Otherwise the rows of each hot key are spread over all tasks by the column `spread_by`, and only the
-    table's rows for those keys are repeated. Adaptive execution alone cannot do this: it leaves a skewed
-    join whole when one side comes straight from an aggregation, as most lookup tables do.
+    Otherwise the rows of each hot key are cut into pieces by the column `spread_by`, and only the table's
+    rows for those keys are repeated. Adaptive execution alone cannot do this: it leaves a skewed join whole
+    when one side comes straight from an aggregation, as most lookup tables do.
+
+    For a table that is cut from measured rows, their size can be passed as `at_most_bytes`. If even that is
+    small, the table is not staged.
     """
-    settings = rows.sparkSession.conf
-    table, size = stage_and_measure(table)
-    if size <= BROADCAST_BYTES and not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    settings, size = rows.sparkSession.conf, at_most_bytes
+    limit = -1 if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else BROADCAST_BYTES
+    if size is None or size > limit:
+        table, size = stage_and_measure(table)
+    if size <= limit:
         return rows.join(F.broadcast(table), list(key), how)
 
     fingerprint = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-    is_hot = fingerprint.isin(_frequent_values(rows, fingerprint))
-    salts = F.when(is_hot, int(settings.get("spark.sql.shuffle.partitions"))).otherwise(1).cast("bigint")
+    all_pieces = _PIECES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    pieces = {value: ceil(share * all_pieces) for value, share in _hot_shares(rows, fingerprint).items()}
+    salts = (or_else(translate(fingerprint, pieces), 1) if pieces else F.lit(1)).cast("bigint")
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    """The hot values, from a fixed-size sketch. A wrong guess costs balance, never rows."""
+def _hot_shares(rows: DataFrame, value: Column) -> dict[int, float]:
+    """The hot values and their shares of the rows, from a fixed-size sketch. An error costs balance, never rows."""
     sketch = F.expr(f"approx_top_k(value, {HOT_KEYS}, {10 * HOT_KEYS})")
     count, top = rows.select(value.alias("value")).agg(F.count("*"), sketch).first()
-    return [entry["item"] for entry in top if entry["count"] * HOT_KEYS > count]
+    return {entry["item"]: entry["count"] / count for entry in top if entry["count"] * HOT_KEYS > count}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import email_key
 from tillworks.operators.components import smallest_connected
 from tillworks.operators.lookup import lookup
-from tillworks.operators.staging import stage
+from tillworks.operators.staging import stage_and_measure
 
 
 def sightings(orders: DataFrame, subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -20,19 +20,22 @@ def sightings(orders: DataFrame, subscriptions: DataFrame, customers: DataFrame)
 
 def clusters(pairs: DataFrame) -> DataFrame:
     """Every address with the smallest one that shared ids connect it to, and the size of that cluster."""
-    pairs = stage(pairs)
+    pairs, size = stage_and_measure(pairs)
     with_account = pairs.where(F.col("customer_id").isNotNull())
     # Linking each address to its account's smallest one takes a link per address, not per pair of them.
     anchors = with_account.groupBy("customer_id").agg(F.min("email").alias("anchor"))
-    roots = smallest_connected(lookup(with_account, anchors, ["customer_id"], spread_by="email"), "email", "anchor")
+    anchored = lookup(with_account, anchors, ["customer_id"], spread_by="email", at_most_bytes=size)
+    roots = smallest_connected(anchored, "email", "anchor")
 
     # An account is counted at its anchor, and so once in its cluster.
     tallies = pairs.selectExpr("email", "0 AS accounts").union(anchors.selectExpr("anchor", "1"))
     addresses = tallies.groupBy("email").agg(F.sum("accounts").alias("accounts"))
     placed = addresses.join(roots, F.col("email") == F.col("node"), "left")
-    members = stage(placed.select("email", F.coalesce("root", "email").alias("cluster_email"), "accounts"))
-    sizes = members.groupBy("cluster_email").agg(
+    members, size = stage_and_measure(
+        placed.select("email", F.coalesce("root", "email").alias("cluster_email"), "accounts")
+    )
+    counts = members.groupBy("cluster_email").agg(
         F.count("*").alias("cluster_emails"), F.sum("accounts").alias("cluster_customer_ids")
     )
-    sized = lookup(members, sizes, ["cluster_email"], spread_by="email")
-    return sized.select("email", "cluster_email", "cluster_emails", "cluster_customer_ids")
+    counted = lookup(members, counts, ["cluster_email"], spread_by="email", at_most_bytes=size)
+    return counted.select("email", "cluster_email", "cluster_emails", "cluster_customer_ids")

@@ -7,12 +7,20 @@ from tillworks.functions.lists import first_where
 from tillworks.functions.text import email_key
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import first_per_key
+from tillworks.operators.staging import stage_and_measure
+
+
+def _keyed(contacts: DataFrame) -> DataFrame:
+    return contacts.withColumn("email", email_key("email")).where(F.col("email").isNotNull())
+
+
+def _first_of_each_address(keyed: DataFrame) -> DataFrame:
+    return first_per_key(keyed, ["email"], ["contact_id"])
 
 
 def by_email(contacts: DataFrame) -> DataFrame:
     """The contact that each normalised `email` stands for: the one with the lowest id."""
-    keyed = contacts.withColumn("email", email_key("email")).where(F.col("email").isNotNull())
-    return first_per_key(keyed, ["email"], ["contact_id"])
+    return _first_of_each_address(_keyed(contacts))
 
 
 def billing_email() -> Column:
@@ -20,14 +28,16 @@ def billing_email() -> Column:
     return email_key("payload.billing.email").alias("email")
 
 
-def with_contact(rows: DataFrame, contacts: DataFrame, *more: Column) -> DataFrame:
-    """Add the `contact_id` for each row's `email`, or null, and `more` columns of that contact.
+def find_contacts(deliveries: DataFrame, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deliveries with the `contact_id` of their `email`, or null, and the contacts that they name.
 
-    Only the contacts that the rows name are looked up, so a small batch is never shuffled however large the
-    CRM is. The rows are read more than once and should be staged.
+    The CRM is scanned once and, for a small batch, not shuffled. The deliveries should be staged.
     """
-    named = by_email(contacts).join(rows.select("email").distinct(), "email").select("email", "contact_id", *more)
-    return lookup(rows, named, ["email"], spread_by="delivery_id")
+    addresses = deliveries.select("email").dropna().distinct()
+    candidates = lookup(_keyed(contacts), addresses, ["email"], spread_by="contact_id", how="inner")
+    named, size = stage_and_measure(_first_of_each_address(candidates))
+    ids = named.select("email", "contact_id")
+    return lookup(deliveries, ids, ["email"], spread_by="delivery_id", at_most_bytes=size), named
 
 
 def field_entry(field: Column | int) -> Column:

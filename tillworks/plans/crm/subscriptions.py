@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.nulls import or_else
 from tillworks.functions.text import email_key, matches
 from tillworks.operators import counters
+from tillworks.operators.lookup import lookup
 from tillworks.operators.staging import stage
-from tillworks.plans.crm.contacts import billing_email, by_email, field_entry, with_contact
+from tillworks.plans.crm.contacts import billing_email, by_email, field_entry
 from tillworks.sources.payloads import with_payload
 
 # The CRM's ids of the counter field and of the subscriber tag.
@@ -29,6 +30,10 @@ def counter_value(entry: Column) -> Column:
     return F.when(matches(entry["value"], "[0-9]{1,18}"), entry["value"].try_cast("bigint")).otherwise(0)
 
 
+def _stored_counters(contacts: DataFrame, name: str) -> DataFrame:
+    return by_email(contacts).select("email", "contact_id", counter_value(field_entry(COUNTER_FIELD)).alias(name))
+
+
 def with_delta(deliveries: DataFrame) -> DataFrame:
     """The deliveries that move the counter, with their `delta` of +1 or -1."""
     route, status = F.col("route"), F.col("payload.status")
@@ -41,14 +46,15 @@ def counter_history(deliveries: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every step of every contact's counter, with its value before and after, replayed from raw deliveries."""
     moving = with_delta(with_payload(deliveries.where(F.col("route").isin(INCREASE_ROUTE, DECREASE_ROUTE))))
     once = stage(moving.select("delivery_id", "received_at", "delta", billing_email()).distinct())
-    addressed = with_contact(once, contacts, counter_value(field_entry(COUNTER_FIELD)).alias("start"))
-    steps = addressed.select("delivery_id", "contact_id", "received_at", "delta", "start").dropna()
+    starts = _stored_counters(contacts, "start").join(once.select("email").distinct(), "email")
+    addressed = lookup(once, starts, ["email"], spread_by="delivery_id", how="inner")
+    steps = addressed.select("delivery_id", "contact_id", "received_at", "delta", "start")
     return counters.counter_history(steps, ["contact_id"], EVENT_ORDER, "delta", "start").drop("start")
 
 
 def counter_drift(contacts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The e-mail addresses for which the CRM's counter is not the number of running subscriptions in the shop."""
-    crm = by_email(contacts).select("email", "contact_id", counter_value(field_entry(COUNTER_FIELD)).alias("crm_count"))
+    crm = _stored_counters(contacts, "crm_count")
     running = subscriptions.where(F.col("status").isin(*RUNNING_STATUSES))
     subscribers = running.select(email_key("billing.email").alias("email")).dropna()
     shop = subscribers.groupBy("email").agg(F.count("*").alias("shop_count"))

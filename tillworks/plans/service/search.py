@@ -8,7 +8,7 @@ from tillworks.functions.text import email_key, non_blank, words
 from tillworks.operators.containment import join_contained
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import newest_first, top_per_key
-from tillworks.operators.staging import stage
+from tillworks.operators.staging import stage_and_measure
 from tillworks.plans.service.screens import order_summary
 
 RESULTS = 50
@@ -59,9 +59,10 @@ def search_subscriptions(subscriptions: DataFrame, requests: DataFrame) -> DataF
         _has("first_name") | _has("last_name") | split_name
     )
     found = join_contained(people, "haystack", searches, "first_word").where(is_match)
-    found = stage(found.select("kind", "term", "subscription_id", "status", "billing_email", "customer_id"))
+    shown = ("kind", "term", "subscription_id", "status", "billing_email")
+    found, size = stage_and_measure(found.select(*shown, "customer_id"))
     first_customers = found.groupBy("kind", "term").agg(F.min("customer_id").alias("first_customer_id"))
-    return lookup(found, first_customers, ["kind", "term"], spread_by="subscription_id").drop("customer_id")
+    return lookup(found.select(*shown), first_customers, ["kind", "term"], "subscription_id", at_most_bytes=size)
 
 
 def search_orders(orders: DataFrame, requests: DataFrame, limit: int = RESULTS) -> DataFrame:

@@ -18,8 +18,7 @@ from tillworks.plans.crm.contacts import with_entry
 from tillworks.sinks.outbox import calls, outbox
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks, months
-from tillworks.sources.landing import Landing
-from tillworks.streaming.router import dispatched
+from tillworks.streaming.router import Batch
 
 _BY_CONTACT = id_blocks("contact_id")
 _ENTRY = "method string, entry_id bigint"
@@ -59,8 +58,8 @@ COUNTERS = Table(
 )
 
 
-def _lines(landing: Landing, deliveries: DataFrame) -> DataFrame:
-    return products.ordered_lines(dispatched(deliveries), product_labels(landing))
+def _lines(batch: Batch) -> DataFrame:
+    return products.ordered_lines(batch.dispatched, product_labels(batch.landing))
 
 
 def _queue_values(run: Run, rows: DataFrame, field: Column | int, value: str, cause: list[str]) -> None:
@@ -77,7 +76,7 @@ def changed_fields(totals: DataFrame) -> DataFrame:
     return totals.where((F.col("method") == "POST") | (F.col("added") != 0))
 
 
-def count_products(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def count_products(run: Run, batch: Batch) -> None:
     """Add the ordered units to each contact's counters, and queue the counters whose value has moved."""
 
     def with_new_value(totals: DataFrame) -> DataFrame:
@@ -88,8 +87,8 @@ def count_products(run: Run, landing: Landing, deliveries: DataFrame) -> None:
         known = (F.max(name).alias(name) for name in ("old_value", "method", "entry_id"))
         return with_new_value(per_field.agg(*known, F.sum("added").alias("added"), F.sum("lines").alias("lines")))
 
-    additions = products.field_additions(_lines(landing, deliveries))
-    entered = with_entry(additions, landing.read("crm_contacts"), F.col("field"))
+    additions = products.field_additions(_lines(batch))
+    entered = with_entry(additions, batch.contacts, F.col("field"))
     old_value = F.when(F.col("entry").isNotNull(), or_else(integer("entry.value"), 0))
     change = run.accumulate(PRODUCT_FIELDS, with_new_value(entered.withColumn("old_value", old_value)), add_up)
 
@@ -99,20 +98,20 @@ def count_products(run: Run, landing: Landing, deliveries: DataFrame) -> None:
     _queue_values(run, moved, F.col("field"), "new_value", cause=["lines"])
 
 
-def note_last_order(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def note_last_order(run: Run, batch: Batch) -> None:
     """Keep the families of each contact's latest order. An older delivery that lands late changes nothing."""
 
     def latest(orders: DataFrame) -> DataFrame:
         return first_per_key(orders, LAST_ORDERED.key, newest_first("received_at", "delivery_id"))
 
-    newest = latest(products.families_ordered(_lines(landing, deliveries)))
-    entered = with_entry(newest, landing.read("crm_contacts"), products.LAST_ORDERED_FIELD)
+    newest = latest(products.families_ordered(_lines(batch)))
+    entered = with_entry(newest, batch.contacts, products.LAST_ORDERED_FIELD)
     change = run.accumulate(LAST_ORDERED, entered, latest)
-    from_this_batch = change.written.rows().join(deliveries, "delivery_id", "left_semi")
+    from_this_batch = change.written.rows().join(batch.deliveries, "delivery_id", "left_semi")
     _queue_values(run, from_this_batch, products.LAST_ORDERED_FIELD, "last_ordered", cause=["delivery_id"])
 
 
-def _give_tags(run: Run, landing: Landing, table: Table, tags: DataFrame) -> None:
+def _give_tags(run: Run, batch: Batch, table: Table, tags: DataFrame) -> None:
     """Count the deliveries behind each tag, and queue it the first time that a contact without it gets it."""
 
     def add_up(parts: DataFrame) -> DataFrame:
@@ -120,31 +119,31 @@ def _give_tags(run: Run, landing: Landing, table: Table, tags: DataFrame) -> Non
         return parts.groupBy(*table.key).agg(F.sum("deliveries").alias("deliveries"), *earliest)
 
     given = add_up(tags.selectExpr(*table.key, "1 AS deliveries", "received_at AS first_received_at"))
-    with_old_tags = given.join(landing.read("crm_contacts"), "contact_id")
+    with_old_tags = given.join(batch.contacts, "contact_id")
     judged = with_old_tags.withColumn("is_new", ~holds("tag_ids", F.col("tag_id")))
     first_time = run.accumulate(table, judged, add_up).written_with_actions().where(F.col("action") == "insert")
     payload = F.struct(F.struct(F.col("contact_id").alias("contact"), F.col("tag_id").alias("tag")).alias("contactTag"))
     run.append(CRM_OUTBOX, calls(run, first_time.where("is_new"), "POST", "contactTags", payload, table.key))
 
 
-def tag_products(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def tag_products(run: Run, batch: Batch) -> None:
     """Tag contacts by the mix of categories in each of their orders. Tags are never taken away."""
-    _give_tags(run, landing, PRODUCT_TAGS, products.category_tags(_lines(landing, deliveries)))
+    _give_tags(run, batch, PRODUCT_TAGS, products.category_tags(_lines(batch)))
 
 
-def tag_subscribers(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def tag_subscribers(run: Run, batch: Batch) -> None:
     """Give the subscriber tag to contacts whose subscription became active. A cancellation leaves it."""
-    tags = dispatched(deliveries).withColumn("tag_id", F.lit(subscriptions.SUBSCRIBER_TAG))
-    _give_tags(run, landing, SUBSCRIBER_TAGS, tags)
+    tags = batch.dispatched.withColumn("tag_id", F.lit(subscriptions.SUBSCRIBER_TAG))
+    _give_tags(run, batch, SUBSCRIBER_TAGS, tags)
 
 
-def count_subscriptions(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def count_subscriptions(run: Run, batch: Batch) -> None:
     """Keep each contact's count of running subscriptions as if all its events had landed in order.
 
     A late step changes what the floor at zero did to later ones. So the steps are kept, with a summary per
     contact and day. A batch works out only the days that it adds to again, and chains its contacts' summaries.
     """
-    steps = subscriptions.with_delta(dispatched(deliveries)).withColumn("day", F.to_date("received_at"))
+    steps = subscriptions.with_delta(batch.dispatched).withColumn("day", F.to_date("received_at"))
     days = run.append(COUNTER_STEPS, steps).written.rows().select(*COUNTER_DAYS.key).distinct()
     their_steps = run.read_matching(COUNTER_STEPS, days)
     run.merge(COUNTER_DAYS, counters.summarise_steps(their_steps, COUNTER_DAYS.key, subscriptions.EVENT_ORDER, "delta"))
@@ -152,7 +151,7 @@ def count_subscriptions(run: Run, landing: Landing, deliveries: DataFrame) -> No
     histories = run.read(COUNTER_DAYS).join(days, "contact_id", "left_semi")
     chained = counters.combine_stretches(histories, COUNTERS.key, "day")
     start = subscriptions.counter_value(F.col("entry"))
-    values = with_entry(chained, landing.read("crm_contacts"), subscriptions.COUNTER_FIELD).withColumns(
+    values = with_entry(chained, batch.contacts, subscriptions.COUNTER_FIELD).withColumns(
         {
             "start_value": start,
             "increases": F.expr("(steps + net) DIV 2"),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from tillworks.functions.nulls import or_else
 from tillworks.functions.signatures import signature_verdict
 from tillworks.functions.text import non_blank
 from tillworks.operators.staging import stage
-from tillworks.plans.crm.contacts import billing_email, with_contact
+from tillworks.plans.crm.contacts import billing_email, find_contacts
 from tillworks.plans.deliveries import audit
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks
@@ -22,12 +22,6 @@ from tillworks.sources.landing import Landing
 from tillworks.sources.payloads import with_payload
 from tillworks.streaming.batches import first_arrivals, start_stream
 
-Handler = Callable[[Run, Landing, DataFrame], object]
-"""Writes what one micro-batch of its routes' deliveries calls for.
-
-It gets each delivery once, with its `payload`, `outcome` and `contact_id`, and never a dead letter.
-"""
-
 WEBHOOK_LOG = Table(
     "webhook_log",
     f"""delivery_id bigint, route string, received_at timestamp_ntz, {audit.SUBJECT}, {audit.EFFORT},
@@ -42,6 +36,26 @@ DEAD_LETTERS = Table(
 )
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One handler's part of a micro-batch."""
+
+    deliveries: DataFrame
+    """Those of the handler's routes, each once, with `payload`, `outcome` and `contact_id`. No dead letters."""
+    contacts: DataFrame
+    """The CRM contacts that the micro-batch names, if a route needs contacts."""
+    landing: Landing
+
+    @property
+    def dispatched(self) -> DataFrame:
+        """The deliveries that meet all conditions of their route."""
+        return self.deliveries.where(F.col("outcome") == "dispatched")
+
+
+type Handler = Callable[[Run, Batch], object]
+"""Writes what a batch calls for. It is not called when its routes had no deliveries."""
+
+
 @dataclass(frozen=True)
 class Route:
     """An address that deliveries arrive at, and what they must have to be 'dispatched'."""
@@ -69,11 +83,6 @@ class Route:
         return F.coalesce(*objections, F.lit("dispatched"))
 
 
-def dispatched(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that meet all conditions of their route."""
-    return deliveries.where(F.col("outcome") == "dispatched")
-
-
 def is_on(*routes: Route) -> Column:
     """Whether a delivery came in on one of the routes."""
     return F.col("route").isin([route.name for route in routes])
@@ -95,10 +104,10 @@ def decode(deliveries: DataFrame, routes: Sequence[Route]) -> DataFrame:
     return decoded.withColumn("body", F.when(F.isnotnull("fault"), F.col("body"))).drop("signature")
 
 
-def _addressed(decoded: DataFrame, routes: Sequence[Route], landing: Landing) -> DataFrame:
+def _addressed(decoded: DataFrame, contacts: DataFrame, routes: Sequence[Route]) -> tuple[DataFrame, DataFrame]:
     if any(route.needs_contact for route in routes):
-        return with_contact(decoded, landing.read("crm_contacts"))
-    return decoded.withColumn("contact_id", F.lit(None).cast("bigint"))
+        return find_contacts(decoded, contacts)
+    return decoded.withColumn("contact_id", F.lit(None).cast("bigint")), contacts.limit(0)
 
 
 def judge(addressed: DataFrame, routes: Sequence[Route]) -> DataFrame:
@@ -111,18 +120,22 @@ def judge(addressed: DataFrame, routes: Sequence[Route]) -> DataFrame:
 
 def process_batch(run: Run, batch: DataFrame, landing: Landing, routes: Sequence[Route], environment: str) -> None:
     """Log the batch's new deliveries, keep its dead letters, and run the handlers side by side."""
-    decoded = stage(decode(first_arrivals(run, batch, WEBHOOK_LOG), routes))
-    addressed = _addressed(decoded, routes, landing)
+    arrived, sound_route = Observation(), F.when(F.isnull("fault"), F.col("route"))
+    decoded = decode(first_arrivals(run, batch, WEBHOOK_LOG), routes)
+    decoded = stage(decoded.observe(arrived, F.collect_set(sound_route).alias("routes")))
+    busy_routes = [route for route in routes if route.name in arrived.get["routes"]]
+    addressed, contacts = _addressed(decoded, landing.read("crm_contacts"), busy_routes)
 
     def serve(handler: Handler, its_routes: Sequence[Route]) -> None:
-        handler(run, landing, judge(addressed.where(is_on(*its_routes) & F.isnull("fault")), its_routes))
+        deliveries = judge(addressed.where(is_on(*its_routes) & F.isnull("fault")), its_routes)
+        handler(run, Batch(deliveries, contacts, landing))
 
     def log() -> None:
         judged = judge(addressed, routes)
         run.append(WEBHOOK_LOG, judged.select("*", *audit.subject_columns(), F.lit(environment).alias("environment")))
 
     served = defaultdict(list)
-    for route in routes:
+    for route in busy_routes:
         for handler in route.handlers:
             served[handler].append(route)
     dead_letters = partial(run.append, DEAD_LETTERS, decoded.where(F.isnotnull("fault")))

@@ -1,13 +1,12 @@
 """The handlers that turn single deliveries into calls to the shop and the ad platform."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.plans.deliveries import actions
 from tillworks.sinks.outbox import calls, outbox
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
-from tillworks.sources.landing import Landing
+from tillworks.streaming.router import Batch
 
 SHOP_OUTBOX = outbox("shop")
 AUDIENCE_OUTBOX = outbox("audience")
@@ -23,9 +22,10 @@ PAYMENT_SHIFTS = Table(
 AUDIENCE = Table("audience", f"delivery_id bigint, {', '.join(f'{key} string' for key in actions.AUDIENCE_FIELDS)}")
 
 
-def order_gifts(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def order_gifts(run: Run, batch: Batch) -> None:
     """Queue a completed, paid order of one unit for every contact event that allows one."""
-    judged = actions.gift_orders(deliveries, landing.current("customer_docs"), landing.read("product_docs"))
+    customers, products = batch.landing.current("customer_docs"), batch.landing.read("product_docs")
+    judged = actions.gift_orders(batch.deliveries, customers, products)
     created = run.append(GIFT_ORDERS, judged).written.rows().where(F.col("outcome") == "created")
     order = F.struct(
         "customer_id",
@@ -38,18 +38,18 @@ def order_gifts(run: Run, landing: Landing, deliveries: DataFrame) -> None:
     run.append(SHOP_OUTBOX, calls(run, created, "POST", "orders", order, cause=["delivery_id"]))
 
 
-def shift_payments(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def shift_payments(run: Run, batch: Batch) -> None:
     """Queue the earlier date for every subscription whose next payment moves."""
-    judged = actions.payment_shifts(deliveries)
+    judged = actions.payment_shifts(batch.deliveries)
     moved = run.append(PAYMENT_SHIFTS, judged).written.rows().where(F.col("outcome") == "moved")
     resource = F.format_string("subscriptions/%d", "subscription_id")
     update = F.struct(F.col("new_next_payment").alias("next_payment_date"))
     run.append(SHOP_OUTBOX, calls(run, moved, "PUT", resource, update, cause=["delivery_id"]))
 
 
-def extend_audience(run: Run, landing: Landing, deliveries: DataFrame) -> None:
+def extend_audience(run: Run, batch: Batch) -> None:
     """Queue the hashed billing details of every new customer. Nothing readable is written."""
-    members = run.append(AUDIENCE, actions.audience_hashes(deliveries)).written.rows()
+    members = run.append(AUDIENCE, actions.audience_hashes(batch.deliveries)).written.rows()
     keys = list(actions.AUDIENCE_FIELDS)
     upload = F.struct(F.lit([key.upper() for key in keys]).alias("schema"), F.array(F.array(*keys)).alias("data"))
     run.append(AUDIENCE_OUTBOX, calls(run, members, "POST", "users", upload, cause=["delivery_id"]))
