@@ -188,6 +188,13 @@ class TestProcessor:
         ((_, _, upload),) = queued(warehouse, shop_handlers.AUDIENCE_OUTBOX)
         assert upload["data"] == [[hashlib.sha256(text).hexdigest() for text in [b"ada@example.com", *[b""] * 7]]]
 
+    def test_shifts_of_one_subscription_are_sent_in_the_order_of_their_deliveries(self, process, warehouse):
+        dues = ["2024-03-20T08:00:00", "2024-03-10T08:00:00"]
+        paying_early = {"id": 9, "payment_method_title": "Bancontact"}
+        process(*(event("move_next_payment_date", next_payment_date_gmt=due, **paying_early) for due in dues))
+        sent = [update["next_payment_date"] for _, _, update in queued(warehouse, shop_handlers.SHOP_OUTBOX)]
+        assert sent == ["2024-03-13 08:00:00", "2024-03-03 08:00:00"]
+
     def test_unknown_invalid_and_forged_deliveries_become_dead_letters(self, process, warehouse):
         # The key is made up for the test.
         secret, tag = "made-up-key", event("add_abo_tag", status="active")
@@ -228,6 +235,16 @@ def test_an_added_handler_that_fails_loses_nothing(folder, warehouse):
     assert (warehouse.read(WEBHOOK_LOG).count(), warehouse.read(refunds).count()) == (2, 1)
 
 
+def test_a_running_stream_merges_its_small_folders(folder, warehouse, monkeypatch):
+    monkeypatch.setattr("tillworks.streaming.batches.COMPACT_EVERY", 5)
+    for run_id in (1, 2, 1, 3):
+        folder.add("monitor_runs", {"run_id": run_id, "monitor": "system"})
+    monitors.raise_alerts(warehouse, folder.landing.stream("monitor_runs", files_per_batch=1)).awaitTermination()
+
+    assert tuples(warehouse.read(monitors.ALERTS), "run_id") == [(1,), (2,), (3,)]
+    assert [len(table.folders()) for table in warehouse.version().tables.values()] == [1, 1]
+
+
 def test_a_monitoring_day_ends_at_nine(folder, warehouse):
     starts = [datetime(2025, 3, 19, 8, 59, 59), datetime(2025, 3, 19, 9)]
     folder.add("monitor_runs", *({"monitor": "webhooks", "started_at": start, "list_code": 401} for start in starts))

@@ -134,7 +134,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(stocked, items):
 def test_compacting_keeps_the_rows_and_lists_what_is_left_over(stocked, items):
     stocked.execute(Run.append, ITEMS, items((3, "d")))
     rows = tuples(stocked.read(ITEMS))
-    stocked.execute(Run.compact, ITEMS)
+    stocked.execute(Run.compact, "items")
 
     assert tuples(stocked.read(ITEMS)) == rows
     assert all(len(folders) == 1 for folders in stocked.version().tables["items"].partitions.values())
@@ -143,6 +143,18 @@ def test_compacting_keeps_the_rows_and_lists_what_is_left_over(stocked, items):
     assert not any(unused in file for file in stocked.read(ITEMS).inputFiles())
 
 
+def test_compacting_leaves_large_folders_alone(spark, stocked, items, monkeypatch):
+    monkeypatch.setattr("tillworks.sinks.run._SMALL_FOLDER_BYTES", 20_000)
+    many = spark.range(5000).selectExpr("1 AS id", "sha1(string(id)) AS name")
+    (large,) = stocked.execute(Run.append, ITEMS, many).written.folders()
+    stocked.execute(Run.append, ITEMS, items((3, "d")))
+    stocked.execute(Run.compact, "items")
+
+    folders = stocked.version().tables["items"].partitions["0"]
+    assert len(folders) == 2 and large in folders
+    assert stocked.read(ITEMS).count() == 5004
+
+
 def test_a_session_with_many_tasks_writes_few_files_per_partition(spark, warehouse):
     rows = spark.range(0, 4000, numPartitions=40).selectExpr("id % 20 AS id", "string(id) AS name")
     spark.conf.set("spark.sql.shuffle.partitions", "200")

@@ -108,7 +108,7 @@ def compact_tables(spark: SparkSession, given: Namespace) -> None:
     warehouse = Warehouse(spark, given.warehouse)
     with warehouse.run("compact") as run:
         for name in given.tables or run.start.tables:
-            run.compact(run.start.table(name))
+            run.compact(name)
     print(*warehouse.unused_folders(), sep="\n")
 
 

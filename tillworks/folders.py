@@ -43,6 +43,11 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob. The other names never leave the JVM."""
+        in_order = self._file_system.globStatus((self / pattern)._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def files(self) -> Iterator[Location]:
         """This file, or the visible files anywhere below this folder."""
         if self._file_system.getFileStatus(self._path).isFile():

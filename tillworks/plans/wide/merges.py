@@ -1,6 +1,6 @@
 """Backfilling and correcting the wide tables. A merge replaces rows whole and never deletes one.
 
-Unreadable values become nulls, so the only record that can fail is one without an id.
+Unreadable values become nulls. A record fails only without an id, or without the year that a backfill needs.
 """
 
 from datetime import datetime
@@ -23,9 +23,13 @@ BACKFILLED_YEARS = Table("backfilled_years", "year int, inserted bigint, updated
 
 
 def backfill_orders(run: Run, pull: Landing, first_year: int = 2020, last_year: int = 2024) -> Change:
-    """Merge the orders created in a range of years, and record how many were new or known in each."""
-    rows = wide_orders(pull.current("order_docs")).where(F.year("date_created").between(first_year, last_year))
-    change = run.merge(WIDE_ORDERS, require(rows, "order_id"))
+    """Merge the orders created in a range of years, and record how many were new or known in each.
+
+    An order that has no readable date could belong to any year, and goes to the rejects.
+    """
+    may_be_wanted = or_else(F.year("date_created").between(first_year, last_year), True)
+    rows = wide_orders(pull.current("order_docs")).where(may_be_wanted)
+    change = run.merge(WIDE_ORDERS, require(rows, "order_id", "date_created"))
     run.merge(BACKFILLED_YEARS, _counts_per_year(change.written_with_actions()))
     return change
 

@@ -26,6 +26,7 @@ _WHOLE = "all"
 _REJECTED = "rejected"
 _FEW_TASKS = 64
 _WRITERS_PER_PARTITION = 16
+_SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 
 
 def rejects_name(table: Table) -> str:
@@ -60,14 +61,24 @@ class Run:
         self.reports: dict[str, str] = {}
         self._bookkeeping = Lock()
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table as this run has left it so far, or only the partitions that the rows `near` belong in."""
-        stored = self._snapshot(table)
-        return (stored if near is None else stored.only(self._partitions_of(table, near))).rows()
+    def read(self, table: Table) -> DataFrame:
+        """The table as this run has left it so far."""
+        return self._snapshot(table).rows()
+
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that could agree with `keys`: those in their partitions and in the range of their first column."""
+        stored, first = self._snapshot(table), keys.schema[0]
+        if not stored:
+            return stored.rows()
+        # As text, because a time that passes through Python comes back with a zone.
+        ends = (end(first.name).cast("string") for end in (F.min, F.max))
+        partitions, *bounds = keys.agg(F.collect_set(self._partition(table)), *ends).first()
+        in_range = F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds))
+        return stored.only(partitions).rows().where(in_range)
 
     def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `keys` in its columns. Other partitions are not opened."""
-        return self.read(table, near=keys).join(keys, keys.columns, "left_semi")
+        """The rows that agree with a row of `keys` in its columns."""
+        return self.read_near(table, keys).join(keys, keys.columns, "left_semi")
 
     def screen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Set the marked rows aside as the table's rejects, and return the others for further work."""
@@ -143,10 +154,12 @@ class Run:
             rows = combine(rows.unionByName(conform(known, table.schema)))
         return self.merge(table, rows)
 
-    def compact(self, table: Table) -> None:
-        """Gather the rows of every partition that is spread over several folders into one."""
-        if scattered := [name for name, folders in self._snapshot(table).partitions.items() if len(folders) > 1]:
-            self.tables[table.name] = self._rewrite(table, scattered, lambda old: old)
+    def compact(self, name: str) -> None:
+        """Gather the small folders that appends have left in each partition of a table. Large ones stay."""
+        table = self._version().table(name)
+        small, others = self._snapshot(table).split_off_small(_SMALL_FOLDER_BYTES)
+        if small:
+            self.tables[name] = others + self._store(table, small.rows())[0]
 
     def report_folder(self, name: str) -> str:
         """A new folder for this run's report files. The run log records where it is."""
@@ -157,8 +170,11 @@ class Run:
         """Do independent steps side by side and return their results. Only appends may share a table."""
         return side_by_side(self.spark, *steps)
 
+    def _version(self) -> Version:
+        return replace(self.start, tables={**self.start.tables, **self.tables})
+
     def _snapshot(self, table: Table) -> Snapshot:
-        return replace(self.start, tables={**self.start.tables, **self.tables}).snapshot(table)
+        return self._version().snapshot(table)
 
     def _apply(self, table: Table, written: Snapshot, kept: Snapshot) -> Change:
         change = Change(table.key, self._snapshot(table), written, kept)

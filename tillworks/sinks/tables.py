@@ -73,6 +73,14 @@ class Snapshot:
     def without(self, names: Collection[str]) -> Snapshot:
         return self.only([name for name in self.partitions if name not in names])
 
+    def split_off_small(self, limit: int) -> tuple[Snapshot, Snapshot]:
+        """The folders below `limit` bytes in the partitions that have several such, and all other folders."""
+        small, others = {}, dict(self.partitions)
+        for name, folders in self.partitions.items():
+            if len(folders) > 1 and len(below := [one for one in folders if (self.root / one).size() < limit]) > 1:
+                small[name], others[name] = below, [one for one in folders if one not in below]
+        return replace(self, partitions=small), replace(self, partitions=others)
+
     def folders(self) -> list[str]:
         return [folder for folders in self.partitions.values() for folder in folders]
 

@@ -23,10 +23,9 @@ class Version:
 
     @classmethod
     def latest(cls, root: Location) -> Version:
-        names = (root / "_versions").names()
-        if not names:
+        if not (name := (root / "_versions").last_name("[0-9]*.json")):
             return cls(root)
-        saved = json.loads((root / "_versions" / names[-1]).first_line())
+        saved = json.loads((root / "_versions" / name).first_line())
         tables = {
             name: Snapshot(root, StructType.fromJson(table["schema"]), table["partition_by"], table["partitions"])
             for name, table in saved["tables"].items()
@@ -34,7 +33,7 @@ class Version:
         return cls(root, saved["number"], tables, saved["batches"])
 
     def table(self, name: str) -> Table:
-        """A stored table by name, to read or compact."""
+        """A stored table by name, for code that does not have its declaration."""
         if name not in self.tables:
             raise LookupError(f"There is no table {name} in {self.root.path}")
         return Table(name, self.tables[name].schema.toDDL(), partition_by=self.tables[name].partition_by)

@@ -1,9 +1,9 @@
 """Writing a stream to a warehouse exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.ranking import without_copies
@@ -11,7 +11,10 @@ from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
 from tillworks.sinks.warehouse import Warehouse
 
-BatchWriter = Callable[[Run, DataFrame], object]
+type BatchWriter = Callable[[Run, DataFrame], object]
+
+COMPACT_EVERY = 50
+"""Every batch adds folders to the tables that it appends to. After this many, the small ones are merged."""
 
 
 def start_stream(
@@ -29,6 +32,8 @@ def start_stream(
             if number > run.start.batches.get(stream, -1):
                 write(run, batch)
                 run.batches[stream] = number
+                if (number + 1) % COMPACT_EVERY == 0:
+                    run.together(*(partial(run.compact, name) for name in run.tables))
             else:
                 # Spark saves a batch's state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -41,13 +46,7 @@ def start_stream(
 def first_arrivals(run: Run, batch: DataFrame, seen: Table) -> DataFrame:
     """The batch without copies, and without the rows whose id, the key of `seen`, is in that table.
 
-    Ids rise with time, so only the table's latest partitions are opened, and the batch's range of ids lets
-    the scan skip most of their files.
+    Ids rise with time, so only the table's latest files are read.
     """
-    (identifier,) = seen.key
-    rows = without_copies(batch, seen.key)
-    if not run.start.snapshot(seen):
-        return rows
-    lowest, highest = batch.agg(F.min(identifier), F.max(identifier)).first()
-    known = run.read(seen, near=batch).where(F.col(identifier).between(lowest, highest))
-    return rows.join(known, identifier, "left_anti")
+    known = run.read_near(seen, batch.select(*seen.key))
+    return without_copies(batch, seen.key).join(known, list(seen.key), "left_anti")

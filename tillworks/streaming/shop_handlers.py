@@ -44,7 +44,7 @@ def shift_payments(run: Run, batch: Batch) -> None:
     moved = run.append(PAYMENT_SHIFTS, judged).written.rows().where(F.col("outcome") == "moved")
     resource = F.format_string("subscriptions/%d", "subscription_id")
     update = F.struct(F.col("new_next_payment").alias("next_payment_date"))
-    run.append(SHOP_OUTBOX, calls(run, moved, "PUT", resource, update, cause=["delivery_id"]))
+    run.append(SHOP_OUTBOX, calls(run, moved, "PUT", resource, update, ["delivery_id"], F.col("delivery_id")))
 
 
 def extend_audience(run: Run, batch: Batch) -> None:
