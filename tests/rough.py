@@ -1,10 +1,11 @@
 """A copy of the sample tables that is as unkind as landed data may be.
 
-All damage here is made up for the tests: nulls at every depth, odd text and numbers, repeated deliveries and
-runs, and keys that hold a third of the rows.
+All damage here is made up for the tests: nulls at every depth, odd text, times and numbers, JSON members of
+the wrong type, repeated deliveries and runs, and keys that hold a third of the rows.
 """
 
 import json
+import re
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -24,24 +25,40 @@ _NEVER_NULL = {
     *("delivery_id", "received_at", "route", "run_id", "started_at", "monitor"),
 }
 _ODD_TEXTS = ("", " ", "\t\n", "NULL", "0", "-7", "1e3", "12,50", "29.995", "%_", "é'\"\\", "😀", "2025-02-30")
-_ODD_NUMBERS = (0, -1, 1, 200, 1_000_000)
+_ODD_TIMES = ("0001-01-01", "1582-10-10 00:00", "9999-12-31T23:59:59", "02/18/2025 09:00:00.5+01:00")
+_ODD_AMOUNTS = ("99999999999.99", "-99999999.995", "-0.005", "+5", ".5", "1e-40", "１２")
+_ODD_NUMBERS = (0, -1, 1, 200, 2**31 - 1, -(2**31) + 1)
+_ODD_MEMBERS = ([], {}, True, 1.5, 7, "x", [None], {"a": 1})
 
 
-def _damaged(value: object, random: Random, rate: float = _DAMAGE_RATE) -> object:
-    if random.random() < rate:
+def _damaged(value: object, random: Random) -> object:
+    if random.random() < _DAMAGE_RATE:
         return None
     if isinstance(value, dict):
-        return {name: _damaged(member, random, rate) for name, member in value.items()}
+        return {name: _damaged(member, random) for name, member in value.items()}
     if isinstance(value, list):
-        elements = [_damaged(element, random, rate) for element in value]
-        return random.choice(([], elements * 2)) if random.random() < rate else elements
-    if isinstance(value, str) and random.random() < rate:
+        elements = [_damaged(element, random) for element in value]
+        return random.choice(([], elements * 2)) if random.random() < _DAMAGE_RATE else elements
+    if isinstance(value, str) and random.random() < _DAMAGE_RATE:
         return random.choice((f"\N{NO-BREAK SPACE}{value}\n", value.upper(), random.choice(_ODD_TEXTS)))
-    if type(value) is int and random.random() < rate:
+    if isinstance(value, str) and random.random() < _DAMAGE_RATE:
+        if re.fullmatch(r"[0-9]+\.[0-9]+", value):
+            return random.choice(_ODD_AMOUNTS)
+        if re.fullmatch(r"[0-9-]{10}T[0-9:]{8}", value):
+            return random.choice(_ODD_TIMES)
+    if type(value) is int and random.random() < _DAMAGE_RATE:
         return random.choice(_ODD_NUMBERS)
     return value
 
 
+def _retyped(value: object, random: Random) -> object:
+    if random.random() < _DAMAGE_RATE / 2:
+        return random.choice(_ODD_MEMBERS)
+    if isinstance(value, dict):
+        return {name: _retyped(member, random) for name, member in value.items()}
+    return [_retyped(element, random) for element in value] if isinstance(value, list) else value
+
+
 def _damaged_json(text: str | None, random: Random, heat: Callable[[dict], None]) -> str | None:
     try:
         document = json.loads(text)
@@ -49,7 +66,8 @@ def _damaged_json(text: str | None, random: Random, heat: Callable[[dict], None]
         return text
     if isinstance(document, dict):
         heat(document)
-    return json.dumps(_damaged(document, random), ensure_ascii=random.random() < 0.5)
+    damaged = _retyped(_damaged(document, random), random)
+    return json.dumps(damaged, ensure_ascii=random.random() < 0.5, separators=(",", ":"))
 
 
 def _damaged_record(line: str, random: Random) -> str:

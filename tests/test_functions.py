@@ -147,6 +147,12 @@ def test_only_a_whole_json_object_is_read(spark):
     assert_reads(spark, member, readable | broken)
 
 
+def test_an_element_of_another_type_costs_no_other_element(spark):
+    read = encodings.json_object("value", "lines array<struct<id string, meta array<struct<key string>>>>")
+    body = '{"lines": [{"id": 1, "meta": {}}, 7, {"id": "3", "meta": [{"key": "k"}, []]}]}'
+    assert evaluate(spark, read["lines"], [body]) == [[("1", None), None, ("3", [("k",), None])]]
+
+
 @few_lists
 @given(lists_of(st.lists(st.text('a ,"\né', max_size=4), min_size=2, max_size=5)))
 def test_csv_records_come_back_as_they_were_written(spark, records):

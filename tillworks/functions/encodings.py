@@ -29,10 +29,12 @@ def is_json_object(text: ColumnOrName) -> Column:
 def json_object(text: ColumnOrName, schema: str) -> Column:
     """The members of a JSON object as a struct; null unless the text is one object.
 
-    Declare scalars as strings, so that they read the same quoted or not. Only text that does not fit the
-    schema is parsed again, to tell broken JSON from a member of another type.
+    Declare scalars as strings, so that they read the same quoted or not. A member or list element of another
+    type than the schema has is null. Only text with such a part, or broken text, is parsed again.
     """
-    salvaged = F.when(is_json_object(text), F.from_json(text, schema, _STRICT_JSON))
+    # The ordinary reader gives up a whole list for one odd element. The variant reader refuses repeated names.
+    part_by_part = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema}>")
+    salvaged = F.when(is_json_object(text), F.coalesce(part_by_part, F.from_json(text, schema, _STRICT_JSON)))
     return let(
         _enclosed(text, f"value struct<{schema}>, whole boolean, flawed string"),
         lambda read: F.when(read["whole"] & read["flawed"].isNull(), read["value"]).otherwise(salvaged),

@@ -96,7 +96,7 @@ def log_rows(deliveries: DataFrame) -> DataFrame:
     )
     starts, ends = (F.col("message").contains(mark) for mark in ("Script started", "Script ended"))
     kept = parsed.where(F.col("logged_at").isNotNull() & (F.col("level").isin("ERROR", "CRITICAL") | starts | ends))
-    duration = F.format_string("%d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
+    duration = F.format_string("%d:%02d:%02d", F.expr("seconds DIV 3600"), F.expr("seconds DIV 60 % 60"), seconds % 60)
     return kept.withColumn("duration", F.when(ends, duration)).select(HANDLER_LOG.schema.names).distinct()
 
 
