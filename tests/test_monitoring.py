@@ -64,6 +64,18 @@ def test_samples_are_logged_once_with_extra_metrics_as_json(folder, warehouse):
     ]
 
 
+def test_overlapping_periods_log_each_check_once(folder, warehouse):
+    def land(*days: int) -> None:
+        runs = ({**webhook_run(required="a"), "run_id": day, "started_at": datetime(2025, 3, day)} for day in days)
+        folder.add("monitor_runs", *runs)
+
+    land(1, 2, 4)
+    warehouse.execute(checks.log_webhook_checks, folder.landing, since=datetime(2025, 3, 2))
+    land(3, 4, 5)
+    warehouse.execute(checks.log_webhook_checks, folder.landing, since=datetime(2025, 3, 3))
+    assert tuples(warehouse.read(checks.WEBHOOK_CHECKS), "run_id") == [(2,), (3,), (4,), (5,)]
+
+
 def test_a_quiet_day_is_reported_but_notifies_nobody(folder, warehouse):
     folder.add("monitor_runs", system_run(cpu_percent=10), webhook_run(("a", "active", None), required="a"))
     warehouse.execute(reports.report_health, folder.landing, AS_OF)

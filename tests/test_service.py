@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, last_counts, queued, tuples
+from tests.support import EARLIER, LATEST, frame, last_counts, queued, tuples
 from tillworks.plans.service import edits, fulfilment, queries, replica, search, serving
 from tillworks.plans.wide.merges import correct_orders
 from tillworks.plans.wide.tables import WIDE_ORDERS
@@ -127,6 +127,12 @@ class TestEdits:
         unknown = tuples(warehouse.rejects(edits.SCHEDULE_EDITS), "subscription_id", "reasons")
         assert unknown == [(6, ["unknown_subscription"])]
 
+    def test_earlier_requests_can_be_left_out(self, folder, warehouse):
+        self.ask(folder, "edit_schedule", {"status": "on-hold", "requested_at": EARLIER}, {"expiry_date": "2025-05-01"})
+        warehouse.execute(edits.apply_edits, folder.landing, since=LATEST)
+        sent = [update for _, _, update in queued(warehouse, edits.SUBSCRIPTION_OUTBOX)]
+        assert sent == [{"end_date": "2025-05-01 00:00:00"}]
+
     def test_only_the_last_complete_address_of_a_side_is_sent(self, folder, warehouse):
         moved = {**ADDRESS, "city": "Epe"}
         self.ask(folder, "edit_address", {"shipping": ADDRESS}, {"shipping": moved, "billing": ADDRESS})

@@ -55,7 +55,7 @@ def _arguments(function: Callable, spark: SparkSession, given: Namespace) -> dic
 
     def value(parameter: Parameter) -> object:
         if parameter.annotation is Landing:
-            return Landing(spark, given.landing, given.pages, given.since)
+            return Landing(spark, given.landing, given.pages, given.fetched_since)
         if parameter.annotation is DataFrame:
             return Landing(spark, given.landing).stream(STREAMING_JOBS[function], given.files_per_batch)
         passed = getattr(given, parameter.name)
@@ -117,10 +117,14 @@ def _command(commands, name: str, described_by: Callable, *parents: ArgumentPars
     return commands.add_parser(name, parents=parents, description=description, help=description.partition("\n")[0])
 
 
-def _add_landing_options(command: ArgumentParser) -> None:
+def _add_landing_options(command: ArgumentParser, is_pull: bool) -> None:
     command.add_argument("--landing", required=True, help=_LANDING_HELP)
     command.add_argument("--pages", help="a folder of JSON pages to take the shop's documents from instead")
-    command.add_argument("--since", type=datetime.fromisoformat, help="leave out what was fetched earlier")
+    command.set_defaults(fetched_since=None)
+    if is_pull:
+        command.add_argument(
+            "--since", dest="fetched_since", type=datetime.fromisoformat, metavar="TIME", help="when the pull began"
+        )
 
 
 def _add_group(commands, name: str, action: Action, functions: Iterable[Callable], *parents: ArgumentParser) -> None:
@@ -129,9 +133,10 @@ def _add_group(commands, name: str, action: Action, functions: Iterable[Callable
     for function in functions:
         command = _command(group, function.__name__, function, *parents)
         command.set_defaults(action=action, function=function)
-        if any(parameter.annotation in (Landing, DataFrame) for parameter in _parameters(function)):
-            _add_landing_options(command)
-        for parameter in _parameters(function):
+        parameters = _parameters(function)
+        if any(parameter.annotation in (Landing, DataFrame) for parameter in parameters):
+            _add_landing_options(command, is_pull=parameters[0].name == "pull")
+        for parameter in parameters:
             _add_option(command, parameter)
 
 

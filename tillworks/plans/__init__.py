@@ -3,7 +3,8 @@
 Modules hold up to three kinds of function:
 
 - mappings from DataFrames to DataFrames, which hold the business rules;
-- jobs, which take a `Run` and write tables, reports and outboxes;
+- jobs, which take a `Run` and write tables, reports and outboxes. One that takes a `pull` loads the documents
+  of one period; one that takes a `landing` needs the current documents of all periods;
 - in each area's `queries` module, functions of `(spark, data_dir)` that answer from a landing folder. Where
   there is a job, they run it in a scratch warehouse and return what it wrote.
 """

@@ -1,5 +1,6 @@
 """How handling the deliveries went: signatures, retries, log lines and processing times."""
 
+from datetime import datetime
 from functools import partial
 from itertools import accumulate
 
@@ -120,6 +121,6 @@ def sort_outcomes(run: Run, landing: Landing, max_retries: int = MAX_RETRIES) ->
     run.together(*(partial(run.replace, table, rows) for table, rows in parts.items()))
 
 
-def log_handler_runs(run: Run, landing: Landing) -> Change:
+def log_handler_runs(run: Run, landing: Landing, since: datetime | None = None) -> Change:
     """Append the log rows that the table does not have yet."""
-    return run.append_new(HANDLER_LOG, log_rows(landing.read("webhook_deliveries")))
+    return run.append_new(HANDLER_LOG, log_rows(landing.events("webhook_deliveries", since)))

@@ -1,5 +1,7 @@
 """Turning monitor runs into webhook checks and system samples."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +50,9 @@ _CHECK_FIELDS = (
 )
 
 
-def distinct_runs(landing: Landing) -> DataFrame:
-    """The monitor runs, each once however often it landed. Filters on monitor and time still reach the scan."""
-    return without_copies(landing.read("monitor_runs"), ["run_id", "monitor", "started_at"])
+def distinct_runs(landing: Landing, since: datetime | None = None) -> DataFrame:
+    """The monitor runs, each once however often it landed. A filter on `monitor` still reaches the scan."""
+    return without_copies(landing.events("monitor_runs", since), ["run_id", "monitor"])
 
 
 def environment() -> Column:
@@ -159,14 +161,14 @@ def system_samples(runs: DataFrame) -> DataFrame:
     )
 
 
-def log_webhook_checks(run: Run, landing: Landing) -> Change:
+def log_webhook_checks(run: Run, landing: Landing, since: datetime | None = None) -> Change:
     """Append the state of every required webhook in the monitor runs that the table does not have yet."""
-    return run.append_new(WEBHOOK_CHECKS, webhook_checks(distinct_runs(landing)))
+    return run.append_new(WEBHOOK_CHECKS, webhook_checks(distinct_runs(landing, since)))
 
 
-def log_system_samples(run: Run, landing: Landing) -> Change:
+def log_system_samples(run: Run, landing: Landing, since: datetime | None = None) -> Change:
     """Append the health of the host and the application in the monitor runs that the table does not have yet."""
-    return run.append_new(SYSTEM_SAMPLES, system_samples(distinct_runs(landing)))
+    return run.append_new(SYSTEM_SAMPLES, system_samples(distinct_runs(landing, since)))
 
 
 def newest_checks(checks: DataFrame, limit: int = 50) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import or_else
 from tillworks.functions.numbers import mean
-from tillworks.functions.times import moment
 from tillworks.operators.staging import stage
 from tillworks.plans.monitoring import alerts, checks
 from tillworks.sinks.exports import export_rows
@@ -55,7 +54,7 @@ def system_stats(samples: DataFrame, *per: str) -> DataFrame:
 
 def health_report(landing: Landing, as_of: datetime) -> DataFrame:
     """The last 24 hours' webhook and system statistics and the open alerts of any age, each as a `section`."""
-    recent = checks.distinct_runs(landing).where(F.col("started_at") >= moment(as_of - timedelta(days=1)))
+    recent = checks.distinct_runs(landing, since=as_of - timedelta(days=1))
     sections = {
         "webhook_stats": webhook_stats(checks.webhook_checks(recent)),
         "system_stats": system_stats(checks.system_samples(recent)),

@@ -3,6 +3,7 @@
 Of several requests for the same thing, the last to arrive counts.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -206,24 +207,24 @@ def _queue_updates(run: Run, edits: DataFrame, payload: Column, request_id: str)
     run.append_new(SUBSCRIPTION_OUTBOX, calls(run, edits, "PUT", resource, payload, cause=[request_id]))
 
 
-def apply_schedule_edits(run: Run, landing: Landing) -> DataFrame:
+def apply_schedule_edits(run: Run, landing: Landing, since: datetime | None = None) -> DataFrame:
     """Queue one update per subscription whose status, interval or dates staff changed."""
-    resolved = schedule_edits(landing.requests("edit_schedule"), landing.current("subscription_docs"))
+    resolved = schedule_edits(landing.requests("edit_schedule", since), landing.current("subscription_docs"))
     edits = run.replace(SCHEDULE_EDITS, resolved).written.rows()
     _queue_updates(run, edits.where(F.to_json("patch") != "{}"), F.col("patch"), "last_request_id")
     return edits
 
 
-def apply_address_edits(run: Run, landing: Landing) -> DataFrame:
+def apply_address_edits(run: Run, landing: Landing, since: datetime | None = None) -> DataFrame:
     """Queue the last complete billing and shipping address requested for each subscription."""
-    judged = address_edits(landing.requests("edit_address"), landing.read("subscription_docs"))
+    judged = address_edits(landing.requests("edit_address", since), landing.read("subscription_docs"))
     edits = run.replace(ADDRESS_EDITS, judged).written.rows()
     payload = F.create_map("side", F.struct(*_ADDRESS_FIELDS, "email", "phone"))
     _queue_updates(run, edits.where(F.col("outcome") == "applied"), payload, "request_id")
     return edits
 
 
-def apply_product_edits(run: Run, landing: Landing) -> DataFrame:
+def apply_product_edits(run: Run, landing: Landing, since: datetime | None = None) -> DataFrame:
     """Queue one update per subscription, with all its lines and its shipping line."""
 
     def line_item(line: Column) -> Column:
@@ -236,7 +237,7 @@ def apply_product_edits(run: Run, landing: Landing) -> DataFrame:
             total.alias("total"),
         )
 
-    resolved = product_edits(landing.requests("edit_products"), landing.current("subscription_docs"))
+    resolved = product_edits(landing.requests("edit_products", since), landing.current("subscription_docs"))
     edits = run.replace(PRODUCT_EDITS, resolved).written.rows()
     shipping_line = F.struct(
         F.col("shipping.line_id").alias("id"),
@@ -251,7 +252,7 @@ def apply_product_edits(run: Run, landing: Landing) -> DataFrame:
     return edits
 
 
-def apply_edits(run: Run, landing: Landing) -> None:
-    """Queue the schedule, address and product edits of all subscriptions."""
+def apply_edits(run: Run, landing: Landing, since: datetime | None = None) -> None:
+    """Queue the schedule, address and product edits that staff have asked for, ever or `since` some time."""
     jobs = (apply_schedule_edits, apply_address_edits, apply_product_edits)
-    run.together(*(partial(job, run, landing) for job in jobs))
+    run.together(*(partial(job, run, landing, since) for job in jobs))

@@ -66,8 +66,8 @@ class Run:
         return self._snapshot(table).rows()
 
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that could agree with `keys`: those in their partitions and in the range of their first column."""
-        stored, first = self._snapshot(table), keys.schema[0]
+        """The rows in the partitions of `keys`, and in their range of the table's first key column."""
+        stored, first = self._snapshot(table), table.schema[table.key[0]]
         if not stored:
             return stored.rows()
         # As text, because a time that passes through Python comes back with a zone.
@@ -96,7 +96,10 @@ class Run:
 
     def append_new(self, table: Table, rows: DataFrame) -> Change:
         """Add the rows whose key the table does not have yet, so that a rerun adds nothing."""
-        return self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
+        if self._snapshot(table):
+            staged = stage(conform(rows, table.schema))
+            rows = staged.join(self.read_near(table, staged), list(table.key), "left_anti")
+        return self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame, keep_if_empty: bool = False) -> Change:
         """Make the rows the whole table. With `keep_if_empty`, an empty input leaves the old rows."""

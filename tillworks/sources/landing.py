@@ -12,7 +12,7 @@ from tillworks.functions.times import moment
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import first_per_key
 from tillworks.sources.pages import read_pages
-from tillworks.sources.schemas import DOCUMENTS, TABLES
+from tillworks.sources.schemas import DOCUMENTS, EVENT_TIMES, TABLES
 
 
 def current(fetches: DataFrame) -> DataFrame:
@@ -69,9 +69,13 @@ class Landing:
         """The current documents whose id is in the one column of `ids`, which may repeat and miss."""
         return current(lookup(self.read(name), ids.toDF("id").distinct(), ["id"], spread_by="fetch_id", how="inner"))
 
-    def requests(self, *kinds: str) -> DataFrame:
-        """What staff asked for, of the given kinds."""
-        return self.read("service_requests").where(F.col("kind").isin(*kinds))
+    def events(self, name: str, since: datetime | None = None) -> DataFrame:
+        """The deliveries, monitor runs or requests, leaving out those that happened before `since`."""
+        return self.read(name).where(F.col(EVENT_TIMES[name]) >= moment(since)) if since else self.read(name)
+
+    def requests(self, kind: str, since: datetime | None = None) -> DataFrame:
+        """What staff asked for, of one kind."""
+        return self.events("service_requests", since).where(F.col("kind") == kind)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""

@@ -65,3 +65,6 @@ TABLES = {
         reviewed_at timestamp_ntz""",
 }
 """The landed tables. A document table has one row per fetch, and a greater `fetch_id` is a later fetch."""
+
+EVENT_TIMES = {"webhook_deliveries": "received_at", "service_requests": "requested_at", "monitor_runs": "started_at"}
+"""The column that says when each row of an event table happened."""

@@ -48,5 +48,5 @@ def first_arrivals(run: Run, batch: DataFrame, seen: Table) -> DataFrame:
 
     Ids rise with time, so only the table's latest files are read.
     """
-    known = run.read_near(seen, batch.select(*seen.key))
+    known = run.read_near(seen, batch)
     return without_copies(batch, seen.key).join(known, list(seen.key), "left_anti")

@@ -42,6 +42,7 @@ SUBSCRIBER_TAGS = Table("crm_subscriber_tags", _TAG, key=("contact_id", "tag_id"
 COUNTER_STEPS = Table(
     "crm_counter_steps",
     "contact_id bigint, day date, received_at timestamp_ntz, delivery_id bigint, delta int",
+    key=("contact_id", "delivery_id"),
     partition_by=months("day"),
 )
 COUNTER_DAYS = Table(
@@ -76,7 +77,7 @@ def changed_fields(totals: DataFrame) -> DataFrame:
     return totals.where((F.col("method") == "POST") | (F.col("added") != 0))
 
 
-def count_products(run: Run, batch: Batch) -> None:
+def count_products(run: Run, batch: Batch, use_pack_size: bool = False) -> None:
     """Add the ordered units to each contact's counters, and queue the counters whose value has moved."""
 
     def with_new_value(totals: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def count_products(run: Run, batch: Batch) -> None:
         known = (F.max(name).alias(name) for name in ("old_value", "method", "entry_id"))
         return with_new_value(per_field.agg(*known, F.sum("added").alias("added"), F.sum("lines").alias("lines")))
 
-    additions = products.field_additions(_lines(batch))
+    additions = products.field_additions(_lines(batch), use_pack_size)
     entered = with_entry(additions, batch.contacts, F.col("field"))
     old_value = F.when(F.col("entry").isNotNull(), or_else(integer("entry.value"), 0))
     change = run.accumulate(PRODUCT_FIELDS, with_new_value(entered.withColumn("old_value", old_value)), add_up)
