@@ -117,6 +117,10 @@ class TestForecast:
         disturbed = [*growing, ("A", 0, 10_000), ("new", 1, 5), (None, -1, 500), ("A", -1, -500)]
         assert [row[4] for row in self.forecast(spark, disturbed)] == [row[4] for row in self.forecast(spark, growing)]
 
+    def test_steady_sales_are_forecast_as_they_are(self, spark):
+        rows = self.forecast(spark, [("steady", week, 7) for week in range(-30, 0)])
+        assert [row[2:] for row in rows] == [(0, 7, 7)] * 4
+
     def test_a_family_that_stopped_selling_is_forecast_at_zero(self, spark):
         rows = self.forecast(spark, [("gone", -60, 9), ("fading", -26, 900)])
         assert [row[2:] for row in rows] == [(0, 0, 0)] * 8

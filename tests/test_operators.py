@@ -86,7 +86,7 @@ def test_containment_finds_what_comparing_all_pairs_finds(spark, inline_terms):
     rows, wanted = frame(spark, "id int, text string", enumerate(texts)), frame(spark, "term string", zip(terms))
 
     expected = [(at, term) for at, text in enumerate(texts[:-1]) for term in terms[:-1] if term in text]
-    assert tuples(join_contained(rows, "text", wanted, "term", inline_terms), "id", "term") == sorted(expected)
+    assert tuples(join_contained(rows, "text", wanted, "term", "id", inline_terms), "id", "term") == sorted(expected)
 
 
 class TestCounters:

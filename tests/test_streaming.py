@@ -23,6 +23,7 @@ from tillworks.sources.landing import Landing
 from tillworks.sources.schemas import TABLES
 from tillworks.statements import statement
 from tillworks.streaming import crm_handlers, monitors, orders, queries, shop_handlers
+from tillworks.streaming.batches import start_stream
 from tillworks.streaming.router import DEAD_LETTERS, WEBHOOK_LOG, Batch, Route, start_processor
 from tillworks.streaming.routes import process_deliveries
 
@@ -235,6 +236,19 @@ def test_an_added_handler_that_fails_loses_nothing(folder, warehouse):
     assert (warehouse.read(WEBHOOK_LOG).count(), warehouse.read(refunds).count()) == (2, 1)
 
 
+def test_a_batch_is_done_again_when_another_run_changed_its_table_first(spark, folder, warehouse):
+    ids, intruders = Table("ids", "id bigint"), [spark.range(1)]
+
+    def write(run: Run, batch: DataFrame) -> None:
+        run.append(ids, batch)
+        if intruders:
+            warehouse.execute(Run.append, ids, intruders.pop())
+
+    folder.add("order_docs", {"id": 7})
+    start_stream(warehouse, "copy_ids", folder.landing.stream("order_docs"), write).awaitTermination()
+    assert tuples(warehouse.read(ids)) == [(0,), (7,)]
+
+
 def test_a_running_stream_merges_its_small_folders(folder, warehouse, monkeypatch):
     monkeypatch.setattr("tillworks.streaming.batches.COMPACT_EVERY", 5)
     for run_id in (1, 2, 1, 3):

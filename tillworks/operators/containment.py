@@ -12,22 +12,23 @@ INLINE_TERMS = 256
 
 
 def join_contained(
-    rows: DataFrame, text: str, terms: DataFrame, term: str, inline_terms: int = INLINE_TERMS
+    rows: DataFrame, text: str, terms: DataFrame, term: str, spread_by: str, inline_terms: int = INLINE_TERMS
 ) -> DataFrame:
     """Every combination of a row and a term in which the column `text` contains the column `term`.
 
     A short list of terms becomes a constant in the scan, which needs no shuffle. A longer one is matched by
-    an equi-join on fragments. Both are exact and literal. The two sides must share no column names.
+    an equi-join on fragments, in which the column `spread_by` splits up the rows of a common fragment. Both
+    are exact and literal. The two sides must share no column names.
     """
     terms = terms.where(F.col(term).isNotNull())
     listed = terms.select(F.to_json(F.struct("*"))).take(inline_terms + 1)
     if len(listed) > inline_terms:
-        return _join_on_fragments(rows, text, stage(terms), term)
+        return _join_on_fragments(rows, text, stage(terms), term, spread_by)
     constant = F.from_json(F.lit(f"[{','.join(row[0] for row in listed)}]"), ArrayType(terms.schema))
     return rows.select("*", F.inline(F.filter(constant, lambda entry: F.col(text).contains(entry[term]))))
 
 
-def _join_on_fragments(rows: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
+def _join_on_fragments(rows: DataFrame, text: str, terms: DataFrame, term: str, spread_by: str) -> DataFrame:
     """Key each term by its opening characters, look up every stretch of that length, then test the whole term.
 
     Key lengths are powers of two. A key so covers over half of its term, which keeps false candidates rare,
@@ -42,5 +43,5 @@ def _join_on_fragments(rows: DataFrame, text: str, terms: DataFrame, term: str)
         return F.transform(starts, lambda start: F.substr(text, start, length))
 
     fragments = F.array_distinct(F.flatten(F.transform(F.lit(lengths), stretches)))
-    candidates = lookup(rows.withColumn("_fragment", F.explode(fragments)), keyed, ["_fragment"], text, "inner")
+    candidates = lookup(rows.withColumn("_fragment", F.explode(fragments)), keyed, ["_fragment"], spread_by, "inner")
     return candidates.where(F.col(text).contains(F.col(term))).drop("_fragment")

@@ -83,44 +83,68 @@ def shortfalls(demand: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def family_forecast(lines: DataFrame, start: date, weeks: int = 4, baseline_weeks: int = 8) -> DataFrame:
-    """The forecast, the baseline and the actual units per family for each week from the Monday `start`.
+def _sum_over(value: Column, first_week: int, last_week: int = -1) -> Column:
+    """Aggregate: the sum over a range of the column `week`, in which -1 is the last week before the forecast."""
+    return or_else(F.sum(F.when(F.col("week").between(first_week, last_week), value)), 0)
+
+
+def _from_middle() -> Column:
+    """Twice the distance of `week` from the middle of the trend's weeks, which is a whole number."""
+    return 2 * F.col("week") + TREND_WEEKS + 1
+
 
-    One family's weekly sales are too noisy to show a trend of their own. So a least-squares line is fitted
-    to all families together, and each family gets the share of it that it had of recent sales, with the
-    latest weeks weighing most. Only sales before `start` count. The baseline is the mean of the last weeks.
+def _recent_units() -> Column:
+    """Aggregate: the units of the trend's weeks, with each later week weighing more."""
+    return _sum_over(F.col("units") * (F.col("week") + TREND_WEEKS + 1), -TREND_WEEKS)
+
+
+def _trend(weekly: DataFrame) -> DataFrame:
+    """One struct with the least-squares line through all families' weekly units, and its `fit` from 0 to 1.
+
+    All sums are over whole numbers, so the result does not depend on the order in which tasks finish.
     """
-    week, units = F.col("week"), F.col("units")
-    sales = lines.where((F.col("quantity") > 0) & F.col("family").isNotNull())
-    weekly = stage(
-        sales.groupBy("family", F.floor(F.datediff(F.to_date("sold_at"), F.lit(start)) / 7).alias("week")).agg(
-            F.sum("quantity").alias("units")
+    units = F.col("units")
+    totals = weekly.groupBy("week").agg(F.sum(units).cast("decimal(18,0)").alias("units"))
+    total, squares, moment = (
+        _sum_over(value, -TREND_WEEKS).cast("double") for value in (units, units * units, units * _from_middle())
+    )
+    slope = moment * 6 / (TREND_WEEKS**3 - TREND_WEEKS)
+    explained = F.try_divide(slope * moment / 2, squares - total * total / TREND_WEEKS)
+    return totals.agg(
+        F.struct(
+            (total / TREND_WEEKS).alias("level"),
+            slope.alias("slope"),
+            F.least(F.greatest(explained, F.lit(0.0)), F.lit(1.0)).alias("fit"),
+            _recent_units().cast("double").alias("recent_units"),
         )
     )
 
-    def total(value: Column, first_week: int, last_week: int = -1) -> Column:
-        return or_else(F.sum(F.when(week.between(first_week, last_week), value)), 0)
 
-    # All sums are over integers, so the result does not depend on the order in which tasks finish.
-    weight = total(units * (week + TREND_WEEKS + 1), -TREND_WEEKS)
-    twice_from_middle = 2 * week + TREND_WEEKS + 1
-    trend = F.struct(
-        (total(units, -TREND_WEEKS) / TREND_WEEKS).alias("level"),
-        (total(units * twice_from_middle, -TREND_WEEKS) * 6 / (TREND_WEEKS**3 - TREND_WEEKS)).alias("slope"),
-        weight.alias("weight"),
-    )
+def family_forecast(lines: DataFrame, start: date, weeks: int = 4, baseline_weeks: int = 8) -> DataFrame:
+    """The forecast, the baseline and the actual units per family for each week from the Monday `start`.
+
+    The baseline is the mean of the last weeks. One family's sales are too noisy to show a trend of their own,
+    so a line is fitted to all families together and each gets its share of recent sales. The forecast moves
+    from the baseline towards that as far as the line fits. Only sales before `start` count.
+    """
+    week, units = F.col("week"), F.col("units")
+    sales = lines.where((F.col("quantity") > 0) & F.col("family").isNotNull())
+    week_sold = F.floor(F.datediff(F.to_date("sold_at"), F.lit(start)) / 7).alias("week")
+    weekly = stage(sales.groupBy("family", week_sold).agg(F.sum("quantity").alias("units")))
     families = weekly.groupBy("family").agg(
         F.min(week).alias("first_week"),
-        weight.alias("weight"),
-        (total(units, -baseline_weeks) / baseline_weeks).alias("baseline_units"),
-        F.array(*(total(units, ahead, ahead) for ahead in range(weeks))).alias("actuals"),
+        _recent_units().alias("recent_units"),
+        (_sum_over(units, -baseline_weeks) / baseline_weeks).alias("baseline_units"),
+        F.array(*(_sum_over(units, ahead, ahead) for ahead in range(weeks))).alias("actuals"),
     )
     ahead = families.where(F.col("first_week") < 0).select("*", F.posexplode("actuals").alias("week", "actual_units"))
-    all_families = F.greatest(F.col("trend.level") + F.col("trend.slope") * twice_from_middle / 2, F.lit(0.0))
-    return ahead.withColumn("trend", weekly.agg(trend).scalar()).select(
+
+    on_the_line = F.greatest(F.col("trend.level") + F.col("trend.slope") * _from_middle() / 2, F.lit(0.0))
+    share, fit = or_else(F.try_divide("recent_units", "trend.recent_units"), 0.0), F.col("trend.fit")
+    return ahead.withColumn("trend", _trend(weekly).scalar()).select(
         "family",
         F.date_add(F.lit(start), week * 7).alias("week_start"),
         "actual_units",
         "baseline_units",
-        (all_families * or_else(F.try_divide("weight", "trend.weight"), 0.0)).alias("forecast_units"),
+        (fit * share * on_the_line + (1 - fit) * F.col("baseline_units")).alias("forecast_units"),
     )

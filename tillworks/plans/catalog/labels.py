@@ -35,7 +35,7 @@ def classify(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     family.
     """
     spellings = catalog.selectExpr("sku", "product_id", "stack(2, sku, true, upper(sku), false) AS (text, as_written)")
-    matches = join_contained(spellings, "text", rules, "keyword")
+    matches = join_contained(spellings, "text", rules, "keyword", spread_by="product_id")
 
     def hit(rule_set: str) -> Column:
         return F.col("as_written") & (F.col("rule_set") == rule_set)

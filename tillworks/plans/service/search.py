@@ -58,7 +58,7 @@ def search_subscriptions(subscriptions: DataFrame, requests: DataFrame) -> DataF
     is_match = F.when(F.col("kind") == "subscription_email", _has("billing_email")).otherwise(
         _has("first_name") | _has("last_name") | split_name
     )
-    found = join_contained(people, "haystack", searches, "first_word").where(is_match)
+    found = join_contained(people, "haystack", searches, "first_word", spread_by="subscription_id").where(is_match)
     shown = ("kind", "term", "subscription_id", "status", "billing_email")
     found, size = stage_and_measure(found.select(*shown, "customer_id"))
     first_customers = found.groupBy("kind", "term").agg(F.min("customer_id").alias("first_customer_id"))
@@ -74,7 +74,7 @@ def search_orders(orders: DataFrame, requests: DataFrame, limit: int = RESULTS)
     addressed = orders.withColumn("needle", email_key("billing.email"))
     by_email = lookup(addressed, needles.where(is_email), ["needle"], spread_by="id", how="inner")
     named = orders.select("*", _haystack("billing.first_name", "billing.last_name"))
-    by_name = join_contained(named, "haystack", needles.where(~is_email), "needle").drop("haystack")
+    by_name = join_contained(named, "haystack", needles.where(~is_email), "needle", spread_by="id").drop("haystack")
 
     found = by_email.unionByName(by_name).select("kind", "needle", *order_summary())
     newest = top_per_key(found, ["kind", "needle"], newest_first("date_created", "order_id"), limit, "result_rank")
@@ -87,7 +87,8 @@ def search_products(products: DataFrame, requests: DataFrame, limit: int = RESUL
     described = products.select(
         F.col("id").alias("product_id"), "name", "sku", amount_or_zero("price").alias("price"), _haystack("name", "sku")
     )
-    candidates = join_contained(described, "haystack", _typed_fragments(requests, "product_search"), "needle")
+    terms = _typed_fragments(requests, "product_search")
+    candidates = join_contained(described, "haystack", terms, "needle", spread_by="product_id")
     found = candidates.where(_has("name") | _has("sku"))
     ranked = top_per_key(found, ["term"], [F.asc_nulls_last("name"), "product_id"], limit, "result_rank")
     return ranked.select("term", "result_rank", "product_id", "name", "sku", "price")
@@ -95,7 +96,8 @@ def search_products(products: DataFrame, requests: DataFrame, limit: int = RESUL
 
 def suggest_emails(subscriptions: DataFrame, requests: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """The first subscriber addresses, as written, that start with the term."""
-    addresses = subscriptions.select("billing.email", _haystack("billing.email"))
-    candidates = join_contained(addresses, "haystack", _typed_fragments(requests, "email_prefix"), "needle")
+    addresses = subscriptions.select("id", "billing.email", _haystack("billing.email"))
+    terms = _typed_fragments(requests, "email_prefix")
+    candidates = join_contained(addresses, "haystack", terms, "needle", spread_by="id")
     found = candidates.where(F.startswith("haystack", "needle")).select("term", "email").distinct()
     return top_per_key(found, ["term"], ["email"], limit, "result_rank").select("term", "result_rank", "email")

@@ -1,6 +1,7 @@
 """Writing a stream to a warehouse exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.operators.ranking import without_copies
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
-from tillworks.sinks.warehouse import Warehouse
+from tillworks.sinks.warehouse import ConcurrentWriteError, Warehouse
 
 type BatchWriter = Callable[[Run, DataFrame], object]
 
 COMPACT_EVERY = 50
 """Every batch adds folders to the tables that it appends to. After this many, the small ones are merged."""
 
+COMMIT_ATTEMPTS = 3
+"""How often a batch is tried while other runs keep changing its tables first."""
+
 
 def start_stream(
     warehouse: Warehouse, job: str, rows: DataFrame, write: BatchWriter, every: str | None = None
@@ -38,8 +42,15 @@ def start_stream(
                 # Spark saves a batch's state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
+    def commit_despite_other_runs(batch: DataFrame, number: int) -> None:
+        for _ in range(COMMIT_ATTEMPTS - 1):
+            with suppress(ConcurrentWriteError):
+                return commit(batch, number)
+        return commit(batch, number)
+
     checkpoint = warehouse.root / "_streams" / job
-    writer = rows.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint.path)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
+    writer = writer.foreachBatch(commit_despite_other_runs)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
