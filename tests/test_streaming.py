@@ -96,18 +96,9 @@ class TestBatchingDoesNotMatter:
         changed = crm_handlers.changed_fields(processed.read(crm_handlers.PRODUCT_FIELDS))
         assert_is_answer_of(queries.crm_product_fields_stream, changed, source)
 
-    def test_the_last_call_for_each_field_has_its_final_value(self, processed):
-        calls = queued(processed, crm_handlers.CRM_OUTBOX)
-        entries = [payload["fieldValue"] for _, resource, payload in calls if resource.startswith("fieldValues")]
-        sent = {(entry["contact"], entry["field"]): entry["value"] for entry in entries}
-        changed = crm_handlers.changed_fields(processed.read(crm_handlers.PRODUCT_FIELDS))
-        finals = [
-            changed.select("contact_id", "field", "new_value"),
-            processed.read(crm_handlers.LAST_ORDERED).selectExpr("contact_id", "13", "last_ordered"),
-            processed.read(crm_handlers.COUNTERS).selectExpr("contact_id", "21", "final_value"),
-        ]
-        expected = {(contact, field): str(value) for final in finals for contact, field, value in final.collect()}
-        assert expected.items() <= sent.items()
+    def test_for_the_last_call_to_each_field_and_tag(self, processed, source):
+        last_calls = crm_handlers.last_calls(processed.read(crm_handlers.CRM_OUTBOX))
+        assert_is_answer_of(queries.crm_calls_stream, last_calls, source)
 
     def test_no_call_is_queued_twice(self, processed):
         for outbox in (crm_handlers.CRM_OUTBOX, shop_handlers.SHOP_OUTBOX, shop_handlers.AUDIENCE_OUTBOX):

@@ -117,11 +117,14 @@ def _command(commands, name: str, described_by: Callable, *parents: ArgumentPars
     return commands.add_parser(name, parents=parents, description=description, help=description.partition("\n")[0])
 
 
-def _add_landing_options(command: ArgumentParser, is_pull: bool) -> None:
-    command.add_argument("--landing", required=True, help=_LANDING_HELP)
-    command.add_argument("--pages", help="a folder of JSON pages to take the shop's documents from instead")
+def _add_landing_options(command: ArgumentParser, parameters: Sequence[Parameter]) -> None:
+    kinds = {parameter.annotation for parameter in parameters}
     command.set_defaults(fetched_since=None)
-    if is_pull:
+    if kinds & {Landing, DataFrame}:
+        command.add_argument("--landing", required=True, help=_LANDING_HELP)
+    if Landing in kinds:
+        command.add_argument("--pages", help="a folder of JSON pages to take the shop's documents from instead")
+    if any(parameter.name == "pull" for parameter in parameters):
         command.add_argument(
             "--since", dest="fetched_since", type=datetime.fromisoformat, metavar="TIME", help="when the pull began"
         )
@@ -133,10 +136,8 @@ def _add_group(commands, name: str, action: Action, functions: Iterable[Callable
     for function in functions:
         command = _command(group, function.__name__, function, *parents)
         command.set_defaults(action=action, function=function)
-        parameters = _parameters(function)
-        if any(parameter.annotation in (Landing, DataFrame) for parameter in parameters):
-            _add_landing_options(command, is_pull=parameters[0].name == "pull")
-        for parameter in parameters:
+        _add_landing_options(command, _parameters(function))
+        for parameter in _parameters(function):
             _add_option(command, parameter)
 
 

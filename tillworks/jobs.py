@@ -17,6 +17,7 @@ from tillworks.streaming import monitors, orders, routes
 BATCH_JOBS: tuple[Callable[..., object], ...] = (
     csv_loads.load_export_files,
     csv_loads.load_export_records,
+    csv_loads.load_all_export_records,
     refresh.refresh_warehouse,
     refresh.refresh_customers,
     refresh.refresh_products,

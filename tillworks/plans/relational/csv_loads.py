@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -228,6 +229,11 @@ def load_export_records(run: Run, landing: Landing, table: str, truncate: bool =
     return _load(run, read_export_records(landing.read("export_records"), table, export.headers), export, truncate)
 
 
+def load_all_export_records(run: Run, landing: Landing, truncate: bool = False) -> None:
+    """Load the landed records of all eight exports, so that their tables change together."""
+    run.together(*(partial(load_export_records, run, landing, table, truncate) for table in EXPORTS))
+
+
 def file_report(records: DataFrame) -> DataFrame:
     """For every landed file: whether its header is acceptable, and its repeated and ragged records."""
     file = ["export_name", "file_name", "header_line"]

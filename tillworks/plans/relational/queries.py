@@ -97,6 +97,19 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_loads.file_report(Landing(spark, data_dir).read("export_records"))
 
 
+def _logged_counts(warehouse: Warehouse, job: Callable) -> DataFrame:
+    runs = warehouse.run_log().where(F.col("job") == job.__name__)
+    return runs.select(F.explode("counts").alias("table_name", "counts"))
+
+
+def export_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the run log says of loading all eight exports: the records that each had, accepted and rejected."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.execute(csv_loads.load_all_export_records, Landing(spark, data_dir))
+    counts = _logged_counts(warehouse, csv_loads.load_all_export_records)
+    return counts.selectExpr("table_name", "counts.read AS records", "counts.accepted", "counts.rejected")
+
+
 def _refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     # The tables that every refresh replaces whole need no history.
@@ -124,8 +137,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the run log says of the whole refresh: the records rejected and the rows written per table."""
-    log = _refreshed_warehouse(spark, data_dir).run_log().where(F.col("job") == "refresh_warehouse")
-    counts = log.select(F.explode("counts").alias("table_name", "counts"))
+    counts = _logged_counts(_refreshed_warehouse(spark, data_dir), refresh.refresh_warehouse)
     return counts.select("table_name", "counts.rejected", "counts.written").fillna(0)
 
 

@@ -23,6 +23,7 @@ from tillworks.streaming.router import Batch
 _BY_CONTACT = id_blocks("contact_id")
 _ENTRY = "method string, entry_id bigint"
 _TAG = "contact_id bigint, tag_id int, deliveries bigint, first_received_at timestamp_ntz, is_new boolean"
+_CALL_BODY = "fieldValue struct<contact bigint, field int, value string>, contactTag struct<contact bigint, tag int>"
 
 CRM_OUTBOX = outbox("crm")
 PRODUCT_FIELDS = Table(
@@ -72,6 +73,20 @@ def _queue_values(run: Run, rows: DataFrame, field: Column | int, value: str, ca
     run.append(CRM_OUTBOX, calls(run, rows, F.col("method"), resource, payload, cause))
 
 
+def last_calls(queued: DataFrame) -> DataFrame:
+    """The last call in `CRM_OUTBOX` for each contact and `field` or `tag_id`. It makes the earlier ones needless."""
+    decoded = queued.withColumn("body", F.from_json("payload", _CALL_BODY)).select(
+        F.coalesce("body.fieldValue.contact", "body.contactTag.contact").alias("contact_id"),
+        "body.fieldValue.field",
+        F.col("body.contactTag.tag").alias("tag_id"),
+        "method",
+        "resource",
+        "body.fieldValue.value",
+        "sequence",
+    )
+    return first_per_key(decoded, ["contact_id", "field", "tag_id"], [F.desc("sequence")]).drop("sequence")
+
+
 def changed_fields(totals: DataFrame) -> DataFrame:
     """The rows of `PRODUCT_FIELDS` that differ from the CRM as it was. A new field counts, even at 0."""
     return totals.where((F.col("method") == "POST") | (F.col("added") != 0))

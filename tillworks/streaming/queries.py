@@ -83,6 +83,13 @@ def subscription_tag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _handled(spark, data_dir, crm_handlers.tag_subscribers, crm_handlers.SUBSCRIBER_TAGS)
 
 
+def crm_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that bring the CRM's fields and tags up to date with all deliveries."""
+    landing, routes = Landing(spark, data_dir), [route for route in ROUTES if route.needs_contact]
+    deliveries = landing.stream("webhook_deliveries").where(is_on(*routes))
+    return crm_handlers.last_calls(_processed(landing, deliveries, routes, crm_handlers.CRM_OUTBOX))
+
+
 def gift_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gift order that each contact event led to, or why there is none."""
     return _handled(spark, data_dir, shop_handlers.order_gifts, shop_handlers.GIFT_ORDERS)
