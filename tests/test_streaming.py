@@ -250,6 +250,19 @@ def test_a_running_stream_merges_its_small_folders(folder, warehouse, monkeypatc
     assert [len(table.folders()) for table in warehouse.version().tables.values()] == [1, 1]
 
 
+def test_a_late_sample_counts_until_its_day_is_closed(folder, warehouse):
+    for days in ([10], [20], [19, 10]):
+        folder.add("monitor_runs", *({"monitor": "system", "started_at": datetime(2025, 3, day, 12)} for day in days))
+        runs = folder.landing.stream("monitor_runs")
+        monitors.average_system_samples(warehouse, runs, open_days=3).awaitTermination()
+    hosts = warehouse.read(monitors.SYSTEM_DAYS).where("monitor_type = 'vm_health'")
+    assert [(start.day, samples) for start, samples in tuples(hosts, "window_start", "samples")] == [
+        (10, 1),
+        (19, 1),
+        (20, 1),
+    ]
+
+
 def test_a_monitoring_day_ends_at_nine(folder, warehouse):
     starts = [datetime(2025, 3, 19, 8, 59, 59), datetime(2025, 3, 19, 9)]
     folder.add("monitor_runs", *({"monitor": "webhooks", "started_at": start, "list_code": 401} for start in starts))

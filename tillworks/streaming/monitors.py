@@ -77,7 +77,10 @@ def average_system_samples(
     that lands for a closed day counts only in the batch query `system_daily_stats`.
     """
     samples = reports.with_day(checks.system_samples(runs), "monitored_at").withColumn("day", instant("window_start"))
-    once = samples.withWatermark("day", f"{open_days} days").dropDuplicates(["day", "run_id", "monitor_type"])
+    # Spark removes a stream's copies only after the shuffle. Doing so per input task first spreads a much-copied run.
+    sample = ["day", "run_id", "monitor_type"]
+    timely = samples.withWatermark("day", f"{open_days} days").withColumn("task", F.spark_partition_id())
+    once = timely.dropDuplicates([*sample, "task"]).dropDuplicates(sample)
     daily = reports.system_stats(once, "day", "window_start")
 
     def write(run: Run, changed_days: DataFrame) -> None:
