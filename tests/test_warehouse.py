@@ -1,6 +1,7 @@
 """Changing Parquet tables all-or-nothing."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from tillworks.sinks.exports import export_rows
 from tillworks.sinks.outbox import calls, outbox
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks
-from tillworks.sinks.warehouse import ConcurrentWriteError
+from tillworks.sinks.warehouse import ConcurrentWriteError, Warehouse
 
 ITEMS = Table("items", "id bigint, name string", key=("id",), partition_by="id DIV 10")
 OTHERS = Table("others", "id bigint, name string", key=("id",))
@@ -53,12 +54,25 @@ def test_a_merge_replaces_rows_whole_and_says_what_it_did(stocked, items):
     assert last_counts(stocked, ITEMS) == {"written": 3, "inserted": 2, "updated": 1}
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(stocked, items):
-    before = stocked.version().tables["items"].partitions
+def test_a_merge_rewrites_only_the_folders_that_hold_a_replaced_row(stocked, items):
+    first_folders = set(stocked.version().tables["items"].folders())
+    for name in ("inserted", "updated"):
+        stocked.execute(Run.merge, ITEMS, items((3, name)))
+        assert first_folders < set(stocked.version().tables["items"].folders())
+
     stocked.execute(Run.merge, ITEMS, items((2, "x")))
-    after = stocked.version().tables["items"].partitions
-    assert after["1"] == before["1"]
-    assert not set(after["0"]) & set(before["0"])
+    (untouched,) = first_folders & set(stocked.version().tables["items"].folders())
+    assert untouched.endswith("part=1")
+    assert tuples(stocked.read(ITEMS)) == [(1, "a"), (2, "x"), (3, "updated"), (11, "c")]
+
+
+def test_a_merge_replaces_every_copy_of_a_key_whatever_the_folders_are_called(spark, tmp_path, items):
+    warehouse, table = Warehouse(spark, str(tmp_path / "my shop+é")), replace(ITEMS, name="a b+c")
+    for _ in range(2):
+        warehouse.execute(Run.append, table, items((-1, "copy"), (1, "copy")))
+    warehouse.execute(Run.merge, table, items((-1, "new"), (1, "new")))
+    assert tuples(warehouse.read(table)) == [(-1, "new"), (1, "new")]
+    assert last_counts(warehouse, table) == {"written": 2, "inserted": 0, "updated": 2}
 
 
 def test_a_window_is_emptied_only_when_rows_arrive(stocked, items):

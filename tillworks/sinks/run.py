@@ -1,6 +1,6 @@
 """The ways in which one run of a job changes tables.
 
-Every write goes to a new folder, and only the partitions that hold affected rows are read and rewritten.
+Every write goes to a new folder, and only the folders that hold replaced or deleted rows are rewritten.
 Rows marked with `reasons` are written to the table's rejects in the same pass.
 """
 
@@ -19,7 +19,7 @@ from tillworks.operators.concurrency import side_by_side
 from tillworks.operators.projection import conform
 from tillworks.operators.rejects import REASONS, is_accepted
 from tillworks.operators.staging import stage
-from tillworks.sinks.tables import Change, Snapshot, Table
+from tillworks.sinks.tables import Change, Snapshot, Table, holding_folder
 from tillworks.sinks.versions import Version
 
 _WHOLE = "all"
@@ -114,23 +114,21 @@ class Run:
         """
         stored, key = self._snapshot(table), list(table.key)
         written = self._write(table, rows, stored.schema)
-        known = stored.only(written.partitions)
-        affected = set(known.partitions)
-        if written and window is not None:
-            affected |= self._partitions_of(table, stored.rows().where(window))
+        updated, affected = 0, []
+        if known := stored.only(written.partitions):
+            replaced = known.rows().select(*key, holding_folder()).join(written.rows(), key, "left_semi")
+            updated, affected = replaced.agg(F.count_distinct(*key), F.collect_set("_folder")).first()
+        if stored and written and window is not None:
+            affected += stored.rows().where(window).select(holding_folder()).agg(F.collect_set("_folder")).first()[0]
 
         def survivors(old: DataFrame) -> DataFrame:
             outside = old if window is None else old.where(~window.eqNullSafe(True))
             return outside.join(written.rows(), key, "left_anti")
 
-        kept, updated = self.together(
-            lambda: self._rewrite(table, affected, survivors),
-            lambda: written.rows().join(known.rows(), key, "left_semi").count() if known else 0,
-        )
         self._count(table, updated=updated)
         counts = self.counts[table.name]
         counts["inserted"] = counts["written"] - counts["updated"]
-        return self._apply(table, written, kept)
+        return self._apply(table, written, kept=self._rewrite(table, affected, survivors))
 
     def replace_children(self, table: Table, rows: DataFrame, parents: DataFrame) -> Change:
         """Delete the rows that agree with a row of `parents` in its columns, then add the given rows."""
@@ -140,7 +138,7 @@ class Run:
             if not stored:
                 return stored
             staged = stage(parents)
-            affected = self._partitions_of(table, staged)
+            affected = stored.only(self._partitions_of(table, staged)).folders()
             return self._rewrite(table, affected, lambda old: old.join(staged, staged.columns, "left_anti"))
 
         written, kept = self.together(lambda: self._write(table, rows, stored.schema), delete_children)
@@ -160,9 +158,8 @@ class Run:
     def compact(self, name: str) -> None:
         """Gather the small folders that appends have left in each partition of a table. Large ones stay."""
         table = self._version().table(name)
-        small, others = self._snapshot(table).split_off_small(_SMALL_FOLDER_BYTES)
-        if small:
-            self.tables[name] = others + self._store(table, small.rows())[0]
+        if small := self._snapshot(table).small_folders(_SMALL_FOLDER_BYTES):
+            self.tables[name] = self._rewrite(table, small, lambda old: old)
 
     def report_folder(self, name: str) -> str:
         """A new folder for this run's report files. The run log records where it is."""
@@ -199,12 +196,12 @@ class Run:
             return stored
         return stored & {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
 
-    def _rewrite(self, table: Table, partitions: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> Snapshot:
-        """The stored table, with the given partitions cut down to the rows that `keep` returns."""
-        stored = self._snapshot(table)
-        if not (affected := stored.only(partitions)):
-            return stored
-        return stored.without(partitions) + self._store(table, conform(keep(affected.rows()), stored.schema))[0]
+    def _rewrite(self, table: Table, folders: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> Snapshot:
+        """The stored table, with the given folders cut down to the rows that `keep` returns."""
+        affected, others = self._snapshot(table).split(set(folders))
+        if not affected:
+            return others
+        return others + self._store(table, conform(keep(affected.rows()), others.schema))[0]
 
     def _write(self, table: Table, rows: DataFrame, schema: StructType) -> Snapshot:
         """Store new rows in the shape of `schema`, count them, and split off the marked ones."""

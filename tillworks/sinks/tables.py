@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,17 +73,23 @@ class Snapshot:
     def without(self, names: Collection[str]) -> Snapshot:
         return self.only([name for name in self.partitions if name not in names])
 
-    def split_off_small(self, limit: int) -> tuple[Snapshot, Snapshot]:
-        """The folders below `limit` bytes in the partitions that have several such, and all other folders."""
-        small, others = {}, dict(self.partitions)
-        for name, folders in self.partitions.items():
-            if len(folders) > 1 and len(below := [one for one in folders if (self.root / one).size() < limit]) > 1:
-                small[name], others[name] = below, [one for one in folders if one not in below]
-        return replace(self, partitions=small), replace(self, partitions=others)
-
     def folders(self) -> list[str]:
         return [folder for folders in self.partitions.values() for folder in folders]
 
+    def small_folders(self, limit: int) -> set[str]:
+        """The folders below `limit` bytes, in the partitions that have several such."""
+        scattered = (folders for folders in self.partitions.values() if len(folders) > 1)
+        small = ([one for one in folders if (self.root / one).size() < limit] for folders in scattered)
+        return {one for folders in small if len(folders) > 1 for one in folders}
+
+    def split(self, folders: Collection[str]) -> tuple[Snapshot, Snapshot]:
+        """The rows in the given folders, and all others."""
+        chosen, others = {}, {}
+        for name, all_folders in self.partitions.items():
+            for folder in all_folders:
+                (chosen if folder in folders else others).setdefault(name, []).append(folder)
+        return replace(self, partitions=chosen), replace(self, partitions=others)
+
     def rows(self) -> DataFrame:
         if not self:
             return no_rows(self.root.spark, self.schema)
@@ -91,6 +97,12 @@ class Snapshot:
         return self.root.spark.read.schema(self.schema).parquet(*paths)
 
 
+def holding_folder() -> Column:
+    """The `_folder` that a row is in, for selecting straight from the rows of a snapshot."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"([^/]+/[^/]+/[^/]+)/[^/]+\z", 1).alias("_folder")
+
+
 @dataclass(frozen=True)
 class Change:
     """What one write did to a table: the rows it found, those it wrote, and those it left alone."""
