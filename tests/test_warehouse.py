@@ -139,6 +139,24 @@ def test_runs_may_overlap_unless_they_write_the_same_table(stocked, items):
     assert tuples(stocked.read(ITEMS).where("id = 1")) == [(1, "won")]
 
 
+def test_commits_are_spread_over_folders_and_survive_an_unfinished_one(warehouse, items, monkeypatch):
+    monkeypatch.setattr("tillworks.sinks.versions.VERSIONS_PER_FOLDER", 2)
+    versions = Path(warehouse.root.path) / "_versions"
+    for id in (1, 2, 3):
+        warehouse.execute(Run.append, ITEMS, items((id, "a")))
+    (versions / "000000002").mkdir()
+    assert warehouse.version().number == 3
+
+    warehouse.execute(Run.append, ITEMS, items((4, "a")))
+    assert tuples(warehouse.read(ITEMS), "id") == [(1,), (2,), (3,), (4,)]
+    assert [len(list(folder.glob("*.json"))) for folder in sorted(versions.iterdir())] == [1, 2, 1]
+
+
+def test_the_run_log_is_partitioned_by_day(stocked):
+    in_utc = F.date_from_unix_date((F.unix_seconds("logged_at") / 86400).cast("int"))
+    assert stocked.run_log().where(F.col("day") == in_utc).count() == 2
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(stocked, items):
     reader = stocked.read(ITEMS)
     stocked.execute(Run.replace, ITEMS, items((9, "z")))

@@ -1,9 +1,16 @@
 """Spark session settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+RUN_SETTINGS = {
+    # The JVM never compiles a longer method, and cleaning thirty columns in one stage generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+"""The settings that a running session can still take on."""
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,8 +20,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default cache holds, so each micro-batch would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a longer method, and cleaning thirty columns in one stage generates one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **RUN_SETTINGS,
 }
 
 
@@ -22,3 +28,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """The active session, or a new one. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tillworks").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def run_settings(spark: SparkSession) -> Iterator[None]:
+    """For the length of the block, fill in those of `RUN_SETTINGS` that the session's owner has left unset."""
+    unset = [name for name in RUN_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, RUN_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -11,6 +11,22 @@ from pyspark.sql.types import StructType
 from tillworks.folders import Location
 from tillworks.sinks.tables import Snapshot, Table
 
+VERSIONS_PER_FOLDER = 1000
+"""A stream commits half a million times a year. In one folder, finding the last commit would take ever longer."""
+
+
+def _folder(root: Location, index: int) -> Location:
+    return root / "_versions" / f"{index:09d}"
+
+
+def _last_file(root: Location) -> Location | None:
+    """The file of the last commit. The last folder may be empty, if the commit that opened it did not finish."""
+    last_index = int((root / "_versions").last_name("[0-9]*") or -1)
+    for index in range(last_index, -1, -1):
+        if name := _folder(root, index).last_name("[0-9]*.json"):
+            return _folder(root, index) / name
+    return None
+
 
 @dataclass(frozen=True)
 class Version:
@@ -23,9 +39,9 @@ class Version:
 
     @classmethod
     def latest(cls, root: Location) -> Version:
-        if not (name := (root / "_versions").last_name("[0-9]*.json")):
+        if not (file := _last_file(root)):
             return cls(root)
-        saved = json.loads((root / "_versions" / name).first_line())
+        saved = json.loads(file.first_line())
         tables = {
             name: Snapshot(root, StructType.fromJson(table["schema"]), table["partition_by"], table["partitions"])
             for name, table in saved["tables"].items()
@@ -46,8 +62,9 @@ class Version:
 
     def publish_next(self, tables: Mapping[str, Snapshot], batches: Mapping[str, int]) -> None:
         """Make the given tables and batches visible, all at once. Fails if another run got there first."""
+        number = self.number + 1
         saved = {
-            "number": self.number + 1,
+            "number": number,
             "tables": {
                 name: {
                     "schema": table.schema.jsonValue(),
@@ -58,4 +75,4 @@ class Version:
             },
             "batches": {**self.batches, **batches},
         }
-        (self.root / "_versions").publish(f"{saved['number']:012d}.json", json.dumps(saved))
+        _folder(self.root, number // VERSIONS_PER_FOLDER).publish(f"{number:012d}.json", json.dumps(saved))

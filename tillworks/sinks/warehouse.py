@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.folders import Location
 from tillworks.operators.staging import scratch_folder, staging_scope
+from tillworks.session import run_settings
 from tillworks.sinks.run import Run, rejects_name
 from tillworks.sinks.tables import Table
 from tillworks.sinks.versions import Version
 
 _RUN_LOG = """run_id string, job string, event string, logged_at timestamp, message string,
-    counts map<string, map<string, bigint>>, reports map<string, string>"""
+    counts map<string, map<string, bigint>>, reports map<string, string>, day date"""
 
 # Not every file system refuses to rename onto an existing file, so the runs of one process commit in turn.
 _committing = Lock()
@@ -70,7 +71,10 @@ class Warehouse:
         return self.spark.sql(statement, **{name: rows(name) for name in names})
 
     def run_log(self) -> DataFrame:
-        """One row for each start, end and error of a run. An end has the run's row counts per table."""
+        """One row for each start, end and error of a run. An end has the run's row counts per table.
+
+        The log is partitioned by `day`, in UTC.
+        """
         return self.spark.read.schema(_RUN_LOG).json((self.root / "_runs" / "log").path)
 
     def unused_folders(self) -> list[str]:
@@ -92,7 +96,7 @@ class Warehouse:
         run = Run(self.version())
         self._log(**entry, event="started")
         try:
-            with staging_scope():
+            with run_settings(self.spark), staging_scope():
                 yield run
             self._commit(run)
         except Exception as error:
@@ -110,5 +114,6 @@ class Warehouse:
                 return latest.publish_next(run.tables, run.batches)
 
     def _log(self, **entry: object) -> None:
-        line = json.dumps({**entry, "logged_at": datetime.now(UTC).isoformat()})
-        (self.root / "_runs" / "log").publish(f"{entry['run_id']}-{entry['event']}.json", line)
+        now = datetime.now(UTC)
+        line = json.dumps({**entry, "logged_at": now.isoformat()})
+        (self.root / "_runs" / "log" / f"day={now.date()}").publish(f"{entry['run_id']}-{entry['event']}.json", line)
