@@ -1,31 +1,30 @@
 """Keeping the wide orders table current as order documents land."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.lists import with_fields
-from tillworks.operators.ranking import first_per_key
 from tillworks.plans.wide.tables import LINE_FIELDS, WIDE_ORDERS, wide_orders
 from tillworks.sinks.run import Run
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sources.landing import current
 from tillworks.streaming.batches import start_stream
 
 STREAMED_ORDERS = WIDE_ORDERS.with_columns("fetch_id bigint, fetches bigint")
 
 
-def _last_fetch(versions: DataFrame) -> DataFrame:
-    """Of an order's stored and new row the later fetch, with the fetches of both counted."""
-    counted = versions.withColumn("fetches", F.sum("fetches").over(Window.partitionBy("order_id")))
-    return first_per_key(counted, ["order_id"], [F.desc("fetch_id")])
+def _last_fetch(versions: DataFrame, key: str = "order_id") -> DataFrame:
+    """Each order's last fetched row, with the `fetches` of all its rows added up. A task sends one row per order."""
+    last = F.max_by(F.struct(*versions.drop(key, "fetches").columns), "fetch_id")
+    per_order = versions.groupBy(key).agg(last.alias("last"), F.sum("fetches").alias("fetches"))
+    return per_order.select(key, "last.*", "fetches")
 
 
 def merge_orders(warehouse: Warehouse, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a stream of order documents into the wide table. An earlier fetch that lands late overwrites nothing."""
 
     def merge(run: Run, batch: DataFrame) -> None:
-        counted = current(batch).join(batch.groupBy("id").agg(F.count("*").alias("fetches")), "id")
+        counted = _last_fetch(batch.withColumn("fetches", F.lit(1)), key="id")
         run.accumulate(STREAMED_ORDERS, wide_orders(counted, "fetch_id", "fetches"), _last_fetch)
 
     # A micro-batch comes with every column of its stream, whichever of them are used.
