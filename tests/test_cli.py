@@ -61,3 +61,9 @@ def test_a_stream_takes_its_secret_from_a_file(tillworks, folder, warehouse, tmp
     folder.add("webhook_deliveries", {"route": "add_product", "signature": "forged"})
     tillworks(f"stream process_deliveries WAREHOUSE LANDING --verify add_product --secret-file {tmp_path}/key")
     assert tuples(warehouse.read(WEBHOOK_LOG), "outcome") == [("bad_signature",)]
+
+
+def test_a_search_takes_its_terms_from_the_command(tillworks, folder):
+    folder.add("product_docs", {"id": 1, "name": "Kombucha"}, {"id": 2, "name": "Waterkefir"})
+    printed = tillworks("query search_products LANDING --terms KEFIR")
+    assert "Waterkefir" in printed and "Kombucha" not in printed

@@ -94,6 +94,33 @@ class TestSearch:
         assert suggested == [("100", "100%@example.com"), ("A_B", "a_b@example.com"), ("a_", "a_b@example.com")]
 
 
+class TestGivenTermsAndIds:
+    @pytest.fixture(autouse=True)
+    def two_customers(self, folder):
+        for id, name in enumerate(("Ada", "Bo"), 1):
+            billing = {"first_name": name, "email": f"{name}@example.com"}
+            folder.add("subscription_docs", {"id": id, "billing": billing})
+            folder.add("order_docs", {"id": 10 * id, "billing": billing})
+            folder.add("product_docs", {"id": 100 * id, "name": f"Box for {name}"})
+        kinds = ("subscription_name", "order_name", "product_search", "email_prefix", "view_subscription")
+        folder.add("service_requests", *({"kind": kind, "term": "ada", "subscription_id": 1} for kind in kinds))
+
+    @pytest.mark.parametrize(
+        ("query", "given", "column", "expected"),
+        [
+            (queries.search_subscriptions, {"emails": ["bo@"], "names": ["BO"]}, "subscription_id", [2, 2]),
+            (queries.search_orders, {"emails": ["bo@example.com", "ada@"]}, "order_id", [20]),
+            (queries.search_products, {"terms": ["for bo"]}, "product_id", [200]),
+            (queries.email_suggestions, {"prefixes": ["bo"]}, "email", ["Bo@example.com"]),
+            (queries.subscription_cards, {"subscription_ids": [2, 2, 9]}, "subscription_id", [2]),
+            (queries.subscription_order_history, {"subscription_ids": [2, 9]}, "order_id", [20]),
+            (queries.order_details, {"order_ids": [20, 9]}, "subscription_ids", [[2]]),
+        ],
+    )
+    def test_are_answered_instead_of_the_landed_requests(self, spark, folder, query, given, column, expected):
+        assert tuples(query(spark, str(folder.path), **given), column) == list(zip(expected))
+
+
 def test_any_page_is_that_page_of_the_listing(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     listed = queries.order_listing(spark, data_dir).where("page = 77").orderBy("row_no")

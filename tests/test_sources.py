@@ -1,5 +1,7 @@
 """Reading what lands: CSV files, JSON pages, document tables and webhook bodies."""
 
+import bz2
+import gzip
 import json
 import re
 from datetime import datetime
@@ -37,6 +39,20 @@ class TestExports:
             (tmp_path / name).write_text("\n".join([header, *records, ""]), encoding="utf-8-sig")
         assert tuples(read_export_files(spark, str(tmp_path), ["A", "B"]), "A", "B", "refused") == self.EXPECTED
 
+    @pytest.mark.parametrize(("suffix", "pack"), [(".gz", gzip.compress), (".bz2", bz2.compress)])
+    def test_compressed_files_read_like_plain_ones(self, spark, tmp_path, suffix, pack):
+        for name, (header, records) in self.FILES.items():
+            (tmp_path / (name + suffix)).write_bytes(pack("\n".join([header, *records, ""]).encode()))
+        assert tuples(read_export_files(spark, str(tmp_path), ["A", "B"]), "A", "B", "refused") == self.EXPECTED
+
+    def test_every_file_is_read_once_whatever_it_is_called(self, spark, tmp_path):
+        names = ["a1.csv", "a[1].csv", "a*.csv", "a {copy}.csv", "100%25 é+.csv", "day=1/deeper.csv"]
+        (tmp_path / "day=1").mkdir()
+        for number, name in enumerate([*names, "_SUCCESS", ".hidden.csv"]):
+            (tmp_path / name).write_text(f"A\n{number}\n")
+        found = read_export_files(spark, str(tmp_path), ["A"])
+        assert tuples(found, "A") == [(str(number),) for number in range(len(names))]
+
     def test_landed_records_read_like_their_files(self, spark):
         landed = [
             {"export_name": export, "file_name": name, "header_line": header, "record_line": record}
@@ -104,6 +120,22 @@ class TestLanding:
         ids = frame(spark, "order_id bigint", [(1,), (1,), (7,), (None,)])
         assert tuples(landing.current_among("order_docs", ids), "id", "status") == [(1, "completed")]
 
+    def test_a_short_list_of_ids_is_applied_before_the_shuffle(self, spark, landing):
+        plan = plan_of(landing.current_among("order_docs", spark.range(2)))
+        assert "BroadcastHashJoin" in plan.partition("Exchange hashpartitioning")[2]
+
+    def test_a_long_list_of_ids_shuffles_the_documents_once(self, spark, landing, as_if_large):
+        found = landing.current_among("order_docs", frame(spark, "order_id bigint", [(1,), (1,), (7,), (None,)]))
+        assert tuples(found, "id", "status") == [(1, "completed")]
+        assert "Broadcast" not in plan_of(found) and plan_of(found).count("Exchange") == 2
+
+    def test_an_address_leads_to_current_documents_only(self, spark, folder):
+        fetches = [(1, " Ada@example.com"), (2, "ada@example.com"), (2, "moved@example.com"), (3, "bo@example.com")]
+        folder.add("customer_docs", *({"id": id, "email": email} for id, email in fetches), {"id": 4})
+        addresses = frame(spark, "email string", [("ada@example.com",), ("ada@example.com",), (None,)])
+        found = folder.landing.current_for_addresses("customer_docs", "email", addresses)
+        assert tuples(found, "id", "email") == [fetches[0], fetches[2]]
+
     def test_the_period_and_the_used_fields_reach_the_scan(self, spark, landing):
         spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
         plan = plan_of(landing.since(datetime(2025, 3, 17)).current("order_docs").select("billing.email"))

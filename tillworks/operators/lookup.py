@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import or_else
@@ -20,6 +20,12 @@ HOT_KEYS = 100
 _PIECES_PER_TASK = 16
 
 
+def may_broadcast(spark: SparkSession, staged_bytes: int) -> bool:
+    """Whether a table of this measured size is small enough, and the session has not turned broadcasts off."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return staged_bytes <= BROADCAST_BYTES and not turned_off
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -38,15 +44,14 @@ def lookup(
     For a table that is cut from measured rows, their size can be passed as `at_most_bytes`. If even that is
     small, the table is not staged.
     """
-    settings, size = rows.sparkSession.conf, at_most_bytes
-    limit = -1 if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else BROADCAST_BYTES
-    if size is None or size > limit:
+    spark, size = rows.sparkSession, at_most_bytes
+    if size is None or not may_broadcast(spark, size):
         table, size = stage_and_measure(table)
-    if size <= limit:
+    if may_broadcast(spark, size):
         return rows.join(F.broadcast(table), list(key), how)
 
     fingerprint = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-    all_pieces = _PIECES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    all_pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = {value: ceil(share * all_pieces) for value, share in _hot_shares(rows, fingerprint).items()}
     salts = (or_else(translate(fingerprint, pieces), 1) if pieces else F.lit(1)).cast("bigint")
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))

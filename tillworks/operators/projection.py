@@ -1,5 +1,8 @@
 """Projections that several jobs share."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,3 +37,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return conform(spark.range(0).limit(0), schema)
+
+
+def given_rows(spark: SparkSession, **columns: Iterable[object]) -> DataFrame:
+    """A table of the few values that a caller has passed, such as ids or search terms."""
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))

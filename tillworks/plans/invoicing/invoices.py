@@ -3,7 +3,6 @@
 from collections.abc import Collection
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,10 +116,7 @@ def invoice_last_month(
     Without `emails`, the list is what staff requested. Addresses without an account are written to
     `unknown_invoice_accounts`.
     """
-    if emails:
-        listed = run.spark.createDataFrame(pa.table({"email": list(emails)}))
-    else:
-        listed = landing.requests("invoice_customer").selectExpr("term AS email")
+    listed = landing.requested("invoice_customer", "term", instead=emails).toDF("email")
     accounts = stage(find_accounts(listed, landing.current("customer_docs")))
 
     def issue() -> None:
@@ -140,10 +136,7 @@ def invoice_orders(
     Without `order_ids`, the list is what staff requested. Ids without an order are written to
     `unknown_invoice_orders`.
     """
-    if order_ids:
-        listed = run.spark.createDataFrame(pa.table({"order_id": list(order_ids)}))
-    else:
-        listed = landing.requests("invoice_order").select("order_id")
+    listed = landing.requested("invoice_order", "order_id", instead=order_ids)
     _issue(run, landing, drafts(landing.current_among("order_docs", listed)), match_batches, mail_to)
     invoiced = run.read(INVOICES).selectExpr("invoice_number AS order_id")
     run.replace(UNKNOWN_ORDERS, listed.distinct().join(invoiced, "order_id", "left_anti"))

@@ -202,6 +202,14 @@ def product_edits(requests: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return edits.unionByName(empty, allowMissingColumns=True)
 
 
+def requests_with_subscriptions(
+    landing: Landing, kind: str, since: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The requests of one kind, and just the subscriptions that they name."""
+    requests = landing.requests(kind, since)
+    return requests, landing.current_among("subscription_docs", requests.select("subscription_id"))
+
+
 def _queue_updates(run: Run, edits: DataFrame, payload: Column, request_id: str) -> None:
     resource = F.format_string("subscriptions/%d", "subscription_id")
     run.append_new(SUBSCRIPTION_OUTBOX, calls(run, edits, "PUT", resource, payload, cause=[request_id]))
@@ -209,7 +217,7 @@ def _queue_updates(run: Run, edits: DataFrame, payload: Column, request_id: str)
 
 def apply_schedule_edits(run: Run, landing: Landing, since: datetime | None = None) -> DataFrame:
     """Queue one update per subscription whose status, interval or dates staff changed."""
-    resolved = schedule_edits(landing.requests("edit_schedule", since), landing.current("subscription_docs"))
+    resolved = schedule_edits(*requests_with_subscriptions(landing, "edit_schedule", since))
     edits = run.replace(SCHEDULE_EDITS, resolved).written.rows()
     _queue_updates(run, edits.where(F.to_json("patch") != "{}"), F.col("patch"), "last_request_id")
     return edits
@@ -217,7 +225,7 @@ def apply_schedule_edits(run: Run, landing: Landing, since: datetime | None = No
 
 def apply_address_edits(run: Run, landing: Landing, since: datetime | None = None) -> DataFrame:
     """Queue the last complete billing and shipping address requested for each subscription."""
-    judged = address_edits(landing.requests("edit_address", since), landing.read("subscription_docs"))
+    judged = address_edits(*requests_with_subscriptions(landing, "edit_address", since))
     edits = run.replace(ADDRESS_EDITS, judged).written.rows()
     payload = F.create_map("side", F.struct(*_ADDRESS_FIELDS, "email", "phone"))
     _queue_updates(run, edits.where(F.col("outcome") == "applied"), payload, "request_id")
@@ -237,7 +245,7 @@ def apply_product_edits(run: Run, landing: Landing, since: datetime | None = Non
             total.alias("total"),
         )
 
-    resolved = product_edits(landing.requests("edit_products", since), landing.current("subscription_docs"))
+    resolved = product_edits(*requests_with_subscriptions(landing, "edit_products", since))
     edits = run.replace(PRODUCT_EDITS, resolved).written.rows()
     shipping_line = F.struct(
         F.col("shipping.line_id").alias("id"),

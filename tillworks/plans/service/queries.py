@@ -1,12 +1,19 @@
-"""Customer service's jobs and screens as queries on a landing folder."""
+"""Customer service's jobs and screens as queries on a landing folder.
 
+A screen answers all landed requests at once, or just the terms or ids that it is given.
+"""
+
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF, PULL_START
+from tillworks.functions.text import email_key
+from tillworks.operators.projection import given_rows
 from tillworks.operators.rejects import is_accepted
+from tillworks.operators.staging import stage
 from tillworks.plans.service import edits, fulfilment, replica, screens, search, serving
 from tillworks.plans.wide.merges import backfill_subscriptions, correct_orders
 from tillworks.plans.wide.tables import wide_orders
@@ -55,34 +62,47 @@ def replica_reconciliation(spark: SparkSession, data_dir: str, since: date = dat
     return replica.reconcile(orders, restore_serving_orders(spark, data_dir), since)
 
 
-def search_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _searches(landing: Landing, **terms_of_kind: Collection[str]) -> DataFrame:
+    """The `kind` and `term` of the given searches or, without any, of all landed requests."""
+    if not any(terms_of_kind.values()):
+        return landing.read("service_requests")
+    kinds, terms = zip(*((kind, term) for kind, given in terms_of_kind.items() for term in given), strict=True)
+    return given_rows(landing.spark, kind=kinds, term=terms)
+
+
+def search_subscriptions(
+    spark: SparkSession, data_dir: str, emails: Collection[str] = (), names: Collection[str] = ()
+) -> DataFrame:
     """The answers to all searches for subscriptions by e-mail fragment or name."""
     landing = Landing(spark, data_dir)
-    return search.search_subscriptions(landing.current("subscription_docs"), landing.read("service_requests"))
+    searches = _searches(landing, subscription_email=emails, subscription_name=names)
+    return search.search_subscriptions(landing.current("subscription_docs"), searches)
 
 
-def search_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_orders(
+    spark: SparkSession, data_dir: str, emails: Collection[str] = (), names: Collection[str] = ()
+) -> DataFrame:
     """The 50 newest orders for each search by e-mail address or name."""
     landing = Landing(spark, data_dir)
-    return search.search_orders(landing.current("order_docs"), landing.read("service_requests"))
+    return search.search_orders(landing.current("order_docs"), _searches(landing, order_email=emails, order_name=names))
 
 
-def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_products(spark: SparkSession, data_dir: str, terms: Collection[str] = ()) -> DataFrame:
     """Up to 50 products for each search by name or SKU."""
     landing = Landing(spark, data_dir)
-    return search.search_products(landing.current("product_docs"), landing.read("service_requests"))
+    return search.search_products(landing.current("product_docs"), _searches(landing, product_search=terms))
 
 
-def email_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_suggestions(spark: SparkSession, data_dir: str, prefixes: Collection[str] = ()) -> DataFrame:
     """Up to ten subscriber addresses for each typed prefix."""
     landing = Landing(spark, data_dir)
-    return search.suggest_emails(landing.current("subscription_docs"), landing.read("service_requests"))
+    return search.suggest_emails(landing.current("subscription_docs"), _searches(landing, email_prefix=prefixes))
 
 
-def subscription_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_cards(spark: SparkSession, data_dir: str, subscription_ids: Collection[int] = ()) -> DataFrame:
     """The card of every subscription that staff looked up by id."""
     landing = Landing(spark, data_dir)
-    viewed = landing.requests("view_subscription").select("subscription_id")
+    viewed = landing.requested("view_subscription", "subscription_id", instead=subscription_ids)
     return screens.subscription_cards(landing.current_among("subscription_docs", viewed))
 
 
@@ -95,8 +115,9 @@ def subscription_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_page(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
     """One page of 20 subscriptions as staff see it, with the date of each customer's last order."""
     landing = Landing(spark, data_dir)
-    listed = screens.subscription_page(landing.current("subscription_docs"), page)
-    return screens.with_last_order_date(listed, landing.current("order_docs")).orderBy(F.desc("subscription_id"))
+    listed = stage(screens.subscription_page(landing.current("subscription_docs"), page))
+    orders = landing.current_for_addresses("order_docs", "billing.email", listed.select("email"))
+    return screens.with_last_order_date(listed, orders).orderBy(F.desc("subscription_id"))
 
 
 def recent_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +141,28 @@ def recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.order_page(Landing(spark, data_dir).current("order_docs"), page_size=_RECENT)
 
 
-def subscription_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _of_same_customers(landing: Landing, name: str, documents: DataFrame) -> DataFrame:
+    return landing.current_for_addresses(name, "billing.email", documents.select(email_key("billing.email")))
+
+
+def subscription_order_history(spark: SparkSession, data_dir: str, subscription_ids: Collection[int] = ()) -> DataFrame:
     """Each subscription with the 50 newest orders placed under its e-mail address."""
     landing = Landing(spark, data_dir)
-    return screens.order_history(landing.current("subscription_docs"), landing.current("order_docs"))
+    subscriptions, orders = landing.current("subscription_docs"), landing.current("order_docs")
+    if subscription_ids:
+        subscriptions = subscriptions.where(F.col("id").isin(*subscription_ids))
+        orders = _of_same_customers(landing, "order_docs", subscriptions)
+    return screens.order_history(subscriptions, orders)
 
 
-def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_details(spark: SparkSession, data_dir: str, order_ids: Collection[int] = ()) -> DataFrame:
     """Every order, from the latest pull if that has it, with its customer's subscriptions and its margin."""
     landing = Landing(spark, data_dir)
-    margins = serving.order_margins(landing.read("order_costs"))
-    return screens.order_details(landing.read("order_docs"), landing.current("subscription_docs"), margins, PULL_START)
+    fetches, subscriptions = landing.read("order_docs"), landing.current("subscription_docs")
+    if order_ids:
+        fetches = fetches.where(F.col("id").isin(*order_ids))
+        subscriptions = _of_same_customers(landing, "subscription_docs", fetches)
+    return screens.order_details(fetches, subscriptions, serving.order_margins(landing.read("order_costs")), PULL_START)
 
 
 def apply_subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +186,7 @@ def reconcile_subscription_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 def resolve_subscription_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one shipping line that each edited subscription ends up with."""
-    landing = Landing(spark, data_dir)
-    resolved = edits.product_edits(landing.requests("edit_products"), landing.current("subscription_docs"))
+    resolved = edits.product_edits(*edits.requests_with_subscriptions(Landing(spark, data_dir), "edit_products"))
     return resolved.where(is_accepted()).select("subscription_id", "request_id", "shipping.*")
 
 
@@ -169,7 +200,8 @@ def queued_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame
 def fulfilment_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each forwarding request may go ahead, or why not."""
     landing = Landing(spark, data_dir)
-    return fulfilment.eligibility(landing.requests("forward_order"), landing.current("order_docs"))
+    requests = landing.requests("forward_order")
+    return fulfilment.eligibility(requests, landing.current_among("order_docs", requests.select("order_id")))
 
 
 def forward_orders_to_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:

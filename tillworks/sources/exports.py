@@ -5,6 +5,7 @@ Both readers give one text column per required header, wherever it stood in its
 """
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,7 @@ from tillworks.operators.lookup import lookup
 from tillworks.operators.projection import with_column_once
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_export_records(records: DataFrame, export_name: str, headers: Sequence[str]) -> DataFrame:
@@ -40,7 +42,7 @@ def read_export_records(records: DataFrame, export_name: str, headers: Sequence[
 
 
 def read_export_files(spark: SparkSession, path: str, headers: Sequence[str], multi_line: bool = True) -> DataFrame:
-    """The fields of the headed, uncompressed UTF-8 CSV files at or below `path`.
+    """The fields of the headed UTF-8 CSV files at or below `path`, be they plain, `.gz` or `.bz2`.
 
     Files that share a header are read in one scan, with a declared schema. A file is one task while fields
     may hold newlines; pass `multi_line=False` to let Spark split large files that have none.
@@ -50,7 +52,8 @@ def read_export_files(spark: SparkSession, path: str, headers: Sequence[str], mu
         found = next(csv.reader([header_line])) or [""]
         schema = ", ".join(f"field_{index} string" for index in range(len(found)))
         sources = {name: f"field_{found.index(name)}" for name in headers if name in found}
-        return spark.read.csv(files, schema, header=True, escape='"', multiLine=multi_line).selectExpr(
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+        return spark.read.csv(literal_paths, schema, header=True, escape='"', multiLine=multi_line).selectExpr(
             "_metadata.file_name",
             f"{len(sources) < len(headers)} AS refused",
             *(f"CAST({sources.get(name, 'NULL')} AS string) AS `{name}`" for name in headers),

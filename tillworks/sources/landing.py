@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import email_key
 from tillworks.functions.times import moment
-from tillworks.operators.lookup import lookup
+from tillworks.operators.lookup import lookup, may_broadcast
+from tillworks.operators.projection import given_rows
 from tillworks.operators.ranking import first_per_key
+from tillworks.operators.staging import stage_and_measure
 from tillworks.sources.pages import read_pages
 from tillworks.sources.schemas import DOCUMENTS, EVENT_TIMES, TABLES
 
@@ -66,8 +70,24 @@ class Landing:
         return current(self.read(name).where(condition)).join(last_fetches, is_last, "left_semi")
 
     def current_among(self, name: str, ids: DataFrame) -> DataFrame:
-        """The current documents whose id is in the one column of `ids`, which may repeat and miss."""
-        return current(lookup(self.read(name), ids.toDF("id").distinct(), ["id"], spread_by="fetch_id", how="inner"))
+        """The current documents whose id is in the one column of `ids`, which may repeat and miss.
+
+        A short list filters the scan, so that no other document is shuffled. A long one is joined once the last
+        fetches are picked, which has cut down any hot id and partitioned the documents for the join.
+        """
+        wanted, size = stage_and_measure(ids.toDF("id").distinct())
+        if may_broadcast(self.spark, size):
+            return current(self.read(name).join(F.broadcast(wanted), "id"))
+        return self.current(name).join(wanted, "id")
+
+    def current_for_addresses(self, name: str, field: str, addresses: DataFrame) -> DataFrame:
+        """The current documents whose e-mail `field` is, or once was, among the normalised `addresses`.
+
+        For a few addresses this takes two scans, and shuffles nobody else's documents.
+        """
+        fetches = self.read(name).select("id", "fetch_id", email_key(field).alias("email"))
+        named = lookup(fetches, addresses.toDF("email").distinct(), ["email"], spread_by="fetch_id", how="inner")
+        return self.current_among(name, named.select("id"))
 
     def events(self, name: str, since: datetime | None = None) -> DataFrame:
         """The deliveries, monitor runs or requests, leaving out those that happened before `since`."""
@@ -77,6 +97,10 @@ class Landing:
         """What staff asked for, of one kind."""
         return self.events("service_requests", since).where(F.col("kind") == kind)
 
+    def requested(self, kind: str, column: str, instead: Collection[object] = ()) -> DataFrame:
+        """One column of the requests of a kind, or the values given `instead` under that name."""
+        return given_rows(self.spark, **{column: instead}) if instead else self.requests(kind).select(column)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(TABLES[name])

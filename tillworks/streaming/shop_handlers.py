@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import email_key
 from tillworks.plans.deliveries import actions
 from tillworks.sinks.outbox import calls, outbox
 from tillworks.sinks.run import Run
@@ -24,8 +25,9 @@ AUDIENCE = Table("audience", f"delivery_id bigint, {', '.join(f'{key} string' fo
 
 def order_gifts(run: Run, batch: Batch) -> None:
     """Queue a completed, paid order of one unit for every contact event that allows one."""
-    customers, products = batch.landing.current("customer_docs"), batch.landing.read("product_docs")
-    judged = actions.gift_orders(batch.deliveries, customers, products)
+    addresses = batch.deliveries.select(email_key("payload.contact.email"))
+    customers = batch.landing.current_for_addresses("customer_docs", "email", addresses)
+    judged = actions.gift_orders(batch.deliveries, customers, batch.landing.read("product_docs"))
     created = run.append(GIFT_ORDERS, judged).written.rows().where(F.col("outcome") == "created")
     order = F.struct(
         "customer_id",
