@@ -11,6 +11,7 @@ from tillworks.functions.lists import holds
 from tillworks.functions.nulls import or_else
 from tillworks.functions.numbers import integer
 from tillworks.operators import counters
+from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import first_per_key, newest_first
 from tillworks.plans.catalog.labels import product_labels
 from tillworks.plans.crm import products, subscriptions
@@ -161,7 +162,7 @@ def count_subscriptions(run: Run, batch: Batch) -> None:
     """
     steps = subscriptions.with_delta(batch.dispatched).withColumn("day", F.to_date("received_at"))
     days = run.append(COUNTER_STEPS, steps).written.rows().select(*COUNTER_DAYS.key).distinct()
-    their_steps = run.read_matching(COUNTER_STEPS, days)
+    their_steps = lookup(run.read_near(COUNTER_STEPS, days), days, COUNTER_DAYS.key, "delivery_id", how="inner")
     run.merge(COUNTER_DAYS, counters.summarise_steps(their_steps, COUNTER_DAYS.key, subscriptions.EVENT_ORDER, "delta"))
 
     histories = run.read(COUNTER_DAYS).join(days, "contact_id", "left_semi")
