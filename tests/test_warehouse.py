@@ -3,6 +3,7 @@
 import csv
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -88,6 +89,15 @@ def test_a_parent_loses_its_children_even_without_new_ones(stocked, items):
     assert tuples(stocked.read(ITEMS)) == [(1, "x"), (1, "y"), (2, "b")]
 
 
+def test_replacing_children_rewrites_only_the_folders_that_hold_one(stocked, items):
+    first_folders = set(stocked.version().tables["items"].folders())
+    for child in ((3, "first"), (3, "second"), (21, "in a new partition")):
+        stocked.execute(Run.replace_children, ITEMS, items(child), items(child).select("id"))
+        assert first_folders < set(stocked.version().tables["items"].folders())
+    assert tuples(stocked.read(ITEMS), "id") == [(1,), (2,), (3,), (11,), (21,)]
+    assert tuples(stocked.read(ITEMS).where("id = 3")) == [(3, "second")]
+
+
 @pytest.mark.parametrize(("keep_if_empty", "left"), [(True, 3), (False, 0)])
 def test_replacing_with_nothing(stocked, items, keep_if_empty, left):
     stocked.execute(Run.replace, ITEMS, items(), keep_if_empty)
@@ -170,9 +180,9 @@ def test_compacting_keeps_the_rows_and_lists_what_is_left_over(stocked, items):
 
     assert tuples(stocked.read(ITEMS)) == rows
     assert all(len(folders) == 1 for folders in stocked.version().tables["items"].partitions.values())
-    (unused,) = stocked.unused_folders()
-    assert Path(unused).exists()
-    assert not any(unused in file for file in stocked.read(ITEMS).inputFiles())
+    left_over = {file for folder in stocked.unused_folders() for file in Path(folder).rglob("*.parquet")}
+    in_use = {Path(urlparse(file).path) for file in stocked.read(ITEMS).inputFiles()}
+    assert left_over and left_over == set(Path(stocked.root.path).rglob("*.parquet")) - in_use
 
 
 def test_compacting_leaves_large_folders_alone(spark, stocked, items, monkeypatch):

@@ -45,6 +45,10 @@ def _gathered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
 
 
+def _folders_of(rows: DataFrame) -> list[str]:
+    return rows.agg(F.collect_set("_folder")).first()[0]
+
+
 class Run:
     """The writes of one run. Nobody else sees them until the warehouse commits them together.
 
@@ -119,7 +123,7 @@ class Run:
             replaced = known.rows().select(*key, holding_folder()).join(written.rows(), key, "left_semi")
             updated, affected = replaced.agg(F.count_distinct(*key), F.collect_set("_folder")).first()
         if stored and written and window is not None:
-            affected += stored.rows().where(window).select(holding_folder()).agg(F.collect_set("_folder")).first()[0]
+            affected += _folders_of(stored.rows().where(window).select(holding_folder()))
 
         def survivors(old: DataFrame) -> DataFrame:
             outside = old if window is None else old.where(~window.eqNullSafe(True))
@@ -137,9 +141,11 @@ class Run:
         def delete_children() -> Snapshot:
             if not stored:
                 return stored
-            staged = stage(parents)
-            affected = stored.only(self._partitions_of(table, staged)).folders()
-            return self._rewrite(table, affected, lambda old: old.join(staged, staged.columns, "left_anti"))
+            staged, key = stage(parents), parents.columns
+            if not (near := stored.only(self._partitions_of(table, staged))):
+                return stored
+            affected = _folders_of(near.rows().select(*key, holding_folder()).join(staged, key, "left_semi"))
+            return self._rewrite(table, affected, lambda old: old.join(staged, key, "left_anti"))
 
         written, kept = self.together(lambda: self._write(table, rows, stored.schema), delete_children)
         return self._apply(table, written, kept)

@@ -79,10 +79,14 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders that replaced rows and failed runs left behind. They are listed, never removed."""
-        version = self.version()
-        used = {folder.rpartition("/")[0] for table in version.tables.values() for folder in table.folders()}
-        written = (f"{table}/{folder}" for table in self.root.names() for folder in (self.root / table).names())
-        return [(self.root / folder).path for folder in written if folder not in used]
+        used = {folder for table in self.version().tables.values() for folder in table.folders()}
+
+        def unused_in(write: str) -> list[str]:
+            partitions = {f"{write}/{name}" for name in (self.root / write).names()}
+            return sorted(partitions - used) if partitions & used else [write]
+
+        writes = (f"{table}/{folder}" for table in self.root.names() for folder in (self.root / table).names())
+        return [(self.root / folder).path for write in writes for folder in unused_in(write)]
 
     def execute[**P, R](self, job: Callable[Concatenate[Run, P], R], *args: P.args, **kwargs: P.kwargs) -> R:
         """Do `job(run, ...)` as one run, logged under the job's name."""
