@@ -69,12 +69,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Add a file to this folder that readers see whole or not at all. Fails if the name is taken."""
         draft, final = self / f".{uuid4().hex}", self / name
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._file_system.exists(final._path) or not self._file_system.rename(draft._path, final._path):

@@ -26,6 +26,12 @@ def may_broadcast(spark: SparkSession, staged_bytes: int) -> bool:
     return staged_bytes <= BROADCAST_BYTES and not turned_off
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Stage one side of a join without hot keys, and mark it for broadcast if its measured size allows."""
+    staged, size = stage_and_measure(table)
+    return F.broadcast(staged) if may_broadcast(table.sparkSession, size) else staged
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
