@@ -25,6 +25,9 @@ from tillworks.llm.texts import Texts
 MAX_TEMPLATE_BYTES = 16 << 20
 """The bound on all templates together, and so on the index that is broadcast."""
 
+SHORT_TEMPLATE = 10
+"""A template of fewer shingles must be there in full, since one word can make it another licence."""
+
 _ROWS_PER_BAND = 2
 _HASHES_AT_ONCE = 1 << 21
 _MATCHES = "array<struct<license string, containment double, start bigint, end bigint>>"
@@ -120,7 +123,7 @@ class LicenseScanner:
         for template in proposed:
             wanted = self._shingles[template]
             share = len(wanted.intersection(window)) / len(wanted)
-            if share >= self._containment:
+            if share >= (1 if len(wanted) < SHORT_TEMPLATE else self._containment):
                 shared = [place for place, shingle in enumerate(window) if shingle in wanted]
                 yield self._names[template], share, shared[0], shared[-1]
 

@@ -57,9 +57,8 @@ def apply_rules(
     no shuffle and no Python, and a text of n words costs n log n.
     """
     results = _let(_counts(whole_text(text), stop_words), lambda counts: _verdict(counts, rules))
-    others = [docs[place] for place, name in enumerate(docs.columns) if name.lower() not in RESULTS]
     # A generator is computed once per row; a plain struct would be copied into every later filter on its fields.
-    return docs.select(*others, F.inline(F.array(results)))
+    return docs.drop(*RESULTS).select("*", F.inline(F.array(results)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
