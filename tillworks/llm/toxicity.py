@@ -6,7 +6,7 @@ The risk estimator is from Kiryo et al., "Positive-Unlabeled Learning with Non-N
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_lists, distinct_in_runs, offsets_of, owners, run_sums, scramble, sigmoid
 from tillworks.llm.executors import per_text, record, ship_package, text_blocks
-from tillworks.llm.texts import Texts
+from tillworks.llm.texts import Texts, Words
 from tillworks.llm.training import Adam, draw, with_texts
 from tillworks.operators.staging import stage, staging_scope
 
@@ -25,7 +25,9 @@ THRESHOLD = 0.5
 
 # A word counts as itself and as its first bytes, so that an insult is recognised with any ending.
 _STEM_BYTES = (4, 5, 6, 7)
-_TYPICAL_WORDS = 200
+# Texts are scored in equal passages of at most this many typical texts.
+_PASSAGE_LENGTH = 2
+_MIN_TYPICAL_WORDS = 20
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_STANDARD_ERRORS = 3.0
 _STEPS, _DROPOUT, _LASSO, _RIDGE = 300, 0.35, 0.08, 0.02
@@ -33,23 +35,23 @@ _STEPS, _DROPOUT, _LASSO, _RIDGE = 300, 0.35, 0.08, 0.02
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashes of the words and stems that a model looks at."""
+    """The hashes of the words and stems that a model looks at, and the median length of the texts it learned from."""
 
     features: pd.Index
+    typical_words: int
 
-    def values(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows: each text's features, their damped counts, and offsets. A stray word in a book counts less."""
-        terms = texts.terms()
+    def values(self, terms: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sparse rows: each text's features, their damped density, and offsets."""
         known = self.features.get_indexer(_feature_hashes(terms.distinct).ravel()).reshape(-1, 1 + len(_STEM_BYTES))
         places = np.flatnonzero((known >= 0).any(1)[terms.codes])
         hits = known[terms.codes[places]]
         offsets = offsets_of((hits >= 0).sum(1))[np.searchsorted(places, terms.offsets)]
         features, counts, offsets = distinct_in_runs(hits[hits >= 0], offsets)
-        dilution = np.sqrt(1 + np.diff(terms.offsets) / _TYPICAL_WORDS)
+        dilution = 1 + np.diff(terms.offsets) / self.typical_words
         return features, np.log1p(counts / dilution[owners(offsets)]), offsets
 
     def rows(self, texts: Texts) -> pa.StructArray:
-        features, values, offsets = self.values(texts)
+        features, values, offsets = self.values(texts.terms())
         return record(features=as_lists(features, offsets), values=as_lists(values, offsets))
 
 
@@ -60,8 +62,19 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: Texts) -> pa.Array:
-        features, values, offsets = self.lexicon.values(texts)
-        return pa.array(sigmoid(run_sums(self.weights[features] * values, offsets, np.float64) + self.bias))
+        """The odds of a text are the mean of its passages' odds.
+
+        One clearly abusive passage outweighs many clean ones, while stray words do not add up with length.
+        """
+        terms = texts.terms()
+        lengths = np.diff(terms.offsets)
+        passages = lengths // (_PASSAGE_LENGTH * self.lexicon.typical_words) + 1
+        firsts = offsets_of(passages)
+        text = owners(firsts)
+        cuts = terms.offsets[text] + (np.arange(len(text)) - firsts[text]) * lengths[text] // passages[text]
+        features, values, offsets = self.lexicon.values(replace(terms, offsets=np.append(cuts, terms.offsets[-1])))
+        logits = run_sums(self.weights[features] * values, offsets, np.float64) + self.bias
+        return pa.array(sigmoid(np.logaddexp.reduceat(logits, firsts[:-1]) - np.log(passages)))
 
 
 def fit_toxicity(
@@ -182,9 +195,11 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _select_features(sample: DataFrame, prior: float, at_most: int) -> Lexicon:
     """The features that are clearly commoner in confirmed documents, and whose documents are mostly toxic."""
     ship_package(sample.sparkSession)
-    confirmed, unlabelled = sample.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
+    words = F.median(F.regexp_count("text", F.lit(r"\S+"))).cast("int")
+    confirmed, unlabelled, typical = sample.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed")), words).first()
+    typical = max(typical or 0, _MIN_TYPICAL_WORDS)
     if not confirmed or not unlabelled:
-        return Lexicon(pd.Index([], dtype=np.int64))
+        return Lexicon(pd.Index([], dtype=np.int64), typical)
     counted = sample.mapInArrow(_document_counts, "feature bigint, toxic bigint, unlabelled bigint")
     totals = counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "unlabelled")))
     toxic_share, general_share = F.col("toxic") / confirmed, F.col("unlabelled") / unlabelled
@@ -192,4 +207,4 @@ def _select_features(sample: DataFrame, prior: float, at_most: int) -> Lexicon:
     excess = (toxic_share - general_share) / F.sqrt(pooled * (1 - pooled) * (1 / confirmed + 1 / unlabelled))
     clear = (F.col("feature") != 0) & (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (excess >= _MIN_STANDARD_ERRORS)
     best = totals.where(clear & (prior * toxic_share >= general_share / 2)).orderBy(excess.desc(), "feature")
-    return Lexicon(pd.Index([row["feature"] for row in best.take(at_most)], dtype=np.int64))
+    return Lexicon(pd.Index([row["feature"] for row in best.take(at_most)], dtype=np.int64), typical)
