@@ -4,6 +4,7 @@ import base64
 import csv
 import hmac
 import io
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from urllib.parse import parse_qsl, urlencode
@@ -153,6 +154,34 @@ def test_an_element_of_another_type_costs_no_other_element(spark):
     assert evaluate(spark, read["lines"], [body]) == [[("1", None), None, ("3", [("k",), None])]]
 
 
+def test_an_odd_part_changes_nothing_else_that_is_read(spark):
+    read = encodings.json_object("value", "id string, billing struct<email string>, lines array<struct<name string>>")
+    bodies = {
+        '{"id":7},"x":1': None,
+        '{"id":1.0}': ("1.0", None, None),
+        '{"id":1.0,"billing":[]}': ("1.0", None, None),
+        '{"id":1,"id":2,"lines":[{"name":"a"},7],"billing":{"email":"e"}}': ("2", ("e",), [("a",), None]),
+    }
+    assert evaluate(spark, read, bodies) == list(bodies.values())
+
+
+JSON_FRAGMENTS = ("{", "}", "[", "]", ",", ":", " ", '"a"', '"a":1', '"whole":true', '{"a":[1]}', "01", "NaN", "'a'", '"')
+
+
+@few_lists
+@given(lists_of(st.lists(st.sampled_from(JSON_FRAGMENTS), max_size=4).map("".join)))
+def test_the_same_texts_are_objects_as_for_python(spark, fragments):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    texts = [text for part in fragments for text in (part, f"{{{part}}}", f'{{"a":1}}{part}', f'{{"a":{part}}}')]
+    read = encodings.json_object("value", "a struct<b string>").isNotNull()
+    assert evaluate(spark, read, texts) == list(map(is_object, texts))
+
+
 @few_lists
 @given(lists_of(st.lists(st.text('a ,"\né', max_size=4), min_size=2, max_size=5)))
 def test_csv_records_come_back_as_they_were_written(spark, records):

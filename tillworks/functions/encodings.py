@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillworks.functions import ColumnOrName
 from tillworks.functions.lists import let
@@ -11,14 +12,21 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def _enclosed(text: ColumnOrName, schema: str) -> Column:
-    # Spark's reader salvages what it can from broken JSON and ignores what follows the first value.
-    # It reaches a member placed after the text only if the text is one sound value.
+def _ends_after_one_value(text: ColumnOrName) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
+def _as_member(text: ColumnOrName, schema: str) -> Column:
     return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')), schema, _STRICT_JSON)
 
 
 def _is_whole_json(text: ColumnOrName) -> Column:
-    return _enclosed(text, "whole boolean")["whole"]
+    """Spark's readers ignore whatever follows a first value, so the text is read both as a member and as an element.
+
+    Nothing but white space can follow a value in both places: a list ends at `]` and grows at a comma, and an
+    object allows only `}` or a comma.
+    """
+    return _as_member(text, "whole boolean")["whole"] & _ends_after_one_value(text)
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -26,25 +34,47 @@ def is_json_object(text: ColumnOrName) -> Column:
     return F.rlike(text, F.lit(r"\A\s*\{")) & _is_whole_json(text)
 
 
+def is_json_list(text: ColumnOrName) -> Column:
+    """True if the text is one JSON list; otherwise false or null."""
+    return F.rlike(text, F.lit(r"\A\s*\[")) & _is_whole_json(text)
+
+
 def json_object(text: ColumnOrName, schema: str) -> Column:
     """The members of a JSON object as a struct; null unless the text is one object.
 
     Declare scalars as strings, so that they read the same quoted or not. A member or list element of another
     type than the schema has is null. Only text with such a part, or broken text, is parsed again.
     """
-    # The ordinary reader gives up a whole list for one odd element. The variant reader refuses repeated names.
-    part_by_part = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema}>")
-    salvaged = F.when(is_json_object(text), F.coalesce(part_by_part, F.from_json(text, schema, _STRICT_JSON)))
-    return let(
-        _enclosed(text, f"value struct<{schema}>, whole boolean, flawed string"),
-        lambda read: F.when(read["whole"] & read["flawed"].isNull(), read["value"]).otherwise(salvaged),
-    )
+
+    def checked(read: Column) -> Column:
+        is_plain = read["whole"] & read["flawed"].isNull() & _ends_after_one_value(text)
+        return F.when(is_plain, read["value"]).when(is_json_object(text), _part_by_part(text, StructType.fromDDL(schema)))
+
+    return let(_as_member(text, f"value struct<{schema}>, whole boolean, flawed string"), checked)
+
+
+def _part_by_part(text: ColumnOrName, schema: StructType) -> Column:
+    """Read each nested member and list element alone, since Spark gives up a whole list for one odd element."""
+
+    def read(*fields: StructField) -> Column:
+        return F.from_json(text, StructType(list(fields)), _STRICT_JSON)
+
+    def member(field: StructField, scalars: Column) -> Column:
+        match field.dataType:
+            case StringType():
+                return scalars[field.name]
+            case ArrayType(elementType=StructType() as kind):
+                elements = read(StructField(field.name, ArrayType(StringType())))[field.name]
+                return F.transform(elements, lambda one: F.when(one.startswith("{"), _part_by_part(one, kind)))
+        return read(field)[field.name]
+
+    as_text = read(*(StructField(name, StringType()) for name in schema.names))
+    return let(as_text, lambda scalars: F.struct(*(member(field, scalars).alias(field.name) for field in schema)))
 
 
 def json_elements(text: ColumnOrName) -> Column:
     """The elements of a JSON list, each as text; empty unless the text is one list."""
-    opens_a_list = F.rlike(text, F.lit(r"\A\s*\["))
-    return or_empty(F.when(opens_a_list & _is_whole_json(text), F.from_json(text, "array<string>", _STRICT_JSON)))
+    return or_empty(F.when(is_json_list(text), F.from_json(text, "array<string>", _STRICT_JSON)))
 
 
 def form_values(text: ColumnOrName, names: list[str]) -> Column:
