@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -48,22 +47,14 @@ class Location:
         in_order = self._file_system.globStatus((self / pattern)._path)
         return in_order[-1].getPath().getName() if in_order else None
 
-    def files(self) -> list[Location]:
-        """The visible files at or below this path, which may be a glob. Many folders are listed on the cluster."""
-        listing = self.spark.read.text(self.path, recursiveFileLookup=True).inputFiles()
-        return [Location(self.spark, unquote(uri)) for uri in sorted(listing)]
-
     def size(self) -> int:
         """The number of bytes stored at or below this path."""
         return self._file_system.getContentSummary(self._path).getLength()
 
     def first_line(self) -> str:
-        """The first line of this UTF-8 file, unpacked if its name says so. The rest of the file is not read."""
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._file_system.getConf())
+        """The first line of this UTF-8 file."""
         stream = self._file_system.open(self._path)
         try:
-            if codec := codecs.getCodec(self._path):
-                stream = codec.createInputStream(stream)
             characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
             return self._java("java.io.BufferedReader")(characters).readLine() or ""
         finally:

@@ -214,13 +214,13 @@ def _export_of(table: str) -> Export:
     return EXPORTS[table]
 
 
-def load_export_files(run: Run, table: str, path: str, truncate: bool = False, multi_line: bool = True) -> Change:
+def load_export_files(run: Run, table: str, path: str, truncate: bool = False) -> Change:
     """Append the sound records in the CSV files at or below `path` to a table, emptying it first on request.
 
     A file that lacks a required column is refused: its records go to the rejects. Repeated records stay.
     """
     export = _export_of(table)
-    return _load(run, read_export_files(run.spark, path, export.headers, multi_line), export, truncate)
+    return _load(run, read_export_files(run.spark, path, export.headers), export, truncate)
 
 
 def load_export_records(run: Run, landing: Landing, table: str, truncate: bool = False) -> Change:

@@ -4,69 +4,67 @@ Both readers give one text column per required header, wherever it stood in its
 `refused`, which is true for the records of a file that lacks a required header.
 """
 
-import csv
-import re
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.folders import Location
 from tillworks.functions.encodings import csv_fields
 from tillworks.functions.lists import let
+from tillworks.functions.text import matches
 from tillworks.operators.lookup import lookup
 from tillworks.operators.projection import with_column_once
+from tillworks.operators.staging import stage_and_measure
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_OPENED = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}'
 
 
 def read_export_records(records: DataFrame, export_name: str, headers: Sequence[str]) -> DataFrame:
     """The fields of one export's landed records. Each distinct header line is taken apart only once."""
-
-    def places(found: Column) -> Column:
-        return F.transform(F.lit(list(headers)), lambda name: F.array_position(found, name).cast("int") - 1)
-
     records = records.where(F.col("export_name") == export_name)
-    layouts = records.select("header_line").distinct().withColumn("places", let(csv_fields("header_line"), places))
+    layouts = records.select("header_line").distinct().withColumn("places", _places(headers))
     placed = lookup(records, layouts, ["header_line"], spread_by="record_id")
-    return with_column_once(placed, "fields", csv_fields("record_line")).selectExpr(
-        "record_id",
-        "file_name",
-        "array_contains(places, -1) AS refused",
-        *(f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(headers)),
-    )
+    split = with_column_once(placed, "fields", csv_fields("record_line"))
+    return split.selectExpr("record_id", "file_name", *_named_fields(headers))
 
 
-def read_export_files(spark: SparkSession, path: str, headers: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_export_files(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
     """The fields of the headed UTF-8 CSV files at or below `path`, be they plain, `.gz` or `.bz2`.
 
-    Files that share a header are read in one scan, with a declared schema. A file is one task while fields
-    may hold newlines; pass `multi_line=False` to let Spark split large files that have none.
+    A first pass over the lines finds each file's header, and whether any field holds a newline. Only if one
+    does must a file be read by one task; otherwise large files are split.
     """
-
-    def scan(header_line: str, files: list[str]) -> DataFrame:
-        found = next(csv.reader([header_line])) or [""]
-        schema = ", ".join(f"field_{index} string" for index in range(len(found)))
-        sources = {name: f"field_{found.index(name)}" for name in headers if name in found}
-        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-        return spark.read.csv(literal_paths, schema, header=True, escape='"', multiLine=multi_line).selectExpr(
-            "_metadata.file_name",
-            f"{len(sources) < len(headers)} AS refused",
-            *(f"CAST({sources.get(name, 'NULL')} AS string) AS `{name}`" for name in headers),
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
+    )
+    files, size = stage_and_measure(
+        lines.groupBy("file_path").agg(
+            F.min_by("value", F.when(F.col("file_block_start") == 0, F.col("place"))).alias("header_line"),
+            F.bool_or(F.col("value").contains('"') & matches("value", _ENDS_INSIDE_QUOTES)).alias("multi_line"),
         )
+    )
+    width, multi_line = files.agg(F.max(F.size(csv_fields("header_line"))), F.bool_or("multi_line")).first()
+    if width is None:
+        raise FileNotFoundError(f"No export files in {path}")
+
+    schema = ", ".join(f"field_{index} string" for index in range(width))
+    records = spark.read.csv(path, schema, header=True, escape='"', multiLine=multi_line, recursiveFileLookup=True)
+    records = records.select("_metadata.file_path", "_metadata.file_name", F.array(*records.columns).alias("fields"))
+    layouts = files.select("file_path", _places(headers).alias("places"))
+    placed = lookup(records, layouts, ["file_path"], spread_by="fields", at_most_bytes=size)
+    return placed.selectExpr("file_name", *_named_fields(headers))
+
+
+def _places(headers: Sequence[str]) -> Column:
+    """Where each of the headers stands in `header_line`, from 0, or -1."""
+
+    def among(found: Column) -> Column:
+        return F.transform(F.lit(list(headers)), lambda name: F.array_position(found, name).cast("int") - 1)
 
-    return reduce(DataFrame.unionByName, (scan(*group) for group in _files_by_header(Location(spark, path)).items()))
+    return let(csv_fields("header_line"), among)
 
 
-def _files_by_header(folder: Location) -> dict[str, list[str]]:
-    if not (files := list(folder.files())):
-        raise FileNotFoundError(f"No export files in {folder.path}")
-    groups = defaultdict(list)
-    with ThreadPoolExecutor() as pool:
-        for file, line in zip(files, pool.map(Location.first_line, files), strict=True):
-            groups[line.removeprefix(_BYTE_ORDER_MARK)].append(file.path)
-    return groups
+def _named_fields(headers: Sequence[str]) -> list[str]:
+    named = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(headers))
+    return ["array_contains(places, -1) AS refused", *named]
