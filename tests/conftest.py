@@ -3,9 +3,9 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.support import LandingFolder, planned_as_large
+from tests.support import LandingFolder, plan_of, planned_as_large
 from tillworks.session import get_session
 from tillworks.sinks.warehouse import Warehouse
 
@@ -27,7 +27,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture
@@ -40,6 +42,25 @@ def folder(spark: SparkSession, tmp_path: Path) -> LandingFolder:
     return LandingFolder(spark, tmp_path / "landing")
 
 
+@pytest.fixture
+def run_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all that the test writes as Parquet or collects."""
+    plans, frames = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frames.collect
+
+    def note_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    def note_and_collect(rows: DataFrame) -> list:
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(frames, "collect", note_and_collect)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with planned_as_large(spark):

@@ -68,7 +68,7 @@ def plan_of(rows: DataFrame) -> str:
 
 def queued(warehouse: Warehouse, outbox: Table) -> list[tuple[str, str, dict]]:
     """The method, resource and decoded payload of the calls in an outbox, in the order of sending."""
-    rows = warehouse.read(outbox).orderBy("sequence", "position", "resource", "payload").collect()
+    rows = warehouse.read(outbox).orderBy("sequence", "event_at", "position", "resource", "payload").collect()
     return [(row.method, row.resource, json.loads(row.payload)) for row in rows]
 
 

@@ -112,10 +112,41 @@ def test_only_new_keys_are_appended(stocked, items):
 def test_accepted_and_rejected_records_add_up_to_the_input(warehouse, items):
     warehouse.execute(Run.replace, ITEMS, require(items((1, "a"), (2, None), (None, None)), "id", "name"))
     assert tuples(warehouse.read(ITEMS)) == [(1, "a")]
-    assert tuples(warehouse.rejects(ITEMS)) == [(2, None, ["no_name"]), (None, None, ["no_id", "no_name"])]
+    rejected = tuples(warehouse.rejects(ITEMS).drop("run_id"))
+    assert rejected == [(2, None, ["no_name"]), (None, None, ["no_id", "no_name"])]
     assert last_counts(warehouse, ITEMS) == {"read": 3, "accepted": 1, "rejected": 2, "written": 1}
 
 
+def test_every_load_keeps_its_rejects_under_its_run_id(warehouse, items):
+    for row in ((1, None), (2, "clean"), (3, None)):
+        warehouse.execute(Run.append, ITEMS, require(items(row), "name"))
+    first, _, last = (id for _, id in tuples(warehouse.run_log().where("event = 'ended'"), "logged_at", "run_id"))
+    assert tuples(warehouse.rejects(ITEMS), "id", "run_id") == [(1, first), (3, last)]
+    assert not warehouse.unused_folders()
+
+
+def test_amendments_rewrite_nothing_and_all_readers_and_writers_see_them(stocked, items):
+    first_folders = stocked.version().tables["items"].folders()
+    stocked.execute(Run.amend, ITEMS, items((2, "x"), (3, "d")))
+    stocked.execute(Run.amend, ITEMS, items((2, None)))
+    assert stocked.version().tables["items"].folders() == first_folders
+    amended = [(1, "a"), (2, None), (3, "d"), (11, "c")]
+    assert tuples(stocked.read(ITEMS)) == tuples(stocked.sql("SELECT * FROM {items}")) == amended
+
+    stocked.execute(Run.merge, ITEMS, items((3, "merged")))
+    assert tuples(stocked.read(ITEMS)) == [(1, "a"), (2, None), (3, "merged"), (11, "c")]
+    assert last_counts(stocked, ITEMS) == {"written": 1, "inserted": 0, "updated": 1}
+
+
+def test_compaction_merges_amendments_in_once_they_are_many(warehouse, items):
+    warehouse.execute(Run.append, OTHERS, items(*((id, "old") for id in range(20))))
+    for id, stay_apart in ((0, True), (1, False)):
+        warehouse.execute(Run.amend, OTHERS, items((id, "new")))
+        warehouse.execute(Run.compact, OTHERS.amendments.name)
+        assert bool(warehouse.version().tables[OTHERS.amendments.name]) == stay_apart
+    assert tuples(warehouse.read(OTHERS)) == [(id, "new" if id < 2 else "old") for id in range(20)]
+
+
 def test_added_columns_are_null_in_old_rows_and_stay(spark, stocked, items):
     wider = ITEMS.with_columns("note string")
     for _ in range(2):

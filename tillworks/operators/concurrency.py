@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -27,3 +29,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
                     spark.sparkContext.cancelJobsWithTag(tag)
                 raise error
     return [result.result() for result in results]
+
+
+def once[R](compute: Callable[[], R]) -> Callable[[], R]:
+    """A function that computes at its first call, and gives that result to all steps that call it side by side."""
+    turn, cached = Lock(), cache(compute)
+
+    def shared() -> R:
+        with turn:
+            return cached()
+
+    return shared

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import or_else
 from tillworks.functions.text import translate
-from tillworks.operators.staging import stage_and_measure
+from tillworks.operators.staging import stage, stage_and_measure
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 """The largest staged table that is sent to every executor."""
@@ -45,10 +45,11 @@ def lookup(
     The table is staged and measured. A small one is broadcast, unless the session has broadcasts turned off.
     Otherwise the rows of each hot key are cut into pieces by the column `spread_by`, and only the table's
     rows for those keys are repeated. Adaptive execution alone cannot do this: it leaves a skewed join whole
-    when one side comes straight from an aggregation, as most lookup tables do.
+    when one side comes straight from an aggregation, as most lookup tables do. The rows are then staged too, so
+    that finding the hot keys does not compute them a second time; pass only the columns that are needed.
 
     For a table that is cut from measured rows, their size can be passed as `at_most_bytes`. If even that is
-    small, the table is not staged.
+    small, the table is not staged. The rows are then taken to be stored already.
     """
     spark, size = rows.sparkSession, at_most_bytes
     if size is None or not may_broadcast(spark, size):
@@ -56,6 +57,8 @@ def lookup(
     if may_broadcast(spark, size):
         return rows.join(F.broadcast(table), list(key), how)
 
+    if at_most_bytes is None:
+        rows = stage(rows)
     fingerprint = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     all_pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = {value: ceil(share * all_pieces) for value, share in _hot_shares(rows, fingerprint).items()}

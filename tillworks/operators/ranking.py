@@ -66,6 +66,16 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], number: str) -> tup
     return sliced.withColumn(number, position).drop("slice", "slice_position"), sum(sizes.values())
 
 
+def numbered_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], number: str) -> DataFrame:
+    """All rows of every key, which must not be null, numbered from 1. A hot key is numbered in several slices."""
+    sliced = in_slices(rows, [*key, *order])
+    parts = sliced.groupBy(*key, "slice").agg(F.count("*").alias("_rows"), F.min("slice_position").alias("_first"))
+    in_earlier_slices = F.sum("_rows").over(Window.partitionBy(*key).orderBy("slice")) - F.col("_rows")
+    shifts = parts.select(*key, "slice", (in_earlier_slices - F.col("_first") + 1).alias("_shift"))
+    position = F.col("slice_position") + F.col("_shift")
+    return sliced.join(shifts, [*key, "slice"]).select(*rows.columns, position.alias(number))
+
+
 def paged(rows: DataFrame, order: Sequence[ColumnOrName], page_size: int) -> DataFrame:
     """All rows with their `row_no`, their `page` and the number of `total_pages`."""
     listing, count = numbered(rows, order, "row_no")

@@ -1,8 +1,8 @@
 """The calls that other systems should get, as rows.
 
 No task calls an API, since a retried task would call it twice. A job queues its calls in the same commit as
-its other writes. A sender makes them in order of `sequence`, which rises from run to run, and then of
-`position`, and passes on the idempotency key.
+its other writes. A sender makes them in order of `sequence`, which rises from run to run, then of `event_at`
+and `position`, and passes on the idempotency key.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,14 @@ from tillworks.functions import ColumnOrName
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
 
+_COLUMNS = """idempotency_key string, sequence bigint, event_at timestamp_ntz, position bigint, method string,
+    resource string, payload string"""
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def outbox(name: str) -> Table:
     """The table `<name>_outbox`."""
-    columns = "idempotency_key string, sequence bigint, position bigint, method string, resource string, payload string"
-    return Table(f"{name}_outbox", columns, key=("idempotency_key",))
+    return Table(f"{name}_outbox", _COLUMNS, key=("idempotency_key",))
 
 
 NOTIFICATION_OUTBOX = outbox("notification")
@@ -33,23 +34,26 @@ def calls(
     resource: Column | str,
     payload: Column,
     cause: Sequence[ColumnOrName],
+    event_at: Column | None = None,
     position: Column | int = 0,
 ) -> DataFrame:
     """One outbox row per row. `method` and `resource` are columns or constants, and `payload` is a struct.
 
     `cause` names the columns that tell this call from an equal one, such as the id of the request behind it.
-    `position` is needed where one run may have several calls that overwrite each other.
+    `event_at` and `position` are needed where one run may have several calls that overwrite each other.
     """
     described = rows.select(
         F.lit(method).alias("method"),
         F.lit(resource).alias("resource"),
         F.to_json(payload, _JSON_TIMES).alias("payload"),
         F.struct(*cause).alias("cause"),
+        F.lit(event_at).cast("timestamp_ntz").alias("event_at"),
         F.lit(position).alias("position"),
     )
     return described.select(
         F.sha2(F.to_json(F.struct("resource", "payload", "cause")), 256).alias("idempotency_key"),
         F.lit(run.start.number + 1).alias("sequence"),
+        "event_at",
         "position",
         "method",
         "resource",

@@ -1,7 +1,7 @@
 """The ways in which one run of a job changes tables.
 
 Every write goes to a new folder, and only the folders that hold replaced or deleted rows are rewritten.
-Rows marked with `reasons` are written to the table's rejects in the same pass.
+Rows marked with `reasons` are appended to the table's rejects in the same pass.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillworks.operators.concurrency import side_by_side
 from tillworks.operators.projection import conform
 from tillworks.operators.rejects import REASONS, is_accepted
 from tillworks.operators.staging import stage
-from tillworks.sinks.tables import Change, Snapshot, Table, holding_folder
+from tillworks.sinks.tables import AMENDMENTS, Change, Snapshot, Table, holding_folder
 from tillworks.sinks.versions import Version
 
 _WHOLE = "all"
@@ -27,6 +28,7 @@ _REJECTED = "rejected"
 _FEW_TASKS = 64
 _WRITERS_PER_PARTITION = 16
 _SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+_ROWS_PER_AMENDMENT = 10
 
 
 def rejects_name(table: Table) -> str:
@@ -57,6 +59,7 @@ class Run:
     """
 
     def __init__(self, start: Version):
+        self.id = uuid4().hex
         self.start = start
         self.spark = start.root.spark
         self.tables: dict[str, Snapshot] = {}
@@ -67,7 +70,10 @@ class Run:
 
     def read(self, table: Table) -> DataFrame:
         """The table as this run has left it so far."""
-        return self._snapshot(table).rows()
+        return self._version().rows(table)
+
+    def has_rows(self, table: Table) -> bool:
+        return bool(self._snapshot(table))
 
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows in the partitions of `keys`, and in their range of the table's first key column."""
@@ -78,7 +84,7 @@ class Run:
         ends = (end(first.name).cast("string") for end in (F.min, F.max))
         partitions, *bounds = keys.agg(F.collect_set(self._partition(table)), *ends).first()
         in_range = F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds))
-        return stored.only(partitions).rows().where(in_range)
+        return self._version().rows(table, lambda part: part.only(partitions).rows().where(in_range))
 
     def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys` in its columns."""
@@ -107,7 +113,7 @@ class Run:
 
     def replace(self, table: Table, rows: DataFrame, keep_if_empty: bool = False) -> Change:
         """Make the rows the whole table. With `keep_if_empty`, an empty input leaves the old rows."""
-        stored = self._snapshot(table)
+        stored = self._settled(table)
         written = self._write(table, rows, stored.schema)
         return self._apply(table, written, kept=stored if keep_if_empty and not written else stored.only(()))
 
@@ -116,7 +122,7 @@ class Run:
 
         Stored rows that meet the condition `window` are deleted too, unless there are no rows to write.
         """
-        stored, key = self._snapshot(table), list(table.key)
+        stored, key = self._settled(table), list(table.key)
         written = self._write(table, rows, stored.schema)
         updated, affected = 0, []
         if known := stored.only(written.partitions):
@@ -136,7 +142,7 @@ class Run:
 
     def replace_children(self, table: Table, rows: DataFrame, parents: DataFrame) -> Change:
         """Delete the rows that agree with a row of `parents` in its columns, then add the given rows."""
-        stored = self._snapshot(table)
+        stored = self._settled(table)
 
         def delete_children() -> Snapshot:
             if not stored:
@@ -150,20 +156,41 @@ class Run:
         written, kept = self.together(lambda: self._write(table, rows, stored.schema), delete_children)
         return self._apply(table, written, kept)
 
-    def accumulate(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
-        """Merge the rows, one per key, into what the table has for their keys.
+    def amend(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `merge`, but nothing is rewritten, so the cost is that of the rows. Returns them as written.
 
-        `combine` gets the new and the stored rows together, and reduces them to one per key again.
+        They are appended to the table's amendments, which readers apply and `compact` merges in.
         """
-        if self._snapshot(table):
-            rows = stage(conform(rows, table.schema))
-            known = self.read_matching(table, rows.select(*table.key))
-            rows = combine(rows.unionByName(conform(known, table.schema)))
-        return self.merge(table, rows)
+        target = table.amendments if self.has_rows(table) else table
+        if target.name in self.tables and self.has_rows(target):
+            raise RuntimeError(f"A run can amend {table.name} only once.")
+        return self.append(target, rows.withColumn("revision", F.lit(self.start.number))).written.rows().drop("revision")
+
+    def accumulate(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Amend the table with rows, one per key, that build on its own. Returns their keys' rows before and after.
+
+        `combine` gets the new and the stored rows together, told apart by `is_stored`, and reduces them to one
+        per key again.
+        """
+        if not self.has_rows(table):
+            return self.read(table), self.amend(table, rows)
+        new = stage(conform(rows, table.schema))
+        known = conform(self.read_matching(table, new.select(*table.key)), table.schema)
+        both = new.withColumn("is_stored", F.lit(False)).union(known.withColumn("is_stored", F.lit(True)))
+        return known, self.amend(table, combine(both))
 
     def compact(self, name: str) -> None:
-        """Gather the small folders that appends have left in each partition of a table. Large ones stay."""
+        """Gather the small folders that appends have left in each partition of a table. Large ones stay.
+
+        Amendments are merged into their table once they are a tenth as many, so a row pays for few rewrites.
+        """
         table = self._version().table(name)
+        if name.endswith(AMENDMENTS):
+            amended = self._version().table(name.removesuffix(AMENDMENTS))
+            if self.read(table).count() * _ROWS_PER_AMENDMENT >= self._snapshot(amended).rows().count():
+                self._settled(amended)
         if small := self._snapshot(table).small_folders(_SMALL_FOLDER_BYTES):
             self.tables[name] = self._rewrite(table, small, lambda old: old)
 
@@ -182,6 +209,15 @@ class Run:
     def _snapshot(self, table: Table) -> Snapshot:
         return self._version().snapshot(table)
 
+    def _settled(self, table: Table) -> Snapshot:
+        """The table's folders, once its amendments have been merged into them."""
+        if amendments := self._version().tables.get(table.amendments.name):
+            amended, counts = self._version().amended_rows(table), self.counts[table.name].copy()
+            self.tables[table.amendments.name] = amendments.only(())
+            self.merge(table, amended)
+            self.counts[table.name] = counts
+        return self._snapshot(table)
+
     def _apply(self, table: Table, written: Snapshot, kept: Snapshot) -> Change:
         change = Change(table.key, self._snapshot(table), written, kept)
         self.tables[table.name] = kept + written
@@ -216,10 +252,13 @@ class Run:
             self._count(table, written=count)
             return written
 
+        rows = rows.withColumn("run_id", F.lit(self.id))
         lineage = [column for column in rows.schema if column.name not in schema.names]
         written, count, rejected = self._store(table, conform(rows, StructType([*schema, *lineage])))
         self._count(table, read=count, rejected=rejected, accepted=count - rejected, written=count - rejected)
-        self.tables[rejects_name(table)] = written.only([_REJECTED])
+        with self._bookkeeping:
+            rejects = Table(rejects_name(table), written.schema.toNullable().toDDL())
+            self._apply(rejects, written.only([_REJECTED]), kept=self._snapshot(rejects))
         return replace(written.without([_REJECTED]), schema=schema)
 
     def _store(self, table: Table, rows: DataFrame) -> tuple[Snapshot, int, int]:

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from tillworks.folders import Location
 from tillworks.operators.projection import no_rows
 
+AMENDMENTS = "_amendments"
+
 
 def id_blocks(column: str) -> str:
     """Partition by ranges of an id, each 2^18 ids or 1.5% to 3% of the id wide, whichever is more.
@@ -24,6 +26,11 @@ def id_blocks(column: str) -> str:
     return f"shiftleft(shiftright({column}, {low_bits}), {low_bits})"
 
 
+def hash_buckets(column: str, buckets: int) -> str:
+    """Partition evenly by a key that has no useful order."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
 def months(column: str) -> str:
     """Partition by the calendar month of a date or time."""
     return f"year({column}) * 100 + month({column})"
@@ -50,6 +57,11 @@ class Table:
         """The same table with more columns, which read as null in the rows that were written without them."""
         return replace(self, columns=f"{self.columns}, {columns}")
 
+    @cached_property
+    def amendments(self) -> Table:
+        """The table to which streams append newer rows of this one. Of a key's rows, the highest `revision` counts."""
+        return replace(self.with_columns("revision bigint"), name=self.name + AMENDMENTS)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -59,6 +71,7 @@ class Snapshot:
     schema: StructType
     partition_by: str | None = None
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.partitions)
@@ -112,13 +125,9 @@ class Change:
     written: Snapshot
     kept: Snapshot
 
-    def replaceable(self) -> DataFrame:
-        """The earlier rows of the partitions that were written to, which include all that were replaced."""
-        return self.before.only(self.written.partitions).rows()
-
     def written_with_actions(self) -> DataFrame:
         """The written rows, with the `action` 'insert' for a new key and 'update' for a known one."""
-        known = self.replaceable().select(*self.key).distinct()
+        known = self.before.only(self.written.partitions).rows().select(*self.key).distinct()
         marked = self.written.rows().join(known.withColumn("action", F.lit("update")), list(self.key), "left")
         return marked.fillna({"action": "insert"})
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.folders import Location
+from tillworks.operators.projection import conform
+from tillworks.operators.ranking import first_per_key
 from tillworks.sinks.tables import Snapshot, Table
 
 VERSIONS_PER_FOLDER = 1000
@@ -28,6 +32,10 @@ def _last_file(root: Location) -> Location | None:
     return None
 
 
+def _snapshot(root: Location, schema: dict, partition_by: str, partitions: dict, key: Sequence[str] = ()) -> Snapshot:
+    return Snapshot(root, StructType.fromJson(schema), partition_by, partitions, tuple(key))
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a warehouse: its tables, and the last micro-batch that each stream has written."""
@@ -42,23 +50,34 @@ class Version:
         if not (file := _last_file(root)):
             return cls(root)
         saved = json.loads(file.first_line())
-        tables = {
-            name: Snapshot(root, StructType.fromJson(table["schema"]), table["partition_by"], table["partitions"])
-            for name, table in saved["tables"].items()
-        }
+        tables = {name: _snapshot(root, **table) for name, table in saved["tables"].items()}
         return cls(root, saved["number"], tables, saved["batches"])
 
     def table(self, name: str) -> Table:
         """A stored table by name, for code that does not have its declaration."""
         if name not in self.tables:
             raise LookupError(f"There is no table {name} in {self.root.path}")
-        return Table(name, self.tables[name].schema.toDDL(), partition_by=self.tables[name].partition_by)
+        stored = self.tables[name]
+        return Table(name, stored.schema.toDDL(), stored.key, stored.partition_by)
 
     def snapshot(self, table: Table) -> Snapshot:
         """The table's rows, with its stored columns and any that it has been declared with since."""
         stored = self.tables.get(table.name, Snapshot(self.root, table.schema, table.partition_by))
         added = [column for column in table.schema if column.name not in stored.schema.names]
-        return replace(stored, schema=StructType([*stored.schema, *added]))
+        return replace(stored, schema=StructType([*stored.schema, *added]), key=table.key)
+
+    def rows(self, table: Table, part: Callable[[Snapshot], DataFrame] = Snapshot.rows) -> DataFrame:
+        """The table's rows, or a `part` of them that is picked by key, with its amendments applied."""
+        rows = part(self.snapshot(table))
+        if not self.tables.get(table.amendments.name):
+            return rows
+        amended = self.amended_rows(table, part)
+        return rows.join(amended, list(table.key), "left_anti").select(rows.columns).union(amended)
+
+    def amended_rows(self, table: Table, part: Callable[[Snapshot], DataFrame] = Snapshot.rows) -> DataFrame:
+        """The latest amendment of each key."""
+        latest = first_per_key(part(self.snapshot(table.amendments)), table.key, [F.desc("revision")])
+        return conform(latest, self.snapshot(table).schema)
 
     def publish_next(self, tables: Mapping[str, Snapshot], batches: Mapping[str, int]) -> None:
         """Make the given tables and batches visible, all at once. Fails if another run got there first."""
@@ -70,6 +89,7 @@ class Version:
                     "schema": table.schema.jsonValue(),
                     "partition_by": table.partition_by,
                     "partitions": table.partitions,
+                    "key": table.key,
                 }
                 for name, table in {**self.tables, **tables}.items()
             },

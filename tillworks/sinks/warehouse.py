@@ -9,7 +9,6 @@ from datetime import UTC, datetime
 from string import Formatter
 from threading import Lock
 from typing import Concatenate
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +53,10 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows. A table that was never written is empty."""
-        return self.version().snapshot(table).rows()
+        return self.version().rows(table)
 
     def rejects(self, table: Table) -> DataFrame:
-        """The records that the latest load of the table skipped, with their `reasons`."""
+        """The records that loads of the table have skipped, with their `reasons` and the `run_id` of the load."""
         return self.read(self.version().table(rejects_name(table)))
 
     def sql(self, statement: str) -> DataFrame:
@@ -65,7 +64,7 @@ class Warehouse:
         version = self.version()
 
         def rows(name: str) -> DataFrame:
-            return self.run_log() if name == "run_log" else version.snapshot(version.table(name)).rows()
+            return self.run_log() if name == "run_log" else version.rows(version.table(name))
 
         names = {name for _, name, _, _ in Formatter().parse(statement) if name}
         return self.spark.sql(statement, **{name: rows(name) for name in names})
@@ -96,8 +95,8 @@ class Warehouse:
     @contextmanager
     def run(self, job: str) -> Iterator[Run]:
         """Commit what the block writes when it ends. If it raises, no table changes."""
-        entry = {"run_id": uuid4().hex, "job": job}
         run = Run(self.version())
+        entry = {"run_id": run.id, "job": job}
         self._log(**entry, event="started")
         try:
             with run_settings(self.spark), staging_scope():
