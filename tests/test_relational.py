@@ -11,6 +11,7 @@ import pytest
 from tests.support import EARLIER, LATEST, assert_same_rows, last_counts, run_sql, tuples
 from tillworks.defaults import AS_OF, PULL_START
 from tillworks.plans.relational import csv_loads, queries, refresh, stock, tables, upserts, validation
+from tillworks.sinks.tables import Table
 from tillworks.sources.landing import Landing
 from tillworks.statements import statement
 
@@ -55,7 +56,7 @@ class TestCsvLoads:
             warehouse.execute(csv_loads.load_export_files, "order_shipping", export, truncate)
         assert warehouse.read(tables.ORDER_SHIPPING).count() == rows
 
-    @pytest.mark.parametrize("table", ["customers", "orders", "subscription_items"])
+    @pytest.mark.parametrize("table", csv_loads.EXPORTS)
     def test_files_load_like_their_landed_records(self, spark, warehouse, data_root, tmp_path, table):
         files = defaultdict(list)
         for record in pq.read_table(data_root / "sf0.01" / "export_records.parquet").to_pylist():
@@ -125,6 +126,28 @@ class TestRefresh:
         counts = last_counts(warehouse, tables.ORDER_ITEMS)
         assert counts == {"read": 3, "accepted": 2, "rejected": 1, "written": 2, "inserted": 0, "updated": 2}
 
+    def test_each_kind_of_document_is_deduplicated_once(self, folder, warehouse, as_if_large, run_plans):
+        warehouse.execute(refresh.refresh_warehouse, folder.landing, skip=["stock"])
+        assert "".join(run_plans).count("FileScan parquet [fetch_id") == 4
+
+    def test_odd_documents_on_a_page_are_rejects_and_an_error_page_stops_the_run(self, spark, warehouse, tmp_path):
+        ada, bo = ({"id": id, "role": "customer", "email": f"{id}@example.com"} for id in (1, 2))
+        pages, pull = tmp_path / "customer_docs", Landing(spark, "unused", str(tmp_path))
+        pages.mkdir()
+        (pages / "1.json").write_text(json.dumps([ada, {"role": "customer"}, {**ada, "id": 3, "billing": []}, 7, None]))
+        (pages / "2.json").write_text(json.dumps([bo]))
+        warehouse.execute(refresh.refresh_customers, pull)
+
+        assert tuples(warehouse.read(tables.CUSTOMERS), "customer_id") == [(1,), (2,)]
+        rejects = warehouse.sql("SELECT fetch_id % 10, reasons[0] FROM {customer_docs_rejects}")
+        assert tuples(rejects) == [(1, "no_id"), (2, "odd_document"), (3, "odd_document"), (4, "no_id")]
+        assert last_counts(warehouse, Table("customer_docs", ""))["rejected"] == 4
+
+        (pages / "2.json").write_text('{"code": "rate_limited"}')
+        with pytest.raises(Exception, match="incomplete"):
+            warehouse.execute(refresh.refresh_customers, pull)
+        assert tuples(warehouse.read(tables.CUSTOMERS), "customer_id") == [(1,), (2,)]
+
     def test_json_pages_refresh_like_landed_tables(self, spark, warehouse, data_root, tmp_path):
         landed = data_root / "sf0.001"
         fetches = pq.read_table(landed / "subscription_docs.parquet").sort_by("fetch_id").to_pylist()
@@ -184,7 +207,7 @@ def test_a_changed_address_leaves_its_old_customer_row(folder, warehouse):
 
     customers = tuples(warehouse.read(tables.CUSTOMERS), "email", "first_name")
     assert customers == [("new@example.com", "Ada"), ("old@example.com", "Ada")]
-    assert tuples(warehouse.rejects(tables.CUSTOMERS), "customer_id", "reasons") == [(2, ["no_email"])]
+    assert tuples(warehouse.rejects(tables.CUSTOMERS), "customer_id", "reasons") == [(2, ["no_email"])] * 2
 
 
 def test_only_known_subscriptions_are_read_again_and_silent_ones_listed(folder, warehouse):

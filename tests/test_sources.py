@@ -53,6 +53,15 @@ class TestExports:
         found = read_export_files(spark, str(tmp_path), ["A"])
         assert tuples(found, "A") == [(str(number),) for number in range(len(names))]
 
+    def test_a_large_file_without_newlines_in_its_fields_is_split_over_tasks(self, spark, tmp_path):
+        (tmp_path / "large.csv").write_text("B,A\n" + "".join(f'"x, ""y""",{number:04}\n' for number in range(2000)))
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        records = read_export_files(session, str(tmp_path), ["A", "B"]).withColumn("task", F.spark_partition_id())
+        found = tuples(records, "A", "B", "task")
+        assert [row[:2] for row in found] == [(f"{number:04}", 'x, "y"') for number in range(2000)]
+        assert len({task for _, _, task in found}) > 2
+
     def test_landed_records_read_like_their_files(self, spark):
         landed = [
             {"export_name": export, "file_name": name, "header_line": header, "record_line": record}
@@ -71,8 +80,8 @@ class TestExports:
 class TestPages:
     @staticmethod
     def landing(spark, tmp_path, pages: dict[str, str]) -> Landing:
-        (tmp_path / "order_docs").mkdir()
         for name, page in pages.items():
+            (tmp_path / "order_docs" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "order_docs" / name).write_text(page)
         return Landing(spark, "unused", pages=str(tmp_path))
 
@@ -89,11 +98,27 @@ class TestPages:
         assert tuples(orders) == [(1, "completed", None, [2], ["[1]"]), (2, None, "5.5", None, None)]
 
     # The first page is deliberately broken JSON, made up for the test.
-    @pytest.mark.parametrize("page", [{"1.json": '[{"id": 1}, {"id'}, {"orders.json": '[{"id": 1}]'}])
-    def test_a_page_that_is_cut_off_or_has_no_number_fails_the_read(self, spark, tmp_path, page):
-        landing = self.landing(spark, tmp_path, page)
-        with pytest.raises((PySparkException, Py4JJavaError)):
-            landing.read("order_docs").collect()
+    @pytest.mark.parametrize(
+        ("name", "page", "problem"),
+        [
+            ("1.json", '[{"id": 1}, {"id', "incomplete"),
+            ("1.json", '{"code": "rate_limited"}', "incomplete"),
+            ("orders.json", '[{"id": 1}]', "No page number"),
+            ("1.json", '[{"id": 1}, {"id": 2}, {"id": 3}]', "Too many documents"),
+            ("pull=monday/1.json", '[{"id": 1}]', "No readable time"),
+        ],
+    )
+    def test_a_page_that_cannot_be_trusted_fails_the_read(self, spark, tmp_path, monkeypatch, name, page, problem):
+        monkeypatch.setattr("tillworks.sources.pages.PAGE_CAPACITY", 2)
+        with pytest.raises((PySparkException, Py4JJavaError), match=problem):
+            self.landing(spark, tmp_path, {name: page}).read("order_docs").collect()
+
+    def test_a_page_was_fetched_when_its_pull_was(self, spark, tmp_path):
+        names = ("pull=2025-03-10/1.json", "pull=2025-03-19T0930/2.json", "3.json")
+        landing = self.landing(spark, tmp_path, {name: f'[{{"id": {id}}}]' for id, name in enumerate(names, 1)})
+        fetched = tuples(landing.since(LATEST).read("order_docs"), "id", "fetched_at")
+        assert fetched == [(2, datetime(2025, 3, 19, 9, 30)), (3, LATEST)]
+        assert tuples(landing.before(LATEST).read("order_docs"), "id", "fetched_at") == [(1, EARLIER)]
 
 
 class TestLanding:

@@ -9,16 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.defaults import PULL_START
 from tillworks.functions.times import moment, time
+from tillworks.sinks.run import Run
+from tillworks.sinks.tables import Table
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sources.landing import Landing
+from tillworks.sources.landing import Landing, current, current_where
+from tillworks.sources.schemas import TABLES
 
 
-def recent_orders(pull: Landing, as_of: datetime | None, days: int, by: Sequence[str] = ("date_created",)) -> DataFrame:
+def fetches_of(run: Run, pull: Landing, name: str) -> DataFrame:
+    """The pull's fetches. Pages are parsed once, and what is no document there goes to `<name>_rejects`."""
+    if not pull.pages:
+        return pull.read(name)
+    landed = Table(name, TABLES[name])
+    return run.screen(landed, pull.page_elements(name)).select(landed.schema.names)
+
+
+def documents_of(run: Run, pull: Landing, name: str) -> DataFrame:
+    """The last fetch of each of the pull's documents."""
+    return current(fetches_of(run, pull, name))
+
+
+def recent_orders(
+    run: Run, pull: Landing, as_of: datetime | None, days: int, by: Sequence[str] = ("date_created",)
+) -> DataFrame:
     """The pull's orders whose times `by` all lie less than `days` before `as_of`. Without `as_of`, all orders."""
     if as_of is None:
-        return pull.current("order_docs")
+        return documents_of(run, pull, "order_docs")
     cutoff = moment(as_of - timedelta(days=days))
-    return pull.current_where("order_docs", reduce(and_, (time(field) > cutoff for field in by)))
+    return current_where(fetches_of(run, pull, "order_docs"), reduce(and_, (time(field) > cutoff for field in by)))
 
 
 def replay[R](spark: SparkSession, data_dir: str, job: Callable[..., R], **options: object) -> R:

@@ -78,10 +78,15 @@ def subscription_columns(text: TextRule) -> list[Column]:
     ]
 
 
-def product_lines(documents: DataFrame, *more_fields: str) -> DataFrame:
-    """One row per product `line`, with the fields that every table of lines needs."""
+def line_fields(*more_fields: str) -> Column:
+    """A document's product lines, cut down to the fields that every table of lines needs."""
     fields = ("id", "name", "product_id", "variation_id", "sku", "quantity", *_LINE_AMOUNTS, *more_fields)
-    return lines_of(documents, with_fields("line_items", *fields))
+    return with_fields("line_items", *fields)
+
+
+def product_lines(documents: DataFrame, *more_fields: str) -> DataFrame:
+    """One row per product `line`."""
+    return lines_of(documents, line_fields(*more_fields))
 
 
 def line_columns() -> list[Column]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillworks.operators.projection import lines_of
 from tillworks.operators.ranking import first_per_key
 from tillworks.operators.rejects import require
 from tillworks.operators.staging import stage
-from tillworks.plans.pulls import recent_orders
+from tillworks.plans.pulls import documents_of, fetches_of, recent_orders
 from tillworks.plans.relational import flatten, tables
 from tillworks.plans.relational.stock import STOCK_DAYS, refresh_stock
 from tillworks.sinks.run import Run
@@ -24,7 +25,7 @@ from tillworks.sources.landing import Landing
 ORDER_DAYS = 30
 STEPS = ("customers", "products", "stock", "subscriptions", "subscription_items", "subscription_shipping", "orders")
 
-_UNUSED_ORDER_FIELDS = ("customer_note", "customer_user_agent", "payment_url", "coupon_lines", "meta_data")
+_UNUSED_FIELDS = ("customer_note", "customer_user_agent", "payment_url", "coupon_lines", "meta_data")
 
 
 def customer_rows(fetches: DataFrame) -> DataFrame:
@@ -106,27 +107,28 @@ def _shipping_rows(documents: DataFrame, parent_id: str, line_id: str) -> DataFr
 
 def refresh_customers(run: Run, pull: Landing) -> Change:
     """Make the pull's customers and subscribers the whole table."""
-    return run.replace(tables.CUSTOMERS, customer_rows(pull.read("customer_docs")))
+    return run.replace(tables.CUSTOMERS, customer_rows(fetches_of(run, pull, "customer_docs")))
 
 
 def refresh_products(run: Run, pull: Landing) -> Change:
     """Make the pull's named products the whole table."""
-    return run.replace(tables.PRODUCTS, product_rows(pull.current("product_docs")))
+    return run.replace(tables.PRODUCTS, product_rows(documents_of(run, pull, "product_docs")))
 
 
 def refresh_subscriptions(run: Run, pull: Landing) -> Change:
     """Make the pull's subscriptions the whole table."""
-    return run.replace(tables.SUBSCRIPTIONS, subscription_rows(pull.current("subscription_docs")))
+    return run.replace(tables.SUBSCRIPTIONS, subscription_rows(documents_of(run, pull, "subscription_docs")))
 
 
 def refresh_subscription_items(run: Run, pull: Landing) -> Change:
     """Make the product lines of the pull's subscriptions the whole table."""
-    return run.replace(tables.SUBSCRIPTION_ITEMS, subscription_item_rows(pull.current("subscription_docs")))
+    return run.replace(tables.SUBSCRIPTION_ITEMS, subscription_item_rows(documents_of(run, pull, "subscription_docs")))
 
 
 def refresh_subscription_shipping(run: Run, pull: Landing) -> Change:
     """Make the shipping lines of the pull's subscriptions the whole table."""
-    return run.replace(tables.SUBSCRIPTION_SHIPPING, subscription_shipping_rows(pull.current("subscription_docs")))
+    subscriptions = documents_of(run, pull, "subscription_docs")
+    return run.replace(tables.SUBSCRIPTION_SHIPPING, subscription_shipping_rows(subscriptions))
 
 
 def refresh_orders(
@@ -138,17 +140,17 @@ def refresh_orders(
     any recent order is taken for a failed one and deletes nothing.
     """
     window = F.col("order_date") >= moment(as_of - timedelta(days=days)) if as_of and drop_vanished else None
-    return run.merge(tables.ORDERS, order_rows(recent_orders(pull, as_of, days)), window)
+    return run.merge(tables.ORDERS, order_rows(recent_orders(run, pull, as_of, days)), window)
 
 
 def refresh_order_items(run: Run, pull: Landing, as_of: datetime | None = None, days: int = ORDER_DAYS) -> Change:
     """Replace all product lines of the recent orders, so that lines removed in the shop disappear."""
-    return _replace_items(run, recent_orders(pull, as_of, days))
+    return _replace_items(run, recent_orders(run, pull, as_of, days))
 
 
 def refresh_order_shipping(run: Run, pull: Landing, as_of: datetime | None = None, days: int = ORDER_DAYS) -> Change:
     """Replace all shipping lines of the recent orders."""
-    return _replace_shipping(run, recent_orders(pull, as_of, days))
+    return _replace_shipping(run, recent_orders(run, pull, as_of, days))
 
 
 def _replace_items(run: Run, orders: DataFrame) -> Change:
@@ -160,10 +162,9 @@ def _replace_shipping(run: Run, orders: DataFrame) -> Change:
 
 
 def _refresh_orders_with_lines(run: Run, pull: Landing, as_of: datetime | None, days: int) -> None:
-    """Pick the recent orders once for all three tables. A whole history is cheaper to scan again than to copy."""
-    orders = recent_orders(pull, as_of, days)
-    if as_of:
-        orders = stage(orders.drop(*_UNUSED_ORDER_FIELDS))
+    """Pick the recent orders once for all three tables."""
+    recent = recent_orders(run, pull, as_of, days)
+    orders = stage(recent.drop(*_UNUSED_FIELDS).withColumn("line_items", flatten.line_fields()))
     run.together(
         lambda: run.merge(tables.ORDERS, order_rows(orders)),
         lambda: _replace_items(run, orders),
@@ -171,6 +172,20 @@ def _refresh_orders_with_lines(run: Run, pull: Landing, as_of: datetime | None,
     )
 
 
+def _refresh_subscriptions_with_lines(run: Run, pull: Landing, skip: Collection[str]) -> None:
+    """Pick the current subscriptions once for those of the three tables that are not skipped."""
+    mappings = {
+        tables.SUBSCRIPTIONS: subscription_rows,
+        tables.SUBSCRIPTION_ITEMS: subscription_item_rows,
+        tables.SUBSCRIPTION_SHIPPING: subscription_shipping_rows,
+    }
+    if wanted := [table for table in mappings if table.name not in skip]:
+        used = {"billing": F.struct("billing.email"), "line_items": flatten.line_fields("tax_class", "taxes")}
+        documents = documents_of(run, pull, "subscription_docs").drop(*_UNUSED_FIELDS, "shipping")
+        subscriptions = stage(documents.withColumns(used))
+        run.together(*(partial(run.replace, table, mappings[table](subscriptions)) for table in wanted))
+
+
 def refresh_warehouse(
     run: Run,
     pull: Landing,
@@ -190,8 +205,6 @@ def refresh_warehouse(
         "stock": lambda: refresh_stock(run, pull, as_of, stock_days),
         "customers": lambda: refresh_customers(run, pull),
         "products": lambda: refresh_products(run, pull),
-        "subscriptions": lambda: refresh_subscriptions(run, pull),
-        "subscription_items": lambda: refresh_subscription_items(run, pull),
-        "subscription_shipping": lambda: refresh_subscription_shipping(run, pull),
+        "all_subscription_tables": lambda: _refresh_subscriptions_with_lines(run, pull, skip),
     }
     run.together(*(refresh for step, refresh in work.items() if step not in skip))

@@ -4,7 +4,7 @@
 is null in rows from the other kind of source.
 """
 
-from tillworks.sinks.tables import Table, id_blocks, months
+from tillworks.sinks.tables import Table, hash_buckets, id_blocks, months
 from tillworks.sources.provider import STOCK_MEASURES
 
 SHIPPING_FIELDS = ("first_name", "last_name", "company", "address_1", "address_2", "city", "postcode", "country")
@@ -20,6 +20,7 @@ CUSTOMERS = Table(
     """record_id bigint, customer_id bigint, email string, first_name string, last_name string, phone string,
     company string, date_registered timestamp_ntz""",
     key=("email",),
+    partition_by=hash_buckets("email", 16),
 )
 PRODUCTS = Table(
     "products",
@@ -49,12 +50,14 @@ SUBSCRIPTIONS = Table(
     billing_interval bigint, billing_period string, start_date timestamp_ntz, next_payment_date timestamp_ntz,
     end_date timestamp_ntz""",
     key=("subscription_id",),
+    partition_by=id_blocks("subscription_id"),
 )
 SUBSCRIPTION_ITEMS = Table(
     "subscription_items",
     f"""record_id bigint, subscription_id bigint, line_no int, subscription_item_id bigint, {_LINE_COLUMNS},
     line_tax_data string""",
     key=("subscription_item_id",),
+    partition_by=id_blocks("subscription_item_id"),
 )
 SUBSCRIPTION_SHIPPING = Table(
     "subscription_shipping",

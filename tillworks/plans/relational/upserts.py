@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import first_non_empty, non_empty, non_zero, or_else
@@ -12,7 +12,7 @@ from tillworks.functions.times import time
 from tillworks.operators.projection import lines_of
 from tillworks.operators.ranking import first_per_key
 from tillworks.operators.rejects import REASONS, is_accepted, reasons, require
-from tillworks.plans.pulls import recent_orders
+from tillworks.plans.pulls import documents_of, recent_orders
 from tillworks.plans.relational import flatten, tables
 from tillworks.plans.relational.validation import line_reasons, shipping_line_reasons
 from tillworks.sinks.run import Run
@@ -67,12 +67,15 @@ def product_rows(products: DataFrame) -> DataFrame:
     return require(rows, "name", "created_date", "modified_date")
 
 
+def schedule_date(name: str) -> Column:
+    """One of a subscription's dates, from its GMT fields or else from its older ones."""
+    chains = flatten.SCHEDULE_FIELDS[name], FALLBACK_SCHEDULE_FIELDS[name]
+    return F.coalesce(*(time(first_non_empty(*fields)) for fields in chains)).alias(name)
+
+
 def subscription_rows(subscriptions: DataFrame) -> DataFrame:
-    """One row per subscription, with each date from its GMT fields or else from its older ones."""
-    dates = (
-        F.coalesce(time(first_non_empty(*fields)), time(first_non_empty(*FALLBACK_SCHEDULE_FIELDS[name]))).alias(name)
-        for name, fields in flatten.SCHEDULE_FIELDS.items()
-    )
+    """One row per subscription. It needs a start date."""
+    dates = map(schedule_date, flatten.SCHEDULE_FIELDS)
     return require(subscriptions.select(*flatten.subscription_columns(non_empty), *dates), "start_date")
 
 
@@ -133,30 +136,30 @@ def _last_of_repeats(lines: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return lines.withColumn("_last", last_sound).withColumn(REASONS, F.coalesce(REASONS, repeated)).drop("_last")
 
 
-def _changed_orders(pull: Landing, as_of: datetime | None, days: int) -> DataFrame:
-    return recent_orders(pull, as_of, days, by=("date_created", "date_modified"))
+def _changed_orders(run: Run, pull: Landing, as_of: datetime | None, days: int) -> DataFrame:
+    return recent_orders(run, pull, as_of, days, by=("date_created", "date_modified"))
 
 
 def upsert_customers(run: Run, pull: Landing) -> Change:
     """Upsert customers by e-mail address. Of several accounts with one address, the last fetched counts."""
-    rows = run.screen(tables.CUSTOMERS, customer_rows(pull.current("customer_docs")))
+    rows = run.screen(tables.CUSTOMERS, customer_rows(documents_of(run, pull, "customer_docs")))
     return run.merge(tables.CUSTOMERS, first_per_key(rows, ["email"], [F.desc("fetch_id")]))
 
 
 def upsert_customers_from_orders(run: Run, pull: Landing) -> Change:
     """Upsert customers from the oldest order of each address, for when the shop's list is unavailable."""
-    rows = run.screen(tables.CUSTOMERS, buyer_rows(pull.current("order_docs")))
+    rows = run.screen(tables.CUSTOMERS, buyer_rows(documents_of(run, pull, "order_docs")))
     return run.merge(tables.CUSTOMERS, first_per_key(rows, ["email"], ["date_registered", "order_id"]))
 
 
 def upsert_products(run: Run, pull: Landing) -> Change:
     """Upsert the products that have a name and both dates."""
-    return run.merge(tables.PRODUCTS, product_rows(pull.current("product_docs")))
+    return run.merge(tables.PRODUCTS, product_rows(documents_of(run, pull, "product_docs")))
 
 
 def upsert_subscriptions(run: Run, pull: Landing) -> Change:
     """Upsert the subscriptions for which some field gives a start date."""
-    return run.merge(tables.SUBSCRIPTIONS, subscription_rows(pull.current("subscription_docs")))
+    return run.merge(tables.SUBSCRIPTIONS, subscription_rows(documents_of(run, pull, "subscription_docs")))
 
 
 def upsert_subscription_items(run: Run, pull: Landing, known_only: bool = False) -> Change:
@@ -165,7 +168,7 @@ def upsert_subscription_items(run: Run, pull: Landing, known_only: bool = False)
     With `known_only`, just the subscriptions that already have a line are read, and those of them that the
     pull lacks are listed in `unanswered_subscriptions`.
     """
-    subscriptions = pull.current("subscription_docs")
+    subscriptions = documents_of(run, pull, "subscription_docs")
     if known_only:
         known = run.read(tables.SUBSCRIPTION_ITEMS).selectExpr("subscription_id AS id").distinct()
         unanswered = known.join(subscriptions, "id", "left_anti").selectExpr("id AS subscription_id")
@@ -178,14 +181,14 @@ def upsert_subscription_items(run: Run, pull: Landing, known_only: bool = False)
 
 def upsert_orders(run: Run, pull: Landing, as_of: datetime | None = None, days: int = ORDER_DAYS) -> Change:
     """Upsert the orders both created and modified in the last `days`; without `as_of`, all of the pull."""
-    return run.merge(tables.ORDERS, order_rows(_changed_orders(pull, as_of, days)))
+    return run.merge(tables.ORDERS, order_rows(_changed_orders(run, pull, as_of, days)))
 
 
 def upsert_order_items(run: Run, pull: Landing, as_of: datetime | None = None, days: int = ORDER_DAYS) -> Change:
     """Upsert the product lines of those orders. A line that vanished from its order stays."""
-    return run.merge(tables.ORDER_ITEMS, order_item_rows(_changed_orders(pull, as_of, days)))
+    return run.merge(tables.ORDER_ITEMS, order_item_rows(_changed_orders(run, pull, as_of, days)))
 
 
 def upsert_order_shipping(run: Run, pull: Landing, as_of: datetime | None = None, days: int = ORDER_DAYS) -> Change:
     """Upsert the shipping lines of those orders. A line that vanished from its order stays."""
-    return run.merge(tables.ORDER_SHIPPING, order_shipping_rows(_changed_orders(pull, as_of, days)))
+    return run.merge(tables.ORDER_SHIPPING, order_shipping_rows(_changed_orders(run, pull, as_of, days)))

@@ -8,12 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.functions.text import email_key
 from tillworks.functions.times import moment
 from tillworks.operators.lookup import lookup, may_broadcast
 from tillworks.operators.projection import given_rows
 from tillworks.operators.ranking import first_per_key
+from tillworks.operators.rejects import is_accepted
 from tillworks.operators.staging import stage_and_measure
 from tillworks.sources.pages import read_pages
 from tillworks.sources.schemas import DOCUMENTS, EVENT_TIMES, TABLES
@@ -24,11 +26,23 @@ def current(fetches: DataFrame) -> DataFrame:
     return first_per_key(fetches, ["id"], [F.desc("fetch_id")])
 
 
+def current_where(fetches: DataFrame, condition: Column) -> DataFrame:
+    """The current documents that meet a condition which few of them meet.
+
+    Only the fetches that meet it are shuffled whole. The others take part with their two ids alone, to
+    show whether a candidate has been superseded.
+    """
+    last_fetches = fetches.groupBy(F.col("id").alias("_id")).agg(F.max("fetch_id").alias("_last"))
+    is_last = (F.col("id") == F.col("_id")) & (F.col("fetch_id") >= F.col("_last"))
+    return current(fetches.where(condition)).join(last_fetches, is_last, "left_semi")
+
+
 @dataclass(frozen=True)
 class Landing:
     """The tables `<folder>/<name>.parquet`, or the part of them that was fetched in some period.
 
-    With `pages`, shop documents come from the JSON pages in `<pages>/<name>/` instead.
+    With `pages`, shop documents come from the JSON pages in `<pages>/<name>/` instead. Pages whose path names
+    no pull count as fetched at the start of the period.
     """
 
     spark: SparkSession
@@ -46,9 +60,14 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         """All rows of a table. The period applies to the tables that record when a row was fetched."""
         if self.pages and name in DOCUMENTS:
-            rows = read_pages(self.spark, f"{self.pages}/{name}", DOCUMENTS[name])
-        else:
-            rows = self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+            return self.page_elements(name).where(is_accepted()).select(StructType.fromDDL(TABLES[name]).names)
+        return self._in_period(self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet"))
+
+    def page_elements(self, name: str) -> DataFrame:
+        """All that the pages of a document table hold, with `reasons` where it is no document."""
+        return self._in_period(read_pages(self.spark, f"{self.pages}/{name}", DOCUMENTS[name], self.fetched_since))
+
+    def _in_period(self, rows: DataFrame) -> DataFrame:
         if self.fetched_since and "fetched_at" in rows.columns:
             rows = rows.where(F.col("fetched_at") >= moment(self.fetched_since))
         if self.fetched_before and "fetched_at" in rows.columns:
@@ -60,14 +79,8 @@ class Landing:
         return current(self.read(name))
 
     def current_where(self, name: str, condition: Column) -> DataFrame:
-        """The current documents that meet a condition which few of them meet.
-
-        Only the fetches that meet it are shuffled whole. The others take part with their two ids alone, to
-        show whether a candidate has been superseded.
-        """
-        last_fetches = self.read(name).groupBy(F.col("id").alias("_id")).agg(F.max("fetch_id").alias("_last"))
-        is_last = (F.col("id") == F.col("_id")) & (F.col("fetch_id") >= F.col("_last"))
-        return current(self.read(name).where(condition)).join(last_fetches, is_last, "left_semi")
+        """The current documents in a table that meet a condition which few of them meet."""
+        return current_where(self.read(name), condition)
 
     def current_among(self, name: str, ids: DataFrame) -> DataFrame:
         """The current documents whose id is in the one column of `ids`, which may repeat and miss.

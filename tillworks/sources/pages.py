@@ -1,35 +1,66 @@
 """Shop documents as the API pages them out: one JSON list per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.encodings import is_json_list, json_object
 from tillworks.functions.numbers import integer
+from tillworks.functions.times import moment
+from tillworks.operators.projection import with_column_once
+from tillworks.operators.rejects import reasons
 
 PAGE_CAPACITY = 1_000_000
+"""The `fetch_id` values that each page number has for its documents."""
 
 _PAGE_NUMBER = r"(?:/page=(?=[0-9]+/[^/]*\z)|(?=[0-9]+\.json\z))([0-9]+)"
+_PULL = r"/pull=([^/]*)/"
+_PAST_THE_LAST_PAGE = r"(?:invalid_page_number|page_out_of_range)\z"
 
 
-def read_pages(spark: SparkSession, folder: str, document: str) -> DataFrame:
-    """The documents in the files below a folder, with `fetch_id` and `fetched_at`.
+def read_pages(spark: SparkSession, folder: str, document: str, pulled_at: datetime | None = None) -> DataFrame:
+    """Every element of the pages below a folder, with `fetch_id`, `fetched_at` and its `file`.
 
     A file's path has its page number, as in `orders-17.json` or `page=17/orders.json`. Page numbers must rise
-    from pull to pull, as they decide which fetch of a document is the last. Ids and quantities may be quoted.
-    A document without an id is passed over, and so is a page that holds an error object instead of a list. A
-    page that is not JSON fails the read: going on would make a full refresh delete that page's documents.
+    from pull to pull, as they decide which fetch of a document is the last. A folder such as
+    `pull=2025-03-17` or `pull=2025-03-17T0930` says when its pages were fetched; otherwise `pulled_at` does.
+
+    Ids and quantities may be quoted. An element that has no id, or not the shape of a document, is marked with
+    `reasons` and keeps its `element` text. A page that is no list fails the read, unless it is the shop's answer
+    to asking past the last page: going on would make a full refresh delete that page's documents.
     """
-    as_text = f"array<struct<{document.replace('bigint', 'string')}>>"
     pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    number = integer(F.regexp_extract("_metadata.file_path", _PAGE_NUMBER, 1))
-    unnumbered = F.raise_error(F.concat(F.lit("No page number in "), "_metadata.file_path"))
-    documents = pages.select(
-        F.coalesce(number, unnumbered).alias("page"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.posexplode(F.from_json("value", as_text, {"mode": "FAILFAST"})).alias("position", "document"),
+    elements = pages.selectExpr("value", "_metadata.file_path AS file").select(
+        "file",
+        F.coalesce(integer(F.regexp_extract("file", _PAGE_NUMBER, 1)), _failure("No page number")).alias("page"),
+        _fetched_at(pulled_at).alias("fetched_at"),
+        F.posexplode(_elements()).alias("position", "element"),
     )
-    typed = documents.select(
-        (F.col("page") * PAGE_CAPACITY + F.col("position")).alias("fetch_id"),
-        "fetched_at",
-        F.col("document").try_cast(f"struct<{document}>").alias("document"),
+    as_text = f"{document.replace('bigint', 'string')}, flawed string"
+    read = F.from_json("element", as_text, {"columnNameOfCorruptRecord": "flawed"})
+    place = F.when(F.col("position") < PAGE_CAPACITY, F.col("position")).otherwise(_failure("Too many documents"))
+    typed = with_column_once(elements, "document", read.try_cast(f"struct<{document}, flawed string>")).select(
+        (F.col("page") * PAGE_CAPACITY + place).alias("fetch_id"), "fetched_at", "document.*", "file", "element"
     )
-    return typed.select("fetch_id", "fetched_at", "document.*").where(F.col("id").isNotNull())
+    is_odd = F.isnotnull("flawed")
+    marked = typed.select("*", reasons({"odd_document": is_odd, "no_id": ~is_odd & F.isnull("id")}))
+    return marked.withColumn("element", F.when(F.isnotnull("reasons"), F.col("element"))).drop("flawed")
+
+
+def _failure(problem: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{problem} in "), "file"))
+
+
+def _elements() -> Column:
+    return (
+        F.when(is_json_list("value"), F.from_json("value", "array<string>"))
+        .when(json_object("value", "code string")["code"].rlike(_PAST_THE_LAST_PAGE), F.array())
+        .otherwise(_failure("The pull is incomplete: no list of documents"))
+    )
+
+
+def _fetched_at(default: datetime | None) -> Column:
+    stated = F.regexp_replace(F.regexp_extract("file", _PULL, 1), r"T([0-9]{2})([0-9]{2})\z", " $1:$2")
+    dated = F.coalesce(stated.try_cast("timestamp_ntz"), _failure("No readable time of the pull"))
+    return F.when(F.col("file").rlike(_PULL), dated).otherwise(moment(default) if default else None)
