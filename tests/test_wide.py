@@ -20,7 +20,7 @@ def test_a_backfill_takes_whole_years_and_can_be_repeated(folder, warehouse):
 
     assert tuples(warehouse.read(WIDE_ORDERS), "order_id") == [(1,), (2,)]
     assert tuples(warehouse.read(merges.BACKFILLED_YEARS)) == [(2022, 0, 1), (2023, 1, 0)]
-    assert tuples(warehouse.rejects(WIDE_ORDERS), "order_id", "reasons") == [(4, ["no_date_created"])]
+    assert tuples(warehouse.rejects(WIDE_ORDERS), "order_id", "reasons") == [(4, ["no_date_created"])] * 2
 
 
 def test_line_lists_stay_aligned_and_text_stays_as_written(folder, warehouse):

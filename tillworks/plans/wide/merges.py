@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.lists import each
 from tillworks.functions.nulls import or_else
 from tillworks.operators.rejects import require
-from tillworks.plans.pulls import recent_orders
-from tillworks.plans.wide.tables import WIDE_ORDERS, WIDE_SUBSCRIPTIONS, wide_orders, wide_subscriptions
+from tillworks.plans.pulls import documents_of, recent_orders
+from tillworks.plans.wide.tables import FETCHED_ORDERS, WIDE_SUBSCRIPTIONS, wide_orders, wide_subscriptions
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change, Table
 from tillworks.sources.landing import Landing
@@ -28,12 +28,22 @@ def backfill_orders(run: Run, pull: Landing, first_year: int = 2020, last_year:
     An order that has no readable date could belong to any year, and goes to the rejects.
     """
     may_be_wanted = or_else(F.year("date_created").between(first_year, last_year), True)
-    rows = wide_orders(pull.current("order_docs")).where(may_be_wanted)
-    change = run.merge(WIDE_ORDERS, require(rows, "order_id", "date_created"))
+    rows = wide_orders(documents_of(run, pull, "order_docs"), "fetch_id").where(may_be_wanted)
+    change = _merge_orders(run, require(rows, "order_id", "date_created"))
     run.merge(BACKFILLED_YEARS, _counts_per_year(change.written_with_actions()))
     return change
 
 
+def _merge_orders(run: Run, rows: DataFrame) -> Change:
+    """In a table that the stream writes too, keep its count of `fetches`, and any later fetch that it has merged."""
+    stored = run.read(FETCHED_ORDERS)
+    if "fetches" in stored.columns:
+        streamed = stored.where(F.isnotnull("fetches")).selectExpr("order_id", "fetch_id AS streamed", "fetches")
+        is_outdated = or_else(F.col("fetch_id") < F.col("streamed"), False)
+        rows = rows.join(streamed, "order_id", "left").where(~is_outdated).drop("streamed")
+    return run.merge(FETCHED_ORDERS, rows)
+
+
 def _counts_per_year(merged: DataFrame) -> DataFrame:
     return merged.groupBy(F.year("date_created").alias("year")).agg(
         F.count_if(F.col("action") == "insert").alias("inserted"),
@@ -43,18 +53,18 @@ def _counts_per_year(merged: DataFrame) -> DataFrame:
 
 def backfill_subscriptions(run: Run, pull: Landing) -> Change:
     """Merge all subscriptions, whatever their status or age."""
-    rows = wide_subscriptions(pull.current("subscription_docs"))
+    rows = wide_subscriptions(documents_of(run, pull, "subscription_docs"))
     return run.merge(WIDE_SUBSCRIPTIONS, require(rows, "subscription_id"))
 
 
 def correct_orders(run: Run, pull: Landing, as_of: datetime | None = None, days: int = CORRECTION_DAYS) -> Change:
     """Merge the orders created in the last `days` again; without `as_of`, all orders of the pull."""
-    return run.merge(WIDE_ORDERS, require(wide_orders(recent_orders(pull, as_of, days)), "order_id"))
+    return _merge_orders(run, require(wide_orders(recent_orders(run, pull, as_of, days), "fetch_id"), "order_id"))
 
 
 def correct_subscriptions(run: Run, pull: Landing) -> Change:
     """Merge all subscriptions of the pull again. Unlike the backfill, this writes 0 for a missing line value."""
-    rows = wide_subscriptions(pull.current("subscription_docs"))
+    rows = wide_subscriptions(documents_of(run, pull, "subscription_docs"))
     lists = [column for column in rows.columns if column.startswith("lineitems_")]
     filled = rows.withColumns({column: each(column, lambda value: or_else(value, 0)) for column in lists})
     return run.merge(WIDE_SUBSCRIPTIONS, require(filled, "subscription_id"))

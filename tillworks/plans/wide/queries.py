@@ -11,7 +11,8 @@ from tillworks.sources.landing import Landing
 
 def backfill_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide orders table after a backfill of 2020 through 2024."""
-    return Warehouse.scratch(spark).execute(merges.backfill_orders, Landing(spark, data_dir)).written.rows()
+    change = Warehouse.scratch(spark).execute(merges.backfill_orders, Landing(spark, data_dir))
+    return change.written.rows().drop("fetch_id")
 
 
 def backfill_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ WIDE_ORDERS = Table(
     key=("order_id",),
     partition_by=id_blocks("order_id"),
 )
+FETCHED_ORDERS = WIDE_ORDERS.with_columns("fetch_id bigint")
+"""The wide orders as every writer stores them: with the fetch that a row is from, so that no older one replaces it."""
+
 WIDE_SUBSCRIPTIONS = Table(
     "wide_subscriptions",
     f"""subscription_id bigint, parent_id bigint, number string, {_SHARED}, lineitems_quantity array<bigint>,
@@ -41,6 +44,7 @@ WIDE_SUBSCRIPTIONS = Table(
     lineitems_price array<decimal(18,6)>, lineitems_product_id array<bigint>, billing_period string,
     billing_interval bigint, start_date timestamp_ntz, next_payment_date timestamp_ntz, end_date timestamp_ntz""",
     key=("subscription_id",),
+    partition_by=id_blocks("subscription_id"),
 )
 
 

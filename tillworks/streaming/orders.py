@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.lists import with_fields
-from tillworks.plans.wide.tables import LINE_FIELDS, WIDE_ORDERS, wide_orders
+from tillworks.plans.wide.tables import FETCHED_ORDERS, LINE_FIELDS, wide_orders
 from tillworks.sinks.run import Run
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.streaming.batches import start_stream
 
-STREAMED_ORDERS = WIDE_ORDERS.with_columns("fetch_id bigint, fetches bigint")
+STREAMED_ORDERS = FETCHED_ORDERS.with_columns("fetches bigint")
 
 
 def _last_fetch(versions: DataFrame, key: str = "order_id") -> DataFrame:
