@@ -1,9 +1,12 @@
 """The SKU catalogue, its file and its labels."""
 
 import json
+from collections import ChainMap
 from pathlib import Path
 
-from tests.support import frame, tuples
+import pytest
+
+from tests.support import assert_same_rows, frame, tuples
 from tillworks.plans.catalog import labels, skus
 
 
@@ -16,11 +19,19 @@ def test_the_catalogue_file_is_one_object_in_which_the_last_fetched_product_has_
     assert tuples(warehouse.rejects(skus.SKU_CATALOG), "id") == [(5,), (6,)]
 
 
-def test_a_large_catalogue_is_spread_over_files_and_reads_back_whole(spark, tmp_path):
-    catalog = spark.range(100).selectExpr("concat('SKU-', id) AS sku", "id AS product_id")
-    skus.write_catalog_file(catalog, str(tmp_path / "catalog"), skus_per_file=30)
-    assert len(list((tmp_path / "catalog").glob("*.txt"))) == 4
-    assert tuples(skus.read_catalog_file(spark, str(tmp_path / "catalog"))) == tuples(catalog)
+@pytest.mark.parametrize(("size", "files"), [(0, 1), (200_001, 1), (100, 4)])
+def test_a_catalogue_of_any_size_is_as_many_objects_as_asked_for(spark, tmp_path, size, files):
+    catalog = spark.range(size).selectExpr("concat('{SKU},\\n', id) AS sku", "id AS product_id")
+    skus.write_catalog_file(catalog, str(tmp_path / "catalog"), files)
+    objects = [json.loads(file.read_text()) for file in (tmp_path / "catalog").glob("*.txt")]
+    assert len(objects) == files and dict(ChainMap(*objects)) == {f"{{SKU}},\n{id}": id for id in range(size)}
+    assert_same_rows(skus.read_catalog_file(spark, str(tmp_path / "catalog")).toArrow(), catalog.toArrow())
+
+
+@pytest.mark.parametrize("indent", [None, 4])
+def test_a_catalogue_written_elsewhere_is_read(spark, tmp_path, indent):
+    (tmp_path / "catalog.json").write_text(json.dumps({"A": 1, "B": 2}, indent=indent))
+    assert tuples(skus.read_catalog_file(spark, str(tmp_path))) == [("A", 1), ("B", 2)]
 
 
 def test_the_lowest_matching_rule_labels_a_sku(spark):

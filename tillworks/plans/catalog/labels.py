@@ -60,10 +60,10 @@ def product_labels(landing: Landing) -> DataFrame:
     return classify(sku_catalog(landing.current("product_docs")), landing.read("sku_rules"))
 
 
-def with_labels(lines: DataFrame, labels: DataFrame, spread_by: str) -> DataFrame:
+def with_labels(lines: DataFrame, labels: DataFrame, spread_by: str, labels_bytes: int | None = None) -> DataFrame:
     """Add the labels of each line's `product_id`. An unknown product has none and is not discounted."""
     wanted = labels.select("product_id", "category", "family", "pack_size", "discounted")
-    return lookup(lines, wanted, ["product_id"], spread_by).fillna({"discounted": False})
+    return lookup(lines, wanted, ["product_id"], spread_by, at_most_bytes=labels_bytes).fillna({"discounted": False})
 
 
 def offer_columns(meta_keys: str) -> list[Column]:

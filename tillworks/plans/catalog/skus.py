@@ -1,19 +1,16 @@
 """The catalogue from SKU to product id, and the JSON file in which it is handed around."""
 
-from math import ceil
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import non_empty, or_else, or_empty
 from tillworks.functions.numbers import amount_or_zero
 from tillworks.operators.rejects import require
+from tillworks.plans.pulls import documents_of
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
 from tillworks.sources.landing import Landing
 
-SKUS_PER_FILE = 200_000
-
 SKU_CATALOG = Table("sku_catalog", "sku string, product_id bigint, products bigint", key=("sku",))
 
 
@@ -23,26 +20,36 @@ def sku_catalog(products: DataFrame) -> DataFrame:
     return by_sku.agg(F.max_by("id", "fetch_id").alias("product_id"), F.count("*").alias("products"))
 
 
-def write_catalog_file(catalog: DataFrame, folder: str, skus_per_file: int = SKUS_PER_FILE) -> None:
-    """Write one JSON object from SKU to product id. A catalogue too large for one is spread over several."""
-    files = max(1, ceil(catalog.count() / skus_per_file))
-    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("sku", "product_id"))))
-    objects = catalog.groupBy(F.pmod(F.xxhash64("sku"), F.lit(files))).agg(F.to_json(entries).alias("text"))
-    objects.select("text").write.option("maxRecordsPerFile", 1).text(folder)
+def write_catalog_file(catalog: DataFrame, folder: str, files: int = 1) -> None:
+    """Write one JSON object from SKU to product id, or on request several that share the SKUs between them.
+
+    An object is written an entry per line, and is never held in memory.
+    """
+    entry = F.regexp_replace(F.to_json(F.create_map("sku", "product_id")), r"\A\{|\}\z", "")
+    entries = catalog.select(F.pmod(F.xxhash64("sku"), F.lit(files)).alias("file"), "sku", entry.alias("entry"))
+    closings = catalog.sparkSession.range(0, files, 1, 1).selectExpr("id AS file", "NULL AS sku", "'}' AS entry")
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy(F.asc_nulls_last("sku"))) == 1
+    lead = F.when(is_first, "{").when(F.isnotnull("sku"), ",").otherwise("")
+    dealt = entries.union(closings).withColumn("file", F.col("file").cast("int")).repartitionById(files, "file")
+    dealt.select(F.concat(lead, "entry")).write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
-    """The `sku` and `product_id` of every entry in a catalogue file, or in a folder of them."""
-    entries = F.from_json("value", "map<string,bigint>", {"mode": "FAILFAST"})
-    return spark.read.text(path, wholetext=True).select(F.explode(entries).alias("sku", "product_id"))
+    """The `sku` and `product_id` of every entry in a catalogue file, or in a folder of them.
+
+    Lines are read side by side, so an entry that is broken over two of them fails the read.
+    """
+    members = F.regexp_replace("value", r"\A[\s{,]+|[\s,}]+\z", "")
+    entries = F.from_json(F.concat(F.lit("{"), members, F.lit("}")), "map<string,bigint>", {"mode": "FAILFAST"})
+    return spark.read.text(path).select(F.explode(entries).alias("sku", "product_id"))
 
 
-def publish_catalog(run: Run, landing: Landing) -> str:
+def publish_catalog(run: Run, landing: Landing, files: int = 1) -> str:
     """Rebuild the catalogue table and file, and return the file's folder. Products without a SKU are rejects."""
-    products = landing.current("product_docs").select("id", "fetch_id", "name", non_empty("sku").alias("sku"))
+    products = documents_of(run, landing, "product_docs").select("id", "fetch_id", "name", non_empty("sku").alias("sku"))
     catalog = run.replace(SKU_CATALOG, sku_catalog(run.screen(SKU_CATALOG, require(products, "sku"))))
     folder = run.report_folder("sku_catalog")
-    write_catalog_file(catalog.written.rows(), folder)
+    write_catalog_file(catalog.written.rows(), folder, files)
     return folder
 
 
