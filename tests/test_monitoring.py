@@ -96,3 +96,17 @@ def test_issues_are_notified_once(folder, warehouse):
 
     notice = {"date": "2025-03-20", "issues": ["1 active alerts", "1 critical system events"]}
     assert queued(warehouse, NOTIFICATION_OUTBOX) == [("POST", "health_report", notice)]
+
+
+def test_a_sign_off_resolves_stored_alerts_and_nothing_reopens_them(folder, warehouse):
+    strained, refused = system_run(run_id=1, cpu_percent=95), {**webhook_run(("a", "off", 500), required="a"), "run_id": 2}
+    for landed in ([strained, refused], [{**strained, "reviewed_at": AS_OF}], [strained]):
+        folder.add("monitor_runs", *landed)
+        warehouse.execute(alerts.register_alerts, folder.landing, since=THIS_MORNING)
+
+    assert tuples(warehouse.read(alerts.ALERTS), "run_id", "title", "description", "is_resolved", "resolved_at") == [
+        (1, "VM Resources Critical", "CPU: 95.00%, Memory: None%", True, AS_OF),
+        (2, "Failed to Reactivate Webhook: a", "Fout bij heractiveren a: 500", False, None),
+    ]
+    warehouse.execute(alerts.list_open_alerts)
+    assert tuples(warehouse.read(alerts.OPEN_ALERTS), "run_id", "alert_rank", "group_count") == [(2, 1, 1)]

@@ -68,8 +68,3 @@ def quotient(dividend: Column, divisor: Column) -> Column:
 def percentage(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`, to two places."""
     return quotient(part.cast("decimal(21,2)") * 100, whole)
-
-
-def mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean to two places, taken from the exact sum. Null without values."""
-    return quotient(F.sum(value), F.count(value))

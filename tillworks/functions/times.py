@@ -66,11 +66,6 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def instant(value: ColumnOrName) -> Column:
-    """A wall-clock reading taken as UTC, for watermarks, which accept no `timestamp_ntz`."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", moment(_EPOCH), value))
-
-
 def month_of(value: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(value), "month")

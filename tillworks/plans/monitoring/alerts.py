@@ -1,51 +1,87 @@
-"""The alerts that monitor runs raise."""
+"""The alerts that monitor runs raise, and the register in which they stay until staff sign their run off."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.nulls import or_else
 from tillworks.functions.text import translate
-from tillworks.operators.ranking import numbered
+from tillworks.functions.times import moment
+from tillworks.operators.ranking import first_per_key, numbered
+from tillworks.operators.staging import stage
 from tillworks.plans.monitoring import checks
+from tillworks.sinks.run import Run
+from tillworks.sinks.tables import Change, Table, id_blocks
+from tillworks.sources.landing import Landing
 
-# The alert type, severity and title of each cause.
+# The alert type and severity of each cause.
 CAUSES = {
-    "monitor_failed": ["webhook_down", "critical", "The webhook monitor broke down"],
-    "list_failed": ["api_failure", "high", "The shop would not list its webhooks"],
-    "update_failed": ["webhook_down", "high", "The call to reactivate a webhook broke"],
-    "refused": ["webhook_down", "medium", "The shop refused to reactivate a webhook"],
-    "missing": ["webhook_down", "high", "Required webhooks do not exist"],
-    "host": ["vm_critical", "high", "A host is running out of CPU or memory"],
-    "app": ["app_error", "high", "The event application does not answer properly"],
+    "monitor_failed": ["webhook_down", "critical"],
+    "list_failed": ["api_failure", "high"],
+    "update_failed": ["webhook_down", "high"],
+    "refused": ["webhook_down", "medium"],
+    "missing": ["webhook_down", "high"],
+    "host": ["vm_critical", "high"],
+    "app": ["app_error", "high"],
+}
+# The title and description that staff see for each cause.
+WORDING = {
+    "monitor_failed": ("Webhook Monitor Failed", "Algemene fout in webhook monitoring: %s"),
+    "list_failed": ("Shop API Error", "Failed to fetch webhooks: %s"),
+    "update_failed": ("Webhook Update Failed: %s", "Fout bij updaten webhook %s"),
+    "refused": ("Failed to Reactivate Webhook: %s", "Fout bij heractiveren %s: %s"),
+    "missing": ("Missing Required Webhooks", "Ontbrekende webhooks: %s"),
+    "host": ("VM Resources Critical", "CPU: %s%%, Memory: %s%%"),
+    "app": ("Webhook App Unhealthy", "App status: %s, Error: %s"),
 }
 SEVERITIES = ["critical", "high", "medium", "low"]
 
+SUMMARY = ("run_id", "cause", "hook_no", "triggered_at", "alert_type", "severity")
+
+_ALERT = """run_id bigint, cause string, hook_no int, triggered_at timestamp_ntz, alert_type string, severity string,
+    title string, description string, source string"""
 
-def _alert(cause: str, source: Column, hook_no: Column | int = 0) -> Column:
-    return F.struct(F.lit(cause).alias("cause"), F.lit(hook_no).alias("hook_no"), source.alias("source"))
+ALERTS = Table(
+    "alerts",
+    f"{_ALERT}, is_resolved boolean, resolved_at timestamp_ntz, environment string",
+    key=("run_id", "cause", "hook_no"),
+    partition_by=id_blocks("run_id"),
+)
+OPEN_ALERTS = Table("open_alerts", f"{_ALERT}, alert_rank bigint, group_count bigint")
+
+
+def _alert(cause: str, source: Column, *values: Column, hook_no: Column | int = 0) -> Column:
+    spelled = [or_else(value.cast("string"), "None") for value in values]
+    title, description = (F.format_string(text, *spelled) for text in WORDING[cause])
+    fields = {"cause": cause, "hook_no": hook_no, "source": source, "title": title, "description": description}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def _hook_alert(entry: Column) -> Column:
-    hook = entry["item"]
-    unanswered, refused = (_alert(cause, hook["name"], entry["position"]) for cause in ("update_failed", "refused"))
-    failure = F.when(hook["retry_code"].isNull(), unanswered).when(hook["retry_code"] != 200, refused)
-    return F.when(~hook["status"].eqNullSafe("active"), failure)
+    hook, place = entry["item"], entry["position"]
+    name, answer = hook["name"], hook["retry_code"]
+    unanswered, refused = (_alert(cause, name, name, answer, hook_no=place) for cause in ("update_failed", "refused"))
+    return F.when(~hook["status"].eqNullSafe("active"), F.when(answer.isNull(), unanswered).when(answer != 200, refused))
 
 
 def _webhook_alerts() -> Column:
     host, missing = F.col("hostname"), checks.missing_names()
-    any_missing = F.when(F.size(missing) > 0, _alert("missing", F.array_join(missing, ", ")))
+    names = F.array_join(F.sort_array(missing), ", ")
+    any_missing = F.when(F.size(missing) > 0, _alert("missing", names, names))
     return (
-        F.when(F.col("failure").isNotNull(), F.array(_alert("monitor_failed", host)))
-        .when(checks.list_failed(), F.array(_alert("list_failed", host)))
+        F.when(F.col("failure").isNotNull(), F.array(_alert("monitor_failed", host, F.col("failure"))))
+        .when(checks.list_failed(), F.array(_alert("list_failed", host, F.col("list_code"))))
         .otherwise(F.concat(F.transform(checks.required_hooks(), _hook_alert), F.array(any_missing)))
     )
 
 
 def _system_alerts() -> Column:
-    application_is_down = checks.application_status(checks.answering_probe()) != "healthy"
-    host = F.col("hostname")
+    host, status = F.col("hostname"), checks.application_status(checks.answering_probe())
+    error = F.when(status == "unreachable", "No endpoints responded").otherwise("Unknown")
     return F.array(
-        F.when(checks.host_is_critical(), _alert("host", host)), F.when(application_is_down, _alert("app", host))
+        F.when(checks.host_is_critical(), _alert("host", host, F.col("cpu_percent"), F.col("memory_percent"))),
+        F.when(status != "healthy", _alert("app", host, status, error)),
     )
 
 
@@ -61,14 +97,15 @@ def raises_any() -> Column:
 
 def alerts(runs: DataFrame) -> DataFrame:
     """One row per alert, with its `cause` and the webhook or host that is its `source`."""
-    raised = runs.select("run_id", F.inline(_raised()), F.col("started_at").alias("triggered_at"), checks.environment())
+    times = F.col("started_at").alias("triggered_at"), "reviewed_at"
+    raised = runs.select("run_id", F.inline(_raised()), *times, checks.environment())
     kind = translate("cause", CAUSES)
-    return raised.withColumns({"alert_type": kind[0], "severity": kind[1], "title": kind[2]})
+    return raised.withColumns({"alert_type": kind[0], "severity": kind[1]})
 
 
 def open_alerts(runs: DataFrame) -> DataFrame:
     """The alerts of runs that staff have not signed off. Alerts are rare, so copies are dropped last."""
-    return alerts(runs.where(F.isnull("reviewed_at"))).drop("title", "source", "environment").distinct()
+    return alerts(runs.where(F.isnull("reviewed_at"))).select(*SUMMARY).distinct()
 
 
 def alert_counts(raised: DataFrame) -> DataFrame:
@@ -82,3 +119,26 @@ def ranked(raised: DataFrame) -> DataFrame:
     # There is at most one group per cause.
     groups = F.broadcast(alert_counts(listing).withColumnRenamed("alerts", "group_count"))
     return listing.join(groups, ["alert_type", "severity"]).select(*listing.columns, "group_count")
+
+
+def keep_register(run: Run, runs: DataFrame) -> None:
+    """Append the runs' new alerts as unresolved, then resolve the stored alerts of the runs that are signed off.
+
+    Nothing is raised twice, deleted or reopened, so a run may land again with or without its sign-off.
+    """
+    raised = stage(first_per_key(alerts(runs), ALERTS.key, [F.asc_nulls_last("reviewed_at")]))
+    run.append_new(ALERTS, raised.withColumn("is_resolved", F.lit(False)))
+    signed_off = raised.where(F.isnotnull("reviewed_at")).select(*ALERTS.key, "reviewed_at")
+    resolved = run.read_near(ALERTS, signed_off).where(~F.col("is_resolved")).join(signed_off, list(ALERTS.key))
+    run.amend(ALERTS, resolved.withColumns({"is_resolved": F.lit(True), "resolved_at": F.col("reviewed_at")}))
+
+
+def register_alerts(run: Run, landing: Landing, since: datetime | None = None) -> None:
+    """Bring the alerts table up to date with the monitor runs that started or were signed off `since`, or all."""
+    runs = landing.read("monitor_runs")
+    keep_register(run, runs.where(F.greatest("started_at", "reviewed_at") >= moment(since)) if since else runs)
+
+
+def list_open_alerts(run: Run) -> Change:
+    """Rank and count the unresolved alerts of the alerts table. No monitor run is read."""
+    return run.replace(OPEN_ALERTS, ranked(run.read(ALERTS).where(~F.col("is_resolved"))))

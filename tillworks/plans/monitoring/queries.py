@@ -51,6 +51,13 @@ def open_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_counts(alerts.open_alerts(Landing(spark, data_dir).read("monitor_runs")))
 
 
+def alert_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored alerts with their titles and descriptions, resolved where staff have signed their run off."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.execute(alerts.register_alerts, Landing(spark, data_dir))
+    return warehouse.read(alerts.ALERTS).drop("source")
+
+
 def daily_health_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The digest of the daily health report: three totals, and whether anyone must be notified."""
     return Warehouse.scratch(spark).execute(reports.report_health, Landing(spark, data_dir), as_of).written.rows()

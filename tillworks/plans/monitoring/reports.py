@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import or_else
-from tillworks.functions.numbers import mean
+from tillworks.functions.numbers import quotient
 from tillworks.operators.staging import stage
 from tillworks.plans.monitoring import alerts, checks
 from tillworks.sinks.exports import export_rows
@@ -23,6 +23,10 @@ ISSUES = {
     "critical system events": "critical_count",
 }
 
+_READINGS = {"cpu": "cpu_percent", "memory": "memory_percent", "response_ms": "response_ms"}
+SYSTEM_TOTALS = ("samples", "critical_count", *(f"{name}_{part}" for name in _READINGS for part in ("sum", "count")))
+SYSTEM_STATS = ("monitor_type", "samples", *(f"avg_{name}" for name in _READINGS), "critical_count")
+
 HEALTH_DIGEST = Table("health_digest", "issue string, total bigint, message string, notify boolean")
 
 
@@ -41,17 +45,27 @@ def webhook_stats(webhook_checks: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def system_stats(samples: DataFrame, *per: str) -> DataFrame:
-    """The mean readings and the number of critical samples of each monitor type."""
+def system_totals(samples: DataFrame, *per: str) -> DataFrame:
+    """The `SYSTEM_TOTALS` of each monitor type. Unlike means, those of several batches can be added up."""
     return samples.groupBy(*per, "monitor_type").agg(
         F.count("*").alias("samples"),
-        mean("cpu_percent").alias("avg_cpu"),
-        mean("memory_percent").alias("avg_memory"),
-        mean("response_ms").alias("avg_response_ms"),
         F.count_if(F.col("status") == "critical").alias("critical_count"),
+        *(F.sum(column).alias(f"{reading}_sum") for reading, column in _READINGS.items()),
+        *(F.count(column).alias(f"{reading}_count") for reading, column in _READINGS.items()),
     )
 
 
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add the mean of each reading, to two places."""
+    means = {f"avg_{name}": quotient(F.col(f"{name}_sum"), F.col(f"{name}_count")) for name in _READINGS}
+    return totals.withColumns(means)
+
+
+def system_stats(samples: DataFrame, *per: str) -> DataFrame:
+    """The mean readings and the number of critical samples of each monitor type."""
+    return with_means(system_totals(samples, *per)).select(*per, *SYSTEM_STATS)
+
+
 def health_report(landing: Landing, as_of: datetime) -> DataFrame:
     """The last 24 hours' webhook and system statistics and the open alerts of any age, each as a `section`."""
     recent = checks.distinct_runs(landing, since=as_of - timedelta(days=1))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.times import instant
 from tillworks.plans.monitoring import alerts, checks, reports
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks, months
@@ -13,13 +12,6 @@ from tillworks.streaming.batches import BatchWriter, first_arrivals, start_strea
 
 _COUNTS = ("checks", "status_changes", "reactivations", "errors")
 
-ALERTS = Table(
-    "alerts",
-    """run_id bigint, cause string, hook_no int, triggered_at timestamp_ntz, alert_type string, severity string,
-    title string, source string, environment string, is_resolved boolean""",
-    key=("run_id", "cause", "hook_no"),
-    partition_by=id_blocks("run_id"),
-)
 WEBHOOK_DAYS = Table(
     "webhook_daily_stats",
     f"window_start timestamp_ntz, webhook_name string, {', '.join(f'{name} bigint' for name in _COUNTS)}",
@@ -29,7 +21,8 @@ WEBHOOK_DAYS = Table(
 SYSTEM_DAYS = Table(
     "system_daily_stats",
     """window_start timestamp_ntz, monitor_type string, samples bigint, avg_cpu decimal(18,2),
-    avg_memory decimal(18,2), avg_response_ms decimal(18,2), critical_count bigint""",
+    avg_memory decimal(18,2), avg_response_ms decimal(18,2), critical_count bigint, cpu_sum decimal(24,2),
+    cpu_count bigint, memory_sum decimal(24,2), memory_count bigint, response_ms_sum bigint, response_ms_count bigint""",
     key=("window_start", "monitor_type"),
     partition_by=months("window_start"),
 )
@@ -47,12 +40,8 @@ def _start(warehouse: Warehouse, job: str, runs: DataFrame, write: BatchWriter,
 
 
 def raise_alerts(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append every alert that a stream of monitor runs raises, as unresolved."""
-
-    def write(run: Run, new: DataFrame) -> None:
-        run.append(ALERTS, alerts.alerts(new).withColumn("is_resolved", F.lit(False)))
-
-    return _start(warehouse, "raise_alerts", runs.where(alerts.raises_any()), write, every)
+    """Append every alert that a stream of monitor runs raises, and resolve it when its run lands signed off."""
+    return start_stream(warehouse, "raise_alerts", runs.where(alerts.raises_any()), alerts.keep_register, every)
 
 
 def count_webhook_checks(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,22 +57,15 @@ def count_webhook_checks(warehouse: Warehouse, runs: DataFrame, every: str | Non
     return _start(warehouse, "count_webhook_checks", runs.where(F.col("monitor") == "webhooks"), write, every)
 
 
-def average_system_samples(
-    warehouse: Warehouse, runs: DataFrame, open_days: int = 30, every: str | None = None
-) -> StreamingQuery:
-    """Keep the mean readings per monitoring day current while runs land.
+def average_system_samples(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the mean readings per monitoring day current. A day keeps its sums and counts, so no run is too late."""
 
-    A day is closed, and its state let go, once a run has landed for a day that is `open_days` later. A run
-    that lands for a closed day counts only in the batch query `system_daily_stats`.
-    """
-    samples = reports.with_day(checks.system_samples(runs), "monitored_at").withColumn("day", instant("window_start"))
-    # Spark removes a stream's copies only after the shuffle. Doing so per input task first spreads a much-copied run.
-    sample = ["day", "run_id", "monitor_type"]
-    timely = samples.withWatermark("day", f"{open_days} days").withColumn("task", F.spark_partition_id())
-    once = timely.dropDuplicates([*sample, "task"]).dropDuplicates(sample)
-    daily = reports.system_stats(once, "day", "window_start")
+    def add_up(parts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in reports.SYSTEM_TOTALS)
+        return reports.with_means(parts.groupBy(*SYSTEM_DAYS.key).agg(*totals))
 
-    def write(run: Run, changed_days: DataFrame) -> None:
-        run.merge(SYSTEM_DAYS, changed_days)
+    def write(run: Run, new: DataFrame) -> None:
+        daily = reports.system_totals(reports.with_day(checks.system_samples(new), "monitored_at"), "window_start")
+        run.accumulate(SYSTEM_DAYS, reports.with_means(daily), add_up)
 
-    return start_stream(warehouse, "average_system_samples", daily, write, every)
+    return _start(warehouse, "average_system_samples", runs.where(F.col("monitor") == "system"), write, every)
