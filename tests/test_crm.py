@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from tests.support import LATEST, frame, tuples
-from tillworks.plans.crm import products, subscriptions
+from tillworks.plans.crm import products, queries, subscriptions
 
 LINES = """delivery_id bigint, contact_id bigint, received_at timestamp_ntz, line_no int, quantity bigint,
     category string, family string, pack_size int, discounted boolean, bump boolean, upsell boolean"""
@@ -78,3 +78,16 @@ def test_drift_is_found_on_either_side(spark, contacts):
     documents = [{"billing": {"email": f"{name}@example.com"}, "status": status} for name, status in held]
     drift = subscriptions.counter_drift(contacts, frame(spark, "subscription_docs", documents))
     assert tuples(drift) == [("bo@example.com", 4, 0, 1, -1), ("cas@example.com", None, 0, 1, -1)]
+
+
+def test_a_sold_order_without_an_event_on_a_route_is_missed(spark, folder):
+    sold = {"status": "processing", "date_created": "2025-01-19T09:00:01", "billing": {"email": "Ada@example.com"}}
+    too_old, unsold = {**sold, "date_created": "2025-01-19T09:00:00"}, {**sold, "status": "failed"}
+    folder.add("order_docs", *({"id": id, **order} for id, order in enumerate([sold, too_old, unsold], 1)))
+    folder.add("crm_contacts", {"contact_id": 7, "email": "ada@example.com"})
+    # The second body is deliberately cut off, made up for the test.
+    bodies = {products.FIELDS_ROUTE: '{"id": "1"}', products.TAGS_ROUTE: '{"id": 1'}
+    sent = ({"route": route, "content_type": "application/json", "body": body} for route, body in bodies.items())
+    folder.add("webhook_deliveries", *sent)
+    missed = queries.missed_order_events(spark, str(folder.path)).drop("date_created")
+    assert tuples(missed) == [(1, "add_ac_product_tag", "ada@example.com", 7)]

@@ -6,6 +6,7 @@ import hmac
 import json
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 from shutil import copy
 
@@ -15,7 +16,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.support import LATEST, assert_same_rows, queued, run_sql, tuples
+from tests.support import EARLIER, LATEST, LandingFolder, assert_same_rows, queued, run_sql, tuples
+from tillworks.plans.crm import snapshot
+from tillworks.plans.monitoring.alerts import ALERTS
+from tillworks.plans.monitoring.queries import system_daily_stats
+from tillworks.plans.wide.merges import correct_orders
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
 from tillworks.sinks.warehouse import Warehouse
@@ -80,6 +85,7 @@ class TestBatchingDoesNotMatter:
         [
             (queries.webhook_router_stream, WEBHOOK_LOG),
             (queries.webhook_audit_log_stream, WEBHOOK_LOG),
+            (queries.webhook_handler_results_stream, WEBHOOK_LOG),
             (queries.crm_last_ordered_stream, crm_handlers.LAST_ORDERED),
             (queries.crm_product_tags_stream, crm_handlers.PRODUCT_TAGS),
             (queries.subscription_counter_stream, crm_handlers.COUNTERS),
@@ -97,18 +103,18 @@ class TestBatchingDoesNotMatter:
         assert_is_answer_of(queries.crm_product_fields_stream, changed, source)
 
     def test_for_the_last_call_to_each_field_and_tag(self, processed, source):
-        last_calls = crm_handlers.last_calls(processed.read(crm_handlers.CRM_OUTBOX))
+        last_calls = snapshot.last_calls(processed.read(snapshot.CRM_OUTBOX))
         assert_is_answer_of(queries.crm_calls_stream, last_calls, source)
 
     def test_no_call_is_queued_twice(self, processed):
-        for outbox in (crm_handlers.CRM_OUTBOX, shop_handlers.SHOP_OUTBOX, shop_handlers.AUDIENCE_OUTBOX):
+        for outbox in (snapshot.CRM_OUTBOX, shop_handlers.SHOP_OUTBOX, shop_handlers.AUDIENCE_OUTBOX):
             keys = tuples(processed.read(outbox), "idempotency_key")
             assert 0 < len(keys) == len(set(keys))
 
     @pytest.mark.parametrize(
         ("job", "name", "query", "table"),
         [
-            (monitors.raise_alerts, "monitor_runs", queries.monitor_alert_stream, monitors.ALERTS),
+            (monitors.raise_alerts, "monitor_runs", queries.monitor_alert_stream, ALERTS),
             (monitors.count_webhook_checks, "monitor_runs", queries.webhook_daily_stats_stream, monitors.WEBHOOK_DAYS),
             (monitors.average_system_samples, "monitor_runs", queries.system_daily_stats_stream, monitors.SYSTEM_DAYS),
             (orders.merge_orders, "order_docs", queries.wide_order_merge_stream, orders.STREAMED_ORDERS),
@@ -150,7 +156,7 @@ class TestProcessor:
         def value(field: int, text: str) -> dict:
             return {"fieldValue": {"contact": 1, "field": field, "value": text}, "useDefaults": False}
 
-        assert queued(warehouse, crm_handlers.CRM_OUTBOX) == [
+        assert queued(warehouse, snapshot.CRM_OUTBOX) == [
             ("POST", "contactTags", {"contactTag": {"contact": 1, "tag": 137}}),
             ("POST", "fieldValues", value(12, "2")),
             ("POST", "fieldValues", value(13, "P_K4,P_K4")),
@@ -162,6 +168,42 @@ class TestProcessor:
         process(event("decrease_ac_abo_field", minute=1, status="expired"))
         assert tuples(warehouse.read(crm_handlers.COUNTERS), "increases", "decreases", "final_value") == [(1, 1, 1)]
 
+    def test_a_newer_snapshot_of_the_contacts_makes_no_event_count_twice(self, process, folder, warehouse):
+        ordered = event("update_ac_product_fields", line_items=[{"product_id": 1, "quantity": 2}])
+        for _ in range(2):
+            process(event("increase_ac_abo_field", status="active"), ordered)
+            warehouse.execute(snapshot.refresh_contacts, folder.landing)
+        assert tuples(warehouse.read(snapshot.CONTACTS), "field_values") == [
+            ([(80, 8, "9"), (None, 13, "P_K4"), (None, 21, "2")],)
+        ]
+
+    def test_the_log_has_what_each_handler_made_of_its_delivery(self, process, warehouse, run_plans):
+        process(
+            event("add_product", contact=ADA),
+            event("move_next_payment_date", payment_method_title="iDEAL"),
+            event("move_next_payment_date"),
+            event("update_ac_product_fields", line_items=[{"product_id": 2}]),
+            event("add_ac_product_tag"),
+        )
+        assert [row[1:] for row in tuples(warehouse.read(WEBHOOK_LOG), "delivery_id", "handler_result", "status")] == [
+            ("unknown_product", "error"),
+            ("error", "error"),
+            (None, "info"),
+            ("no_products", "warning"),
+            ("done", "success"),
+        ]
+        assert sum("as_written" in plan for plan in run_plans) == 1, "The products are labelled once for all handlers."
+
+    def test_a_late_payment_event_cannot_undo_a_newer_one(self, process, warehouse):
+        def shift(minute: int, day: int) -> dict:
+            due = f"2024-03-{day}T08:00:00"
+            return event("move_next_payment_date", minute, id=9, payment_method_title="iDEAL", next_payment_date_gmt=due)
+
+        process(shift(3, 30), shift(2, 20))
+        process(shift(1, 10))
+        sent = [update["next_payment_date"][:10] for _, _, update in queued(warehouse, shop_handlers.SHOP_OUTBOX)]
+        assert sent == ["2024-03-13", "2024-03-23", "2024-03-23"]
+
     def test_gifts_payments_and_audiences_are_queued(self, process, warehouse):
         form = {"content_type": "application/x-www-form-urlencoded", "body": "contact[email]=bo%40example.com"}
         due = {"id": 9, "next_payment_date_gmt": "2024-03-05T08:00:00"}
@@ -246,21 +288,51 @@ def test_a_running_stream_merges_its_small_folders(folder, warehouse, monkeypatc
         folder.add("monitor_runs", {"run_id": run_id, "monitor": "system"})
     monitors.raise_alerts(warehouse, folder.landing.stream("monitor_runs", files_per_batch=1)).awaitTermination()
 
-    assert tuples(warehouse.read(monitors.ALERTS), "run_id") == [(1,), (2,), (3,)]
-    assert [len(table.folders()) for table in warehouse.version().tables.values()] == [1, 1]
-
-
-def test_a_late_sample_counts_until_its_day_is_closed(folder, warehouse):
-    for days in ([10], [20], [19, 10]):
-        folder.add("monitor_runs", *({"monitor": "system", "started_at": datetime(2025, 3, day, 12)} for day in days))
-        runs = folder.landing.stream("monitor_runs")
-        monitors.average_system_samples(warehouse, runs, open_days=3).awaitTermination()
-    hosts = warehouse.read(monitors.SYSTEM_DAYS).where("monitor_type = 'vm_health'")
-    assert [(start.day, samples) for start, samples in tuples(hosts, "window_start", "samples")] == [
-        (10, 1),
-        (19, 1),
-        (20, 1),
-    ]
+    assert tuples(warehouse.read(ALERTS), "run_id") == [(1,), (2,), (3,)]
+    assert len(warehouse.version().tables[ALERTS.name].folders()) == 1
+
+
+def test_no_sample_is_too_late_even_after_one_from_the_future(spark, folder, warehouse):
+    for readings in ([(0, 10)], [(365, 1)], [(-60, 5), (0, 20), (0, None), (0, 40)]):
+        runs = ({"started_at": LATEST + timedelta(days), "cpu_percent": cpu} for days, cpu in readings)
+        folder.add("monitor_runs", *({"monitor": "system", **run} for run in runs))
+        monitors.average_system_samples(warehouse, folder.landing.stream("monitor_runs")).awaitTermination()
+
+    streamed, batch = warehouse.read(monitors.SYSTEM_DAYS), system_daily_stats(spark, str(folder.path))
+    hosts = tuples(streamed.where("monitor_type = 'vm_health'"), "window_start", "samples", "avg_cpu")
+    assert [(samples, str(cpu)) for _, samples, cpu in hosts] == [(1, "5.00"), (4, "23.33"), (1, "1.00")]
+    assert tuples(streamed, *batch.columns) == tuples(batch)
+
+
+def test_the_stream_and_the_correction_share_the_wide_orders(folder, warehouse):
+    def stream(fetch_id: int, status: str, fetched_at: datetime) -> None:
+        folder.add("order_docs", {"fetch_id": fetch_id, "id": 1, "status": status, "fetched_at": fetched_at})
+        orders.merge_orders(warehouse, folder.landing.stream("order_docs")).awaitTermination()
+
+    stream(10, "completed", LATEST)
+    warehouse.execute(correct_orders, folder.landing)
+    stream(5, "pending", EARLIER)
+    assert tuples(warehouse.read(orders.STREAMED_ORDERS), "fetch_id", "status", "fetches") == [(10, "completed", 2)]
+    warehouse.execute(correct_orders, folder.landing.before(LATEST))
+    assert tuples(warehouse.read(orders.STREAMED_ORDERS), "fetch_id", "status", "fetches") == [(10, "completed", 2)]
+
+
+def test_ten_events_write_as_much_whatever_the_size_of_the_stored_state(spark, tmp_path):
+    def bytes_for_ten_events(contacts: int) -> int:
+        folder, root = LandingFolder(spark, tmp_path / f"landing{contacts}"), tmp_path / f"warehouse{contacts}"
+        folder.add("crm_contacts", *({"contact_id": id, "email": f"{id}@example.com"} for id in range(contacts)))
+        payload = {"status": "active", "line_items": [{"meta_data": [{"key": "_bump_purchase"}]}]}
+        sizes = []
+        for ids in (range(contacts), range(0, contacts, contacts // 5)):
+            routes = product(ids, ("increase_ac_abo_field", "update_ac_product_fields"))
+            events = (event(route, id, billing={"email": f"{id}@example.com"}, **payload) for id, route in routes)
+            folder.add("webhook_deliveries", *events)
+            deliveries = folder.landing.stream("webhook_deliveries")
+            process_deliveries(Warehouse(spark, str(root)), folder.landing, deliveries).awaitTermination()
+            sizes.append(sum(file.stat().st_size for file in root.rglob("*.parquet")))
+        return sizes[1] - sizes[0]
+
+    assert bytes_for_ten_events(10_000) == pytest.approx(bytes_for_ten_events(1000), rel=0.1)
 
 
 def test_a_monitoring_day_ends_at_nine(folder, warehouse):

@@ -10,6 +10,9 @@ from tillworks.functions.text import translate
 from tillworks.operators.projection import lines_of
 from tillworks.plans.catalog.labels import offer_columns, with_labels
 
+FIELDS_ROUTE = "update_ac_product_fields"
+TAGS_ROUTE = "add_ac_product_tag"
+
 # The ids of the CRM's fields: units bought per family, units bought in an offer, and the last order's families.
 FAMILY_FIELDS = {"K4": 8, "W4": 9, "M4": 10, "B12": 14, "C12": 15, "F12": 17, "P28": 18, "S": 19, "G12": 20}
 OFFER_FIELDS = {"discounted": 11, "bump": 12, "upsell": 22}
@@ -27,7 +30,7 @@ CATEGORY_TAGS = {
 _DELIVERY = ["delivery_id", "contact_id", "received_at"]
 
 
-def ordered_lines(deliveries: DataFrame, labels: DataFrame) -> DataFrame:
+def ordered_lines(deliveries: DataFrame, labels: DataFrame, labels_bytes: int | None = None) -> DataFrame:
     """The lines in the payloads of deliveries with a contact, with the labels of their product."""
     lines = lines_of(deliveries, "payload.line_items").select(
         *_DELIVERY,
@@ -36,7 +39,7 @@ def ordered_lines(deliveries: DataFrame, labels: DataFrame) -> DataFrame:
         amount_or_zero("line.quantity").cast("bigint").alias("quantity"),
         *offer_columns("line.meta_data.key"),
     )
-    return with_labels(lines, labels, spread_by="delivery_id")
+    return with_labels(lines, labels, "delivery_id", labels_bytes)
 
 
 def field_additions(lines: DataFrame, use_pack_size: bool = False) -> DataFrame:

@@ -1,8 +1,11 @@
 """The CRM's batch checks as queries on a landing folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.crm import subscriptions
+from tillworks.defaults import AS_OF
+from tillworks.plans.crm import gaps, subscriptions
 from tillworks.sources.landing import Landing
 
 
@@ -16,3 +19,12 @@ def subscription_counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts whose stored counter differs from the shop's running subscriptions."""
     landing = Landing(spark, data_dir)
     return subscriptions.counter_drift(landing.read("crm_contacts"), landing.current("subscription_docs"))
+
+
+def missed_order_events(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = gaps.DELIVERY_DAYS
+) -> DataFrame:
+    """The recently sold orders whose events never reached the CRM's handlers."""
+    landing = Landing(spark, data_dir)
+    sold = landing.current_where("order_docs", gaps.is_expected(as_of, days))
+    return gaps.missed_events(sold, landing.read("webhook_deliveries"), landing.read("crm_contacts"))

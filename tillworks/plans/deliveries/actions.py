@@ -65,6 +65,7 @@ def payment_shifts(deliveries: DataFrame, days: int = EARLY_PAYMENT_DAYS) -> Dat
         F.when(old.isNotNull(), "moved").when(pays_early, "error").otherwise("no_action").alias("outcome"),
         old.alias("old_next_payment"),
         (old - F.make_dt_interval(F.lit(days))).alias("new_next_payment"),
+        "received_at",
     )
 
 

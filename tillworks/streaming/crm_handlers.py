@@ -1,7 +1,8 @@
 """The handlers that keep CRM contacts up to date.
 
-`crm_contacts` is the CRM as it was before the stream's first delivery. Each handler keeps what the
-deliveries have changed since in a table, and queues the calls that bring the CRM to the same values.
+Each handler keeps a table with the value at which it first met a contact's field and with what the deliveries
+have changed since, and queues the calls that bring the CRM to the same values. Later snapshots of the contacts
+may hold those changes already, so they only say where to send a call.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,10 @@ from tillworks.functions.numbers import integer
 from tillworks.operators import counters
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import first_per_key, newest_first
-from tillworks.plans.catalog.labels import product_labels
 from tillworks.plans.crm import products, subscriptions
 from tillworks.plans.crm.contacts import with_entry
-from tillworks.sinks.outbox import calls, outbox
+from tillworks.plans.crm.snapshot import CRM_OUTBOX
+from tillworks.sinks.outbox import calls
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks, months
 from tillworks.streaming.router import Batch
@@ -24,9 +25,7 @@ from tillworks.streaming.router import Batch
 _BY_CONTACT = id_blocks("contact_id")
 _ENTRY = "method string, entry_id bigint"
 _TAG = "contact_id bigint, tag_id int, deliveries bigint, first_received_at timestamp_ntz, is_new boolean"
-_CALL_BODY = "fieldValue struct<contact bigint, field int, value string>, contactTag struct<contact bigint, tag int>"
 
-CRM_OUTBOX = outbox("crm")
 PRODUCT_FIELDS = Table(
     "crm_product_fields",
     f"contact_id bigint, field int, old_value bigint, added bigint, new_value bigint, {_ENTRY}, lines bigint",
@@ -51,7 +50,7 @@ COUNTER_DAYS = Table(
     "crm_counter_days",
     "contact_id bigint, day date, steps bigint, net bigint, at_least bigint",
     key=("contact_id", "day"),
-    partition_by=months("day"),
+    partition_by=_BY_CONTACT,
 )
 COUNTERS = Table(
     "crm_subscription_counters",
@@ -62,7 +61,17 @@ COUNTERS = Table(
 
 
 def _lines(batch: Batch) -> DataFrame:
-    return products.ordered_lines(batch.dispatched, product_labels(batch.landing))
+    return products.ordered_lines(batch.dispatched, *batch.labels())
+
+
+def _first_met(name: str) -> Column:
+    """Aggregate: the value in the stored row, even a null, or else that in the new row."""
+    return F.max_by(name, "is_stored").alias(name)
+
+
+def _of_this_batch(*names: str) -> list[Column]:
+    """Aggregates: the values in the new row."""
+    return [F.min_by(name, "is_stored").alias(name) for name in names]
 
 
 def _queue_values(run: Run, rows: DataFrame, field: Column | int, value: str, cause: list[str]) -> None:
@@ -71,26 +80,13 @@ def _queue_values(run: Run, rows: DataFrame, field: Column | int, value: str, ca
     )
     payload = F.struct(entry.alias("fieldValue"), F.lit(False).alias("useDefaults"))
     resource = F.concat_ws("/", F.lit("fieldValues"), F.col("entry_id").cast("string"))
-    run.append(CRM_OUTBOX, calls(run, rows, F.col("method"), resource, payload, cause))
-
-
-def last_calls(queued: DataFrame) -> DataFrame:
-    """The last call in `CRM_OUTBOX` for each contact and `field` or `tag_id`. It makes the earlier ones needless."""
-    decoded = queued.withColumn("body", F.from_json("payload", _CALL_BODY)).select(
-        F.coalesce("body.fieldValue.contact", "body.contactTag.contact").alias("contact_id"),
-        "body.fieldValue.field",
-        F.col("body.contactTag.tag").alias("tag_id"),
-        "method",
-        "resource",
-        "body.fieldValue.value",
-        "sequence",
-    )
-    return first_per_key(decoded, ["contact_id", "field", "tag_id"], [F.desc("sequence")]).drop("sequence")
+    method = F.when(F.isnull("entry_id"), "POST").otherwise("PUT")
+    run.append(CRM_OUTBOX, calls(run, rows, method, resource, payload, cause))
 
 
 def changed_fields(totals: DataFrame) -> DataFrame:
     """The rows of `PRODUCT_FIELDS` that differ from the CRM as it was. A new field counts, even at 0."""
-    return totals.where((F.col("method") == "POST") | (F.col("added") != 0))
+    return totals.where(F.isnull("old_value") | (F.col("added") != 0))
 
 
 def count_products(run: Run, batch: Batch, use_pack_size: bool = False) -> None:
@@ -100,45 +96,50 @@ def count_products(run: Run, batch: Batch, use_pack_size: bool = False) -> None:
         return totals.withColumn("new_value", or_else("old_value", 0) + F.col("added"))
 
     def add_up(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("added", "lines"))
         per_field = parts.groupBy(*PRODUCT_FIELDS.key)
-        known = (F.max(name).alias(name) for name in ("old_value", "method", "entry_id"))
-        return with_new_value(per_field.agg(*known, F.sum("added").alias("added"), F.sum("lines").alias("lines")))
+        return with_new_value(per_field.agg(_first_met("old_value"), *_of_this_batch("method", "entry_id"), *sums))
 
     additions = products.field_additions(_lines(batch), use_pack_size)
     entered = with_entry(additions, batch.contacts, F.col("field"))
     old_value = F.when(F.col("entry").isNotNull(), or_else(integer("entry.value"), 0))
-    change = run.accumulate(PRODUCT_FIELDS, with_new_value(entered.withColumn("old_value", old_value)), add_up)
+    before, after = run.accumulate(PRODUCT_FIELDS, with_new_value(entered.withColumn("old_value", old_value)), add_up)
 
-    queued_before = change.replaceable().selectExpr(*PRODUCT_FIELDS.key, "new_value AS queued")
-    totals = change.written.rows().join(queued_before, list(PRODUCT_FIELDS.key), "left")
+    queued_before = before.selectExpr(*PRODUCT_FIELDS.key, "new_value AS queued")
+    totals = after.join(queued_before, list(PRODUCT_FIELDS.key), "left")
     moved = totals.where(~F.col("new_value").eqNullSafe(F.coalesce("queued", "old_value")))
     _queue_values(run, moved, F.col("field"), "new_value", cause=["lines"])
 
 
-def note_last_order(run: Run, batch: Batch) -> None:
+def note_last_order(run: Run, batch: Batch) -> DataFrame:
     """Keep the families of each contact's latest order. An older delivery that lands late changes nothing."""
 
     def latest(orders: DataFrame) -> DataFrame:
         return first_per_key(orders, LAST_ORDERED.key, newest_first("received_at", "delivery_id"))
 
-    newest = latest(products.families_ordered(_lines(batch)))
-    entered = with_entry(newest, batch.contacts, products.LAST_ORDERED_FIELD)
-    change = run.accumulate(LAST_ORDERED, entered, latest)
-    from_this_batch = change.written.rows().join(batch.deliveries, "delivery_id", "left_semi")
+    orders = products.families_ordered(_lines(batch))
+    entered = with_entry(latest(orders), batch.contacts, products.LAST_ORDERED_FIELD)
+    _, after = run.accumulate(LAST_ORDERED, entered, latest)
+    from_this_batch = after.join(batch.deliveries, "delivery_id", "left_semi")
     _queue_values(run, from_this_batch, products.LAST_ORDERED_FIELD, "last_ordered", cause=["delivery_id"])
+    return batch.dispatched.join(orders, "delivery_id", "left_anti").select("delivery_id", F.lit("no_products"))
 
 
 def _give_tags(run: Run, batch: Batch, table: Table, tags: DataFrame) -> None:
     """Count the deliveries behind each tag, and queue it the first time that a contact without it gets it."""
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        earliest = (F.min(name).alias(name) for name in parts.columns if name in ("first_received_at", "is_new"))
-        return parts.groupBy(*table.key).agg(F.sum("deliveries").alias("deliveries"), *earliest)
+    def add_up(parts: DataFrame, *more: Column) -> DataFrame:
+        earliest = F.min("first_received_at").alias("first_received_at")
+        return parts.groupBy(*table.key).agg(F.sum("deliveries").alias("deliveries"), earliest, *more)
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return add_up(parts, _first_met("is_new"))
 
     given = add_up(tags.selectExpr(*table.key, "1 AS deliveries", "received_at AS first_received_at"))
     with_old_tags = given.join(batch.contacts, "contact_id")
     judged = with_old_tags.withColumn("is_new", ~holds("tag_ids", F.col("tag_id")))
-    first_time = run.accumulate(table, judged, add_up).written_with_actions().where(F.col("action") == "insert")
+    before, after = run.accumulate(table, judged, combine)
+    first_time = after.join(before, list(table.key), "left_anti")
     payload = F.struct(F.struct(F.col("contact_id").alias("contact"), F.col("tag_id").alias("tag")).alias("contactTag"))
     run.append(CRM_OUTBOX, calls(run, first_time.where("is_new"), "POST", "contactTags", payload, table.key))
 
@@ -161,20 +162,23 @@ def count_subscriptions(run: Run, batch: Batch) -> None:
     contact and day. A batch works out only the days that it adds to again, and chains its contacts' summaries.
     """
     steps = subscriptions.with_delta(batch.dispatched).withColumn("day", F.to_date("received_at"))
-    days = run.append(COUNTER_STEPS, steps).written.rows().select(*COUNTER_DAYS.key).distinct()
-    their_steps = lookup(run.read_near(COUNTER_STEPS, days), days, COUNTER_DAYS.key, "delivery_id", how="inner")
-    run.merge(COUNTER_DAYS, counters.summarise_steps(their_steps, COUNTER_DAYS.key, subscriptions.EVENT_ORDER, "delta"))
-
-    histories = run.read(COUNTER_DAYS).join(days, "contact_id", "left_semi")
-    chained = counters.combine_stretches(histories, COUNTERS.key, "day")
-    start = subscriptions.counter_value(F.col("entry"))
-    values = with_entry(chained, batch.contacts, subscriptions.COUNTER_FIELD).withColumns(
-        {
-            "start_value": start,
-            "increases": F.expr("(steps + net) DIV 2"),
-            "decreases": F.expr("(steps - net) DIV 2"),
-            "final_value": counters.after_stretch(start),
-        }
-    )
-    updated = run.merge(COUNTERS, values).written.rows()
+    has_history = run.has_rows(COUNTER_STEPS)
+    steps = run.append(COUNTER_STEPS, steps).written.rows()
+    if has_history:
+        days = steps.select(*COUNTER_DAYS.key).distinct()
+        steps = lookup(run.read_near(COUNTER_STEPS, days), days, COUNTER_DAYS.key, "delivery_id", how="inner")
+    summaries = counters.summarise_steps(steps, COUNTER_DAYS.key, subscriptions.EVENT_ORDER, "delta")
+    contacts = run.amend(COUNTER_DAYS, summaries).select("contact_id")
+
+    chained = counters.combine_stretches(run.read_matching(COUNTER_DAYS, contacts), COUNTERS.key, "day")
+    starts = run.read_near(COUNTERS, contacts).selectExpr("contact_id", "start_value AS first_met")
+    start = F.coalesce("first_met", subscriptions.counter_value(F.col("entry")))
+    entered = with_entry(chained.join(starts, "contact_id", "left"), batch.contacts, subscriptions.COUNTER_FIELD)
+    values = {
+        "start_value": start,
+        "increases": F.expr("(steps + net) DIV 2"),
+        "decreases": F.expr("(steps - net) DIV 2"),
+        "final_value": counters.after_stretch(start),
+    }
+    updated = run.amend(COUNTERS, entered.withColumns(values))
     _queue_values(run, updated, subscriptions.COUNTER_FIELD, "final_value", cause=["increases", "decreases"])

@@ -4,10 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillworks.defaults import PULL_START
+from tillworks.functions.lists import with_fields
+from tillworks.functions.times import moment
+from tillworks.plans.crm import snapshot
 from tillworks.plans.deliveries import audit
+from tillworks.plans.monitoring import alerts, reports
 from tillworks.sinks.tables import Table
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
@@ -16,6 +22,7 @@ from tillworks.streaming.router import DEAD_LETTERS, WEBHOOK_LOG, Handler, Route
 from tillworks.streaming.routes import ROUTES
 
 _UNSERVED_ROUTES = [replace(route, handlers=(), needs_contact=False) for route in ROUTES]
+_CRM_ROUTES = [route for route in ROUTES if route.needs_contact]
 
 
 def _caught_up(rows: DataFrame, start: Callable[[Warehouse, DataFrame], StreamingQuery], result: Table) -> DataFrame:
@@ -45,6 +52,12 @@ def webhook_router_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_processed(spark, data_dir, ROUTES, WEBHOOK_LOG).select("delivery_id", "route", "outcome", "contact_id")
 
 
+def webhook_handler_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery's handler made of it, and whether the log counts that as a success."""
+    log = _all_processed(spark, data_dir, ROUTES, WEBHOOK_LOG)
+    return log.select("delivery_id", "route", "received_at", "outcome", "handler_result", "status")
+
+
 def webhook_audit_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with the customer, order or subscription and the products that it is about."""
     log = _all_processed(spark, data_dir, _UNSERVED_ROUTES, WEBHOOK_LOG)
@@ -85,9 +98,22 @@ def subscription_tag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crm_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that bring the CRM's fields and tags up to date with all deliveries."""
-    landing, routes = Landing(spark, data_dir), [route for route in ROUTES if route.needs_contact]
-    deliveries = landing.stream("webhook_deliveries").where(is_on(*routes))
-    return crm_handlers.last_calls(_processed(landing, deliveries, routes, crm_handlers.CRM_OUTBOX))
+    landing = Landing(spark, data_dir)
+    deliveries = landing.stream("webhook_deliveries").where(is_on(*_CRM_ROUTES))
+    return snapshot.last_calls(_processed(landing, deliveries, _CRM_ROUTES, snapshot.CRM_OUTBOX))
+
+
+def refresh_crm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM's contacts after all deliveries, when the stream stops at the latest pull for a new snapshot."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    inbox = Landing(spark, (warehouse.root / "inbox").path)
+    deliveries = landing.read("webhook_deliveries").where(is_on(*_CRM_ROUTES))
+    is_earlier = F.col("received_at") < moment(PULL_START)
+    for leg in (is_earlier, ~is_earlier):
+        deliveries.where(leg).write.parquet(f"{inbox.folder}/webhook_deliveries.parquet", mode="append")
+        start_processor(warehouse, landing, inbox.stream("webhook_deliveries"), _CRM_ROUTES).awaitTermination()
+        warehouse.execute(snapshot.refresh_contacts, landing)
+    return warehouse.read(snapshot.CONTACTS).withColumn("field_values", with_fields("field_values", "field", "value"))
 
 
 def gift_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +123,7 @@ def gift_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_date_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how each delivery moved a subscription's next payment."""
-    return _handled(spark, data_dir, shop_handlers.shift_payments, shop_handlers.PAYMENT_SHIFTS)
+    return _handled(spark, data_dir, shop_handlers.shift_payments, shop_handlers.PAYMENT_SHIFTS).drop("received_at")
 
 
 def audience_hash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +133,8 @@ def audience_hash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts from the webhook, host and application checks."""
-    raised = _caught_up(Landing(spark, data_dir).stream("monitor_runs"), monitors.raise_alerts, monitors.ALERTS)
-    return raised.drop("title", "source", "environment", "is_resolved")
+    raised = _caught_up(Landing(spark, data_dir).stream("monitor_runs"), monitors.raise_alerts, alerts.ALERTS)
+    return raised.select(*alerts.SUMMARY)
 
 
 def webhook_daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +146,8 @@ def webhook_daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def system_daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live mean CPU, memory and response time, and the critical samples, for each day ending at 09:00."""
     runs = Landing(spark, data_dir).stream("monitor_runs")
-    return _caught_up(runs, monitors.average_system_samples, monitors.SYSTEM_DAYS)
+    days = _caught_up(runs, monitors.average_system_samples, monitors.SYSTEM_DAYS)
+    return days.select("window_start", *reports.SYSTEM_STATS)
 
 
 def wide_order_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,22 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillworks.functions.nulls import or_else
 from tillworks.functions.signatures import signature_verdict
-from tillworks.functions.text import non_blank
-from tillworks.operators.staging import stage
+from tillworks.functions.text import non_blank, translate
+from tillworks.operators.concurrency import once
+from tillworks.operators.projection import no_rows
+from tillworks.operators.staging import stage, stage_and_measure
+from tillworks.plans.catalog.labels import product_labels
 from tillworks.plans.crm.contacts import billing_email, find_contacts
+from tillworks.plans.crm.snapshot import current_contacts
 from tillworks.plans.deliveries import audit
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks
@@ -25,7 +30,7 @@ from tillworks.streaming.batches import first_arrivals, start_stream
 WEBHOOK_LOG = Table(
     "webhook_log",
     f"""delivery_id bigint, route string, received_at timestamp_ntz, {audit.SUBJECT}, {audit.EFFORT},
-    outcome string, contact_id bigint, environment string""",
+    outcome string, handler_result string, status string, contact_id bigint, environment string""",
     key=("delivery_id",),
     partition_by=id_blocks("delivery_id"),
 )
@@ -35,6 +40,9 @@ DEAD_LETTERS = Table(
     query_string string, body string""",
 )
 
+# The log's status for a handler's result or, without one, for the outcome. Anything else is an error.
+STATUSES = {"created": "success", "moved": "success", "done": "success", "no_products": "warning", "no_action": "info"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -44,6 +52,8 @@ class Batch:
     """Those of the handler's routes, each once, with `payload`, `outcome` and `contact_id`. No dead letters."""
     contacts: DataFrame
     """The CRM contacts that the micro-batch names, if a route needs contacts."""
+    labels: Callable[[], tuple[DataFrame, int]]
+    """Gives the labels of all products and their size in bytes. They are built once per micro-batch, if asked for."""
     landing: Landing
 
     @property
@@ -52,8 +62,11 @@ class Batch:
         return self.deliveries.where(F.col("outcome") == "dispatched")
 
 
-type Handler = Callable[[Run, Batch], object]
-"""Writes what a batch calls for. It is not called when its routes had no deliveries."""
+type Handler = Callable[[Run, Batch], DataFrame | None]
+"""Writes what a batch calls for. It is not called when its routes had no deliveries.
+
+It may return a `delivery_id` and a result for the log, which is 'done' for the deliveries that it leaves out.
+"""
 
 
 @dataclass(frozen=True)
@@ -118,28 +131,44 @@ def judge(addressed: DataFrame, routes: Sequence[Route]) -> DataFrame:
     return judged.withColumn("contact_id", F.when(reaches_contact, F.col("contact_id")))
 
 
+def with_results(judged: DataFrame, results: Sequence[DataFrame]) -> DataFrame:
+    """Add the `handler_result` of dispatched deliveries, and a `status`. Of several results, the worst counts."""
+
+    def status_of(result: Column | str) -> Column:
+        return or_else(translate(result, STATUSES), "error")
+
+    none = no_rows(judged.sparkSession, StructType.fromDDL("delivery_id bigint, result string"))
+    gravity = F.struct(status_of("result") == "error", status_of("result") != "success", "result")
+    worst = reduce(DataFrame.union, results, none).groupBy("delivery_id").agg(F.max_by("result", gravity).alias("result"))
+    result = F.when(F.col("outcome") == "dispatched", or_else("result", "done"))
+    columns = {"handler_result": result, "status": status_of(F.coalesce(result, "outcome"))}
+    return judged.join(worst, "delivery_id", "left").withColumns(columns).drop("result")
+
+
 def process_batch(run: Run, batch: DataFrame, landing: Landing, routes: Sequence[Route], environment: str) -> None:
-    """Log the batch's new deliveries, keep its dead letters, and run the handlers side by side."""
+    """Run the handlers side by side on the batch's new deliveries, keep its dead letters, and log them all."""
     arrived, sound_route = Observation(), F.when(F.isnull("fault"), F.col("route"))
     decoded = decode(first_arrivals(run, batch, WEBHOOK_LOG), routes)
     decoded = stage(decoded.observe(arrived, F.collect_set(sound_route).alias("routes")))
     busy_routes = [route for route in routes if route.name in arrived.get["routes"]]
-    addressed, contacts = _addressed(decoded, landing.read("crm_contacts"), busy_routes)
+    addressed, contacts = _addressed(decoded, current_contacts(run, landing), busy_routes)
+    labels = once(lambda: stage_and_measure(product_labels(landing)))
 
-    def serve(handler: Handler, its_routes: Sequence[Route]) -> None:
+    def serve(handler: Handler, its_routes: Sequence[Route]) -> DataFrame | None:
         deliveries = judge(addressed.where(is_on(*its_routes) & F.isnull("fault")), its_routes)
-        handler(run, Batch(deliveries, contacts, landing))
+        return handler(run, Batch(deliveries, contacts, labels, landing))
 
-    def log() -> None:
-        judged = judge(addressed, routes)
-        run.append(WEBHOOK_LOG, judged.select("*", *audit.subject_columns(), F.lit(environment).alias("environment")))
+    def describe() -> DataFrame:
+        described = judge(addressed, routes).select("*", *audit.subject_columns())
+        return described.drop("payload", "body").withColumn("environment", F.lit(environment))
 
     served = defaultdict(list)
     for route in busy_routes:
         for handler in route.handlers:
             served[handler].append(route)
     dead_letters = partial(run.append, DEAD_LETTERS, decoded.where(F.isnotnull("fault")))
-    run.together(*(partial(serve, *pair) for pair in served.items()), log, dead_letters)
+    *results, entries, _ = run.together(*(partial(serve, *pair) for pair in served.items()), describe, dead_letters)
+    run.append(WEBHOOK_LOG, with_results(entries, [result for result in results if isinstance(result, DataFrame)]))
 
 
 def start_processor(
@@ -150,7 +179,11 @@ def start_processor(
     environment: str = "development",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Process a stream of deliveries. Contacts, customers and products are read afresh for every batch."""
+    """Process a stream of deliveries.
+
+    Contacts, customers and products are read afresh for every batch. A counter goes on from the value at which the
+    stream first met it, so a newer snapshot of the contacts makes no event count twice.
+    """
     envelope = ("delivery_id", "received_at", "route", "content_type", "signature", "query_string", "body")
     write = partial(process_batch, landing=landing, routes=routes, environment=environment)
     rows = deliveries.select(*envelope, *audit.effort_columns())

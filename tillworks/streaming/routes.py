@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.plans.crm import subscriptions
+from tillworks.plans.crm import products, subscriptions
 from tillworks.plans.deliveries.actions import EARLY_PAYMENT_METHODS
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
@@ -14,8 +14,8 @@ from tillworks.streaming import crm_handlers, shop_handlers
 from tillworks.streaming.router import Route, start_processor
 
 ROUTES = (
-    Route("update_ac_product_fields", (crm_handlers.count_products, crm_handlers.note_last_order), needs_contact=True),
-    Route("add_ac_product_tag", (crm_handlers.tag_products,), needs_contact=True),
+    Route(products.FIELDS_ROUTE, (crm_handlers.count_products, crm_handlers.note_last_order), needs_contact=True),
+    Route(products.TAGS_ROUTE, (crm_handlers.tag_products,), needs_contact=True),
     Route(
         subscriptions.INCREASE_ROUTE,
         (crm_handlers.count_subscriptions,),

@@ -1,12 +1,14 @@
 """The handlers that turn single deliveries into calls to the shop and the ad platform."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import email_key
+from tillworks.operators.ranking import first_per_key, newest_first
 from tillworks.plans.deliveries import actions
 from tillworks.sinks.outbox import calls, outbox
 from tillworks.sinks.run import Run
-from tillworks.sinks.tables import Table
+from tillworks.sinks.tables import Table, id_blocks
 from tillworks.streaming.router import Batch
 
 SHOP_OUTBOX = outbox("shop")
@@ -18,17 +20,24 @@ GIFT_ORDERS = Table(
 PAYMENT_SHIFTS = Table(
     "payment_shifts",
     """delivery_id bigint, subscription_id bigint, outcome string, old_next_payment timestamp_ntz,
-    new_next_payment timestamp_ntz""",
+    new_next_payment timestamp_ntz, received_at timestamp_ntz""",
+)
+NEXT_PAYMENTS = Table(
+    "next_payments",
+    "subscription_id bigint, received_at timestamp_ntz, delivery_id bigint, new_next_payment timestamp_ntz",
+    key=("subscription_id",),
+    partition_by=id_blocks("subscription_id"),
 )
 AUDIENCE = Table("audience", f"delivery_id bigint, {', '.join(f'{key} string' for key in actions.AUDIENCE_FIELDS)}")
 
 
-def order_gifts(run: Run, batch: Batch) -> None:
+def order_gifts(run: Run, batch: Batch) -> DataFrame:
     """Queue a completed, paid order of one unit for every contact event that allows one."""
     addresses = batch.deliveries.select(email_key("payload.contact.email"))
     customers = batch.landing.current_for_addresses("customer_docs", "email", addresses)
     judged = actions.gift_orders(batch.deliveries, customers, batch.landing.read("product_docs"))
-    created = run.append(GIFT_ORDERS, judged).written.rows().where(F.col("outcome") == "created")
+    gifts = run.append(GIFT_ORDERS, judged).written.rows()
+    created = gifts.where(F.col("outcome") == "created")
     order = F.struct(
         "customer_id",
         F.struct("first_name", "email").alias("billing"),
@@ -38,15 +47,28 @@ def order_gifts(run: Run, batch: Batch) -> None:
         F.lit("bacs").alias("payment_method"),
     )
     run.append(SHOP_OUTBOX, calls(run, created, "POST", "orders", order, cause=["delivery_id"]))
+    return gifts.select("delivery_id", "outcome")
+
+
+def shift_payments(run: Run, batch: Batch) -> DataFrame:
+    """Queue the earlier date for every subscription whose next payment moves, in the order of the events.
+
+    An event that lands after a newer one was queued repeats the newer one's date, so that a stale date never wins.
+    """
 
+    def latest(shifts: DataFrame) -> DataFrame:
+        return first_per_key(shifts, NEXT_PAYMENTS.key, newest_first("received_at", "delivery_id"))
 
-def shift_payments(run: Run, batch: Batch) -> None:
-    """Queue the earlier date for every subscription whose next payment moves."""
-    judged = actions.payment_shifts(batch.deliveries)
-    moved = run.append(PAYMENT_SHIFTS, judged).written.rows().where(F.col("outcome") == "moved")
+    shifts = run.append(PAYMENT_SHIFTS, actions.payment_shifts(batch.deliveries)).written.rows()
+    moved = shifts.where(F.col("outcome") == "moved")
+    queued_before, _ = run.accumulate(NEXT_PAYMENTS, latest(moved), latest)
+    event = F.struct("received_at", "delivery_id", "new_next_payment")
+    compared = moved.join(queued_before.select("subscription_id", event.alias("queued")), "subscription_id", "left")
     resource = F.format_string("subscriptions/%d", "subscription_id")
-    update = F.struct(F.col("new_next_payment").alias("next_payment_date"))
-    run.append(SHOP_OUTBOX, calls(run, moved, "PUT", resource, update, ["delivery_id"], F.col("delivery_id")))
+    update = F.struct(F.greatest(event, "queued")["new_next_payment"].alias("next_payment_date"))
+    in_event_order = {"event_at": F.col("received_at"), "position": F.col("delivery_id")}
+    run.append(SHOP_OUTBOX, calls(run, compared, "PUT", resource, update, ["delivery_id"], **in_event_order))
+    return shifts.select("delivery_id", "outcome")
 
 
 def extend_audience(run: Run, batch: Batch) -> None:
