@@ -1,13 +1,13 @@
 """Invoices, their VAT, and the batches on their lines."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.support import queued, tuples
-from tillworks.plans.invoicing import invoices
+from tillworks.plans.invoicing import invoices, queries
 from tillworks.sinks.outbox import NOTIFICATION_OUTBOX
 
 
@@ -15,6 +15,15 @@ def order(id: int, **fields) -> dict:
     return {"id": id, "status": "completed", "customer_id": 2, "date_created": "2024-12-31T23:59:59", **fields}
 
 
+def stock(sku: str, description: str) -> dict:
+    return {"resource": "product_stock", "body": json.dumps({"Sku": sku, "Description": description})}
+
+
+def batches(*titled: tuple[str, str]) -> dict:
+    lines = [{"Sku": sku, "BatchContent": {"Title": title}} for sku, title in titled]
+    return {"resource": "order_batches", "order_id": 1, "body": json.dumps({"BatchLines": lines})}
+
+
 def test_vat_is_taken_out_of_the_total_by_country(folder, warehouse):
     totals = [("NL", "109.00"), ("BE", "53"), ("DE", "50"), ("nl", "109"), ("NL", "-0.06")]
     folder.add("order_docs", *(order(id, billing={"country": c}, total=total) for id, (c, total) in enumerate(totals)))
@@ -53,13 +62,6 @@ def test_the_monthly_run_invoices_last_months_orders_once(folder, warehouse):
 
 
 def test_a_line_gets_the_batch_whose_description_is_most_like_its_name(folder, warehouse):
-    def stock(sku: str, description: str) -> dict:
-        return {"resource": "product_stock", "body": json.dumps({"Sku": sku, "Description": description})}
-
-    def batches(*titled: tuple[str, str]) -> dict:
-        lines = [{"Sku": sku, "BatchContent": {"Title": title}} for sku, title in titled]
-        return {"resource": "order_batches", "order_id": 1, "body": json.dumps({"BatchLines": lines})}
-
     folder.add("provider_responses", stock("K", "Kombucha Original"), stock("W", "Waterkefir Original"))
     error_page = {"resource": "order_batches", "order_id": 1, "body": "<html>502</html>"}
     latest = batches(("K", "k-1"), ("W", "w-1"), ("K", "k-2"), ("unknown", "u-1"))
@@ -71,3 +73,35 @@ def test_a_line_gets_the_batch_whose_description_is_most_like_its_name(folder, w
     lines = warehouse.read(invoices.INVOICE_LINES).orderBy("line_no").collect()
     assert [line.batch for line in lines] == ["w-1", "k-2", "k-2", None, None]
     assert [line.score for line in lines] == pytest.approx([100, 87.5, 100, 0, 0])
+
+
+def test_the_whole_run_invoices_each_order_once_and_reads_each_input_once(folder, warehouse, as_if_large, run_plans):
+    folder.add("customer_docs", {"id": 2, "role": "customer", "email": "ada@example.com"})
+    lines = [{"name": "kombucha"}, {"name": "zzz"}]
+    folder.add("order_docs", order(1, line_items=lines), order(2), order(3, status="pending", line_items=lines[:1]))
+    folder.add("provider_responses", stock("K", "Kombucha Original"), batches(("K", "k-1")))
+    for _ in range(2):
+        run_plans.clear()
+        warehouse.execute(invoices.invoice_all_due, folder.landing, date(2025, 1, 2), ["ada@example.com"], [1, 3, 9])
+
+    assert "".join(run_plans).count("FileScan parquet [response_id") == 2
+    assert sum("FileScan parquet [fetch_id" in plan for plan in run_plans) == 3
+    issued = invoices.whole_invoices(warehouse.read(invoices.INVOICES), warehouse.read(invoices.INVOICE_LINES))
+    assert tuples(issued, "invoice_number", "origin", "account_email", "lines.batch", "lines_without_batch") == [
+        (1, "both", "ada@example.com", ["k-1", None], 1),
+        (2, "monthly", "ada@example.com", [], 0),
+        (3, "listed", None, [None], 1),
+    ]
+    assert tuples(warehouse.read(invoices.LINES_WITHOUT_BATCH)) == [(1, 2, "Zzz"), (3, 1, "Kombucha")]
+    assert tuples(warehouse.read(invoices.UNKNOWN_ORDERS)) == [(9,)]
+
+
+def test_a_recall_reaches_every_order_of_a_batch(spark, folder):
+    folder.add("order_docs", order(1, billing={"email": " Ada@example.com"}, shipping={"country": "NL"}))
+    without_list = {"resource": "order_batches", "order_id": 1, "body": '{"Message": "Busy"}'}
+    latest = batches((" K", "k-1 "), ("K", "k-1"), ("K", " "))
+    folder.add("provider_responses", batches(("K", "outdated")), latest, without_list, {**latest, "order_id": 7})
+    assert tuples(queries.batch_recall_trace(spark, str(folder.path))) == [
+        ("K", "k-1", 1, True, "ada@example.com", datetime(2024, 12, 31, 23, 59, 59), None, "NL", 2, 1),
+        ("K", "k-1", 7, False, None, None, None, None, 2, 1),
+    ]

@@ -1,4 +1,4 @@
-"""Finding the production batch of each order line.
+"""Finding the production batch of each order line, and the orders of each batch.
 
 The provider reports an order's batches by its own SKUs and descriptions, which are not the shop's. So a line
 gets the batch of that order whose product description is most like the line's name.
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import or_else
 from tillworks.functions.similarity import partial_match_score
+from tillworks.functions.text import email_key, non_blank
+from tillworks.functions.times import time
 from tillworks.operators.lookup import lookup
 from tillworks.operators.projection import lines_of
 from tillworks.operators.ranking import first_per_key
-from tillworks.operators.staging import stage
+from tillworks.operators.staging import stage, stage_and_measure
 from tillworks.sources.provider import latest_response_first, parse_responses
 
 
@@ -25,14 +27,17 @@ def product_texts(responses: DataFrame) -> DataFrame:
     return first_per_key(described, ["sku"], latest_response_first()).select("sku", "product_text")
 
 
-def order_batches(responses: DataFrame) -> DataFrame:
-    """Per order and product text, the last `batch` title in the order's latest response and its first `place`."""
-    answered = parse_responses(responses, "order_batches").where(F.col("answer").isNotNull())
+def _latest_batch_lines(answered: DataFrame) -> DataFrame:
     latest = first_per_key(answered, ["order_id"], latest_response_first())
-    titled = lines_of(latest, "answer.BatchLines").selectExpr(
+    return lines_of(latest, "answer.BatchLines").selectExpr(
         "order_id", "line_no", "line.Sku AS sku", "line.BatchContent.Title AS title"
     )
-    described = lookup(titled.where(F.col("title") != ""), product_texts(responses), ["sku"], "order_id", "inner")
+
+
+def order_batches(responses: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per order and product text, the last `batch` title in the order's latest response and its first `place`."""
+    answered = parse_responses(responses, "order_batches").where(F.col("answer").isNotNull())
+    described = lookup(_latest_batch_lines(answered).where(F.col("title") != ""), texts, ["sku"], "order_id", "inner")
     return described.groupBy("order_id", "product_text").agg(
         F.max_by("title", "line_no").alias("batch"), F.min("line_no").alias("place")
     )
@@ -54,3 +59,24 @@ def with_batches(lines: DataFrame, batches: DataFrame) -> DataFrame:
     return best.select(
         *lines.columns, F.when(F.col("score") > 0, F.col("batch")).alias("batch"), or_else("score", 0.0).alias("score")
     )
+
+
+def recall_trace(responses: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order that got some of a batch of a SKU, with its buyer and the batch's numbers of orders and buyers.
+
+    A recall goes by the provider's word alone, so an order that the shop does not know stays in, with nulls.
+    """
+    listing = parse_responses(responses, "order_batches").where("order_id IS NOT NULL AND answer.BatchLines IS NOT NULL")
+    batch = [non_blank("sku").alias("sku"), non_blank("title").alias("batch")]
+    shipped = _latest_batch_lines(listing).select(*batch, "order_id").dropna().distinct()
+    buyers = orders.select(
+        F.col("id").alias("order_id"),
+        F.lit(True).alias("order_known"),
+        email_key("billing.email").alias("email"),
+        time("date_created").alias("date_created"),
+        "shipping.postcode",
+        "shipping.country",
+    )
+    traced, size = stage_and_measure(shipped.join(buyers, "order_id", "left").fillna({"order_known": False}))
+    reach = F.count("*").alias("batch_orders"), F.count_distinct("email").alias("batch_buyers")
+    return lookup(traced, traced.groupBy("sku", "batch").agg(*reach), ["sku", "batch"], "order_id", at_most_bytes=size)

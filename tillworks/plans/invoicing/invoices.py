@@ -3,19 +3,19 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.lists import with_fields
-from tillworks.functions.nulls import or_else
+from tillworks.functions.nulls import or_else, or_empty
 from tillworks.functions.numbers import amount, amount_or_zero, sum_of_amounts, unit_price
 from tillworks.functions.text import email_key, full_name, title_case
 from tillworks.functions.times import month_before, month_of, time
-from tillworks.operators.lookup import lookup
+from tillworks.operators.lookup import broadcast_if_small, lookup
 from tillworks.operators.projection import lines_of
 from tillworks.operators.staging import stage
 from tillworks.plans.invoicing import vat
-from tillworks.plans.invoicing.batches import order_batches, with_batches
+from tillworks.plans.invoicing.batches import order_batches, product_texts, with_batches
 from tillworks.sinks.outbox import NOTIFICATION_OUTBOX, calls
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
@@ -25,8 +25,8 @@ LINE_LABEL = "Bio"
 
 INVOICES = Table(
     "invoices",
-    """invoice_number bigint, account_email string, customer_id bigint, invoice_date string, company string,
-    customer_name string, address string, postcode string, city string, country_name string, vat_rate int,
+    """invoice_number bigint, origin string, account_email string, customer_id bigint, invoice_date string,
+    company string, customer_name string, address string, postcode string, city string, country_name string, vat_rate int,
     subtotal decimal(18,2), shipping_total decimal(18,2), total decimal(18,2), vat decimal(18,2)""",
     key=("invoice_number",),
 )
@@ -36,6 +36,7 @@ INVOICE_LINES = Table(
     subtotal decimal(18,2), batch string, score double""",
     key=("order_id", "line_no"),
 )
+LINES_WITHOUT_BATCH = Table("invoice_lines_without_batch", "order_id bigint, line_no int, description string")
 UNKNOWN_ACCOUNTS = Table("unknown_invoice_accounts", "account_email string")
 UNKNOWN_ORDERS = Table("unknown_invoice_orders", "order_id bigint")
 
@@ -69,8 +70,8 @@ def drafts(orders: DataFrame) -> DataFrame:
     return orders.select(*_header_columns(), lines.alias("lines"))
 
 
-def invoice_lines(invoices: DataFrame, responses: DataFrame | None = None) -> DataFrame:
-    """The numbered lines of drafted invoices. Given the provider's responses, each gets its batch."""
+def invoice_lines(invoices: DataFrame, batches: DataFrame) -> DataFrame:
+    """The numbered lines of drafted invoices. Each gets the best matching of its order's `batches`."""
     lines = lines_of(invoices, "lines").select(
         F.col("invoice_number").alias("order_id"),
         "line_no",
@@ -79,9 +80,8 @@ def invoice_lines(invoices: DataFrame, responses: DataFrame | None = None) -> Da
         unit_price("line.price").alias("price"),
         amount("line.subtotal").alias("subtotal"),
     )
-    if responses is not None:
-        lines = with_batches(lines, order_batches(responses))
-    return lines.withColumns({"description": title_case(or_else("name", "")), "label": F.lit(LINE_LABEL)}).drop("name")
+    shown = {"description": title_case(or_else("name", "")), "label": F.lit(LINE_LABEL)}
+    return with_batches(lines, batches).withColumns(shown).drop("name")
 
 
 def find_accounts(emails: DataFrame, customers: DataFrame) -> DataFrame:
@@ -93,50 +93,93 @@ def find_accounts(emails: DataFrame, customers: DataFrame) -> DataFrame:
     return listed.join(accounts, "account_email", "left")
 
 
-def _issue(run: Run, landing: Landing, invoices: DataFrame, match_batches: bool, mail_to: str | None) -> None:
-    """Write the invoices that were not issued before and their lines, and queue a mail for each."""
-    new = stage(invoices.join(run.read(INVOICES), "invoice_number", "left_anti"))
-    responses = landing.read("provider_responses") if match_batches else None
-    run.together(lambda: run.append(INVOICES, new), lambda: run.append(INVOICE_LINES, invoice_lines(new, responses)))
+def whole_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each issued invoice with its `lines` in order, and the number of `lines_without_batch`."""
+    line = F.struct("line_no", "description", "label", "quantity", "price", "subtotal", "batch")
+    nested = lines.groupBy(F.col("order_id").alias("invoice_number")).agg(
+        F.sort_array(F.collect_list(line)).alias("lines"), F.count_if(F.isnull("batch")).alias("lines_without_batch")
+    )
+    filled = {"lines": or_empty("lines"), "lines_without_batch": or_else("lines_without_batch", 0)}
+    return headers.join(nested, "invoice_number", "left").withColumns(filled)
+
+
+def _monthly_drafts(run: Run, landing: Landing, run_date: date, emails: Collection[str]) -> DataFrame:
+    listed = landing.requested("invoice_customer", "term", instead=emails).toDF("email")
+    accounts = stage(find_accounts(listed, landing.current("customer_docs")))
+    is_due = (F.col("status") == "completed") & (month_of(time("date_created")) == month_before(run_date))
+    due = drafts(landing.current_where("order_docs", is_due))
+    invoices, _ = run.together(
+        lambda: lookup(due, accounts.dropna(), ["customer_id"], spread_by="invoice_number", how="inner"),
+        lambda: run.replace(UNKNOWN_ACCOUNTS, accounts.where(F.isnull("customer_id"))),
+    )
+    return invoices.withColumn("origin", F.lit("monthly"))
+
+
+def _listed_drafts(run: Run, landing: Landing, order_ids: Collection[int]) -> DataFrame:
+    listed = landing.requested("invoice_order", "order_id", instead=order_ids)
+    invoices = stage(drafts(landing.current_among("order_docs", listed)))
+    found = invoices.selectExpr("invoice_number AS order_id")
+    run.replace(UNKNOWN_ORDERS, listed.distinct().join(found, "order_id", "left_anti"))
+    return invoices.withColumn("origin", F.lit("listed"))
+
+
+def _issue(run: Run, landing: Landing, invoices: DataFrame, mail_to: str | None) -> None:
+    """Write the invoices that were not issued before, with their lines and batches, and queue a mail for each."""
+    responses = landing.read("provider_responses")
+    new, texts = run.together(
+        lambda: stage(invoices.join(run.read(INVOICES), "invoice_number", "left_anti")),
+        lambda: stage(product_texts(responses)),
+    )
+
+    def write_lines() -> None:
+        orders = broadcast_if_small(new.selectExpr("invoice_number AS order_id"))
+        batches = order_batches(responses.join(orders, "order_id", "left_semi"), texts)
+        lines = run.append(INVOICE_LINES, invoice_lines(new, batches)).written.rows()
+        run.append(LINES_WITHOUT_BATCH, lines.where(F.isnull("batch")))
+
+    run.together(lambda: run.append(INVOICES, new), write_lines)
     if mail_to:
         mail = F.struct(F.lit(mail_to).alias("to"), "invoice_number", "customer_name", "total")
         run.append(NOTIFICATION_OUTBOX, calls(run, new, "POST", "invoice", mail, cause=["invoice_number"]))
 
 
 def invoice_last_month(
-    run: Run,
-    landing: Landing,
-    run_date: date,
-    emails: Collection[str] = (),
-    match_batches: bool = True,
-    mail_to: str | None = None,
+    run: Run, landing: Landing, run_date: date, emails: Collection[str] = (), mail_to: str | None = None
 ) -> None:
     """Invoice the completed orders that listed accounts placed in the month before `run_date`.
 
     Without `emails`, the list is what staff requested. Addresses without an account are written to
     `unknown_invoice_accounts`.
     """
-    listed = landing.requested("invoice_customer", "term", instead=emails).toDF("email")
-    accounts = stage(find_accounts(listed, landing.current("customer_docs")))
-
-    def issue() -> None:
-        is_due = (F.col("status") == "completed") & (month_of(time("date_created")) == month_before(run_date))
-        due = drafts(landing.current_where("order_docs", is_due))
-        invoices = lookup(due, accounts.dropna(), ["customer_id"], spread_by="invoice_number", how="inner")
-        _issue(run, landing, invoices, match_batches, mail_to)
+    _issue(run, landing, _monthly_drafts(run, landing, run_date, emails), mail_to)
 
-    run.together(issue, lambda: run.replace(UNKNOWN_ACCOUNTS, accounts.where(F.isnull("customer_id"))))
 
-
-def invoice_orders(
-    run: Run, landing: Landing, order_ids: Collection[int] = (), match_batches: bool = True, mail_to: str | None = None
-) -> None:
+def invoice_orders(run: Run, landing: Landing, order_ids: Collection[int] = (), mail_to: str | None = None) -> None:
     """Invoice listed orders, whatever their status.
 
     Without `order_ids`, the list is what staff requested. Ids without an order are written to
     `unknown_invoice_orders`.
     """
-    listed = landing.requested("invoice_order", "order_id", instead=order_ids)
-    _issue(run, landing, drafts(landing.current_among("order_docs", listed)), match_batches, mail_to)
-    invoiced = run.read(INVOICES).selectExpr("invoice_number AS order_id")
-    run.replace(UNKNOWN_ORDERS, listed.distinct().join(invoiced, "order_id", "left_anti"))
+    _issue(run, landing, _listed_drafts(run, landing, order_ids), mail_to)
+
+
+def invoice_all_due(
+    run: Run,
+    landing: Landing,
+    run_date: date,
+    emails: Collection[str] = (),
+    order_ids: Collection[int] = (),
+    mail_to: str | None = None,
+) -> None:
+    """Invoice last month for the listed accounts and the listed orders in one run, each order once.
+
+    An invoice's `origin` says which list it is from, or 'both'. Lines that found no production batch are also
+    written to `invoice_lines_without_batch`.
+    """
+    monthly, listed = run.together(
+        lambda: _monthly_drafts(run, landing, run_date, emails), lambda: _listed_drafts(run, landing, order_ids)
+    )
+    twice = F.count("*").over(Window.partitionBy("invoice_number")) > 1
+    drafted = monthly.unionByName(listed, allowMissingColumns=True).withColumn("twice", twice)
+    once = drafted.where(~F.col("twice") | (F.col("origin") == "monthly"))
+    _issue(run, landing, once.withColumn("origin", F.when(F.col("twice"), "both").otherwise(F.col("origin"))), mail_to)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
-from tillworks.plans.invoicing import invoices, vat
+from tillworks.plans.invoicing import batches, invoices, vat
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
 
@@ -14,25 +14,41 @@ from tillworks.sources.landing import Landing
 def monthly_invoice_run(spark: SparkSession, data_dir: str, run_date: date = AS_OF.date()) -> DataFrame:
     """The totals of last month's invoices for every listed account."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.execute(invoices.invoice_last_month, Landing(spark, data_dir), run_date, match_batches=False)
-    return warehouse.read(invoices.INVOICES).drop("company", "customer_name", "address", "postcode", "city")
+    warehouse.execute(invoices.invoice_last_month, Landing(spark, data_dir), run_date)
+    return warehouse.read(invoices.INVOICES).drop("origin", "company", "customer_name", "address", "postcode", "city")
 
 
 def invoice_listed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and totals of the invoice for every order that staff listed."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.execute(invoices.invoice_orders, Landing(spark, data_dir), match_batches=False)
-    return warehouse.read(invoices.INVOICES).drop("account_email", "customer_id")
+    warehouse.execute(invoices.invoice_orders, Landing(spark, data_dir))
+    return warehouse.read(invoices.INVOICES).drop("origin", "account_email", "customer_id")
+
+
+def invoice_run_with_batches(spark: SparkSession, data_dir: str, run_date: date = AS_OF.date()) -> DataFrame:
+    """Every due invoice, whole: address, totals, VAT, and its lines with their production batches."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.execute(invoices.invoice_all_due, Landing(spark, data_dir), run_date)
+    headers = warehouse.read(invoices.INVOICES).drop("customer_id")
+    return invoices.whole_invoices(headers, warehouse.read(invoices.INVOICE_LINES))
 
 
 def invoice_lines_with_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines of all completed orders, each with its best matching production batch."""
     landing = Landing(spark, data_dir)
     completed = landing.current("order_docs").where(F.col("status") == "completed")
-    lines = invoices.invoice_lines(invoices.drafts(completed), landing.read("provider_responses"))
+    responses = landing.read("provider_responses")
+    of_orders = batches.order_batches(responses, batches.product_texts(responses))
+    lines = invoices.invoice_lines(invoices.drafts(completed), of_orders)
     return lines.select(invoices.INVOICE_LINES.schema.names)
 
 
+def batch_recall_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and buyers that received each production batch, for a recall."""
+    landing = Landing(spark, data_dir)
+    return batches.recall_trace(landing.read("provider_responses"), landing.current("order_docs"))
+
+
 def monthly_vat_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The VAT on all completed orders per month and billing country."""
     return vat.monthly_vat(Landing(spark, data_dir).current("order_docs"))
