@@ -1,13 +1,14 @@
 """Customer service: the serving copy, searches, edits and fulfilment."""
 
 import json
-from datetime import date
+import re
+from datetime import date, datetime
 
 import pytest
 
 from tests.support import EARLIER, LATEST, frame, last_counts, queued, tuples
-from tillworks.plans.service import edits, fulfilment, queries, replica, search, serving
-from tillworks.plans.wide.merges import correct_orders
+from tillworks.plans.service import desk, edits, fulfilment, queries, replica, search, serving
+from tillworks.plans.wide.merges import backfill_subscriptions, correct_orders
 from tillworks.plans.wide.tables import WIDE_ORDERS
 from tillworks.sinks.run import Run
 
@@ -42,6 +43,65 @@ class TestServingCopy:
         assert warehouse.read(serving.SERVING_ORDERS).count() == 4
 
 
+class TestCustomers:
+    @pytest.fixture(autouse=True)
+    def ada_and_bo(self, folder):
+        ada = {"first_name": "Ada", "last_name": "Bos", "email": " Ada@example.com"}
+        weekly = {"billing_interval": 2, "billing_period": "week", "total": "30", "next_payment_date_gmt": "2025-04-01"}
+        subscriptions = [(1, "active", ada), (2, "paused", ada), (3, "on-hold", {"email": "bo@example.com"})]
+        folder.add("subscription_docs", *({"id": i, "status": s, "billing": b, **weekly} for i, s, b in subscriptions))
+        order = {"billing": {**ada, "email": "ada@EXAMPLE.com"}, "total": "10"}
+        folder.add(
+            "order_docs",
+            {"id": 11, "status": "completed", "date_created": "2025-02-01", "line_items": [{"name": "Gember"}], **order},
+            {"id": 12, "status": "failed", "date_created": "2025-03-02", **order},
+        )
+
+    def test_screens_are_filled_from_the_serving_copy_alone(self, folder, warehouse, run_plans):
+        for job in (backfill_subscriptions, correct_orders):
+            warehouse.execute(job, folder.landing)
+        warehouse.execute(serving.sync_serving_copy)
+        searches = [("subscription_name", "BOS"), ("order_email", "ada@example.com"), ("order_name", "nobody")]
+        views = ({"kind": "view_subscription", "subscription_id": id} for id in (3, 3, 9))
+        folder.add("service_requests", *({"kind": kind, "term": term} for kind, term in searches), *views)
+        run_plans.clear()
+        warehouse.execute(desk.answer_lookups, folder.landing)
+        warehouse.execute(desk.fill_home_screen, date(2025, 3, 20))
+
+        assert not [plan for plan in run_plans if "fetch_id" in plan]
+        assert tuples(warehouse.read(desk.LOOKUP_RESULTS).drop("kind")) == [
+            ("3", 1, 3, None, "Gepauzeerd", 30, "2 weken", None, None),
+            ("BOS", 1, 2, "Ada Bos", "paused", None, "2 weken", datetime(2025, 3, 2), None),
+            ("BOS", 2, 1, "Ada Bos", "Actief", 30, "2 weken", datetime(2025, 3, 2), None),
+            ("ada@example.com", 1, 12, "Ada Bos", "Mislukt", 10, None, None, []),
+            ("ada@example.com", 2, 11, "Ada Bos", "Voltooid", 10, None, None, [("Gember", None)]),
+        ]
+        assert tuples(warehouse.read(desk.EMPTY_LOOKUPS)) == [("order_name", "nobody"), ("view_subscription", "9")]
+        assert tuples(warehouse.read(desk.SUBSCRIPTION_PAGE), "status_display") == [("Actief",), ("On-hold",), ("paused",)]
+        assert tuples(warehouse.read(desk.ORDER_PAGE), "record_id") == [(11,), (12,)]
+        assert tuples(warehouse.read(desk.HOME_FIGURES)) == [
+            ("active_subscriptions", 1, 30),
+            ("on_hold_subscriptions", 1, 30),
+            ("orders_this_month", 1, 10),
+            ("subscriptions", 3, 60),
+        ]
+
+    def test_a_customer_is_one_row_of_figures_and_a_row_per_id(self, spark, folder):
+        folder.add("order_costs", *({"order_id": id, "cost": 4, "revenue": 10} for id in (11, 12)))
+        folder.add("crm_contacts", *({"contact_id": id, "email": "ADA@example.com"} for id in (8, 7)))
+        first, last, due = datetime(2025, 2, 1), datetime(2025, 3, 2), datetime(2025, 4, 1)
+        assert tuples(queries.customer_overview(spark, str(folder.path))) == [
+            ("ada@example.com", 2, first, last, 1, 10, 1, 6, 2, 1, due, 7),
+            ("bo@example.com", 0, None, None, 0, 0, 0, None, 1, 0, None, None),
+        ]
+        of_ada = queries.customer_records(spark, str(folder.path)).where("email = 'ada@example.com'")
+        assert tuples(of_ada, "record_id") == [(1,), (2,), (11,), (12,)]
+
+    def test_a_search_picks_the_current_orders_once(self, spark, folder, as_if_large, run_plans):
+        assert len(queries.search_orders(spark, str(folder.path), ["ada@example.com"], ["bos"]).collect()) == 4
+        assert len(re.findall(r"FileScan parquet \[fetch_id", "".join(run_plans))) == 1
+
+
 def test_margins_are_emptied_when_no_figures_arrive(folder, warehouse, spark):
     warehouse.execute(Run.append, serving.ORDER_MARGINS, frame(spark, "order_id bigint", [(1,)]))
     warehouse.execute(serving.import_margins, folder.landing)
@@ -152,7 +212,7 @@ class TestEdits:
         sent = queued(warehouse, edits.SUBSCRIPTION_OUTBOX)
         assert sent == [("PUT", "subscriptions/5", {"status": "on-hold", **schedule})]
         unknown = tuples(warehouse.rejects(edits.SCHEDULE_EDITS), "subscription_id", "reasons")
-        assert unknown == [(6, ["unknown_subscription"])]
+        assert unknown == [(6, ["unknown_subscription"])] * 2
 
     def test_earlier_requests_can_be_left_out(self, folder, warehouse):
         self.ask(folder, "edit_schedule", {"status": "on-hold", "requested_at": EARLIER}, {"expiry_date": "2025-05-01"})
@@ -173,7 +233,7 @@ class TestEdits:
         address = {**moved, "company": "", "address_2": "", "state": ""}
         assert queued(warehouse, edits.SUBSCRIPTION_OUTBOX) == [("PUT", "subscriptions/5", {"shipping": address})]
 
-    def test_a_wanted_product_list_becomes_one_update(self, spark, folder, warehouse):
+    def test_a_wanted_product_list_becomes_one_update(self, folder, warehouse):
         wanted = [{"product_id": 2, "quantity": 3, "price": "10"}, {"product_id": 3, "quantity": 1, "price": "5"}]
         shipping = [{"total": "4.95"}]
         self.ask(folder, "edit_products", {"products": wanted * 2, "shipping_lines": shipping}, {"products": []})
@@ -185,8 +245,23 @@ class TestEdits:
         flat_rate = {"id": 9, "method_id": "flat_rate", "method_title": "Verzendkosten", "total": "4.95"}
         assert update["shipping_lines"] == [flat_rate]
         assert tuples(warehouse.rejects(edits.PRODUCT_EDITS), "reasons") == [(["no_products"],)]
-        all_edits = queries.queued_subscription_updates(spark, str(folder.path))
-        assert tuples(all_edits) == tuples(warehouse.read(edits.SUBSCRIPTION_OUTBOX))
+
+    def test_all_three_kinds_of_edit_are_queued(self, spark, folder):
+        self.ask(folder, "edit_schedule", {"status": "active", "expiry_date": "2025-06-01", "expiry_time": "12:30"})
+        self.ask(folder, "edit_address", {"shipping": ADDRESS})
+        self.ask(folder, "edit_products", {"products": [{"product_id": 1, "quantity": 2, "price": "7.25"}]})
+        calls = tuples(queries.queued_subscription_updates(spark, str(folder.path)), "method", "resource", "payload")
+
+        lines = [
+            {"id": 51, "product_id": 1, "quantity": 2, "subtotal": "14.50", "total": "14.50"},
+            {"id": 52, "product_id": 2, "quantity": 0, "subtotal": "0.00", "total": "0.00"},
+        ]
+        assert {call[:2] for call in calls} == {("PUT", "subscriptions/5")}
+        assert [json.loads(payload) for _, _, payload in calls] == [
+            {"line_items": lines, "shipping_lines": [{"id": 9, "total": "0.00"}]},
+            {"shipping": {**ADDRESS, "company": "", "address_2": "", "state": ""}},
+            {"status": "active", "end_date": "2025-06-01 12:30:00"},
+        ]
 
 
 class TestFulfilment:

@@ -14,7 +14,7 @@ from tillworks.functions.text import email_key
 from tillworks.operators.projection import given_rows
 from tillworks.operators.rejects import is_accepted
 from tillworks.operators.staging import stage
-from tillworks.plans.service import edits, fulfilment, replica, screens, search, serving
+from tillworks.plans.service import customers, desk, edits, fulfilment, replica, screens, search, serving
 from tillworks.plans.wide.merges import backfill_subscriptions, correct_orders
 from tillworks.plans.wide.tables import wide_orders
 from tillworks.sinks.warehouse import Warehouse
@@ -165,6 +165,28 @@ def order_details(spark: SparkSession, data_dir: str, order_ids: Collection[int]
     return screens.order_details(fetches, subscriptions, serving.order_margins(landing.read("order_costs")), PULL_START)
 
 
+def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders, lifetime revenue and margin, subscriptions and CRM contact in one row."""
+    landing = Landing(spark, data_dir)
+    documents = landing.current("order_docs"), landing.current("subscription_docs")
+    return customers.overview(*documents, serving.order_margins(landing.read("order_costs")), landing.read("crm_contacts"))
+
+
+def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of each customer's orders and subscriptions, one per row."""
+    landing = Landing(spark, data_dir)
+    return customers.records(landing.current("order_docs"), landing.current("subscription_docs"))
+
+
+def serve_staff_lookups(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    """The screen of every staff search and view, filled from a newly published serving copy alone."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    with warehouse.run("load_wide_tables") as run:
+        run.together(lambda: backfill_subscriptions(run, landing), lambda: correct_orders(run, landing))
+    warehouse.execute(serving.sync_serving_copy, limit)
+    return warehouse.execute(desk.answer_lookups, landing).written.rows()
+
+
 def apply_subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new and previous status and schedule of every subscription that staff edited."""
     applied = Warehouse.scratch(spark).execute(edits.apply_schedule_edits, Landing(spark, data_dir))

@@ -8,13 +8,15 @@ from tillworks.functions.text import email_key, non_blank, words
 from tillworks.operators.containment import join_contained
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import newest_first, top_per_key
-from tillworks.operators.staging import stage_and_measure
+from tillworks.operators.staging import stage, stage_and_measure
 from tillworks.plans.service.screens import order_summary
 
 RESULTS = 50
 SUGGESTIONS = 10
 SHORTEST_FRAGMENT = 2
 
+_SEARCHED = ("billing_email", "billing_first_name", "billing_last_name")
+
 
 def _trimmed_searches(requests: DataFrame, *kinds: str) -> DataFrame:
     """The distinct searches, with the `needle` to look for: the trimmed term, which must not be blank."""
@@ -36,8 +38,13 @@ def _haystack(*texts: str) -> Column:
     return F.lower(F.concat_ws(" ", *texts)).alias("haystack")
 
 
-def search_subscriptions(subscriptions: DataFrame, requests: DataFrame) -> DataFrame:
-    """All subscriptions that match an e-mail fragment or a name, with each search's lowest customer id.
+def with_billing_columns(documents: DataFrame) -> DataFrame:
+    """Add the billing fields that searches look at, under the names that they have in the serving copy."""
+    return documents.withColumns({name: F.col(name.replace("_", ".", 1)) for name in _SEARCHED})
+
+
+def matching_subscriptions(subscriptions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each subscription with the `kind` and `term` of every search by e-mail fragment or name that finds it.
 
     A name of several words also matches if the first is in the first name and the rest in the last name.
     """
@@ -45,41 +52,47 @@ def search_subscriptions(subscriptions: DataFrame, requests: DataFrame) -> DataF
     searches = _trimmed_searches(requests, "subscription_email", "subscription_name").withColumns(
         {"first_word": F.get(parts, 0), "other_words": F.array_join(F.slice(parts, 2, F.size(parts)), " ")}
     )
-    people = subscriptions.select(
-        F.col("id").alias("subscription_id"),
-        "status",
-        "customer_id",
-        F.col("billing.email").alias("billing_email"),
-        "billing.first_name",
-        "billing.last_name",
-        _haystack("billing.email", "billing.first_name", "billing.last_name"),
-    )
-    split_name = _has("first_name", "first_word") & _has("last_name", "other_words")
+    split_name = _has("billing_first_name", "first_word") & _has("billing_last_name", "other_words")
     is_match = F.when(F.col("kind") == "subscription_email", _has("billing_email")).otherwise(
-        _has("first_name") | _has("last_name") | split_name
+        _has("billing_first_name") | _has("billing_last_name") | split_name
     )
-    found = join_contained(people, "haystack", searches, "first_word", spread_by="subscription_id").where(is_match)
+    people = subscriptions.select("*", _haystack(*_SEARCHED))
+    found = join_contained(people, "haystack", searches, "first_word", spread_by="id").where(is_match)
+    return found.select("kind", "term", *subscriptions.columns)
+
+
+def search_subscriptions(subscriptions: DataFrame, requests: DataFrame) -> DataFrame:
+    """All subscription documents that each search finds, with the search's lowest customer id."""
+    found = matching_subscriptions(with_billing_columns(subscriptions), requests)
     shown = ("kind", "term", "subscription_id", "status", "billing_email")
-    found, size = stage_and_measure(found.select(*shown, "customer_id"))
+    found, size = stage_and_measure(found.withColumnRenamed("id", "subscription_id").select(*shown, "customer_id"))
     first_customers = found.groupBy("kind", "term").agg(F.min("customer_id").alias("first_customer_id"))
     return lookup(found.select(*shown), first_customers, ["kind", "term"], "subscription_id", at_most_bytes=size)
 
 
-def search_orders(orders: DataFrame, requests: DataFrame, limit: int = RESULTS) -> DataFrame:
-    """The newest orders of a whole e-mail address, or with a fragment in the customer's name."""
-    searches = _trimmed_searches(requests, "order_email", "order_name")
+def newest_matching_orders(orders: DataFrame, requests: DataFrame, limit: int = RESULTS) -> DataFrame:
+    """For each search, the newest orders of a whole e-mail address, or with a fragment in the customer's name.
+
+    The orders, with `order_id`, `date_created` and the billing columns, are read twice and so should be stored.
+    """
+    searches, size = stage_and_measure(_trimmed_searches(requests, "order_email", "order_name"))
     needles = searches.select("kind", "needle").distinct()
     is_email = F.col("kind") == "order_email"
 
-    addressed = orders.withColumn("needle", email_key("billing.email"))
-    by_email = lookup(addressed, needles.where(is_email), ["needle"], spread_by="id", how="inner")
-    named = orders.select("*", _haystack("billing.first_name", "billing.last_name"))
-    by_name = join_contained(named, "haystack", needles.where(~is_email), "needle", spread_by="id").drop("haystack")
+    addressed = orders.withColumn("needle", email_key("billing_email"))
+    by_email = lookup(addressed, needles.where(is_email), ["needle"], "order_id", "inner", at_most_bytes=size)
+    named = orders.select("*", _haystack("billing_first_name", "billing_last_name"))
+    by_name = join_contained(named, "haystack", needles.where(~is_email), "needle", "order_id").drop("haystack")
 
-    found = by_email.unionByName(by_name).select("kind", "needle", *order_summary())
+    found = by_email.unionByName(by_name)
     newest = top_per_key(found, ["kind", "needle"], newest_first("date_created", "order_id"), limit, "result_rank")
-    answers = searches.join(newest, ["kind", "needle"])
-    return answers.select("kind", "term", "result_rank", "order_id", "date_created", "status", "total")
+    return searches.join(newest, ["kind", "needle"]).select("kind", "term", "result_rank", *orders.columns)
+
+
+def search_orders(orders: DataFrame, requests: DataFrame, limit: int = RESULTS) -> DataFrame:
+    """The newest order documents that each search finds. The documents are computed once for both kinds."""
+    summaries = stage(with_billing_columns(orders).select(*order_summary(), *_SEARCHED))
+    return newest_matching_orders(summaries, requests, limit).drop(*_SEARCHED)
 
 
 def search_products(products: DataFrame, requests: DataFrame, limit: int = RESULTS) -> DataFrame:

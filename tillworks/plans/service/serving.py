@@ -10,6 +10,7 @@ from tillworks.functions.nulls import or_else
 from tillworks.functions.numbers import MONEY, amount_or_zero, percentage
 from tillworks.functions.times import moment
 from tillworks.operators.ranking import first_per_key, newest
+from tillworks.plans.pulls import documents_of
 from tillworks.plans.wide.tables import WIDE_ORDERS, WIDE_SUBSCRIPTIONS
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Change, Table, id_blocks
@@ -102,9 +103,14 @@ def sync_orders(run: Run, limit: int | None = ROW_LIMIT) -> Change:
     return run.replace(SERVING_ORDERS, rows, keep_if_empty=True)
 
 
+def sync_serving_copy(run: Run, limit: int | None = ROW_LIMIT) -> None:
+    """Publish the subscriptions and the orders together, so that staff never see one without the other."""
+    run.together(lambda: sync_subscriptions(run, limit), lambda: sync_orders(run, limit))
+
+
 def sync_products(run: Run, pull: Landing, as_of: datetime) -> Change:
     """Upsert the pull's products, stamped with the time of the run."""
-    rows = pull.current("product_docs").select(
+    rows = documents_of(run, pull, "product_docs").select(
         "id",
         "name",
         *(or_else(column, "").alias(column) for column in ("sku", "status")),
