@@ -160,3 +160,20 @@ class TestChurn:
 
     def test_the_samples_are_ranked_better_than_by_chance(self, spark, data_root):
         assert self.area_under_curve(queries.subscription_churn_scores(spark, str(data_root / "sf0.1"))) > 0.6
+
+
+def test_a_cohort_loses_each_subscription_in_the_month_that_it_ends(spark, folder):
+    january = {"start_date_gmt": "2025-01-31T12:00:00"}
+    endings = [
+        {"status": "active", "end_date_gmt": "2025-02-01"},
+        {"status": "cancelled", "date_modified": "2025-03-01"},
+        {"status": "expired", "end_date_gmt": "2024-01-01"},
+        {"status": "cancelled", "end_date_gmt": "2025-03-25"},
+        {"status": "trash"},
+    ]
+    folder.add("subscription_docs", *({"id": id, **january, **ending} for id, ending in enumerate(endings)), {"id": 9})
+    assert tuples(queries.subscription_cohort_retention(spark, str(folder.path))) == [
+        (date(2025, 1, 1), 0, 4, 1, 3, 0.75),
+        (date(2025, 1, 1), 1, 4, 0, 3, 0.75),
+        (date(2025, 1, 1), 2, 4, 1, 2, 0.5),
+    ]

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.plans.analytics import subscriptions
 from tillworks.plans.catalog import skus
+from tillworks.plans.crm import snapshot
 from tillworks.plans.deliveries import handling
 from tillworks.plans.invoicing import invoices
-from tillworks.plans.monitoring import checks, reports
+from tillworks.plans.monitoring import alerts, checks, reports
 from tillworks.plans.relational import csv_loads, refresh, stock, upserts, validation
-from tillworks.plans.service import edits, fulfilment, serving
+from tillworks.plans.service import desk, edits, fulfilment, serving
 from tillworks.plans.wide import merges
 from tillworks.streaming import monitors, orders, routes
 
@@ -44,13 +45,18 @@ BATCH_JOBS: tuple[Callable[..., object], ...] = (
     merges.correct_subscriptions,
     serving.sync_subscriptions,
     serving.sync_orders,
+    serving.sync_serving_copy,
     serving.sync_products,
     serving.import_margins,
+    desk.answer_lookups,
+    desk.fill_home_screen,
     edits.apply_edits,
     fulfilment.forward_orders,
     fulfilment.mark_forwarded,
     invoices.invoice_last_month,
     invoices.invoice_orders,
+    invoices.invoice_all_due,
+    snapshot.refresh_contacts,
     skus.publish_catalog,
     subscriptions.audit_prices,
     subscriptions.export_key_figures,
@@ -58,6 +64,8 @@ BATCH_JOBS: tuple[Callable[..., object], ...] = (
     handling.log_handler_runs,
     checks.log_webhook_checks,
     checks.log_system_samples,
+    alerts.register_alerts,
+    alerts.list_open_alerts,
     reports.report_health,
 )
 """Each takes a `Run` first; pass it to `Warehouse.execute`."""

@@ -1,13 +1,13 @@
 """The audits, key figures and forecasts as queries on a landing folder."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.defaults import AS_OF, PULL_START
-from tillworks.plans.analytics import churn, demand, identity, sales, subscriptions
+from tillworks.plans.analytics import churn, cohorts, demand, identity, sales, subscriptions
 from tillworks.plans.catalog.labels import product_labels
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.landing import Landing
@@ -39,6 +39,11 @@ def subscription_kpi_snapshots(spark: SparkSession, data_dir: str, today: date =
     return warehouse.execute(subscriptions.export_key_figures, landing, today.replace(day=1), today).written.rows()
 
 
+def subscription_cohort_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many of each month's new subscriptions are still running in every month since."""
+    return cohorts.retention(Landing(spark, data_dir).current("subscription_docs"), as_of)
+
+
 def monthly_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of orders in every calendar month."""
     return sales.monthly_orders(Landing(spark, data_dir).current("order_docs"))
