@@ -138,11 +138,17 @@ def test_amendments_rewrite_nothing_and_all_readers_and_writers_see_them(stocked
     assert last_counts(stocked, ITEMS) == {"written": 1, "inserted": 0, "updated": 1}
 
 
+def test_an_amendment_and_a_merge_of_one_table_cannot_overlap(stocked, items):
+    with pytest.raises(ConcurrentWriteError), stocked.run("slow") as run:
+        run.merge(ITEMS, items((1, "merged")))
+        stocked.execute(Run.amend, ITEMS, items((1, "amended")))
+
+
 def test_compaction_merges_amendments_in_once_they_are_many(warehouse, items):
     warehouse.execute(Run.append, OTHERS, items(*((id, "old") for id in range(20))))
     for id, stay_apart in ((0, True), (1, False)):
         warehouse.execute(Run.amend, OTHERS, items((id, "new")))
-        warehouse.execute(Run.compact, OTHERS.amendments.name)
+        warehouse.execute(Run.compact, OTHERS.name)
         assert bool(warehouse.version().tables[OTHERS.amendments.name]) == stay_apart
     assert tuples(warehouse.read(OTHERS)) == [(id, "new" if id < 2 else "old") for id in range(20)]
 

@@ -164,7 +164,8 @@ class Run:
         target = table.amendments if self.has_rows(table) else table
         if target.name in self.tables and self.has_rows(target):
             raise RuntimeError(f"A run can amend {table.name} only once.")
-        return self.append(target, rows.withColumn("revision", F.lit(self.start.number))).written.rows().drop("revision")
+        revised = rows.withColumn("revision", F.lit(self.start.number))
+        return self.append(target, revised).written.rows().drop("revision")
 
     def accumulate(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -186,13 +187,17 @@ class Run:
 
         Amendments are merged into their table once they are a tenth as many, so a row pays for few rewrites.
         """
-        table = self._version().table(name)
-        if name.endswith(AMENDMENTS):
-            amended = self._version().table(name.removesuffix(AMENDMENTS))
-            if self.read(table).count() * _ROWS_PER_AMENDMENT >= self._snapshot(amended).rows().count():
-                self._settled(amended)
-        if small := self._snapshot(table).small_folders(_SMALL_FOLDER_BYTES):
-            self.tables[name] = self._rewrite(table, small, lambda old: old)
+        table = self._version().table(name.removesuffix(AMENDMENTS))
+        if amendments := self._snapshot(table.amendments):
+            if amendments.rows().count() * _ROWS_PER_AMENDMENT >= self._snapshot(table).rows().count():
+                self._settled(table)
+        for part in (table, table.amendments):
+            if small := self._snapshot(part).small_folders(_SMALL_FOLDER_BYTES):
+                self.tables[part.name] = self._rewrite(part, small, lambda old: old)
+
+    def changed(self) -> set[str]:
+        """The names of the tables that this run has written or amended."""
+        return {name.removesuffix(AMENDMENTS) for name in self.tables}
 
     def report_folder(self, name: str) -> str:
         """A new folder for this run's report files. The run log records where it is."""

@@ -16,7 +16,7 @@ from tillworks.folders import Location
 from tillworks.operators.staging import scratch_folder, staging_scope
 from tillworks.session import run_settings
 from tillworks.sinks.run import Run, rejects_name
-from tillworks.sinks.tables import Table
+from tillworks.sinks.tables import AMENDMENTS, Table
 from tillworks.sinks.versions import Version
 
 _RUN_LOG = """run_id string, job string, event string, logged_at timestamp, message string,
@@ -109,10 +109,11 @@ class Warehouse:
 
     def _commit(self, run: Run) -> None:
         """Publish on top of whatever other runs have committed since, unless they changed the same tables."""
+        names = [name + part for name in run.changed() for part in ("", AMENDMENTS)]
         while True:
             with _committing, suppress(FileExistsError):
                 latest = self.version()
-                if contested := [name for name in run.tables if latest.tables.get(name) != run.start.tables.get(name)]:
+                if contested := [name for name in names if latest.tables.get(name) != run.start.tables.get(name)]:
                     raise ConcurrentWriteError(f"Changed by another run: {', '.join(contested)}")
                 return latest.publish_next(run.tables, run.batches)
 

@@ -37,7 +37,7 @@ def start_stream(
                 write(run, batch)
                 run.batches[stream] = number
                 if (number + 1) % COMPACT_EVERY == 0:
-                    run.together(*(partial(run.compact, name) for name in run.tables))
+                    run.together(*(partial(run.compact, name) for name in run.changed()))
             else:
                 # Spark saves a batch's state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
