@@ -165,7 +165,7 @@ def test_an_odd_part_changes_nothing_else_that_is_read(spark):
     assert evaluate(spark, read, bodies) == list(bodies.values())
 
 
-JSON_FRAGMENTS = ("{", "}", "[", "]", ",", ":", " ", '"a"', '"a":1', '"whole":true', '{"a":[1]}', "01", "NaN", "'a'", '"')
+JSON_FRAGMENTS = (*"{}[],: ", '"a"', '"a":1', '"whole":true', '{"a":[1]}', "01", "NaN", "'a'", '"')
 
 
 @few_lists

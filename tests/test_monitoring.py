@@ -99,7 +99,8 @@ def test_issues_are_notified_once(folder, warehouse):
 
 
 def test_a_sign_off_resolves_stored_alerts_and_nothing_reopens_them(folder, warehouse):
-    strained, refused = system_run(run_id=1, cpu_percent=95), {**webhook_run(("a", "off", 500), required="a"), "run_id": 2}
+    strained = system_run(run_id=1, cpu_percent=95)
+    refused = {**webhook_run(("a", "off", 500), required="a"), "run_id": 2}
     for landed in ([strained, refused], [{**strained, "reviewed_at": AS_OF}], [strained]):
         folder.add("monitor_runs", *landed)
         warehouse.execute(alerts.register_alerts, folder.landing, since=THIS_MORNING)

@@ -50,10 +50,10 @@ class TestCustomers:
         weekly = {"billing_interval": 2, "billing_period": "week", "total": "30", "next_payment_date_gmt": "2025-04-01"}
         subscriptions = [(1, "active", ada), (2, "paused", ada), (3, "on-hold", {"email": "bo@example.com"})]
         folder.add("subscription_docs", *({"id": i, "status": s, "billing": b, **weekly} for i, s, b in subscriptions))
-        order = {"billing": {**ada, "email": "ada@EXAMPLE.com"}, "total": "10"}
+        order, lines = {"billing": {**ada, "email": "ada@EXAMPLE.com"}, "total": "10"}, [{"name": "Gember"}]
         folder.add(
             "order_docs",
-            {"id": 11, "status": "completed", "date_created": "2025-02-01", "line_items": [{"name": "Gember"}], **order},
+            {"id": 11, "status": "completed", "date_created": "2025-02-01", "line_items": lines, **order},
             {"id": 12, "status": "failed", "date_created": "2025-03-02", **order},
         )
 
@@ -77,7 +77,8 @@ class TestCustomers:
             ("ada@example.com", 2, 11, "Ada Bos", "Voltooid", 10, None, None, [("Gember", None)]),
         ]
         assert tuples(warehouse.read(desk.EMPTY_LOOKUPS)) == [("order_name", "nobody"), ("view_subscription", "9")]
-        assert tuples(warehouse.read(desk.SUBSCRIPTION_PAGE), "status_display") == [("Actief",), ("On-hold",), ("paused",)]
+        page = warehouse.read(desk.SUBSCRIPTION_PAGE)
+        assert tuples(page, "status_display") == [("Actief",), ("On-hold",), ("paused",)]
         assert tuples(warehouse.read(desk.ORDER_PAGE), "record_id") == [(11,), (12,)]
         assert tuples(warehouse.read(desk.HOME_FIGURES)) == [
             ("active_subscriptions", 1, 30),

@@ -196,8 +196,8 @@ class TestProcessor:
 
     def test_a_late_payment_event_cannot_undo_a_newer_one(self, process, warehouse):
         def shift(minute: int, day: int) -> dict:
-            due = f"2024-03-{day}T08:00:00"
-            return event("move_next_payment_date", minute, id=9, payment_method_title="iDEAL", next_payment_date_gmt=due)
+            due = {"next_payment_date_gmt": f"2024-03-{day}T08:00:00"}
+            return event("move_next_payment_date", minute, id=9, payment_method_title="iDEAL", **due)
 
         process(shift(3, 30), shift(2, 20))
         process(shift(1, 10))

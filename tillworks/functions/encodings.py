@@ -48,8 +48,9 @@ def json_object(text: ColumnOrName, schema: str) -> Column:
 
     def checked(read: Column) -> Column:
         is_plain = read["whole"] & read["flawed"].isNull() & _ends_after_one_value(text)
-        return F.when(is_plain, read["value"]).when(is_json_object(text), _part_by_part(text, StructType.fromDDL(schema)))
+        return F.when(is_plain, read["value"]).when(is_json_object(text), salvaged)
 
+    salvaged = _part_by_part(text, StructType.fromDDL(schema))
     return let(_as_member(text, f"value struct<{schema}>, whole boolean, flawed string"), checked)
 
 

@@ -46,7 +46,8 @@ def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_catalog(run: Run, landing: Landing, files: int = 1) -> str:
     """Rebuild the catalogue table and file, and return the file's folder. Products without a SKU are rejects."""
-    products = documents_of(run, landing, "product_docs").select("id", "fetch_id", "name", non_empty("sku").alias("sku"))
+    sku = non_empty("sku").alias("sku")
+    products = documents_of(run, landing, "product_docs").select("id", "fetch_id", "name", sku)
     catalog = run.replace(SKU_CATALOG, sku_catalog(run.screen(SKU_CATALOG, require(products, "sku"))))
     folder = run.report_folder("sku_catalog")
     write_catalog_file(catalog.written.rows(), folder, files)

@@ -66,7 +66,7 @@ def recall_trace(responses: DataFrame, orders: DataFrame) -> DataFrame:
 
     A recall goes by the provider's word alone, so an order that the shop does not know stays in, with nulls.
     """
-    listing = parse_responses(responses, "order_batches").where("order_id IS NOT NULL AND answer.BatchLines IS NOT NULL")
+    listing = parse_responses(responses, "order_batches").where(F.isnotnull("answer.BatchLines"))
     batch = [non_blank("sku").alias("sku"), non_blank("title").alias("batch")]
     shipped = _latest_batch_lines(listing).select(*batch, "order_id").dropna().distinct()
     buyers = orders.select(

@@ -26,8 +26,8 @@ LINE_LABEL = "Bio"
 INVOICES = Table(
     "invoices",
     """invoice_number bigint, origin string, account_email string, customer_id bigint, invoice_date string,
-    company string, customer_name string, address string, postcode string, city string, country_name string, vat_rate int,
-    subtotal decimal(18,2), shipping_total decimal(18,2), total decimal(18,2), vat decimal(18,2)""",
+    company string, customer_name string, address string, postcode string, city string, country_name string,
+    vat_rate int, subtotal decimal(18,2), shipping_total decimal(18,2), total decimal(18,2), vat decimal(18,2)""",
     key=("invoice_number",),
 )
 INVOICE_LINES = Table(

@@ -62,7 +62,8 @@ def _hook_alert(entry: Column) -> Column:
     hook, place = entry["item"], entry["position"]
     name, answer = hook["name"], hook["retry_code"]
     unanswered, refused = (_alert(cause, name, name, answer, hook_no=place) for cause in ("update_failed", "refused"))
-    return F.when(~hook["status"].eqNullSafe("active"), F.when(answer.isNull(), unanswered).when(answer != 200, refused))
+    failure = F.when(answer.isNull(), unanswered).when(answer != 200, refused)
+    return F.when(~hook["status"].eqNullSafe("active"), failure)
 
 
 def _webhook_alerts() -> Column:

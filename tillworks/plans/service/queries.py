@@ -169,7 +169,8 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, lifetime revenue and margin, subscriptions and CRM contact in one row."""
     landing = Landing(spark, data_dir)
     documents = landing.current("order_docs"), landing.current("subscription_docs")
-    return customers.overview(*documents, serving.order_margins(landing.read("order_costs")), landing.read("crm_contacts"))
+    margins = serving.order_margins(landing.read("order_costs"))
+    return customers.overview(*documents, margins, landing.read("crm_contacts"))
 
 
 def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ SYSTEM_DAYS = Table(
     "system_daily_stats",
     """window_start timestamp_ntz, monitor_type string, samples bigint, avg_cpu decimal(18,2),
     avg_memory decimal(18,2), avg_response_ms decimal(18,2), critical_count bigint, cpu_sum decimal(24,2),
-    cpu_count bigint, memory_sum decimal(24,2), memory_count bigint, response_ms_sum bigint, response_ms_count bigint""",
+    cpu_count bigint, memory_sum decimal(24,2), memory_count bigint, response_ms_sum bigint,
+    response_ms_count bigint""",
     key=("window_start", "monitor_type"),
     partition_by=months("window_start"),
 )

@@ -139,7 +139,8 @@ def with_results(judged: DataFrame, results: Sequence[DataFrame]) -> DataFrame:
 
     none = no_rows(judged.sparkSession, StructType.fromDDL("delivery_id bigint, result string"))
     gravity = F.struct(status_of("result") == "error", status_of("result") != "success", "result")
-    worst = reduce(DataFrame.union, results, none).groupBy("delivery_id").agg(F.max_by("result", gravity).alias("result"))
+    per_delivery = reduce(DataFrame.union, results, none).groupBy("delivery_id")
+    worst = per_delivery.agg(F.max_by("result", gravity).alias("result"))
     result = F.when(F.col("outcome") == "dispatched", or_else("result", "done"))
     columns = {"handler_result": result, "status": status_of(F.coalesce(result, "outcome"))}
     return judged.join(worst, "delivery_id", "left").withColumns(columns).drop("result")
