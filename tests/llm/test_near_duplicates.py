@@ -62,17 +62,38 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     assert found == brute_force(texts, 85)
 
 
-def test_groups_that_span_many_blocks_lose_no_link(spark, as_if_large, monkeypatch):
-    random, passes, verify = Random(0), [], near_duplicates._verify
-    monkeypatch.setattr(near_duplicates, "_verify", lambda *given: passes.append(verify(*given)) or passes[-1])
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """How many texts each pass of verification has sent to its tiles."""
+    sent, verify = [], near_duplicates._verify
+
+    def count_and_verify(tiles, *others):
+        sent.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", count_and_verify)
+    return sent
+
+
+def test_groups_that_span_many_blocks_lose_no_link(spark, as_if_large, passes):
+    random = Random(0)
     texts = [edited(words(1, 120), 1, random) for _ in range(90)]
     cousins = [edited(words(2, 120), 3, random) for _ in range(60)]
     texts += [*cousins, *(f"{text} more" for text in cousins[:30]), *[prose(3)] * 40, *map(prose, range(4, 40))]
     random.shuffle(texts)
-    assert tuples(duplicate_groups(documents(spark, texts), Resemblance(85), block_bytes=15_000)) == brute_force(texts, 85)
+    groups = duplicate_groups(documents(spark, texts), Resemblance(85), block_bytes=9000)
+    assert tuples(groups) == brute_force(texts, 85)
     assert len(passes) == 2
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, passes):
+    pages = [f"{prose(1, 100)} {' '.join(f'{page}-{word}' for word in range(12))}" for page in range(400)]
+    texts = [*pages, f"{pages[-1]} more"]
+    groups = duplicate_groups(documents(spark, texts), Resemblance(85), block_bytes=20_000)
+    assert tuples(groups.where("NOT kept"), "doc_id", "component_id") == [(400, 399)]
+    assert sum(passes) < 3 * len(texts)
+
+
 def test_odd_rows(odd_docs, no_docs):
     groups = duplicate_groups(with_clashing(odd_docs, "digest", "keys", "component_id", "kept", "signature"))
     expected = [(id, len(shingles(text)), id, True) for id, text, _, _ in ODD_ROWS]

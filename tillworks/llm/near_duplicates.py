@@ -6,9 +6,11 @@ size, with likely duplicates side by side, and a task verifies a tile: the texts
 meet in some bucket.
 
 A bucket that spans many blocks is first linked through its first block, which costs a large group of copies only
-its own size. What is then still in different components is compared in full, so no candidate is lost.
+its own size. What is then still in different components is compared in full, so no candidate is lost. If a
+bucket is crowded, texts with too many shingles of their own to reach the threshold with anyone are ruled out first.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.nulls import or_else
 from tillworks.llm.executors import per_text, whole_text
 from tillworks.llm.resemblance import SIGNATURE, Resemblance
 from tillworks.llm.texts import Texts
@@ -30,6 +33,9 @@ BLOCK_BYTES = 3 << 20
 # Counted for every text on top of its own bytes, which bounds the number of texts in a block too.
 _BYTES_PER_ROW = 1024
 
+# From this many blocks of text in a bucket, counting its shingles costs less than comparing its tiles.
+_CROWDED_BLOCKS = 8
+
 
 def duplicate_groups(
     docs: DataFrame,
@@ -86,31 +92,45 @@ def _copies(signed: DataFrame) -> DataFrame:
     return found.where(F.col("doc_id") != F.col("first_id"))
 
 
-def _near_links(signed: DataFrame, texts: DataFrame, resemblance: Resemblance, block_bytes: int) -> list[DataFrame]:
+def _near_links(signed: DataFrame, texts: DataFrame, resemblance: Resemblance, block_bytes: int) -> Iterator[DataFrame]:
     """Verified links that connect whatever is connected by near-duplicate pairs with a bucket in common."""
+    if (sharing := stage(_shared_buckets(signed))).isEmpty():
+        return
+    suspects = stage(_with_texts(sharing, texts))
+    alone = _in_blocks(suspects.withColumn("component_id", F.col("doc_id")), block_bytes)
+    cells = stage(_cells(alone))
+    first_cell = F.min("block").alias("block"), F.min_by("ids", "block").alias("ids")
+    firsts = stage(cells.groupBy("bucket").agg(*first_cell, F.count("*").alias("blocks")))
+    yield (links := _verify(_tiles_with_first_block(cells, firsts), alone, suspects, resemblance))
+
+    if (wide := firsts.where(F.col("blocks") > 2).select("bucket")).isEmpty():
+        return
+    labelled = _with_component(suspects.select("doc_id", "leader", "weight", "buckets"), links)
+    members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    apart = _still_apart(members.join(wide, "bucket", "semi"))
+    if not apart.where(F.col("bucket_weight") > _CROWDED_BLOCKS * block_bytes).isEmpty():
+        hopeless = stage(_out_of_reach(apart, suspects, resemblance))
+        apart = _still_apart(apart.drop("bucket_weight").join(hopeless, ["bucket", "doc_id"], "anti"))
+    if not apart.isEmpty():
+        rest = _in_blocks(_per_suspect(apart), block_bytes)
+        yield _verify(_tiles_across_components(stage(_cells(rest))), rest, suspects, resemblance)
+
+
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """The documents that share some `buckets` with another, and the least id in those, their `leader`."""
     members = signed.select("doc_id", F.explode("keys").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last_id"))
     shared = broadcast_if_small(ends.where(F.col("leader") < F.col("last_id")).drop("last_id"))
     per_document = members.join(shared, "bucket").groupBy("doc_id")
-    found = stage(per_document.agg(F.min("leader").alias("leader"), F.collect_set("bucket").alias("buckets")))
-    if found.isEmpty():
-        return []
-
-    fetched = texts.join(broadcast_if_small(found.select("doc_id")), "doc_id", "semi")
-    fetched = first_per_key(fetched, ["doc_id", "text"], ["doc_id"]).join(found, "doc_id")
-    suspects = stage(fetched.withColumn("weight", F.octet_length("text") + _BYTES_PER_ROW))
+    return per_document.agg(F.min("leader").alias("leader"), F.collect_set("bucket").alias("buckets"))
 
-    alone = _in_blocks(suspects.withColumn("component_id", F.col("doc_id")), block_bytes)
-    cells = stage(_cells(alone))
-    first_cell = [F.min("block").alias("block"), F.min_by("ids", "block").alias("ids")]
-    firsts = stage(cells.groupBy("bucket").agg(*first_cell, F.count("*").alias("blocks")))
-    first_links = _verify(_tiles_with_first_block(cells, firsts), alone, suspects, resemblance)
 
-    wide = firsts.where(F.col("blocks") > 2).select("bucket")
-    if wide.isEmpty():
-        return [first_links]
-    rest = _in_blocks(_still_apart(suspects, wide, first_links), block_bytes)
-    return [first_links, _verify(_tiles_across_components(stage(_cells(rest))), rest, suspects, resemblance)]
+def _with_texts(sharing: DataFrame, texts: DataFrame) -> DataFrame:
+    """A row per distinct `text` of each suspect, with its `weight` and the number of `texts` under its id."""
+    fetched = texts.join(broadcast_if_small(sharing.select("doc_id")), "doc_id", "semi")
+    distinct = first_per_key(fetched, ["doc_id", "text"], ["doc_id"]).join(sharing, "doc_id")
+    of_id = F.count("*").over(Window.partitionBy("doc_id"))
+    return distinct.withColumns({"weight": F.octet_length("text") + _BYTES_PER_ROW, "texts": of_id})
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -143,30 +163,53 @@ def _tiles_with_first_block(cells: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _tiles_across_components(cells: DataFrame) -> DataFrame:
-    """Pair all cells of a bucket, unless both lie in one component."""
-    apart = F.coalesce(F.col("one.only_component") != F.col("other.only_component"), F.lit(True))
-    return _tiles(cells, cells, (F.col("one.block") <= F.col("other.block")) & apart)
+    """Pair all cells of a bucket, unless both lie in one component. Those of its main component never even meet."""
+    mains = stage(cells.groupBy("bucket").agg(F.mode("only_component", deterministic=True).alias("main")))
+    marked = cells.join(mains, "bucket").withColumn("is_main", or_else(F.col("only_component") == F.col("main"), False))
+    apart = or_else(F.col("one.only_component") != F.col("other.only_component"), True)
+    once = (F.col("one.block") <= F.col("other.block")) | F.col("other.is_main")
+    return _tiles(marked.where(~F.col("is_main")), marked, apart & once)
 
 
 def _tiles(one: DataFrame, other: DataFrame, needed: Column) -> DataFrame:
     """A row for each document of each tile, the tile being the two blocks of a needed pair of cells."""
     pairs = one.alias("one").join(other.alias("other"), (F.col("one.bucket") == F.col("other.bucket")) & needed)
-    tile = F.struct(F.col("one.block").alias("one"), F.col("other.block").alias("other")).alias("tile")
+    blocks = "one.block", "other.block"
+    tile = F.struct(F.least(*blocks).alias("first"), F.greatest(*blocks).alias("second")).alias("tile")
     ids = F.array_distinct(F.flatten(F.collect_list(F.concat("one.ids", "other.ids"))))
     return pairs.groupBy(tile).agg(ids.alias("ids")).select("tile", F.explode("ids").alias("doc_id"))
 
 
-def _still_apart(suspects: DataFrame, buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """The suspects of those buckets that the links leave in several components, with only these buckets.
+def _still_apart(members: DataFrame) -> DataFrame:
+    """The members of those buckets that hold several components, with their `bucket_weight`."""
+    members, is_mixed = stage(members), F.min("component_id") < F.max("component_id")
+    buckets = members.groupBy("bucket").agg(F.when(is_mixed, F.sum("weight")).alias("bucket_weight"))
+    return members.join(broadcast_if_small(buckets.dropna()), "bucket")
+
+
+def _out_of_reach(members: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The `bucket` and `doc_id` of members that provably have no near duplicate in that bucket.
 
-    Each is led by its component's least leader, so that a component fills whole blocks.
+    A shingle that only one member has is in every union with it and in no intersection. So a text is at best as
+    similar as to the member with the fewest such shingles, if that one had all its others. This rules out the
+    pages of one template, which fill a bucket without being duplicates.
     """
-    labelled = _with_component(suspects.drop("text"), links)
-    members = stage(labelled.withColumn("bucket", F.explode("buckets")).drop("buckets").join(buckets, "bucket", "semi"))
-    mixed = members.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("mixed")).where("mixed")
-    open_members = members.join(stage(mixed), "bucket", "semi").groupBy("doc_id", "component_id")
-    totals = [F.min("leader").alias("leader"), F.max("weight").alias("weight"), F.collect_set("bucket").alias("buckets")]
-    rest = stage(open_members.agg(*totals))
+    hashes = per_text(suspects.sparkSession, resemblance.shingle_hashes, "array<bigint>", "text").alias("hashes")
+    sets = suspects.join(members.select("doc_id").distinct(), "doc_id", "semi").select("doc_id", "texts", hashes)
+    size = F.when(F.col("texts") == 1, F.size("hashes")).alias("size")
+    shingles = sets.select("doc_id", size, "hashes").select("doc_id", "size", F.explode("hashes").alias("shingle"))
+    only_id = F.when(F.min("doc_id") == F.max("doc_id"), F.min("doc_id"))
+    private = shingles.groupBy("shingle").agg(only_id.alias("doc_id"), F.max("size").alias("size")).dropna()
+    counted = members.join(stage(private.groupBy("doc_id", "size").agg(F.count("*").alias("own"))), "doc_id", "left")
+    fewest = stage(counted.groupBy("bucket").agg(F.min(or_else("own", 0)).alias("fewest")))
+    common, united = F.col("size") - F.col("own"), F.col("size") + F.col("fewest")
+    return counted.join(fewest, "bucket").where(100 * common < resemblance.percent * united).select("bucket", "doc_id")
+
+
+def _per_suspect(members: DataFrame) -> DataFrame:
+    """Each suspect with its remaining buckets, led by its component's least leader so that that fills whole blocks."""
+    totals = F.min("leader").alias("leader"), F.max("weight").alias("weight"), F.collect_set("bucket").alias("buckets")
+    rest = stage(members.groupBy("doc_id", "component_id").agg(*totals))
     leaders = rest.groupBy("component_id").agg(F.min("leader").alias("leader"))
     return lookup(rest.drop("leader"), leaders, ["component_id"], spread_by="doc_id")
 

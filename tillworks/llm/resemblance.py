@@ -36,6 +36,10 @@ class Resemblance:
     def bands(self) -> int:
         return bands_needed(self.percent / 100, self.rows_per_band, self.miss)
 
+    def shingle_hashes(self, texts: Texts) -> pa.ListArray:
+        hashes, offsets = hashed_sets(texts.ascii_lower().words(), self.shingle_words)
+        return as_lists(hashes.view(np.int64), offsets)
+
     def signatures(self, texts: Texts) -> pa.StructArray:
         """Per text the size of its set, a digest of the whole set, and a key per band."""
         hashes, offsets = hashed_sets(texts.ascii_lower().words(), self.shingle_words)
