@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions import ColumnOrName
 from tillworks.llm.executors import whole_text
-from tillworks.operators.ranking import first_per_key
+from tillworks.operators.lookup import lookup
+from tillworks.operators.ranking import first_per_key, top_per_key
 
 
 def fold(identifier: str, folds: int) -> Column:
@@ -16,13 +16,23 @@ def fold(identifier: str, folds: int) -> Column:
     return F.crc32(F.col(identifier).cast("string").cast("binary")) % folds
 
 
-def drawing_order(identifier: str) -> list[ColumnOrName]:
-    """An order that looks random, and does not depend on partitions or retries."""
-    return [F.xxhash64(identifier), identifier]
+def draw(rows: DataFrame, identifier: str, at_most: int) -> DataFrame:
+    """The rows whose ids hash lowest: a sample that does not depend on partitions or retries."""
+    likely = rows.where(_hashes_low(identifier, at_most, F.lit(rows.count())))
+    return likely.orderBy(F.xxhash64(identifier), identifier).limit(at_most)
 
 
-def draw(rows: DataFrame, identifier: str, at_most: int) -> DataFrame:
-    return rows.orderBy(*drawing_order(identifier)).limit(at_most)
+def draw_evenly(rows: DataFrame, identifier: str, label: str, per_label: int, at_most: int) -> DataFrame:
+    """Like `draw`, but of every label, however rare. The labels take turns until `at_most` rows are drawn."""
+    counted = lookup(rows, rows.groupBy(label).agg(F.count("*").alias("_rows")), [label], spread_by=identifier)
+    likely = counted.where(_hashes_low(identifier, per_label, F.col("_rows")))
+    ranked = top_per_key(likely, [label], [F.xxhash64(identifier), identifier], per_label, "_turn")
+    return ranked.orderBy("_turn", label).limit(at_most).select(rows.columns)
+
+
+def _hashes_low(identifier: str, wanted: int, rows: Column) -> Column:
+    """True for amply the `wanted` of so many rows. Without this, every task would send its own lowest to one."""
+    return F.xxhash64(identifier) / 2.0**64 + 0.5 <= (1.2 * wanted + 100) / F.greatest(rows, F.lit(1))
 
 
 def with_texts(drawn: DataFrame, docs: DataFrame, identifier: str, text: str) -> DataFrame:
