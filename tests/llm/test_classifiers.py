@@ -45,7 +45,8 @@ class TestLanguage:
 
     def test_the_whole_text_decides_and_not_its_beginning(self, spark, model):
         texts = [*(prose(99, 8, name) for name in SYLLABLES), f"{prose(1, 2000)} {prose(2, 4000, 'de')}", "12 + 3 😀"]
-        assert by_id(language.identify_languages(documents(spark, texts), model), "lang_pred") == [*SYLLABLES, "de", "und"]
+        found = language.identify_languages(documents(spark, texts), model)
+        assert by_id(found, "lang_pred") == [*SYLLABLES, "de", "und"]
 
     def test_odd_rows(self, odd_docs, no_docs, model):
         found = language.identify_languages(with_clashing(odd_docs, "score", "lang_pred"), model).collect()
@@ -76,7 +77,8 @@ class TestToxicity:
         return toxicity.fit_toxicity(with_clashing(docs, "confirmed", "row", "feature"), confirmed, prior=0.2)
 
     def test_unconfirmed_abuse_is_found_even_at_the_end_of_a_long_text(self, spark, model):
-        texts = [*map(abusive, range(5, 600, 15)), f"{prose(1, 2000)} {abusive(1)} {abusive(2)}", "GRUMBLAXED, vorpishly!"]
+        long = f"{prose(1, 2000)} {abusive(1)} {abusive(2)}"
+        texts = [*map(abusive, range(5, 600, 15)), long, "GRUMBLAXED, vorpishly!"]
         docs = documents(spark, [*texts, *map(prose, range(1000, 1040))])
         assert by_id(toxicity.score_toxicity(docs, model), "predicted") == [1] * len(texts) + [0] * 40
 
@@ -108,7 +110,7 @@ class TestQuality:
     def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_corpus(self, spark, as_if_large):
         random = Random(0)
         shares = {("good", "/"): 0.95, ("farm", "/"): 0.05, ("mixed", "/news"): 0.9, ("mixed", None): 0.1}
-        rows = [(*site, 0.98 if random.random() < share else 0.02) for site, share in shares.items() for _ in range(200)]
+        rows = [(*site, 0.98 if random.random() < shares[site] else 0.02) for site in shares for _ in range(200)]
         doubtful = [*((*site, 0.5) for site in shares), ("farm", "/new", 0.5), (None, None, 0.5), ("farm", "/", 0.999)]
         scored = frame(spark, SCORED, [(id, *row) for id, row in enumerate(doubtful + rows)])
 

@@ -41,7 +41,7 @@ def brute_force(text: str) -> dict[str, float]:
 
 def test_every_notice_is_found_at_every_alignment_and_taken_for_no_other(scanner):
     for name, notices in NOTICES.items():
-        texts = [f"{prose(1, before)}\n{notice.upper()}\n{prose(2)}" for notice in notices for before in range(0, 70, 3)]
+        texts = [f"{prose(1, lead)}\n{notice.upper()}\n{prose(2)}" for notice in notices for lead in range(0, 70, 3)]
         assert found_in(scanner, *texts) == [{name: 1.0}] * len(texts)
 
 

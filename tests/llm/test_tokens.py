@@ -1,7 +1,7 @@
 """Encoding, decoding and counting tokens, against the tokenizers and sentencepiece libraries."""
 
 from hashlib import sha256
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -41,7 +41,7 @@ class TestSpeculation:
 
     def merged(self, word: bytes) -> list[int]:
         symbols = [bytes([byte]) for byte in word]
-        while found := [(self.MERGES.index(p), at) for at, p in enumerate(zip(symbols, symbols[1:])) if p in self.MERGES]:
+        while found := [(self.MERGES.index(p), at) for at, p in enumerate(pairwise(symbols)) if p in self.MERGES]:
             at = min(found)[1]
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return [self.IDS[symbol] for symbol in symbols]

@@ -137,8 +137,8 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None, text:
     Of several matches of a licence the best counts, and of equal ones the first. Both lists are empty for a
     null or empty text. Every row is kept, also repeated ones; columns with these two names are replaced.
     """
-    matched = docs.withColumn("matches", per_text(docs.sparkSession, (scanner or LicenseScanner()).scan, _MATCHES, text))
-    return matched.withColumn("licenses", F.col("matches")["license"])
+    matches = per_text(docs.sparkSession, (scanner or LicenseScanner()).scan, _MATCHES, text)
+    return docs.withColumn("matches", matches).withColumn("licenses", F.col("matches")["license"])
 
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:

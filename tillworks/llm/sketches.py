@@ -9,11 +9,11 @@ from math import ceil, log
 
 import numpy as np
 
-from tillworks.llm.arrays import offsets_of, owners, ranges, scramble
+from tillworks.llm.arrays import offsets_of, ranges, scramble
 from tillworks.llm.texts import Words
 
 _EMPTY = np.iinfo(np.uint64).max
-_VALUE_BITS = np.uint64(40)
+_BIN_BITS, _VALUE_BITS = 24, 40
 
 
 def shingle_columns(words: Words, values: np.ndarray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -55,9 +55,9 @@ def sketch(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     while len(sets):
         passes = np.arange(done, min(done + 1 + done // 2, size if done < size else 2 * size), dtype=np.uint64)[:, None]
         mixed = scramble(hashes[ranges(offsets[sets], lengths[sets])] ^ scramble(passes))
-        chosen = (mixed >> _VALUE_BITS) * np.uint64(size) >> np.uint64(64) - _VALUE_BITS if done < size else passes - size
+        chosen = (mixed >> _VALUE_BITS) * size >> _BIN_BITS if done < size else passes - size
         places = np.repeat(sets * size, lengths[sets]) + chosen.view(np.int64)
-        mixed &= (np.uint64(1) << _VALUE_BITS) - np.uint64(1)
+        mixed &= (1 << _VALUE_BITS) - 1
         mixed |= passes << _VALUE_BITS
         np.minimum.at(bins.reshape(-1), places.ravel(), mixed.ravel())
         sets, done = sets[bins[sets].max(1) == _EMPTY], done + len(passes)
