@@ -16,8 +16,7 @@ from tillworks.llm.arrays import offsets_of, owners, run_sums
 from tillworks.llm.executors import per_text, record, with_fields
 from tillworks.llm.gru import BiGru
 from tillworks.llm.texts import Texts
-from tillworks.llm.training import Adam, drawing_order, with_texts
-from tillworks.operators.ranking import top_per_key
+from tillworks.llm.training import Adam, draw_evenly, with_texts
 
 UNDETERMINED = "und"
 
@@ -86,12 +85,11 @@ def fit_languages(
     from anywhere in its text. Raise `units` and `steps` for more than a handful of languages.
     """
     labelled = docs.select(identifier, F.col(label).alias("label")).dropna()
-    ranked = top_per_key(labelled, ["label"], drawing_order(identifier), max_per_language, "turn")
-    drawn = ranked.orderBy("turn", "label").limit(max_documents).drop("turn")
+    drawn = draw_evenly(labelled, identifier, "label", max_per_language, max_documents)
     encoded = F.col("text").cast("binary")
     places = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
-    starts = [(F.pmod(F.xxhash64(F.lit(turn), "text"), places) + 1).cast("int") for turn in range(_WINDOWS_PER_DOCUMENT)]
-    windows = F.array(*(F.substring(encoded, start, WINDOW_BYTES) for start in starts))
+    starts = (F.pmod(F.xxhash64(F.lit(turn), "text"), places) + 1 for turn in range(_WINDOWS_PER_DOCUMENT))
+    windows = F.array(*(F.substring(encoded, start.cast("int"), WINDOW_BYTES) for start in starts))
     sample = with_texts(drawn, docs, identifier, text).where(F.col("text").rlike(_LETTER)).select(windows, "label")
     examples = sorted((bytes(window), language) for found, language in sample.collect() for window in found)
     return LanguageModel.train([window for window, _ in examples], [name for _, name in examples], units, steps)
