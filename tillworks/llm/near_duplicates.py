@@ -126,11 +126,10 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
 
 def _with_texts(sharing: DataFrame, texts: DataFrame) -> DataFrame:
-    """A row per distinct `text` of each suspect, with its `weight` and the number of `texts` under its id."""
+    """A row per distinct `text` of each suspect, with its `weight`."""
     fetched = texts.join(broadcast_if_small(sharing.select("doc_id")), "doc_id", "semi")
     distinct = first_per_key(fetched, ["doc_id", "text"], ["doc_id"]).join(sharing, "doc_id")
-    of_id = F.count("*").over(Window.partitionBy("doc_id"))
-    return distinct.withColumns({"weight": F.octet_length("text") + _BYTES_PER_ROW, "texts": of_id})
+    return distinct.withColumn("weight", F.octet_length("text") + _BYTES_PER_ROW)
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -188,22 +187,24 @@ def _still_apart(members: DataFrame) -> DataFrame:
 
 
 def _out_of_reach(members: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The `bucket` and `doc_id` of members that provably have no near duplicate in that bucket.
+    """The `bucket` and `doc_id` of members that provably have no near duplicate in its other components.
 
-    A shingle that only one member has is in every union with it and in no intersection. So a text is at best as
-    similar as to the member with the fewest such shingles, if that one had all its others. This rules out the
-    pages of one template, which fill a bucket without being duplicates.
+    A shingle that only a text's own component has is in each such union and in no intersection. So a text is at
+    best as similar as to the member with the fewest own shingles, if that one had all its others. This rules out
+    the pages of one template, which fill a bucket without being duplicates.
     """
     hashes = per_text(suspects.sparkSession, resemblance.shingle_hashes, "array<bigint>", "text").alias("hashes")
-    sets = suspects.join(members.select("doc_id").distinct(), "doc_id", "semi").select("doc_id", "texts", hashes)
-    size = F.when(F.col("texts") == 1, F.size("hashes")).alias("size")
-    shingles = sets.select("doc_id", size, "hashes").select("doc_id", "size", F.explode("hashes").alias("shingle"))
-    only_id = F.when(F.min("doc_id") == F.max("doc_id"), F.min("doc_id"))
-    private = shingles.groupBy("shingle").agg(only_id.alias("doc_id"), F.max("size").alias("size")).dropna()
-    counted = members.join(stage(private.groupBy("doc_id", "size").agg(F.count("*").alias("own"))), "doc_id", "left")
-    fewest = stage(counted.groupBy("bucket").agg(F.min(or_else("own", 0)).alias("fewest")))
-    common, united = F.col("size") - F.col("own"), F.col("size") + F.col("fewest")
-    return counted.join(fewest, "bucket").where(100 * common < resemblance.percent * united).select("bucket", "doc_id")
+    texts = suspects.join(members.select("doc_id", "component_id").distinct(), "doc_id")
+    sets = stage(texts.select("doc_id", "component_id", F.monotonically_increasing_id().alias("row"), hashes))
+    shingles = sets.withColumn("size", F.size("hashes").cast("long")).withColumn("shingle", F.explode("hashes"))
+    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
+    common = shingles.join(broadcast_if_small(spread.where("is_common")), "shingle").groupBy("doc_id", "row", "size")
+
+    own, margin = F.col("size") - F.col("count"), 100 * F.col("count") - resemblance.percent * F.col("size")
+    per_document = common.count().groupBy("doc_id").agg(F.min(own).alias("own"), F.max(margin).alias("margin"))
+    counted = members.join(stage(per_document), "doc_id")
+    compared = counted.join(stage(counted.groupBy("bucket").agg(F.min("own").alias("fewest"))), "bucket")
+    return compared.where(F.col("margin") < resemblance.percent * F.col("fewest")).select("bucket", "doc_id")
 
 
 def _per_suspect(members: DataFrame) -> DataFrame:
