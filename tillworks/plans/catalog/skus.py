@@ -25,7 +25,7 @@ def write_catalog_file(catalog: DataFrame, folder: str, files: int = 1) -> None:
 
     An object is written an entry per line, and is never held in memory.
     """
-    entry = F.regexp_replace(F.to_json(F.create_map("sku", "product_id")), r"\A\{|\}\z", "")
+    entry = F.regexp_replace(F.to_json(F.create_map(or_else("sku", ""), "product_id")), r"\A\{|\}\z", "")
     entries = catalog.select(F.pmod(F.xxhash64("sku"), F.lit(files)).alias("file"), "sku", entry.alias("entry"))
     closings = catalog.sparkSession.range(0, files, 1, 1).selectExpr("id AS file", "NULL AS sku", "'}' AS entry")
     is_first = F.row_number().over(Window.partitionBy("file").orderBy(F.asc_nulls_last("sku"))) == 1

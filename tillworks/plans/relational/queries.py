@@ -259,4 +259,4 @@ def order_document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined orders, lines and shipping lines of all fetches, with their reasons."""
     warehouse = Warehouse.scratch(spark)
     warehouse.execute(validation.validate_orders, Landing(spark, data_dir))
-    return warehouse.rejects(validation.ORDER_ELEMENTS)
+    return warehouse.rejects(validation.ORDER_ELEMENTS).drop("run_id")
