@@ -52,8 +52,9 @@ class TestLanguage:
         found = language.identify_languages(with_clashing(odd_docs, "score", "lang_pred"), model).collect()
         assert [(row.lang_pred, round(row.score)) for row in found] == [("und", 0)] * 3 + [("en", 1)] * 4
         assert not language.identify_languages(no_docs, model).collect()
-        unlearned = language.identify_languages(odd_docs, language.fit_languages(no_docs))
-        assert set(tuples(unlearned, "lang_pred", "score")) == {("und", 0)}
+        unlearned = language.fit_languages(no_docs)
+        assert set(tuples(language.identify_languages(odd_docs, unlearned), "lang_pred", "score")) == {("und", 0)}
+        assert language.keep_identified(odd_docs, unlearned).count() == 4
 
     def test_only_wanted_and_clear_languages_are_kept(self, spark, model):
         mixed = f"{prose(1, 100)} {prose(1, 80, 'de')}"

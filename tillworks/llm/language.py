@@ -114,8 +114,10 @@ def keep_identified(
     """The documents in one of `languages`, by default any learned one, with at least this score.
 
     The default score lets a document pass that quotes as much in another language as it says in its own.
-    The columns stay as they are. A model that learned no language keeps nothing.
+    The columns stay as they are. A model that learned no language can reject only texts without a letter.
     """
+    if languages is None and not model.languages:
+        return docs.where(F.col(text).rlike(_LETTER))
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     found = F.array(_prediction(docs, model, text))
     return docs.where(F.exists(found, lambda one: one["lang_pred"].isin(wanted) & (one["score"] >= min_score)))

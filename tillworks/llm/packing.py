@@ -89,7 +89,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = 16_384
         return ordered.append_column("sequence_id", [sequence]).append_column("offset", [offset])
 
     result = dealt.withColumn("offset", F.col("sequence_id")).schema
-    return sharded.repartitionById(shards, "sequence_id").groupBy("sequence_id").applyInArrow(pack_shard, result)
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return sharded.repartitionById(tasks, "sequence_id").groupBy("sequence_id").applyInArrow(pack_shard, result)
 
 
 def sequences(placed: DataFrame) -> DataFrame:
