@@ -55,13 +55,13 @@ def duplicate_groups(
     signed = stage(texts.select("doc_id", signature).select("doc_id", "signature.*"))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
-    copies = stage(_copies(linkable))
-    representatives = linkable.join(broadcast_if_small(copies.select("doc_id", "digest")), ["doc_id", "digest"], "anti")
-    links = copies.select(F.col("doc_id").alias("one"), F.col("first_id").alias("other"))
-    for found in _near_links(representatives, texts, resemblance, block_bytes):
-        links = links.union(found)
+    copies = broadcast_if_small(_copies(linkable))
+    representatives = linkable.join(copies, ["doc_id", "digest"], "anti")
+    copy_links = copies.select(F.col("doc_id").alias("one"), F.col("first_id").alias("other"))
 
-    labelled = _with_component(signed.select("doc_id", "n_shingles"), links)
+    labelled = signed.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    for roots in _merges(representatives, copy_links, texts, resemblance, block_bytes):
+        labelled = _relabelled(labelled, roots)
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -92,28 +92,31 @@ def _copies(signed: DataFrame) -> DataFrame:
     return found.where(F.col("doc_id") != F.col("first_id"))
 
 
-def _near_links(signed: DataFrame, texts: DataFrame, resemblance: Resemblance, block_bytes: int) -> Iterator[DataFrame]:
-    """Verified links that connect whatever is connected by near-duplicate pairs with a bucket in common."""
+def _merges(
+    signed: DataFrame, copy_links: DataFrame, texts: DataFrame, resemblance: Resemblance, block_bytes: int
+) -> Iterator[DataFrame]:
+    """For each pass of verification, the `root` of every component that it has joined to a smaller one."""
     if (sharing := stage(_shared_buckets(signed))).isEmpty():
+        yield _roots(copy_links)
         return
-    suspects = stage(_with_texts(sharing, texts))
-    alone = _in_blocks(suspects.withColumn("component_id", F.col("doc_id")), block_bytes)
-    cells = stage(_cells(alone))
+    suspects = stage(_with_texts(sharing, texts)).withColumn("component_id", F.col("doc_id"))
+    cells = stage(_cells(_in_blocks(suspects, block_bytes)))
     first_cell = F.min("block").alias("block"), F.min_by("ids", "block").alias("ids")
     firsts = stage(cells.groupBy("bucket").agg(*first_cell, F.count("*").alias("blocks")))
-    yield (links := _verify(_tiles_with_first_block(cells, firsts), alone, suspects, resemblance))
+    roots = _roots(_verify(_tiles_with_first_block(cells, firsts), suspects, resemblance).union(copy_links))
+    yield roots
 
     if (wide := firsts.where(F.col("blocks") > 2).select("bucket")).isEmpty():
         return
-    labelled = _with_component(suspects.select("doc_id", "leader", "weight", "buckets"), links)
-    members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    suspects = _relabelled(suspects, roots)
+    members = suspects.withColumn("bucket", F.explode("buckets")).drop("buckets", "text")
     apart = _still_apart(members.join(wide, "bucket", "semi"))
     if not apart.where(F.col("bucket_weight") > _CROWDED_BLOCKS * block_bytes).isEmpty():
         hopeless = stage(_out_of_reach(apart, suspects, resemblance))
         apart = _still_apart(apart.drop("bucket_weight").join(hopeless, ["bucket", "doc_id"], "anti"))
     if not apart.isEmpty():
-        rest = _in_blocks(_per_suspect(apart), block_bytes)
-        yield _verify(_tiles_across_components(stage(_cells(rest))), rest, suspects, resemblance)
+        cells = stage(_cells(_in_blocks(_per_suspect(apart), block_bytes)))
+        yield _roots(_verify(_tiles_across_components(cells), suspects, resemblance))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -132,9 +135,13 @@ def _with_texts(sharing: DataFrame, texts: DataFrame) -> DataFrame:
     return distinct.withColumn("weight", F.octet_length("text") + _BYTES_PER_ROW)
 
 
-def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    roots = broadcast_if_small(smallest_connected(links, "one", "other").toDF("doc_id", "component_id"))
-    return rows.join(roots, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+def _roots(links: DataFrame) -> DataFrame:
+    return broadcast_if_small(smallest_connected(links, "one", "other").withColumnRenamed("node", "component_id"))
+
+
+def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots, "component_id", "left")
+    return rooted.withColumn("component_id", F.coalesce("root", "component_id")).select(rows.columns)
 
 
 def _in_blocks(suspects: DataFrame, block_bytes: int) -> DataFrame:
@@ -146,7 +153,7 @@ def _in_blocks(suspects: DataFrame, block_bytes: int) -> DataFrame:
     before = F.sum("weight").over(Window.partitionBy("slice").orderBy("slice_position")) - F.col("weight")
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[slice]")
     block = F.call_function("div", start + before, F.lit(block_bytes))
-    return stage(sliced.select("doc_id", "component_id", "buckets", block.alias("block")))
+    return sliced.select("doc_id", "component_id", "buckets", block.alias("block"))
 
 
 def _cells(blocked: DataFrame) -> DataFrame:
@@ -194,7 +201,7 @@ def _out_of_reach(members: DataFrame, suspects: DataFrame, resemblance: Resembla
     the pages of one template, which fill a bucket without being duplicates.
     """
     hashes = per_text(suspects.sparkSession, resemblance.shingle_hashes, "array<bigint>", "text").alias("hashes")
-    texts = suspects.join(members.select("doc_id", "component_id").distinct(), "doc_id")
+    texts = suspects.join(members.select("doc_id").distinct(), "doc_id")
     sets = stage(texts.select("doc_id", "component_id", F.monotonically_increasing_id().alias("row"), hashes))
     shingles = sets.withColumn("size", F.size("hashes").cast("long")).withColumn("shingle", F.explode("hashes"))
     spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
@@ -215,14 +222,14 @@ def _per_suspect(members: DataFrame) -> DataFrame:
     return lookup(rest.drop("leader"), leaders, ["component_id"], spread_by="doc_id")
 
 
-def _verify(tiles: DataFrame, blocked: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _verify(tiles: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The links between components that the full texts of each tile confirm."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.combine_chunks()
+        tile = tile.sort_by("component_id").combine_chunks()
         texts, buckets = Texts.of(tile["text"].chunk(0)), tile["buckets"].chunk(0)
         links = np.array(list(resemblance.links(texts, buckets, tile["component_id"].to_numpy())), np.int64)
         return pa.table(list(links.reshape(-1, 2).T), ["one", "other"])
 
-    contents = blocked.drop("block").join(suspects.select("doc_id", "text"), "doc_id")
-    return stage(tiles.join(contents, "doc_id").groupBy("tile").applyInArrow(link, "one bigint, other bigint"))
+    contents = tiles.join(suspects.select("doc_id", "component_id", "buckets", "text"), "doc_id")
+    return contents.groupBy("tile").applyInArrow(link, "one bigint, other bigint")
