@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import tillworks
 from tillworks.functions import ColumnOrName
 from tillworks.llm.arrays import changes
+from tillworks.llm.columns import whole_text
 from tillworks.llm.texts import Texts
 from tillworks.operators.staging import scratch_folder
 
@@ -40,11 +41,6 @@ def ship_package(spark: SparkSession) -> None:
     _applications_with_package.add(context.applicationId)
 
 
-def whole_text(text: ColumnOrName) -> Column:
-    """The text with null read as empty, and with bytes that are not UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive slices of runs; those of one slice all begin within the same `size` elements."""
     firsts = np.flatnonzero(changes(offsets[:-1] // size)).tolist()

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.nulls import or_else
-from tillworks.llm.executors import per_text, whole_text
+from tillworks.llm.columns import whole_text
+from tillworks.llm.executors import per_text
 from tillworks.llm.resemblance import SIGNATURE, Resemblance
 from tillworks.llm.texts import Texts
 from tillworks.operators.components import smallest_connected

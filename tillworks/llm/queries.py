@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import bpe, language, licenses, packing, quality, rules, search, toxicity
+from tillworks.llm.columns import fold
 from tillworks.llm.near_duplicates import duplicate_groups
 from tillworks.llm.resemblance import Resemblance
 from tillworks.llm.token_counts import PieceCounter, count_tokens
-from tillworks.llm.training import fold
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"

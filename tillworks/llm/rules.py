@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.executors import whole_text
+from tillworks.functions.lists import let
+from tillworks.llm.columns import whole_text
 
 
 class Rule(NamedTuple):
@@ -56,16 +57,11 @@ def apply_rules(
     is kept, also repeated ones and those with nulls; columns with the names of the results are replaced. There is
     no shuffle and no Python, and a text of n words costs n log n.
     """
-    results = _let(_counts(whole_text(text), stop_words), lambda counts: _verdict(counts, rules))
+    results = let(_counts(whole_text(text), stop_words), lambda counts: _verdict(counts, rules))
     # A generator is computed once per row; a plain struct would be copied into every later filter on its fields.
     return docs.drop(*RESULTS).select("*", F.inline(F.array(results)))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of the value, which is computed once. Written inside a lambda, it would be computed per element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
     def of_parts(words: Column, lines: Column) -> Column:
         counts = {
@@ -83,7 +79,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: of_parts(words, lines)))
+    return let(all_words, lambda words: let(worded_lines, lambda lines: of_parts(words, lines)))
 
 
 def _spellings(words: Collection[str]) -> list[str]:
@@ -127,7 +123,7 @@ def _with_equal_key(values: Column, key: Callable[[Column], Column]) -> Column:
             lambda value, at: (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1))),
         )
 
-    return _let(F.sort_array(values), beside_equal)
+    return let(F.sort_array(values), beside_equal)
 
 
 def _measures(counts: Column) -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""What the learned operators share: reproducible folds, bounded samples and an optimiser."""
+"""What the learned operators share: bounded, reproducible samples and an optimiser."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.executors import whole_text
+from tillworks.llm.columns import whole_text
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import first_per_key, top_per_key
 
 
-def fold(identifier: str, folds: int) -> Column:
-    """The CRC-32 of the id as text, modulo `folds`. Any tool can work out the same split."""
-    return F.crc32(F.col(identifier).cast("string").cast("binary")) % folds
-
-
 def draw(rows: DataFrame, identifier: str, at_most: int) -> DataFrame:
     """The rows whose ids hash lowest: a sample that does not depend on partitions or retries."""
     likely = rows.where(_hashes_low(identifier, at_most, F.lit(rows.count())))
