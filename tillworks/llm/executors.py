@@ -21,6 +21,8 @@ from tillworks.operators.staging import scratch_folder
 BLOCK_BYTES = 2 << 20
 """The text that a task works on at once. A longer text is a block of its own size."""
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _applications_with_package: set[str] = set()
 
 
@@ -57,8 +59,13 @@ def per_text(spark: SparkSession, work: Callable[[Texts], pa.Array], returns: st
 
     `work` is broadcast with the model or vocabulary that it belongs to, whose size its maker must bound. A
     worker unpacks it once, and keeps what it has memoised for its next task.
+
+    Unless the session has a size for Arrow batches, this sets one of a few blocks. Both the executor and its
+    worker hold on to the memory of their largest batch, and larger ones are no faster.
     """
     ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 * BLOCK_BYTES)
     shared = spark.sparkContext.broadcast(work)
 
     @F.arrow_udf(returns)
@@ -66,6 +73,7 @@ def per_text(spark: SparkSession, work: Callable[[Texts], pa.Array], returns: st
         for batch in batches:
             for _, texts in text_blocks(batch):
                 yield shared.value(texts)
+            pa.default_memory_pool().release_unused()
 
     # Otherwise a filter on the result is pushed below the projection, and both do the work.
     return over_blocks.asNondeterministic()(whole_text(text))
