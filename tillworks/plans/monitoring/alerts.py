@@ -27,13 +27,13 @@ CAUSES = {
 }
 # The title and description that staff see for each cause.
 WORDING = {
-    "monitor_failed": ("Webhook Monitor Failed", "Algemene fout in webhook monitoring: %s"),
-    "list_failed": ("Shop API Error", "Failed to fetch webhooks: %s"),
-    "update_failed": ("Webhook Update Failed: %s", "Fout bij updaten webhook %s"),
-    "refused": ("Failed to Reactivate Webhook: %s", "Fout bij heractiveren %s: %s"),
-    "missing": ("Missing Required Webhooks", "Ontbrekende webhooks: %s"),
-    "host": ("VM Resources Critical", "CPU: %s%%, Memory: %s%%"),
-    "app": ("Webhook App Unhealthy", "App status: %s, Error: %s"),
+    "monitor_failed": ["Webhook Monitor Failed", "Algemene fout in webhook monitoring: %s"],
+    "list_failed": ["Shop API Error", "Failed to fetch webhooks: %s"],
+    "update_failed": ["Webhook Update Failed: %s", "Fout bij updaten webhook %s"],
+    "refused": ["Failed to Reactivate Webhook: %s", "Fout bij heractiveren %s: %s"],
+    "missing": ["Missing Required Webhooks", "Ontbrekende webhooks: %s"],
+    "host": ["VM Resources Critical", "CPU: %s%%, Memory: %s%%"],
+    "app": ["Webhook App Unhealthy", "App status: %s, Error: %s"],
 }
 SEVERITIES = ["critical", "high", "medium", "low"]
 
@@ -52,10 +52,8 @@ OPEN_ALERTS = Table("open_alerts", f"{_ALERT}, alert_rank bigint, group_count bi
 
 
 def _alert(cause: str, source: Column, *values: Column, hook_no: Column | int = 0) -> Column:
-    spelled = [or_else(value.cast("string"), "None") for value in values]
-    title, description = (F.format_string(text, *spelled) for text in WORDING[cause])
-    fields = {"cause": cause, "hook_no": hook_no, "source": source, "title": title, "description": description}
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    spelled = F.array(*(value.cast("string") for value in values)).alias("values")
+    return F.struct(F.lit(cause).alias("cause"), F.lit(hook_no).alias("hook_no"), source.alias("source"), spelled)
 
 
 def _hook_alert(entry: Column) -> Column:
@@ -97,13 +95,20 @@ def raises_any() -> Column:
 
 
 def alerts(runs: DataFrame) -> DataFrame:
-    """One row per alert, with its `cause` and the webhook or host that is its `source`."""
+    """One row per alert, with its `cause`, the webhook or host that is its `source`, and the `values` that it cites."""
     times = F.col("started_at").alias("triggered_at"), "reviewed_at"
     raised = runs.select("run_id", F.inline(_raised()), *times, checks.environment())
     kind = translate("cause", CAUSES)
     return raised.withColumns({"alert_type": kind[0], "severity": kind[1]})
 
 
+def with_wording(raised: DataFrame) -> DataFrame:
+    """Add each alert's `title` and `description`."""
+    values = [or_else(F.get("values", place), "None") for place in range(2)]
+    title, description = (F.printf(translate("cause", WORDING)[part], *values) for part in range(2))
+    return raised.withColumns({"title": title, "description": description})
+
+
 def open_alerts(runs: DataFrame) -> DataFrame:
     """The alerts of runs that staff have not signed off. Alerts are rare, so copies are dropped last."""
     return alerts(runs.where(F.isnull("reviewed_at"))).select(*SUMMARY).distinct()
@@ -128,7 +133,7 @@ def keep_register(run: Run, runs: DataFrame) -> None:
     Nothing is raised twice, deleted or reopened, so a run may land again with or without its sign-off.
     """
     raised = stage(first_per_key(alerts(runs), ALERTS.key, [F.asc_nulls_last("reviewed_at")]))
-    run.append_new(ALERTS, raised.withColumn("is_resolved", F.lit(False)))
+    run.append_new(ALERTS, with_wording(raised).withColumn("is_resolved", F.lit(False)))
     signed_off = raised.where(F.isnotnull("reviewed_at")).select(*ALERTS.key, "reviewed_at")
     resolved = run.read_near(ALERTS, signed_off).where(~F.col("is_resolved")).join(signed_off, list(ALERTS.key))
     run.amend(ALERTS, resolved.withColumns({"is_resolved": F.lit(True), "resolved_at": F.col("reviewed_at")}))
