@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import EARLIER, LATEST, LandingFolder, assert_same_rows, queued, run_sql, tuples
 from tillworks.plans.crm import snapshot
+from tillworks.plans.deliveries import accounts
 from tillworks.plans.monitoring.alerts import ALERTS
 from tillworks.plans.monitoring.queries import system_daily_stats
 from tillworks.plans.wide.merges import correct_orders
@@ -222,6 +223,21 @@ class TestProcessor:
         ((_, _, upload),) = queued(warehouse, shop_handlers.AUDIENCE_OUTBOX)
         assert upload["data"] == [[hashlib.sha256(text).hexdigest() for text in [b"ada@example.com", *[b""] * 7]]]
 
+    def test_gifts_go_to_indexed_accounts_and_to_those_fetched_since(self, process, folder, warehouse):
+        def land(*customers: tuple) -> None:
+            fields = ("fetch_id", "id", "email", "role")
+            folder.add("customer_docs", *(dict(zip(fields, customer)) for customer in customers))
+
+        ada, bo, cy, di, ed = (f"{name}@example.com" for name in ("ada", "bo", "cy", "di", "ed"))
+        land((1, 11, ada.upper(), "customer"), (2, 12, bo, "customer"), (3, 13, bo, "customer"), (4, 14, ed, "editor"))
+        warehouse.execute(accounts.index_accounts, folder.landing)
+        land((5, 12, cy, "customer"), (6, 15, di, "customer"))
+        asking = (event("add_product", contact={"email": address}) for address in (ada, bo, cy, di, ed))
+        process(*({**delivery, "query_string": "product_id=2"} for delivery in asking))
+
+        gifts = tuples(warehouse.read(shop_handlers.GIFT_ORDERS), "email", "customer_id")
+        assert gifts == [(ada, 11), (bo, 13), (cy, 12), (di, 15), (ed, 0)]
+
     def test_shifts_of_one_subscription_are_sent_in_the_order_of_their_deliveries(self, process, warehouse):
         dues = ["2024-03-20T08:00:00", "2024-03-10T08:00:00"]
         paying_early = {"id": 9, "payment_method_title": "Bancontact"}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.plans.analytics import subscriptions
 from tillworks.plans.catalog import skus
 from tillworks.plans.crm import snapshot
-from tillworks.plans.deliveries import handling
+from tillworks.plans.deliveries import accounts, handling
 from tillworks.plans.invoicing import invoices
 from tillworks.plans.monitoring import alerts, checks, reports
 from tillworks.plans.relational import csv_loads, refresh, stock, upserts, validation
@@ -60,6 +60,7 @@ BATCH_JOBS: tuple[Callable[..., object], ...] = (
     skus.publish_catalog,
     subscriptions.audit_prices,
     subscriptions.export_key_figures,
+    accounts.index_accounts,
     handling.sort_outcomes,
     handling.log_handler_runs,
     checks.log_webhook_checks,

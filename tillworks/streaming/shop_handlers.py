@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import email_key
 from tillworks.operators.ranking import first_per_key, newest_first
 from tillworks.plans.deliveries import actions
+from tillworks.plans.deliveries.accounts import current_accounts
 from tillworks.sinks.outbox import calls, outbox
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table, id_blocks
@@ -34,7 +35,7 @@ AUDIENCE = Table("audience", f"delivery_id bigint, {', '.join(f'{key} string' fo
 def order_gifts(run: Run, batch: Batch) -> DataFrame:
     """Queue a completed, paid order of one unit for every contact event that allows one."""
     addresses = batch.deliveries.select(email_key("payload.contact.email"))
-    customers = batch.landing.current_for_addresses("customer_docs", "email", addresses)
+    customers = current_accounts(run, batch.landing, addresses)
     judged = actions.gift_orders(batch.deliveries, customers, batch.landing.read("product_docs"))
     gifts = run.append(GIFT_ORDERS, judged).written.rows()
     created = gifts.where(F.col("outcome") == "created")
