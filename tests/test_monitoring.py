@@ -111,3 +111,14 @@ def test_a_sign_off_resolves_stored_alerts_and_nothing_reopens_them(folder, ware
     ]
     warehouse.execute(alerts.list_open_alerts)
     assert tuples(warehouse.read(alerts.OPEN_ALERTS), "run_id", "alert_rank", "group_count") == [(2, 1, 1)]
+
+
+def test_a_report_from_the_register_leaves_out_what_was_signed_off_later(folder, warehouse):
+    first, second = (system_run(run_id=id, cpu_percent=95, started_at=datetime(2025, 3, 1)) for id in (1, 2))
+    for landed in ([first, second], [{**first, "reviewed_at": AS_OF}]):
+        folder.add("monitor_runs", *landed)
+        warehouse.execute(alerts.register_alerts, folder.landing)
+    warehouse.execute(reports.report_health, folder.landing, AS_OF, from_register=True)
+
+    notice = {"date": "2025-03-20", "issues": ["1 active alerts"]}
+    assert queued(warehouse, NOTIFICATION_OUTBOX) == [("POST", "health_report", notice)]

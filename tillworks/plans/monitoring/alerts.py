@@ -145,6 +145,10 @@ def register_alerts(run: Run, landing: Landing, since: datetime | None = None) -
     keep_register(run, runs.where(F.greatest("started_at", "reviewed_at") >= moment(since)) if since else runs)
 
 
+def unresolved(run: Run) -> DataFrame:
+    return run.read(ALERTS).where(~F.col("is_resolved"))
+
+
 def list_open_alerts(run: Run) -> Change:
     """Rank and count the unresolved alerts of the alerts table. No monitor run is read."""
-    return run.replace(OPEN_ALERTS, ranked(run.read(ALERTS).where(~F.col("is_resolved"))))
+    return run.replace(OPEN_ALERTS, ranked(unresolved(run)))

@@ -66,13 +66,13 @@ def system_stats(samples: DataFrame, *per: str) -> DataFrame:
     return with_means(system_totals(samples, *per)).select(*per, *SYSTEM_STATS)
 
 
-def health_report(landing: Landing, as_of: datetime) -> DataFrame:
+def health_report(landing: Landing, open_alerts: DataFrame, as_of: datetime) -> DataFrame:
     """The last 24 hours' webhook and system statistics and the open alerts of any age, each as a `section`."""
     recent = checks.distinct_runs(landing, since=as_of - timedelta(days=1))
     sections = {
         "webhook_stats": webhook_stats(checks.webhook_checks(recent)),
         "system_stats": system_stats(checks.system_samples(recent)),
-        "active_alerts": alerts.alert_counts(alerts.open_alerts(landing.read("monitor_runs"))),
+        "active_alerts": alerts.alert_counts(open_alerts),
     }
     day = F.lit(as_of.date()).alias("date")
     labelled = (rows.select(day, F.lit(name).alias("section"), "*") for name, rows in sections.items())
@@ -88,9 +88,13 @@ def digest(report: DataFrame) -> DataFrame:
     return rows.select("issue", "total", message.alias("message"), "notify")
 
 
-def report_health(run: Run, landing: Landing, as_of: datetime) -> Change:
-    """Write the report as JSON lines and replace the digest. Queue a notification only if there is an issue."""
-    report = stage(health_report(landing, as_of))
+def report_health(run: Run, landing: Landing, as_of: datetime, from_register: bool = False) -> Change:
+    """Write the report as JSON lines and replace the digest. Queue a notification only if there is an issue.
+
+    With `from_register`, the open alerts are those of the alerts table, and only the last day's runs are read.
+    """
+    still_open = alerts.unresolved(run) if from_register else alerts.open_alerts(landing.read("monitor_runs"))
+    report = stage(health_report(landing, still_open, as_of))
     change, _ = run.together(
         lambda: run.replace(HEALTH_DIGEST, digest(report)),
         lambda: export_rows(report, run.report_folder("health"), "json"),
