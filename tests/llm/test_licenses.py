@@ -57,7 +57,8 @@ def test_the_bands_propose_all_that_containment_accepts(scanner):
 
 def test_scattered_split_or_changed_words_are_no_notice(scanner):
     scattered = f"Released under the {prose(1)} the MIT License"
-    assert found_in(scanner, scattered, "All rights", "reserved", "Licensed under CC BY-ND 4.0") == [{}] * 4
+    # The last licence is made up for the test.
+    assert found_in(scanner, scattered, "All rights", "reserved", "Licensed under CC BY-XY 4.0") == [{}] * 4
 
 
 def test_a_match_says_where_it_is(spark):
@@ -82,3 +83,14 @@ def test_the_query_finds_the_notices_in_the_samples(spark, corpus):
     texts = pq.read_table(corpus / "documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = [[name for name, mark in marks.items() if mark in text] for text in texts]
     assert any(expected) and by_id(queries.license_scan(spark, str(corpus)), "licenses") == expected
+
+
+def test_restrictive_variants_are_not_taken_for_their_milder_relatives(scanner):
+    stated = {
+        "You may share it under the terms of the GNU Affero General Public License.": "AGPL",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Under a Creative Commons Attribution-NoDerivatives 4.0 International licence.": "CC-BY-ND-4.0",
+    }
+    assert found_in(scanner, *stated) == [{name: 1.0} for name in stated.values()]

@@ -1,6 +1,10 @@
 """The notices that a licence scan looks for by default: common one-line statements and standard headers."""
 
 NOTICES = {
+    "AGPL": (
+        "GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "SPDX-License-Identifier: Apache-2.0",
@@ -13,6 +17,10 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
+    "BSL-1.0": (
+        "Boost Software License, Version 1.0",
+        "SPDX-License-Identifier: BSL-1.0",
+    ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0",
         "Creative Commons Attribution 4.0 International",
@@ -21,16 +29,40 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",
+    ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International",
+    ),
     "CC-BY-SA-4.0": (
         "Licensed under CC BY-SA 4.0",
         "Creative Commons Attribution-ShareAlike 4.0 International",
     ),
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL": (
+        "under the terms of the Eclipse Public License",
+        "SPDX-License-Identifier: EPL",
+    ),
+    "GFDL": (
+        "GNU Free Documentation License",
+        "SPDX-License-Identifier: GFDL",
+    ),
     "GPL": (
         "licensed under the GNU General Public License",
         "under the terms of the GNU General Public License",
         "SPDX-License-Identifier: GPL",
     ),
+    "ISC": (
+        "Licensed under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ),
     "LGPL": (
         "GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL",
