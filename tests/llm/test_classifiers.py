@@ -62,6 +62,19 @@ class TestLanguage:
         assert tuples(language.keep_identified(docs, model), "doc_id") == [(0,), (1,), (2,)]
         assert tuples(language.keep_identified(docs, model, ["en"], 0.8), "doc_id", "score") == [(0, "unrelated")]
 
+    def test_a_script_that_was_not_learned_speaks_for_no_language(self, spark, model):
+        # The sentences are made up for the test.
+        greek, chinese, arabic = "Σήμερα άνοιξε μια νέα βιβλιοθήκη.", "今天城里新开了一家图书馆", "افتتحت مكتبة جديدة"
+        quoting, decorated = f"{prose(1, 60, 'de')} {chinese * 20}", f"“{prose(2)}” — 😀😀"
+        docs = documents(spark, [greek, chinese, arabic, quoting, decorated, prose(3, 20, "ru")])
+        found = language.identify_languages(docs, model)
+        assert by_id(found, "score")[:3] == [0, 0, 0] and by_id(found, "lang_pred")[3:] == ["de", "en", "ru"]
+        assert tuples(language.keep_identified(docs, model), "doc_id") == [(3,), (4,), (5,)]
+
+    def test_a_script_that_is_only_quoted_is_not_learned(self):
+        windows = [prose(id).encode()[:64] for id in range(50)] + ["βιβλιοθήκη".encode()]
+        assert language.LanguageModel.train(windows, ["en"] * len(windows), units=2, steps=1).scripts == {"LATIN"}
+
     def test_held_out_samples_are_identified(self, spark, corpus):
         truth = queries.read_table(spark, str(corpus), "documents")
         guess, label = held_out_pairs(queries.language_predictions(spark, str(corpus)), truth, "lang_pred", "lang")

@@ -11,7 +11,7 @@ from tillworks.operators.staging import stage
 CLEAN = [(id, prose(id, 60, name), name, "site") for id, name in enumerate([*SYLLABLES] * 80, 100)]
 TOXIC = [(id, abusive(id), "en", "site") for id in range(1000, 1060)]
 COPIES = [(2000, CLEAN[0][1].capitalize(), "en", "site"), (2001, f"{CLEAN[1][1]} und", "de", "site")]
-UNLETTERED = [(3000, "12 345 - 678", "en", "site")]
+UNIDENTIFIED = [(3000, "12 345 - 678", "en", "site"), (3001, "Σήμερα άνοιξε μια νέα βιβλιοθήκη.", None, "site")]
 LABELS = [(row[0], 1, int(row in TOXIC)) for row in (CLEAN + TOXIC)[::2]]
 
 
@@ -27,11 +27,11 @@ def ids_of(*groups) -> list:
 
 def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     folder = write_corpus(tmp_path, [], LABELS)
-    rows = frame(spark, DOCUMENTS, CLEAN + TOXIC + COPIES + UNLETTERED + ODD_ROWS).coalesce(2)
+    rows = frame(spark, DOCUMENTS, CLEAN + TOXIC + COPIES + UNIDENTIFIED + ODD_ROWS).coalesce(2)
     docs = with_clashing(rows, "score", "toxic", "lang_pred", "kept", "component_id", "length")
     unique_odd_rows = ODD_ROWS[4:]
     survivors = {
-        "toxicity": ids_of(CLEAN, COPIES, UNLETTERED, ODD_ROWS),
+        "toxicity": ids_of(CLEAN, COPIES, UNIDENTIFIED, ODD_ROWS),
         "language_id": ids_of(CLEAN, COPIES, ODD_ROWS[3:]),
         "near_dedup": ids_of(CLEAN, unique_odd_rows),
     }
@@ -43,7 +43,7 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert ids_of(pack(spark, docs, folder).where("piece = 0").collect()) == survivors["near_dedup"]
 
 
-@pytest.mark.parametrize(("docs", "expected"), [(CLEAN + TOXIC + COPIES + UNLETTERED, CLEAN), ([], [])])
+@pytest.mark.parametrize(("docs", "expected"), [(CLEAN + TOXIC + COPIES + UNIDENTIFIED, CLEAN), ([], [])])
 def test_the_whole_run_packs_the_clean_documents(spark, tmp_path, docs, expected):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, LABELS if docs else []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]

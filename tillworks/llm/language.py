@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import unicodedata
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,18 @@ _WINDOWS_AT_ONCE = 1024
 _WINDOWS_PER_STEP = 96
 _WINDOWS_PER_DOCUMENT = 8
 
+# A script with less than this share of a language's letters is only quoted in it.
+_MIN_SCRIPT_SHARE = 0.02
+_NO_LETTER, _FAMILIAR, _FOREIGN = range(3)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The network must give every byte to one of its `languages`, so it is believed only for their `scripts`."""
+
     languages: tuple[str, ...]
     network: BiGru | None
+    scripts: frozenset[str] = frozenset()
 
     @classmethod
     def train(cls, windows: Sequence[bytes], labels: Sequence[str], units: int, steps: int) -> LanguageModel:
@@ -48,25 +58,35 @@ class LanguageModel:
         for step, batch in enumerate(batches):
             _, gradient = network.loss_and_gradient(laid_out[:, batch], filled[:, batch], codes[batch])
             optimiser.step(gradient, 0.04 * (1 - step / steps))
-        return cls(tuple(languages), network)
+        scripts = (_usual_scripts(compress(windows, codes == code)) for code in range(len(languages)))
+        return cls(tuple(languages), network, frozenset().union(*scripts))
 
     def predict(self, texts: Texts) -> pa.StructArray:
         names = pa.array([*self.languages, UNDETERMINED])
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts.arrow(pa.large_string()), _LETTER).to_numpy(zero_copy_only=False)
         if self.network and lettered.any():
-            pooled = self._pooled(texts)[lettered]
-            best[lettered], score[lettered] = pooled.argmax(1), pooled.max(1) / pooled.sum(1)
+            kinds = texts.classes(self._letter_kinds)
+            pooled = self._pooled(texts, kinds == _FOREIGN)[lettered]
+            best[lettered], score[lettered] = pooled.argmax(1), pooled.max(1) * _familiar_share(texts, kinds)[lettered]
         return record(lang_pred=names.take(best), score=score)
 
-    def _pooled(self, texts: Texts) -> np.ndarray:
-        """Per text and language, the sum of the probabilities of all its bytes."""
+    def _letter_kinds(self, points: np.ndarray) -> np.ndarray:
+        distinct, codes = np.unique(points, return_inverse=True)
+        kinds = dict.fromkeys(self.scripts, _FAMILIAR) | {None: _NO_LETTER}
+        return np.array([kinds.get(_script(chr(point)), _FOREIGN) for point in distinct.tolist()], np.uint8)[codes]
+
+    def _pooled(self, texts: Texts, foreign: np.ndarray) -> np.ndarray:
+        """Per text and language, the mean probability of all its bytes that are not `foreign`."""
         windows, filled, offsets = _lay_out(texts)
+        if foreign.any():
+            filled &= _lay_out(Texts(foreign.view(np.uint8), texts.offsets))[0] == 0
         sums = np.empty((offsets[-1], len(self.languages)), np.float32)
         for first in range(0, len(sums), _WINDOWS_AT_ONCE):
             lanes = slice(first, first + _WINDOWS_AT_ONCE)
             sums[lanes] = (self.network.probabilities(windows[:, lanes]) * filled[:, None, lanes]).sum(0).T
-        return run_sums(sums, offsets, np.float64)
+        totals = run_sums(sums, offsets, np.float64)
+        return totals / np.maximum(totals.sum(1, keepdims=True), 1)
 
 
 def fit_languages(
@@ -98,6 +118,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred` and its `score`, the mean probability that the bytes of the whole text give it.
 
+    Letters of a script that no learned language uses speak for none, and lower the score by their share of the
+    letters. A text wholly in such a script still gets a learned language, but with a score of 0.
+
     A text that is null or has no letter gets `und` and 0, as all do if the model had nothing to learn from. Of
     tied languages the first by name wins. Every row is kept, and columns with these two names are replaced.
     """
@@ -127,6 +150,26 @@ def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     return per_text(docs.sparkSession, model.predict, "lang_pred string, score double", text)
 
 
+def _script(character: str) -> str | None:
+    """The first word of a letter's Unicode name, such as LATIN or CJK. Other characters have no script."""
+    return unicodedata.name(character, "").partition(" ")[0] if character.isalpha() else None
+
+
+def _usual_scripts(windows: Iterable[bytes]) -> set[str]:
+    letters = Counter()
+    for character, count in Counter(b" ".join(windows).decode(errors="ignore")).items():
+        letters[_script(character)] += count
+    del letters[None]
+    return {script for script, count in letters.items() if count >= _MIN_SCRIPT_SHARE * letters.total()}
+
+
+def _familiar_share(texts: Texts, kinds: np.ndarray) -> np.ndarray:
+    """Per text, the share of its letters that are not foreign. A letter counts once, however many bytes it has."""
+    of_characters = kinds * (texts.data & 0xC0 != 0x80)
+    familiar, foreign = (run_sums(of_characters == kind, texts.offsets, np.int32) for kind in (_FAMILIAR, _FOREIGN))
+    return 1 - foreign / np.maximum(familiar + foreign, 1)
+
+
 def _lay_out(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All bytes as (time, window), padded with spaces; which places are no padding; each text's windows."""
     offsets = offsets_of(-(-texts.lengths // WINDOW_BYTES))
