@@ -1,6 +1,7 @@
 """The three learned operators: their mathematics, their accuracy on held-out documents, and odd input."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.llm.support import DOCUMENTS, ODD_ROWS, SYLLABLES, abusive, by_id, do
 from tests.support import evaluate, frame, plan_of, tuples
 from tillworks.llm import language, quality, queries, toxicity
 from tillworks.llm.gru import BiGru
+from tillworks.llm.texts import Texts
 
 LABELS = "doc_id bigint, quality int, toxic int"
 SCORED = "doc_id bigint, host string, path string, text_score double"
@@ -20,6 +22,12 @@ def held_out_pairs(result, truth, guess: str, label: str) -> np.ndarray:
     return np.array(rows, object).T
 
 
+def long_rant() -> str:
+    """5,000 words, most of them its own, with a single kind of insult. All are made up for the test."""
+    random = Random(0)
+    return " ".join("".join(random.choices(ascii_lowercase, k=8)) if place % 20 else "snarf" for place in range(5000))
+
+
 class TestLanguage:
     @pytest.fixture(scope="class")
     @classmethod
@@ -96,6 +104,23 @@ class TestToxicity:
         docs = documents(spark, [*texts, *map(prose, range(1000, 1040))])
         assert by_id(toxicity.score_toxicity(docs, model), "predicted") == [1] * len(texts) + [0] * 40
 
+    def test_a_long_text_copied_to_a_third_of_the_rows_hides_no_other_abuse(self, spark):
+        def fit(copies: int) -> toxicity.ToxicityModel:
+            texts = [prose(id, 60) if id % 5 else abusive(id) for id in range(600)] + [long_rant()] * copies
+            labels = [(id, 1, int(id >= 600 or id % 5 == 0)) for id in range(0, len(texts), 3)]
+            return toxicity.fit_toxicity_from_labels(documents(spark, texts), frame(spark, LABELS, labels))
+
+        unseen = documents(spark, [long_rant(), *map(abusive, range(1000, 1040)), *map(prose, range(2000, 2040))])
+        scored = toxicity.score_toxicity(unseen, fit(copies=300))
+        assert by_id(scored, "predicted") == [1] * 41 + [0] * 40
+        assert by_id(scored, "score") == by_id(toxicity.score_toxicity(unseen, fit(copies=1)), "score")
+
+    def test_every_telling_word_enters_the_lexicon(self, spark):
+        rant = long_rant()
+        docs = documents(spark, [f"{rant} {id}" if id < 5 else prose(id) for id in range(100)])
+        lexicon = toxicity.fit_toxicity(docs, docs.where("doc_id < 5"), prior=0.05).lexicon
+        assert np.isin(Texts.of(rant.split()).hashes().view(np.int64), lexicon.features).all()
+
     def test_a_negative_risk_on_clean_documents_counts_as_none(self):
         confirmed, logits = np.array([True, False, False]), np.array([3.0, 3.0, -3.0])
         assert toxicity.risk_gradient(logits, confirmed, prior=0.4)[1] > 0

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_lists, distinct_in_runs, offsets_of, owners, run_sums, scramble, sigmoid
+from tillworks.llm.columns import whole_text
 from tillworks.llm.executors import per_text, record, ship_package, text_blocks
 from tillworks.llm.texts import Texts, Words
 from tillworks.llm.training import Adam, draw, with_texts
@@ -85,23 +86,24 @@ def fit_toxicity(
     text: str = "text",
     max_confirmed: int = 3000,
     max_unlabelled: int = 12_000,
-    max_features: int = 4096,
 ) -> ToxicityModel:
     """Learn from the documents whose ids are in `confirmed`, against a sample of all documents.
 
-    `prior` is the share of toxic documents in the corpus. The `max_` arguments bound the two samples and the
-    lexicon, and so what is gathered for training. Without confirmed documents, nothing is found toxic.
+    A text counts once however often it is copied, and is confirmed if any copy is. So `prior` is the toxic share of
+    the corpus's distinct texts. The `max_` arguments bound the two samples that are gathered for training.
+    Without confirmed documents, nothing is found toxic.
     """
-    ids = docs.select(identifier).dropna()
-    toxic = draw(ids.join(confirmed.select(identifier), identifier, "semi"), identifier, max_confirmed)
-    unlabelled = draw(ids, identifier, max_unlabelled)
-    drawn = toxic.withColumn("confirmed", F.lit(True)).union(unlabelled.withColumn("confirmed", F.lit(False)))
+    texts = _with_digests(docs, identifier, text)
     with staging_scope():
-        sample = stage(with_texts(drawn, docs, identifier, text))
-        lexicon = _select_features(sample, prior, max_features)
+        distinct = stage(_distinct_texts(texts, confirmed.select(F.col(identifier).alias("id"))))
+        toxic = draw(distinct.where("confirmed").select("digest"), "digest", max_confirmed)
+        unlabelled = draw(distinct.select("digest"), "digest", max_unlabelled)
+        drawn = toxic.withColumn("confirmed", F.lit(True)).union(unlabelled.withColumn("confirmed", F.lit(False)))
+        sample = stage(with_texts(drawn, texts, "digest", "text"))
+        lexicon = _select_features(sample, prior)
         sparse = per_text(docs.sparkSession, lexicon.rows, "features array<bigint>, values array<double>", "text")
-        table = sample.select(identifier, "confirmed", sparse.alias("row")).toArrow().flatten()
-    table = table.sort_by([(identifier, "ascending"), ("confirmed", "ascending")])
+        table = sample.select("digest", "confirmed", sparse.alias("row")).toArrow().flatten()
+    table = table.sort_by([("digest", "ascending"), ("confirmed", "ascending")])
     features, values = (pc.list_flatten(table[name]).to_numpy() for name in ("row.features", "row.values"))
     row = owners(offsets_of(pc.list_value_length(table["row.features"]).to_numpy()))
     weights, bias = minimise_risk(row, features, values, table["confirmed"].to_numpy(), prior, len(lexicon.features))
@@ -110,7 +112,9 @@ def fit_toxicity(
 
 def fit_toxicity_from_labels(docs: DataFrame, labels: DataFrame, identifier: str = "doc_id") -> ToxicityModel:
     """Fit from a reviewed sample with a 0/1 column `toxic`. Its clean rows serve only to estimate the prior."""
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
+    verdicts = labels.select(F.col(identifier).alias("id"), (F.col("toxic") == 1).cast("double").alias("toxic"))
+    labelled = _with_digests(docs, identifier, "text").join(verdicts, "id")
+    prior = labelled.groupBy("digest").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0]
     return fit_toxicity(docs, labels.where(F.col("toxic") == 1), prior or 0.0, identifier)
 
 
@@ -168,6 +172,18 @@ def _score(docs: DataFrame, model: ToxicityModel, text: str) -> Column:
     return per_text(docs.sparkSession, model.score, "double", text)
 
 
+def _with_digests(docs: DataFrame, identifier: str, text: str) -> DataFrame:
+    """Each document's `id` and `text`, and the `digest` that it shares with its copies."""
+    texts = docs.select(F.col(identifier).alias("id"), whole_text(text).alias("text"))
+    return texts.withColumn("digest", F.unhex(F.md5("text")))
+
+
+def _distinct_texts(texts: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """A row per digest, without the text, that says whether any of its copies is `confirmed`."""
+    marked = texts.join(confirmed.distinct().withColumn("confirmed", F.lit(True)), "id", "left")
+    return marked.groupBy("digest").agg((F.count("confirmed") > 0).alias("confirmed"))
+
+
 def _feature_hashes(words: Texts) -> np.ndarray:
     """A row per word: the hash of its lower case, then of each stem. A stem that it is too short for is 0."""
     lowered = words.lower()
@@ -192,8 +208,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch([features, *counts], ["feature", "toxic", "unlabelled"])
 
 
-def _select_features(sample: DataFrame, prior: float, at_most: int) -> Lexicon:
-    """The features that are clearly commoner in confirmed documents, and whose documents are mostly toxic."""
+def _select_features(sample: DataFrame, prior: float) -> Lexicon:
+    """All features that are clearly commoner in confirmed documents, and whose documents are mostly toxic."""
     ship_package(sample.sparkSession)
     words = F.median(F.regexp_count("text", F.lit(r"\S+"))).cast("int")
     confirmed, unlabelled, typical = sample.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed")), words).first()
@@ -206,5 +222,9 @@ def _select_features(sample: DataFrame, prior: float, at_most: int) -> Lexicon:
     pooled = (F.col("toxic") + F.col("unlabelled")) / (confirmed + unlabelled + 1)
     excess = (toxic_share - general_share) / F.sqrt(pooled * (1 - pooled) * (1 / confirmed + 1 / unlabelled))
     clear = (F.col("feature") != 0) & (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (excess >= _MIN_STANDARD_ERRORS)
-    best = totals.where(clear & (prior * toxic_share >= general_share / 2)).orderBy(excess.desc(), "feature")
-    return Lexicon(pd.Index([row["feature"] for row in best.take(at_most)], dtype=np.int64), typical)
+    return Lexicon(_gathered(totals.where(clear & (prior * toxic_share >= general_share / 2))), typical)
+
+
+def _gathered(features: DataFrame) -> pd.Index:
+    """The column `feature`, sorted so that the fit does not depend on partitions."""
+    return pd.Index(np.sort(features.select("feature").toArrow()["feature"].to_numpy()))
