@@ -121,6 +121,16 @@ class TestToxicity:
         lexicon = toxicity.fit_toxicity(docs, docs.where("doc_id < 5"), prior=0.05).lexicon
         assert np.isin(Texts.of(rant.split()).hashes().view(np.int64), lexicon.features).all()
 
+    def test_the_lexicon_does_not_depend_on_the_unlabelled_sample(self, spark):
+        texts = [prose(id, 20 + id) if id % 5 else abusive(id, 20 + id) for id in range(201)]
+        copies = frame(spark, DOCUMENTS, [(id, "snarf grumblax vorpish", "en", "site") for id in [None, 999] * 100])
+        docs = documents(spark, texts).union(copies).coalesce(2)
+        confirmed = frame(spark, "doc_id bigint", [(id,) for id in range(0, 201, 5)])
+        few, whole = (toxicity.fit_toxicity(docs, confirmed, 0.2, max_unlabelled=size).lexicon for size in (10, 1000))
+        assert few.typical_words == whole.typical_words == 119
+        assert few.features.equals(whole.features)
+        assert np.isin(Texts.of(["snarf", "grumblax", "vorpish"]).hashes().view(np.int64), few.features).all()
+
     def test_a_negative_risk_on_clean_documents_counts_as_none(self):
         confirmed, logits = np.array([True, False, False]), np.array([3.0, 3.0, -3.0])
         assert toxicity.risk_gradient(logits, confirmed, prior=0.4)[1] > 0

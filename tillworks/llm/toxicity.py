@@ -20,6 +20,7 @@ from tillworks.llm.columns import whole_text
 from tillworks.llm.executors import per_text, record, ship_package, text_blocks
 from tillworks.llm.texts import Texts, Words
 from tillworks.llm.training import Adam, draw, with_texts
+from tillworks.operators.ranking import without_copies
 from tillworks.operators.staging import stage, staging_scope
 
 THRESHOLD = 0.5
@@ -87,11 +88,11 @@ def fit_toxicity(
     max_confirmed: int = 3000,
     max_unlabelled: int = 12_000,
 ) -> ToxicityModel:
-    """Learn from the documents whose ids are in `confirmed`, against a sample of all documents.
+    """Learn from the documents whose ids are in `confirmed`, against all documents.
 
     A text counts once however often it is copied, and is confirmed if any copy is. So `prior` is the toxic share of
-    the corpus's distinct texts. The `max_` arguments bound the two samples that are gathered for training.
-    Without confirmed documents, nothing is found toxic.
+    the corpus's distinct texts. Word frequencies and the median length are counted over all of them; the `max_`
+    arguments bound the samples that the weights are fitted on. Without confirmed documents, nothing is found toxic.
     """
     texts = _with_digests(docs, identifier, text)
     with staging_scope():
@@ -100,7 +101,7 @@ def fit_toxicity(
         unlabelled = draw(distinct.select("digest"), "digest", max_unlabelled)
         drawn = toxic.withColumn("confirmed", F.lit(True)).union(unlabelled.withColumn("confirmed", F.lit(False)))
         sample = stage(with_texts(drawn, texts, "digest", "text"))
-        lexicon = _select_features(sample, prior)
+        lexicon = _select_features(texts, distinct, _candidates(sample), prior)
         sparse = per_text(docs.sparkSession, lexicon.rows, "features array<bigint>, values array<double>", "text")
         table = sample.select("digest", "confirmed", sparse.alias("row")).toArrow().flatten()
     table = table.sort_by([("digest", "ascending"), ("confirmed", "ascending")])
@@ -179,9 +180,15 @@ def _with_digests(docs: DataFrame, identifier: str, text: str) -> DataFrame:
 
 
 def _distinct_texts(texts: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """A row per digest, without the text, that says whether any of its copies is `confirmed`."""
-    marked = texts.join(confirmed.distinct().withColumn("confirmed", F.lit(True)), "id", "left")
-    return marked.groupBy("digest").agg((F.count("confirmed") > 0).alias("confirmed"))
+    """Per digest: its least `id`, its numbers of `words` and of `copies`, and whether any copy is `confirmed`."""
+    measured = texts.select("id", "digest", F.regexp_count("text", F.lit(r"\S+")).alias("words"))
+    marked = measured.join(confirmed.distinct().withColumn("confirmed", F.lit(True)), "id", "left")
+    return marked.groupBy("digest").agg(
+        F.min("id").alias("id"),
+        F.min("words").alias("words"),
+        F.count("*").alias("copies"),
+        (F.count("confirmed") > 0).alias("confirmed"),
+    )
 
 
 def _feature_hashes(words: Texts) -> np.ndarray:
@@ -193,35 +200,74 @@ def _feature_hashes(words: Texts) -> np.ndarray:
     return np.column_stack([lowered.hashes(), *stems]).view(np.int64)
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and feature, the number of confirmed and of unlabelled documents that have it."""
-    for batch in batches:
-        confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
-        for rows, texts in text_blocks(batch["text"]):
-            terms = texts.terms()
-            hashes = _feature_hashes(terms.distinct)
-            codes, features = pd.factorize(hashes.ravel())
-            words, _, offsets = distinct_in_runs(terms.codes, terms.offsets)
-            found, _, offsets = distinct_in_runs(codes.reshape(hashes.shape)[words].ravel(), offsets * hashes.shape[1])
-            toxic = confirmed[rows][owners(offsets)]
-            counts = [np.bincount(found[kind], minlength=len(features)) for kind in (toxic, ~toxic)]
-            yield pa.record_batch([features, *counts], ["feature", "toxic", "unlabelled"])
-
-
-def _select_features(sample: DataFrame, prior: float) -> Lexicon:
-    """All features that are clearly commoner in confirmed documents, and whose documents are mostly toxic."""
-    ship_package(sample.sparkSession)
-    words = F.median(F.regexp_count("text", F.lit(r"\S+"))).cast("int")
-    confirmed, unlabelled, typical = sample.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed")), words).first()
-    typical = max(typical or 0, _MIN_TYPICAL_WORDS)
-    if not confirmed or not unlabelled:
-        return Lexicon(pd.Index([], dtype=np.int64), typical)
-    counted = sample.mapInArrow(_document_counts, "feature bigint, toxic bigint, unlabelled bigint")
-    totals = counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "unlabelled")))
+def _features_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's feature hashes, each text's distinct ones as codes into them, and offsets."""
+    terms = texts.terms()
+    hashes = _feature_hashes(terms.distinct)
+    codes, features = pd.factorize(hashes.ravel())
+    words, _, offsets = distinct_in_runs(terms.codes, terms.offsets)
+    found, _, offsets = distinct_in_runs(codes.reshape(hashes.shape)[words].ravel(), offsets * hashes.shape[1])
+    return features, found, offsets
+
+
+def _feature_lists(texts: Texts) -> pa.ListArray:
+    features, found, offsets = _features_of(texts)
+    return as_lists(features[found], offsets)
+
+
+def _candidates(sample: DataFrame) -> pd.Index:
+    """All features of the sample's confirmed texts. The fit would leave the weight of any other at zero."""
+    listed = per_text(sample.sparkSession, _feature_lists, "array<bigint>", "text")
+    features = sample.where("confirmed").select(listed.alias("listed")).select(F.explode("listed").alias("feature"))
+    return _gathered(features.where(F.col("feature") != 0).distinct())
+
+
+def _counted_once(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Texts with weights that add up to 1 per distinct text: `unlabelled` for all, `toxic` for the confirmed.
+
+    Every row counts, and one more row takes back a text's surplus copies, so the corpus is not grouped by text.
+    """
+    # Staged so that Spark knows their size, and shuffles the corpus only if they are too many to broadcast.
+    wanted = distinct.where(F.col("confirmed") | (F.col("copies") > 1))
+    wanted = stage(wanted.withColumnsRenamed({"id": "least", "digest": "of"}))
+    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("least")) & (F.col("digest") == F.col("of")))
+    corrections = without_copies(found, ["digest"]).select("text", F.col("confirmed").cast("int"), 1 - F.col("copies"))
+    return texts.select("text", F.lit(0).alias("toxic"), F.lit(1).alias("unlabelled")).union(corrections)
+
+
+def _document_counts(weighted: DataFrame, candidates: pd.Index) -> DataFrame:
+    """Per candidate, the summed weights of the texts that have it. A task hands on at most a row per candidate."""
+    ship_package(weighted.sparkSession)
+    shared, names = weighted.sparkSession.sparkContext.broadcast(candidates), ("toxic", "unlabelled")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(names), len(shared.value)))
+        for batch in batches:
+            for rows, texts in text_blocks(batch["text"]):
+                features, found, offsets = _features_of(texts)
+                places = shared.value.get_indexer(features)
+                known = places >= 0
+                for total, name in zip(totals, names):
+                    weights = np.repeat(batch[name].to_numpy()[rows], np.diff(offsets))
+                    total[places[known]] += np.bincount(found, weights, len(features))[known]
+        seen = totals.any(0)
+        yield pa.record_batch([shared.value.to_numpy()[seen], *totals[:, seen].astype(np.int64)], ["feature", *names])
+
+    counted = weighted.mapInArrow(count, "feature bigint, toxic bigint, unlabelled bigint")
+    return counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _select_features(texts: DataFrame, distinct: DataFrame, candidates: pd.Index, prior: float) -> Lexicon:
+    """All candidates that are clearly commoner in confirmed documents, and whose documents are mostly toxic."""
+    confirmed, unlabelled, typical = distinct.agg(F.count_if("confirmed"), F.count("*"), F.median("words")).first()
+    typical = max(int(typical or 0), _MIN_TYPICAL_WORDS)
+    if candidates.empty:
+        return Lexicon(candidates, typical)
+    totals = _document_counts(_counted_once(texts, distinct), candidates)
     toxic_share, general_share = F.col("toxic") / confirmed, F.col("unlabelled") / unlabelled
     pooled = (F.col("toxic") + F.col("unlabelled")) / (confirmed + unlabelled + 1)
     excess = (toxic_share - general_share) / F.sqrt(pooled * (1 - pooled) * (1 / confirmed + 1 / unlabelled))
-    clear = (F.col("feature") != 0) & (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (excess >= _MIN_STANDARD_ERRORS)
+    clear = (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (excess >= _MIN_STANDARD_ERRORS)
     return Lexicon(_gathered(totals.where(clear & (prior * toxic_share >= general_share / 2))), typical)
 
 
