@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, frame, tuples
+from tillworks.folders import Location
 from tillworks.plans.catalog import labels, skus
 
 
@@ -28,6 +29,25 @@ def test_a_catalogue_of_any_size_is_as_many_objects_as_asked_for(spark, tmp_path
     assert_same_rows(skus.read_catalog_file(spark, str(tmp_path / "catalog")).toArrow(), catalog.toArrow())
 
 
+def test_one_object_is_written_by_many_tasks_and_joined_in_order(spark, tmp_path, monkeypatch, as_if_large):
+    sizes, concatenate = [], Location.concatenate
+
+    def measure_and_concatenate(target: Location, name: str, parts) -> None:
+        parts = list(parts)
+        sizes.extend(part.size() for part in parts)
+        concatenate(target, name, parts)
+
+    monkeypatch.setattr(Location, "concatenate", measure_and_concatenate)
+    catalog = spark.range(20_000).selectExpr("concat('é', id) AS sku", "id AS product_id")
+    skus.write_catalog_file(catalog, str(tmp_path / "catalog"))
+    (file,) = (tmp_path / "catalog").glob("*.txt")
+
+    assert list(json.loads(file.read_bytes()).items()) == sorted((f"é{id}", id) for id in range(20_000))
+    assert max(sizes) < file.stat().st_size / 3
+    with pytest.raises(FileExistsError):
+        skus.write_catalog_file(catalog, str(tmp_path / "catalog"))
+
+
 @pytest.mark.parametrize("indent", [None, 4])
 def test_a_catalogue_written_elsewhere_is_read(spark, tmp_path, indent):
     (tmp_path / "catalog.json").write_text(json.dumps({"A": 1, "B": 2}, indent=indent))

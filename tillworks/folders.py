@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -62,10 +64,25 @@ class Location:
 
     def publish(self, name: str, content: str | bytes) -> None:
         """Add a file to this folder that readers see whole or not at all. Fails if the name is taken."""
+        with self._publishing(name) as stream:
+            stream.write(content.encode() if isinstance(content, str) else content)
+
+    def concatenate(self, name: str, parts: Iterable[Location]) -> None:
+        """Like `publish`, with the bytes of these files one after the other. They are streamed inside the JVM."""
+        with self._publishing(name) as stream:
+            for part in parts:
+                source = part._file_system.open(part._path)
+                try:
+                    source.transferTo(stream)
+                finally:
+                    source.close()
+
+    @contextmanager
+    def _publishing(self, name: str) -> Iterator[JavaObject]:
         draft, final = self / f".{uuid4().hex}", self / name
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(content.encode() if isinstance(content, str) else content)
+            yield stream
         finally:
             stream.close()
         if self._file_system.exists(final._path) or not self._file_system.rename(draft._path, final._path):

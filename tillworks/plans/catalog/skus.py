@@ -1,11 +1,13 @@
 """The catalogue from SKU to product id, and the JSON file in which it is handed around."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.folders import Location
 from tillworks.functions.nulls import non_empty, or_else, or_empty
 from tillworks.functions.numbers import amount_or_zero
 from tillworks.operators.rejects import require
+from tillworks.operators.staging import scratch_folder
 from tillworks.plans.pulls import documents_of
 from tillworks.sinks.run import Run
 from tillworks.sinks.tables import Table
@@ -23,15 +25,33 @@ def sku_catalog(products: DataFrame) -> DataFrame:
 def write_catalog_file(catalog: DataFrame, folder: str, files: int = 1) -> None:
     """Write one JSON object from SKU to product id, or on request several that share the SKUs between them.
 
-    An object is written an entry per line, and is never held in memory.
+    An object has an entry per line, and is never held in memory. Tasks sort and write ranges of it side by side,
+    and their files are joined byte for byte. The folder must not hold files yet.
     """
+    target, parts = Location(catalog.sparkSession, folder), scratch_folder(catalog.sparkSession)
+    if target.names():
+        raise FileExistsError(folder)
+    try:
+        lines = _lines_in_ranges(catalog, files)
+        lines.write.options(maxRecordsPerFile=0, compression="none").partitionBy("file").text(parts.path)
+        for file in range(files):
+            ranges = parts / f"file={file}"
+            names = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
+            target.concatenate(f"part-{file:05d}.txt", (ranges / name for name in names))
+    finally:
+        parts.remove()
+
+
+def _lines_in_ranges(catalog: DataFrame, files: int) -> DataFrame:
+    """The lines of each `file`, braces included, in order within and across partitions."""
     entry = F.regexp_replace(F.to_json(F.create_map(or_else("sku", ""), "product_id")), r"\A\{|\}\z", "")
     entries = catalog.select(F.pmod(F.xxhash64("sku"), F.lit(files)).alias("file"), "sku", entry.alias("entry"))
     closings = catalog.sparkSession.range(0, files, 1, 1).selectExpr("id AS file", "NULL AS sku", "'}' AS entry")
-    is_first = F.row_number().over(Window.partitionBy("file").orderBy(F.asc_nulls_last("sku"))) == 1
-    lead = F.when(is_first, "{").when(F.isnotnull("sku"), ",").otherwise("")
-    dealt = entries.union(closings).withColumn("file", F.col("file").cast("int")).repartitionById(files, "file")
-    dealt.select(F.concat(lead, "entry")).write.option("maxRecordsPerFile", 0).text(folder)
+    firsts = entries.groupBy("file").agg(F.min("sku").alias("first"))
+    lines = entries.union(closings).join(F.broadcast(firsts), "file", "left")
+    lead = F.when(F.col("sku").eqNullSafe(F.col("first")), "{").when(F.isnotnull("sku"), ",").otherwise("")
+    order = ["file", F.asc_nulls_last("sku")]
+    return lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file", F.concat(lead, "entry"))
 
 
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
