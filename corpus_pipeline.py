@@ -19,9 +19,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the column `lang`, and drop texts that have no letter or are clearly in none.
+    """Learn the languages from the column `lang`, and drop texts that have no letter or are in unlearned scripts.
 
-    That includes texts that are mostly in a script of no learned language. A document whose own `lang` is null is
+    An unlearned language in a learned script is not reliably dropped. A document whose own `lang` is null is
     judged by its text like any other.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
