@@ -1,11 +1,12 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, ODD_ROWS
-from tests.support import frame
+from tests.support import frame, shuffled_bytes
 from tillworks.llm.bpe import ByteBpe
 from tillworks.llm.queries import BYTE_TOKENIZER, tokenizer_path
 
@@ -25,6 +26,21 @@ def no_docs(spark) -> DataFrame:
     return frame(spark, DOCUMENTS, [])
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch) -> list[int]:
+    """The bytes shuffled for each Arrow table that the test fetches."""
+    sizes, frames = [], type(spark.range(0))
+    fetch = frames.toArrow
+
+    def fetch_and_note(rows: DataFrame) -> pa.Table:
+        table = fetch(rows)
+        sizes.append(shuffled_bytes(rows))
+        return table
+
+    monkeypatch.setattr(frames, "toArrow", fetch_and_note)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def tokenizer() -> ByteBpe:
     return ByteBpe(tokenizer_path(BYTE_TOKENIZER))

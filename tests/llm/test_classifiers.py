@@ -12,6 +12,7 @@ from tests.support import evaluate, frame, plan_of, tuples
 from tillworks.llm import language, quality, queries, toxicity
 from tillworks.llm.gru import BiGru
 from tillworks.llm.texts import Texts
+from tillworks.operators import bloom
 
 LABELS = "doc_id bigint, quality int, toxic int"
 SCORED = "doc_id bigint, host string, path string, text_score double"
@@ -131,6 +132,24 @@ class TestToxicity:
         assert few.features.equals(whole.features)
         assert np.isin(Texts.of(["snarf", "grumblax", "vorpish"]).hashes().view(np.int64), few.features).all()
 
+    def test_words_are_counted_without_shuffling_the_corpus(self, spark, as_if_large, shuffles):
+        long = f"{prose(0, 20)} " * 100
+        texts = [f"{long} {id}" if id % 50 else abusive(id) for id in range(500)] + [long] * 250
+        docs = documents(spark, texts).coalesce(2)
+        lexicon = toxicity.fit_toxicity(docs, docs.where("doc_id < 500 and doc_id % 50 = 0"), prior=0.02).lexicon
+        assert Texts.of(["snarf"]).hashes().view(np.int64)[0] in lexicon.features
+        assert 0 < sum(shuffles) < sum(map(len, texts)) / 10
+
+    def test_texts_that_slip_through_the_filter_change_no_weight(self, spark, monkeypatch):
+        texts = [prose(id, 30) if id % 5 else abusive(id, 30) for id in range(300)]
+        docs = documents(spark, texts + texts[::3]).coalesce(2)
+        confirmed = docs.where("doc_id % 5 = 0 and doc_id >= 150")
+        roomy = toxicity.fit_toxicity(docs, confirmed, prior=0.2)
+        monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+        full = toxicity.fit_toxicity(docs, confirmed, prior=0.2)
+        assert roomy.lexicon.features.equals(full.lexicon.features)
+        assert roomy.weights.any() and roomy.weights.tolist() == full.weights.tolist()
+
     def test_a_negative_risk_on_clean_documents_counts_as_none(self):
         confirmed, logits = np.array([True, False, False]), np.array([3.0, 3.0, -3.0])
         assert toxicity.risk_gradient(logits, confirmed, prior=0.4)[1] > 0

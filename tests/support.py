@@ -66,6 +66,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """How many bytes went through shuffles, before compression, when the rows were fetched."""
+    total, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            total += step.metrics().apply("dataSize").value()
+        steps.extend(map(step.children().apply, range(step.children().size())))
+    return total
+
+
 def queued(warehouse: Warehouse, outbox: Table) -> list[tuple[str, str, dict]]:
     """The method, resource and decoded payload of the calls in an outbox, in the order of sending."""
     rows = warehouse.read(outbox).orderBy("sequence", "event_at", "position", "resource", "payload").collect()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, tuples
-from tillworks.operators import counters, lookup, ranking
+from tillworks.operators import bloom, counters, lookup, ranking
 from tillworks.operators.components import smallest_connected
 from tillworks.operators.concurrency import side_by_side
 from tillworks.operators.containment import join_contained
@@ -53,6 +53,21 @@ class TestLookup:
         assert lookup.lookup(half_hot(spark, 0), half_hot(spark, 4).drop("id"), ["key"], "id").isEmpty()
 
 
+class TestBloom:
+    def test_every_match_stays_and_few_other_rows_do(self, spark, as_if_large):
+        kept = {row.id for row in bloom.possibly_in(spark.range(20_000), spark.range(0, 20_000, 10), ["id"]).collect()}
+        assert kept >= set(range(0, 20_000, 10)) and len(kept) < 2000 + 18_000 / 100
+
+    def test_a_full_filter_loses_no_row(self, spark, monkeypatch):
+        monkeypatch.setattr(bloom, "MAX_BLOCKS", 2)
+        assert bloom.possibly_in(spark.range(2000), spark.range(1000), ["id"]).count() == 2000
+
+    def test_null_and_repeated_keys_and_an_empty_table(self, spark):
+        rows = frame(spark, "id int, name string", [(1, "a"), (1, "a"), (None, "b"), (2, None), (None, None)])
+        assert tuples(bloom.possibly_in(rows, rows, ["id", "name"])) == tuples(rows)
+        assert bloom.possibly_in(rows, rows.limit(0), ["id", "name"]).isEmpty()
+
+
 class TestRanking:
     def test_a_hot_key_is_cut_before_the_shuffle(self, spark):
         top = ranking.top_per_key(half_hot(spark), ["key"], [F.desc("id")], 2, "rank")

@@ -20,6 +20,7 @@ from tillworks.llm.columns import whole_text
 from tillworks.llm.executors import per_text, record, ship_package, text_blocks
 from tillworks.llm.texts import Texts, Words
 from tillworks.llm.training import Adam, draw, with_texts
+from tillworks.operators.bloom import possibly_in
 from tillworks.operators.ranking import without_copies
 from tillworks.operators.staging import stage, staging_scope
 
@@ -227,11 +228,10 @@ def _counted_once(texts: DataFrame, distinct: DataFrame) -> DataFrame:
 
     Every row counts, and one more row takes back a text's surplus copies, so the corpus is not grouped by text.
     """
-    # Staged so that Spark knows their size, and shuffles the corpus only if they are too many to broadcast.
-    wanted = distinct.where(F.col("confirmed") | (F.col("copies") > 1))
-    wanted = stage(wanted.withColumnsRenamed({"id": "least", "digest": "of"}))
-    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("least")) & (F.col("digest") == F.col("of")))
-    corrections = without_copies(found, ["digest"]).select("text", F.col("confirmed").cast("int"), 1 - F.col("copies"))
+    wanted = stage(distinct.where(F.col("confirmed") | (F.col("copies") > 1)))
+    # They grow with the corpus and cannot be broadcast, so a join without the filter would shuffle every text.
+    found = without_copies(possibly_in(texts, wanted, ["id", "digest"]), ["digest"]).join(wanted, "digest")
+    corrections = found.select("text", F.col("confirmed").cast("int"), 1 - F.col("copies"))
     return texts.select("text", F.lit(0).alias("toxic"), F.lit(1).alias("unlabelled")).union(corrections)
 
 
