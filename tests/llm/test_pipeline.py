@@ -43,6 +43,14 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert ids_of(pack(spark, docs, folder).where("piece = 0").collect()) == survivors["near_dedup"]
 
 
+def test_abuse_is_dropped_without_shuffling_the_corpus(spark, tmp_path, as_if_large, shuffles):
+    long = [(id, f"{text} " * 30, lang, source) for id, text, lang, source in CLEAN]
+    docs = frame(spark, DOCUMENTS, long + TOXIC).coalesce(2)
+    kept = corpus_pipeline.drop_toxic(spark, docs, write_corpus(tmp_path, [], LABELS)).toArrow()
+    assert sorted(kept["doc_id"].to_pylist()) == ids_of(long)
+    assert 0 < sum(shuffles) < kept["text"].nbytes / 5
+
+
 @pytest.mark.parametrize(("docs", "expected"), [(CLEAN + TOXIC + COPIES + UNIDENTIFIED, CLEAN), ([], [])])
 def test_the_whole_run_packs_the_clean_documents(spark, tmp_path, docs, expected):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, LABELS if docs else []))
